@@ -1,6 +1,11 @@
-"""Positional record layouts: one declaration gives the expressions to read, check and write."""
+"""Positional record layouts: one declaration gives the expressions to read, check and write.
 
-from collections.abc import Iterator
+Text is matched against a pattern before it is cast. That is stricter than a cast, which takes
+``1E3`` for a number, and faster on bad input, as Spark raises and catches an error for each
+``try_cast`` that fails.
+"""
+
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -9,18 +14,34 @@ from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
+
+from fechadia.schemas import INT, LONG
 
 _INT_DIGITS = 9
 _LONG_DIGITS = 18
 
+# The real yyyyMMdd dates of the Gregorian calendar.
+_UP_TO_28TH = "(?:0[1-9]|1[0-2])(?:[01][1-9]|[12][0-8])"
+_LATER_DAYS = "(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_REAL_DATE = f"(?!0000)(?:[0-9]{{4}}(?:{_UP_TO_28TH}|{_LATER_DAYS})|(?:{_LEAP_YEAR})0229)"
+
+# What a bad field of full width looks like; the first pattern that matches names the defect.
+_DEFECTS = {
+    "blank": " +",
+    "space_padded": " *[0-9]+ *",
+    "signed": " *[+-][0-9]+ *",
+    "decimal_mark": " *[+-]?[0-9]*[.,][0-9]* *",
+}
+
 
 @dataclass(frozen=True)
 class NumberField:
     """A zero-padded number whose last ``scale`` digits are decimals.
 
-    Reading always takes a sign and outer spaces. ``signed`` makes the strict check accept a leading
-    minus too, for senders that deliver refunds.
+    Reading always takes a sign and outer spaces. ``signed`` makes the strict check accept a
+    negative number too, for senders that deliver refunds.
     """
 
     name: str
@@ -35,27 +56,37 @@ class NumberField:
             raise ValueError(f"{self.name}: width must be 1 to {_LONG_DIGITS}, not {self.width}")
 
     @property
-    def strict_pattern(self) -> str:
-        if self.signed and self.width > 1:
-            return f"[-0-9][0-9]{{{self.width - 1}}}"
-        return f"[0-9]{{{self.width}}}"
+    def valid_pattern(self) -> str:
+        unsigned = f"[0-9]{{{self.width}}}"
+        rest = self.width - 1
+        return f"(?:{unsigned}|-(?!0{{{rest}}})[0-9]{{{rest}}})" if self.signed else unsigned
+
+    digits_pattern = valid_pattern
+
+    @property
+    def data_type(self) -> DataType:
+        return DecimalType(self.width + self.scale, self.scale) if self.scale else self._whole_type
+
+    @property
+    def _whole_type(self) -> DataType:
+        return INT if self.width <= _INT_DIGITS else LONG
+
+    @property
+    def _unit(self) -> Decimal | int:
+        return Decimal(1).scaleb(-self.scale) if self.scale else 1
 
     def convert(self, text: Column) -> Column:
-        number = text.try_cast("int" if self.width <= _INT_DIGITS else "long")
-        if not self.scale:
-            return number
-        unit = F.lit(Decimal(1).scaleb(-self.scale))
-        return (number * unit).cast(DecimalType(self.width + self.scale, self.scale))
+        return (text.try_cast(self._whole_type) * F.lit(self._unit)).cast(self.data_type)
 
     def fits(self, value: Column) -> Column:
-        units = value * 10**self.scale
-        in_range = (units > -(10 ** (self.width - 1))) & (units < 10**self.width)
-        return in_range & (units == F.floor(units))
+        least, greatest = 1 - 10 ** (self.width - 1), 10**self.width - 1
+        in_range = value.between(F.lit(least * self._unit), F.lit(greatest * self._unit))
+        return in_range & (value == value.try_cast(self.data_type))
 
     def render(self, value: Column) -> Column:
-        digits = F.abs(value * 10**self.scale).cast("long").cast("string")
-        negative = F.concat(F.lit("-"), F.lpad(digits, self.width - 1, "0"))
-        return F.when(value < 0, negative).otherwise(F.lpad(digits, self.width, "0"))
+        units = (value * 10**self.scale).cast(LONG)
+        padded = F.lpad(F.abs(units).cast("string"), self.width, "0")
+        return F.when(value < 0, F.overlay(padded, F.lit("-"), 1)).otherwise(padded)
 
 
 @dataclass(frozen=True)
@@ -65,26 +96,26 @@ class DateField:
     name: str
 
     width = 8
-    readable_pattern = strict_pattern = "[0-9]{8}"
+    digits_pattern = "[0-9]{8}"
+    readable_pattern = valid_pattern = _REAL_DATE
 
     def convert(self, text: Column) -> Column:
-        dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-        return F.when(~text.startswith("0000"), dashed.try_cast("date"))
+        number = text.try_cast(INT)
+        year, month = (number / 10_000).cast(INT), (number / 100).cast(INT) % 100
+        return F.make_date(year, month, number % 100)
 
     def fits(self, value: Column) -> Column:
-        return F.year(value).between(date.min.year, date.max.year)
+        first, last = (F.lit(day.isoformat()).cast("date") for day in (date.min, date.max))
+        return value.between(first, last)
 
     def render(self, value: Column) -> Column:
-        return F.replace(value.cast("string"), F.lit("-"), F.lit(""))
+        number = F.year(value) * 10_000 + F.month(value) * 100 + F.dayofmonth(value)
+        return F.lpad(number.cast("string"), self.width, "0")
 
 
 Field = NumberField | DateField
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"^{pattern}\z")
-
-
 class Layout:
     """Fields that follow each other without separators. Widths count characters, not bytes."""
 
@@ -97,38 +128,52 @@ class Layout:
         """One typed column per field, null where that field is unreadable.
 
         Characters past the layout are ignored; a field cut by the line's end is read as far as it
-        goes. Clean lines, the usual case, are recognised once and skip the checks per field.
+        goes. Valid lines, the usual case, are recognised once and skip the checks per field.
         """
-        clean = self._is_clean(line)
-        return [
-            F.when(clean | _matches(text, field.readable_pattern), field.convert(text)).alias(
-                field.name
-            )
-            for field, text in self._cut(line)
-        ]
+        valid = self.is_valid(line)
+        columns = []
+        for (field, text), (_, ascii_text) in zip(self._cut(line), self._cut_ascii(line)):
+            readable = _matches(text, [field.readable_pattern])
+            checked = F.when(valid, ascii_text).when(readable, text)
+            columns.append(field.convert(checked).alias(field.name))
+        return columns
 
     def read_valid(self, line: Column) -> list[Column]:
-        """One typed column per field, for lines already known to be valid."""
-        return [field.convert(text).alias(field.name) for field, text in self._cut(line)]
+        """One typed column per field, for lines that have been filtered by ``is_valid``."""
+        return [field.convert(text).alias(field.name) for field, text in self._cut_ascii(line)]
 
     def is_valid(self, line: Column) -> Column:
         """Whether the line has the exact length, only digits and only real dates."""
-        real_dates = [
-            field.convert(text).isNotNull()
-            for field, text in self._cut(line)
-            if isinstance(field, DateField)
-        ]
-        return reduce(and_, real_dates, line.isNotNull() & self._is_clean(line))
+        return line.isNotNull() & _matches(line, (field.valid_pattern for field in self.fields))
+
+    def is_readable(self, line: Column) -> Column:
+        """Whether ``read`` gives a value for every field."""
+        fields = (_matches(text, [field.readable_pattern]) for field, text in self._cut(line))
+        return self.is_valid(line) | reduce(and_, fields, line.isNotNull())
 
     def fault(self, line: Column) -> Column:
         """The first check that the line fails: 'length', 'digits' or 'date'; null if valid."""
         return (
             F.when(self.is_valid(line), F.lit(None))
             .when(~F.length(line).eqNullSafe(self.width), "length")
-            .when(~self._is_clean(line), "digits")
+            .when(~_matches(line, (field.digits_pattern for field in self.fields)), "digits")
             .otherwise("date")
         )
 
+    def defects(self, line: Column) -> Column:
+        """A map from each field, and from 'line' itself, to what is wrong with it or to null."""
+        entries = [F.lit("line"), F.when(F.length(line) > self.width, "too_long")]
+        for field, text in self._cut(line):
+            defect = (
+                F.when(_matches(text, [field.valid_pattern]), F.lit(None))
+                .when(F.length(text) < field.width, "cut")
+                .when(_matches(text, [field.digits_pattern]), "impossible_date")
+            )
+            for name, pattern in _DEFECTS.items():
+                defect = defect.when(_matches(text, [pattern]), name)
+            entries += [F.lit(field.name), defect.otherwise("other_characters")]
+        return F.create_map(entries)
+
     def misfit(self) -> Column:
         """Why a row can't be written: 'missing' or 'overflow'; null if it can."""
         missing = reduce(or_, (F.col(name).isNull() for name in self.names))
@@ -140,15 +185,20 @@ class Layout:
         parts = [field.render(F.col(field.name)) for field in self.fields]
         return F.when(self.misfit().isNull(), F.concat(*parts))
 
-    def _is_clean(self, line: Column) -> Column:
-        return _matches(line, "".join(field.strict_pattern for field in self.fields))
-
     def _cut(self, line: Column) -> Iterator[tuple[Field, Column]]:
         start = 1
         for field in self.fields:
             yield field, line.substr(start, field.width)
             start += field.width
 
+    def _cut_ascii(self, line: Column) -> Iterator[tuple[Field, Column]]:
+        """A valid line is ASCII, so its fields are found by byte, without decoding up to them."""
+        return ((field, part.cast("string")) for field, part in self._cut(line.cast("binary")))
+
+
+def _matches(text: Column, patterns: Iterable[str]) -> Column:
+    return text.rlike(rf"^{''.join(patterns)}\z")
+
 
 def sales_layout(id_width: int = 5, amount_width: int = 8, refunds: bool = False) -> Layout:
     """The sales record: sale, customer and product ids, the amount in cents, the day of sale."""

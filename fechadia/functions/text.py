@@ -1,4 +1,4 @@
-"""Text expressions for comparing names."""
+"""Text expressions for cleaning and comparing names."""
 
 import unicodedata
 
@@ -6,11 +6,23 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DIGEST_LENGTH = 64
+
+
+def tidy_name(name: Column) -> Column:
+    """``name`` with composed accents, one space between words and none outside; null if blank."""
+
+    # Spark has no Unicode normalisation, so this one step runs in Python, in Arrow batches.
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+    return composed(F.nullif(_single_spaced(name), F.lit("")))
+
 
 def normalized_name(name: Column) -> Column:
-    """``name`` in lower case, without accents, with single spaces between words and none outside."""
+    """``name`` in lower case, without accents, with one space between words and none outside."""
 
-    # Spark has no Unicode decomposition, so this one step runs in Python, in Arrow batches.
     @F.pandas_udf("string")
     def lower_without_marks(names: pd.Series) -> pd.Series:
         def fold(text: str) -> str:
@@ -21,22 +33,45 @@ def normalized_name(name: Column) -> Column:
 
         return names.map(fold, na_action="ignore")
 
-    return F.trim(F.regexp_replace(lower_without_marks(name), r"\s+", " "))
+    return _single_spaced(lower_without_marks(name))
+
+
+def _single_spaced(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
-def one_edit_keys(text: Column) -> Column:
-    """An array of keys; two different texts share one exactly if they are one edit apart.
+def edit_zones(text: Column) -> Column:
+    """An array of the four ways in which one edit can fall into a half of ``text``.
 
-    A key stands for the text with a wildcard in place of a character, or between two. It is a
-    SHA-256 digest, so that the keys of a long text take space in proportion to its length.
+    A zone says whether a character is ``replaced`` (1) or inserted (0), after how many characters
+    (``first`` to ``last``), and has a hash of the half that stays ``intact``. Texts that are one
+    edit apart share such a hash, for zones that hold the edit.
     """
-    length = F.length(text)
+    zones = []
+    for replaced in (0, 1):
+        size = F.length(text) + 1 - replaced
+        half = F.shiftright(size, 1)
+        for first, last, intact in (
+            (F.lit(0), half - 1, F.right(text, size - half)),
+            (half, size - 1, F.left(text, half)),
+        ):
+            zones.append(
+                F.struct(
+                    F.lit(replaced).alias("replaced"),
+                    first.alias("first"),
+                    last.alias("last"),
+                    F.xxhash64(size, first, last, intact).alias("intact"),
+                )
+            )
+    return F.array(zones)
 
-    def wildcard(kept_before: Column, replaced: int) -> Column:
-        after = F.substring(text, kept_before + replaced + 1, length)
-        pattern = F.concat_ws(":", kept_before, F.substring(text, 1, kept_before), after)
-        return F.unhex(F.sha2(pattern, 256))
 
-    replacing = F.transform(F.sequence(F.lit(0), length - 1), lambda kept: wildcard(kept, 1))
-    inserting = F.transform(F.sequence(F.lit(0), length), lambda kept: wildcard(kept, 0))
-    return F.concat(replacing, inserting)
+def wildcard_key(text: Column, kept: Column, replaced: Column) -> Column:
+    """``text`` with a wildcard after ``kept`` characters, in place of ``replaced`` (0 or 1) more.
+
+    Two different texts have such a key in common exactly if they are one edit apart. A long key is
+    a SHA-256 digest, so that all keys of a text take space in proportion to its length.
+    """
+    after = F.right(text, F.length(text) - kept - replaced)
+    key = F.concat_ws(":", kept, F.left(text, kept), after)
+    return F.when(F.octet_length(key) > _DIGEST_LENGTH, F.sha2(key, 256)).otherwise(key)

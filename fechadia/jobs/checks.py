@@ -17,6 +17,12 @@ def require_none(offenders: DataFrame, problem: str) -> None:
         raise DataCheckError(f"{problem}, for example: {[row.asDict() for row in examples]}")
 
 
+def require_present(spark: SparkSession, path: str) -> None:
+    """Raise ``ValueError`` if nothing is at ``path``, which would otherwise count as empty."""
+    if not Location(spark, path).exists():
+        raise ValueError(f"{path} does not exist")
+
+
 def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
     """Raise ``ValueError`` if replacing one of ``outputs`` would destroy an input or another."""
     paths = [f"{Location(spark, path).absolute().rstrip('/')}/" for path in [*outputs, *inputs]]

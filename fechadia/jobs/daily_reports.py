@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fechadia.errors import RunStopped
 from fechadia.jobs.checks import require_none, require_separate
-from fechadia.operators.quality import reconcile_reports, repeated_register_ids
+from fechadia.operators.quality import repeated_register_ids
+from fechadia.operators.reconciliation import reconcile_reports
 from fechadia.operators.summaries import both_reports, customer_summary, product_balance
 from fechadia.sources.register_files import read_register_files, validate_register
 from fechadia.sources.sales_files import accepted_sales, read_sales_files, rejected_lines
@@ -82,7 +83,8 @@ def run_validated_reports(
     require_separate(sales_lines.sparkSession, [], [summary_path, balance_path, quarantine_path])
     register, rejected_customers = validate_register(register_lines)
     summary, balance = both_reports(accepted_sales(sales_lines), register)
-    require_none(reconcile_reports(summary, balance).where(~F.col("balanced")), "the reports differ")
+    days = reconcile_reports(summary, balance)
+    require_none(days.where(~F.col("balanced")), "the reports differ")
     publish(rejected_lines(sales_lines), f"{quarantine_path}/vendas")
     publish(rejected_customers, f"{quarantine_path}/clientes")
     publish(summary, summary_path, file_format)
@@ -100,10 +102,13 @@ def run_restartable_reports(
     """Both reports from typed sales as Parquet; a restart with the same ``run_id`` resumes.
 
     ``run_id`` names one state of the inputs, such as the business day. New data needs a new one.
-    ``should_stop`` is asked before each report, for shutting down cleanly; a yes raises ``RunStopped``.
+    ``should_stop`` is asked before each report, to shut down cleanly; a yes raises ``RunStopped``.
     """
     require_separate(sales.sparkSession, [], [summary_path, balance_path])
-    reports = {summary_path: customer_summary(sales, register), balance_path: product_balance(sales)}
+    reports = {
+        summary_path: customer_summary(sales, register),
+        balance_path: product_balance(sales),
+    }
     for path, report in reports.items():
         if is_published_by(sales.sparkSession, path, run_id):
             log.info("run %s has already published %s", run_id, path)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fechadia.functions.layout import SALES_LAYOUT, Layout
-from fechadia.sources.sales_files import parse_sales
 from fechadia.storage.datasets import publish, publish_lines
 
 
@@ -21,7 +20,8 @@ def export_sales(
 
     Returns every sale with either its ``record`` or the ``reason`` why it has none.
     """
-    encoded = sales.select(*layout.names, layout.write().alias("record"), layout.misfit().alias("reason"))
+    record, reason = layout.write().alias("record"), layout.misfit().alias("reason")
+    encoded = sales.select(*layout.names, record, reason)
     publish_lines(encoded.where(F.isnull("reason")).select("record"), records_path)
     publish(encoded.dropna(subset=["reason"]).drop("record"), quarantine_path, folder_column=None)
     return encoded
@@ -34,9 +34,17 @@ def normalize_sales_lines(
 
     Returns the lines with their ``record`` and a ``status``: 'same', 'repaired' or 'unusable'.
     """
-    parsed = parse_sales(lines, *lines.columns, layout=layout)
-    records = parsed.select(*lines.columns, layout.write().alias("record"))
-    publish_lines(records.select("record").dropna(), records_path)
-    record = F.col("record")
-    status = F.when(record.isNull(), "unusable").when(record == F.col("texto"), "same")
-    return records.withColumn("status", status.otherwise("repaired"))
+    line, record = F.col("texto"), F.col("record")
+    usable = lines.where(layout.is_readable(line))
+    publish_lines(_with_records(usable, layout).select(record), records_path)
+    status = F.when(record.isNull(), "unusable").when(record == line, "same").otherwise("repaired")
+    return _with_records(lines, layout).withColumn("status", status)
+
+
+def _with_records(lines: DataFrame, layout: Layout) -> DataFrame:
+    """A valid line is its own record, so only the few others are read and written again."""
+    line = F.col("texto")
+    valid = layout.is_valid(line)
+    parsed = lines.select("*", *layout.read(F.when(~valid, line)))
+    record = F.when(valid, line).otherwise(layout.write())
+    return parsed.select(*lines.columns, record.alias("record"))

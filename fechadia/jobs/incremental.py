@@ -1,5 +1,6 @@
 """Keeping both reports current from the sales files that are new since the last load."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from fechadia.storage.workspace import checkpointed
 LOADED_SUMMARY = record(*customer_summary_schema(INT), last_load=INT)
 LOADED_BALANCE = record(*product_balance_schema(INT), last_load=INT)
 
+_PATTERN_SIGNS = re.compile(r"[][{}*?\\]")
 _FILE = record(arquivo=TEXT)
 _TALLY = record(
     cliente_id=INT,
@@ -46,7 +48,7 @@ class IncrementalReports:
 
     Under ``state_path`` each load keeps its file names and its daily tallies, and two markers:
     *taken* once these are complete, *published* once the reports show them. A load that stops
-    before the first is as if it had never run; one that stops between them is published by the next.
+    before the first is as if it never ran; one that stops between them is published by the next.
     """
 
     spark: SparkSession
@@ -60,15 +62,19 @@ class IncrementalReports:
         Returns the number of the load, or None if no file was new.
         """
         names = checkpointed(self._new(lines.select("arquivo").distinct()))
-        load = None if names.isEmpty() else self._take_in(names, lookup_join(lines, names, "arquivo", "semi"))
+        load = None
+        if not names.isEmpty():
+            load = self._take_in(names, lookup_join(lines, names, "arquivo", "semi"))
         self._publish(register)
         return load
 
     def load_files(self, sales_path: str, register: DataFrame) -> int | None:
-        """``load_lines`` for a folder or name pattern. Files taken in before aren't even opened."""
+        """``load_lines`` for a folder or name pattern. Files taken in before aren't opened."""
         listing = self.spark.read.format("binaryFile").load(sales_path)
-        names = checkpointed(self._new(listing.select("path", F.col("_metadata.file_name").alias("arquivo"))))
-        paths = [path for (path,) in names.select("path").collect()]
+        offered = listing.select("path", "_metadata.file_name").toDF("path", "arquivo")
+        names = checkpointed(self._new(offered))
+        # One path per new file: part of the listing that Spark holds in this process anyway.
+        paths = [_PATTERN_SIGNS.sub(r"\\\g<0>", path) for (path,) in names.select("path").collect()]
         load = self._take_in(names, read_lines(self.spark, paths)) if paths else None
         self._publish(register)
         return load

@@ -39,13 +39,28 @@ class SalesLedger:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def append(self, sales: DataFrame, load: int) -> None:
-        """Add the sales of a numbered load, with a bounded number of files per day."""
-        self._table.append(sales.select(*RECEIVED_SALE.names, F.lit(load).alias("load")))
+    def append(self, sales: DataFrame, load: int) -> bool:
+        """Add a numbered load in a bounded number of files per day. False if it was added before.
+
+        If an earlier try stopped while it wrote, whatever it left of the load is replaced.
+        """
+        revision, begun = f"load-{load}", f"begun-{load}"
+        if self._table.has_applied(revision):
+            return False
+        rows = sales.select(*RECEIVED_SALE.names, F.lit(load).alias("load"))
+        if self._table.has_applied(begun):
+            others = self._table.read(folders_of(rows)).where(F.col("load") != load)
+            self._table.revise(others.unionByName(rows, allowMissingColumns=True), revision)
+        else:
+            self._table.record(begun)
+            self._table.append(rows)
+            self._table.record(revision)
+        return True
 
     def inventory(self) -> DataFrame:
         """What each day's folder holds: rows, money, loads and data files."""
-        files = self.read().withColumn("file", F.input_file_name()).groupBy("data_venda", "file", "load")
+        rows = self.read().withColumn("file", F.input_file_name())
+        files = rows.groupBy("data_venda", "file", "load")
         parts = files.agg(F.count("*").alias("rows"), sales_total().alias("total"))
         folder = F.element_at(F.split("file", "/"), -2).alias("folder")
         return parts.groupBy(folder, "data_venda").agg(
@@ -66,7 +81,8 @@ class SalesLedger:
         if folders:
             self._table.revise(self._table.read(folders))
         after = self.inventory().withColumnRenamed("file_count", "files_after")
-        return after.join(before.select("folder", F.col("file_count").alias("files_before")), "folder")
+        files_before = before.select("folder", F.col("file_count").alias("files_before"))
+        return after.join(files_before, "folder")
 
     def merge_adjustments(self, adjustments: DataFrame) -> None:
         """Apply each sale's latest adjustment unless the same or a later one is applied already.
@@ -78,14 +94,15 @@ class SalesLedger:
         merges = sum(name.startswith(_MERGE) for name in self._table.applied())
         decisions = deciding_adjustments(adjustments)
         decisions = checkpointed(decisions.select("venda_id", F.struct("*").alias("decision")))
-        outdated = F.struct("decision.ajustado_em", "decision.ajuste_id") > F.struct("ajustado_em", "ajuste_id")
+        offered = F.struct("decision.ajustado_em", "decision.ajuste_id")
+        outdated = offered > F.struct("ajustado_em", "ajuste_id")
         cancels = F.col("decision.cancels")
 
-        def with_decision(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, decisions, "venda_id")
+        def with_decision(rows: DataFrame, how: str = "left") -> DataFrame:
+            return lookup_join(rows, decisions, "venda_id", how)
 
         cancelled = with_decision(self._cancelled_after(merges))
-        leaving = checkpointed(lookup_join(self.read(), decisions, "venda_id", "inner").where(outdated))
+        leaving = checkpointed(with_decision(self.read(), "inner").where(outdated))
         adjusted = _adjust(leaving.unionByName(cancelled.where(outdated)))
         if adjusted.isEmpty():
             return
@@ -94,7 +111,8 @@ class SalesLedger:
         staying = with_decision(self._table.read(vacated | folders_of(arriving))).where(~outdated)
 
         still_cancelled = cancelled.where(~outdated).unionByName(adjusted.where(cancels))
-        publish(still_cancelled.to(LEDGER_ROW), self._cancelled_path(merges + 1), folder_column=None)
+        cancelled_path = self._cancelled_path(merges + 1)
+        publish(still_cancelled.to(LEDGER_ROW), cancelled_path, folder_column=None)
         self._table.revise(staying.unionByName(arriving), f"{_MERGE}{merges + 1}", vacated)
 
     def _cancelled_path(self, merges: int) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructType
 
 from fechadia.functions.figures import FigureNames
 from fechadia.jobs.checks import require_none, require_separate
-from fechadia.operators.quality import report_days
+from fechadia.operators.reconciliation import report_days
 from fechadia.operators.register import late_registered_names
 from fechadia.operators.summaries import customer_summary
 from fechadia.schemas import FLAG, LONG, customer_summary_schema, record

@@ -25,19 +25,13 @@ class RunningReport:
     greatest load that added to the row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, names: FigureNames) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, names: FigureNames
+    ) -> None:
         self._table = RevisedTable(spark, path, record(*schema, amounts=LONG, last_load=INT))
         self._keys = [name for name in schema.names if name not in names]
         self._names = names
 
-    @classmethod
-    def of_products(cls, spark: SparkSession, path: str, id_type: DataType = LONG) -> "RunningReport":
-        return cls(spark, path, product_balance_schema(id_type), PRODUCT_FIGURES)
-
-    @classmethod
-    def of_customers(cls, spark: SparkSession, path: str, id_type: DataType = LONG) -> "RunningReport":
-        return cls(spark, path, customer_summary_schema(id_type), CUSTOMER_FIGURES)
-
     def read(self) -> DataFrame:
         """The report's rows, with ``last_load``."""
         return self._table.read().drop("amounts")
@@ -62,3 +56,13 @@ class RunningReport:
             )
             self._table.revise(merged.select("*", *figures(self._names)), revision)
         return True
+
+
+def open_balance(spark: SparkSession, path: str, id_type: DataType = LONG) -> RunningReport:
+    """The daily product balance at ``path``."""
+    return RunningReport(spark, path, product_balance_schema(id_type), PRODUCT_FIGURES)
+
+
+def open_summary(spark: SparkSession, path: str, id_type: DataType = LONG) -> RunningReport:
+    """The daily customer summary at ``path``."""
+    return RunningReport(spark, path, customer_summary_schema(id_type), CUSTOMER_FIGURES)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from fechadia.operators.quality import arrival_delay
+from fechadia.functions.dates import arrival_delay
 from fechadia.operators.skew import lookup_join
 from fechadia.schemas import FLAG, INT, LONG, SALE, TEXT, TICKET, record
 from fechadia.storage.datasets import publish, read_published
@@ -39,70 +39,76 @@ def train_anomaly_model(sales: DataFrame, register: DataFrame, model_path: str)
     Quantiles and clipped means keep the anomalies in the training data from shaping the profiles.
     """
     spark = sales.sparkSession
-    deciles = F.percentile_approx(_log_amount(), [0.1, 0.5, 0.9], 1000)
-    products = (
-        sales.where(F.col("valor") > 0)
-        .groupBy("produto_id")
-        .agg(
-            deciles[1].alias("centre"),
-            (F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_MIN_SPREAD)) + 1 / F.count("*")).alias("spread"),
-        )
-    )
-    publish(products, f"{model_path}/products")
-
-    priced = lookup_join(sales, read_published(spark, f"{model_path}/products", _PRODUCT), "produto_id")
-    residual, limit = _log_amount() - F.col("centre"), 3 * F.col("spread")
-    clipped = F.when(F.abs(residual) > limit, F.signum(residual) * limit).otherwise(residual)
-    habits = priced.groupBy("cliente_id").agg(
-        (F.sum(clipped) / (F.count(clipped) + _PRIOR_SALES)).alias("shift"),
-        F.array([F.count_if(_kind() == kind) for kind in _KINDS]).alias("kinds"),
-    )
-    known = register.select("cliente_id", F.lit(True).alias("registered")).distinct()
-    publish(habits.join(known, "cliente_id", "full"), f"{model_path}/customers")
-
+    publish(_product_profiles(sales), f"{model_path}/products")
+    products = read_published(spark, f"{model_path}/products", _PRODUCT)
+    publish(_customer_profiles(sales, register, products), f"{model_path}/customers")
     customers = read_published(spark, f"{model_path}/customers", _CUSTOMER)
-    counted = sales.groupBy([value.alias(name) for name, value in _sale_traits().items()]).count()
-    traits = counted.unpivot("count", None, "trait", "value").union(
-        customers.select(_customer_sales(), F.lit("buyer"), _buyer())
-    )
-    publish(traits.groupBy("trait", "value").agg(F.sum("count").alias("sales")), f"{model_path}/traits")
+    publish(_trait_counts(sales, customers), f"{model_path}/traits")
 
 
 def score_sales(sales: DataFrame, model_path: str) -> DataFrame:
     """Every sale with its ``usual_valor``, its ``anomaly_score`` and the ``main_cause`` of that."""
     spark = sales.sparkSession
-    profiled = lookup_join(
-        lookup_join(sales, read_published(spark, f"{model_path}/products", _PRODUCT), "produto_id"),
-        read_published(spark, f"{model_path}/customers", _CUSTOMER),
-        "cliente_id",
-    )
+    products = read_published(spark, f"{model_path}/products", _PRODUCT)
+    customers = read_published(spark, f"{model_path}/customers", _CUSTOMER)
     # A few dozen rows: every trait has a small fixed set of values.
     traits = read_published(spark, f"{model_path}/traits", _TRAIT).collect()
 
-    def chance(trait: str, value: Column) -> Column:
+    def chance(trait: str) -> Column:
         counts = {row.value: row.sales for row in traits if row.trait == trait}
-        seen = [F.when(value == known, count) for known, count in counts.items()]
-        return (F.coalesce(*seen, F.lit(0)) + 1) / (sum(counts.values()) + 1)
+        seen = [F.when(F.col(trait) == value, count) for value, count in counts.items()]
+        return (F.coalesce(*seen, F.lit(0)) + 1.0) / (sum(counts.values()) + 1)
 
-    profiled = profiled.withColumns(_sale_traits() | {"buyer": _buyer()})
     usual = F.col("centre") + F.coalesce("shift", F.lit(0.0))
-    deviation = (_log_amount() - usual) / F.col("spread")
-    own_sales_of_kind = F.coalesce(F.col("kinds")[F.col("kind")], F.lit(0))
+    deviation = F.coalesce((_log_amount() - usual) / F.col("spread"), F.lit(0.0))
+    own_sales = F.coalesce(_customer_sales(), F.lit(0))
+    own_of_kind = F.coalesce(F.col("kinds")[F.col("kind")], F.lit(0))
     surprises = {
-        "amount": F.coalesce((_TAIL_DEGREES + 1) / 2 * F.log1p(deviation**2 / _TAIL_DEGREES), F.lit(0.0)),
-        "kind": -F.ln(
-            (own_sales_of_kind + _PRIOR_SALES * chance("kind", F.col("kind")))
-            / (F.coalesce(_customer_sales(), F.lit(0)) + _PRIOR_SALES)
-        ),
-        **{trait: -F.ln(chance(trait, F.col(trait))) for trait in ("buyer", "delay", "fields")},
+        "amount": (_TAIL_DEGREES + 1) / 2 * F.log1p(deviation**2 / _TAIL_DEGREES),
+        "kind": -F.ln((own_of_kind + _PRIOR_SALES * chance("kind")) / (own_sales + _PRIOR_SALES)),
+        **{trait: -F.ln(chance(trait)) for trait in ("buyer", "delay", "fields")},
     }
-    greatest = F.greatest(*surprises)
-    return profiled.withColumns(surprises).select(
+    causes = [F.when(F.col(name) == F.greatest(*surprises), name) for name in surprises]
+
+    profiled = lookup_join(lookup_join(sales, products, "produto_id"), customers, "cliente_id")
+    described = profiled.withColumns(_sale_traits() | {"buyer": _buyer()})
+    return described.withColumns(surprises).select(
         *SALE.names,
         F.exp(usual).try_cast(TICKET).alias("usual_valor"),
         sum(map(F.col, surprises), F.lit(0.0)).alias("anomaly_score"),
-        F.coalesce(*[F.when(F.col(name) == greatest, name) for name in surprises]).alias("main_cause"),
+        F.coalesce(*causes).alias("main_cause"),
+    )
+
+
+def _product_profiles(sales: DataFrame) -> DataFrame:
+    """The usual logarithm of the amount and its spread, which is wider for few sales."""
+    deciles = F.percentile_approx(_log_amount(), [0.1, 0.5, 0.9], 1000)
+    spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_MIN_SPREAD))
+    return (
+        sales.where(F.col("valor") > 0)
+        .groupBy("produto_id")
+        .agg(deciles[1].alias("centre"), (spread + 1 / F.count("*")).alias("spread"))
+    )
+
+
+def _customer_profiles(sales: DataFrame, register: DataFrame, products: DataFrame) -> DataFrame:
+    residual, limit = _log_amount() - F.col("centre"), 3 * F.col("spread")
+    clipped = F.when(F.abs(residual) > limit, F.signum(residual) * limit).otherwise(residual)
+    priced = lookup_join(sales, products, "produto_id")
+    habits = priced.groupBy("cliente_id").agg(
+        (F.sum(clipped) / (F.count(clipped) + _PRIOR_SALES)).alias("shift"),
+        F.array([F.count_if(_kind() == kind) for kind in _KINDS]).alias("kinds"),
+    )
+    known = register.select("cliente_id", F.lit(True).alias("registered")).distinct()
+    return habits.join(known, "cliente_id", "full")
+
+
+def _trait_counts(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    counted = sales.groupBy([value.alias(name) for name, value in _sale_traits().items()]).count()
+    traits = counted.unpivot("count", None, "trait", "value").union(
+        customers.select(_customer_sales(), F.lit("buyer"), _buyer())
     )
+    return traits.groupBy("trait", "value").agg(F.sum("count").alias("sales"))
 
 
 def _log_amount() -> Column:
@@ -112,7 +118,8 @@ def _log_amount() -> Column:
 
 def _kind() -> Column:
     amount = F.col("valor")
-    return F.when(amount > 0, _PURCHASE).when(amount == 0, _ZERO).when(amount < 0, _REFUND).otherwise(_NO_AMOUNT)
+    by_sign = F.when(amount > 0, _PURCHASE).when(amount == 0, _ZERO).when(amount < 0, _REFUND)
+    return by_sign.otherwise(_NO_AMOUNT)
 
 
 def _buyer() -> Column:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from fechadia.storage.workspace import checkpointed
 
-# Features look back no further than this, so they mean the same in training, which has less history.
+# Features look back no further, so that they mean the same in training, which has less history.
 _MEMORY_DAYS = 180
 _FEATURES = ["quiet_days", "days_in_30", "days_in_90"]
 
 
 def customer_activity(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Per customer with a sale before ``cutoff``: activity until then, and whether they ``churned``.
+    """Per customer with a sale before ``cutoff``: activity until then, and if they ``churned``.
 
     A customer churned if they have no sale in the ``horizon_days`` from the cutoff on.
     """
@@ -51,7 +51,8 @@ def train_churn(sales: DataFrame, cutoff: date, horizon_days: int, model_path: s
     # In a fixed order, the same history always adds up to the same coefficients.
     training = checkpointed(examples.union(prior).orderBy(examples.columns))
     learner = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5)
-    model = learner.fit(training.select(_features(), F.col("churned").cast("double").alias("label"), "count"))
+    label = F.col("churned").cast("double").alias("label")
+    model = learner.fit(training.select(_features(), label, "count"))
     model.write().overwrite().save(model_path)
 
 

@@ -28,7 +28,8 @@ def forecast_demand(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFr
     """
     day = F.col("day")
     daily = checkpointed(
-        sales.where(F.col("produto_id").isNotNull() & (F.col("data_venda") < cutoff + timedelta(horizon_days)))
+        sales.dropna(subset=["produto_id"])
+        .where(F.col("data_venda") < cutoff + timedelta(horizon_days))
         .groupBy("produto_id", F.datediff("data_venda", F.lit(cutoff)).alias("day"))
         .agg(F.count("*").alias("demand"))
     ).withColumns({"weeks_ago": -F.floor(day / 7), "weekday": F.pmod(day, F.lit(7))})
@@ -79,11 +80,11 @@ def _best_half_life(daily: DataFrame, weeks: int) -> int:
     if weeks <= _BACKTEST_WEEKS:
         return HALF_LIVES_IN_WEEKS[0]
     happened = _demand_where(F.col("weeks_ago").between(1, _BACKTEST_WEEKS)) / _BACKTEST_WEEKS
-    misses = daily.groupBy("produto_id").agg(
-        *[
-            ((_weekly_level(half_life, _BACKTEST_WEEKS + 1, weeks) - happened) ** 2).alias(str(half_life))
-            for half_life in HALF_LIVES_IN_WEEKS
-        ]
-    )
-    errors = misses.agg(*[F.sum(str(half_life)) for half_life in HALF_LIVES_IN_WEEKS]).first()
+
+    def miss(half_life: int) -> Column:
+        forecast = _weekly_level(half_life, _BACKTEST_WEEKS + 1, weeks)
+        return ((forecast - happened) ** 2).alias(f"miss_{half_life}")
+
+    misses = daily.groupBy("produto_id").agg(*map(miss, HALF_LIVES_IN_WEEKS)).drop("produto_id")
+    errors = misses.groupBy().sum().first()
     return HALF_LIVES_IN_WEEKS[errors.index(min(errors))]

@@ -12,6 +12,7 @@ from fechadia.operators.baskets import both_ways, pair_counts
 from fechadia.operators.ordered import global_running_sums, top_per_group
 from fechadia.operators.skew import lookup_join
 from fechadia.schemas import LONG, record
+from fechadia.session import shuffle_width
 from fechadia.storage.datasets import publish, read_published
 from fechadia.storage.workspace import checkpointed
 
@@ -31,7 +32,9 @@ def purchase_history(sales: DataFrame) -> DataFrame:
 
 def train_recommender(history: DataFrame, model_path: str, neighbours: int = 20) -> None:
     """Learn each product's ``neighbours`` by the cosine of their sets of buyers, and store them."""
-    owned = history.groupBy("cliente_id").agg(F.sort_array(F.collect_list("produto_id")).alias("products"))
+    # A customer's list names each product once, so the catalogue bounds it.
+    products = F.sort_array(F.collect_list("produto_id")).alias("products")
+    owned = history.groupBy("cliente_id").agg(products)
     buyers = checkpointed(history.groupBy("produto_id").agg(F.count("*").alias("buyers")))
     cosine = F.col("together") / (F.sqrt("buyers") * F.sqrt("other_buyers"))
     similar = (
@@ -56,14 +59,15 @@ def recommend(history: DataFrame, model_path: str, k: int) -> DataFrame:
     neighbours = read_published(spark, f"{model_path}/neighbours", _NEIGHBOUR)
     popular = read_published(spark, f"{model_path}/popular", _POPULAR)
 
+    # Votes far outnumber purchases. Cast where their customer is, they need no shuffle.
+    history = history.repartition(shuffle_width(spark), "cliente_id")
     similar = lookup_join(history, neighbours, "produto_id", "inner").select(
         "cliente_id",
         F.col("other_id").alias("produto_id"),
         (F.col("similarity") * F.log1p("purchases")).alias("vote"),
     )
-    ranks = history.groupBy("cliente_id").count().select(
-        "cliente_id", F.explode(F.sequence(F.lit(1).cast(LONG), F.col("count") + k)).alias("rank")
-    )
+    rank = F.explode(F.sequence(F.lit(1).cast(LONG), F.col("count") + k)).alias("rank")
+    ranks = history.groupBy("cliente_id").count().select("cliente_id", rank)
     fillers = lookup_join(ranks, popular, "rank", "inner").select(
         "cliente_id", "produto_id", _POPULARITY_WEIGHT / F.col("rank")
     )

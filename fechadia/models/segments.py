@@ -49,9 +49,10 @@ def train_segments(habits: DataFrame, model_path: str, segments: int = 5, seed:
 
 def assign_segments(habits: DataFrame, model_path: str) -> DataFrame:
     """Add the ``segment`` with the nearest stored centre, for old and new customers alike."""
+    model = sorted(read_published(habits.sparkSession, model_path, SEGMENT).collect())
     distances = [
         sum((((x - c) * w) ** 2 for x, c, w in zip(_logarithms(), centre, weights)), F.lit(0.0))
-        for _, centre, weights in sorted(read_published(habits.sparkSession, model_path, SEGMENT).collect())
+        for _, centre, weights in model
     ]
     to_centres = F.array(distances).cast("array<double>")
     nearest = F.array_position(to_centres, F.array_min(to_centres)) - 1

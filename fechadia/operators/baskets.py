@@ -53,7 +53,8 @@ def pair_counts(baskets: DataFrame, entries_per_tally: int = ENTRIES_PER_TALLY)
         for product, own in zip(catalogue, places):
             lengths = later[own]
             shifts = np.repeat(own + 1 + lengths - np.cumsum(lengths), lengths)
-            partners, counts = np.unique(entries[shifts + np.arange(len(shifts))], return_counts=True)
+            later_entries = entries[shifts + np.arange(len(shifts))]
+            partners, counts = np.unique(later_entries, return_counts=True)
             if len(partners):
                 lows = np.full(len(partners), product)
                 yield pa.record_batch([lows, catalogue[partners], counts], columns)

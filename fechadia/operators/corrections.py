@@ -1,8 +1,9 @@
 """Bringing sales to their current state: resent rows, corrections and cancellations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fechadia.functions.dates import sale_month
 from fechadia.functions.money import from_cents, sale_cents, sum_or_zero, to_cents
 from fechadia.operators.skew import lookup_join
 from fechadia.operators.summaries import BALANCE_KEYS
@@ -28,7 +29,7 @@ def latest_sale_versions(sales: DataFrame) -> DataFrame:
 
 
 def deciding_adjustments(adjustments: DataFrame) -> DataFrame:
-    """Per sale, its latest adjustment: whether it ``cancels``, else ``new_valor`` and ``new_day``."""
+    """Per sale, its latest adjustment: it ``cancels``, or sets ``new_valor`` and ``new_day``."""
     adjustment = F.struct(
         "ajustado_em",
         "ajuste_id",
@@ -47,13 +48,11 @@ def restated_balance(sales: DataFrame, adjustments: DataFrame) -> DataFrame:
     and only those sums are then booked on both days.
     """
     decided = lookup_join(sales, checkpointed(deciding_adjustments(adjustments)), "venda_id")
-    stays = ~F.col("cancels").eqNullSafe(True)
-    new_cents = F.coalesce(to_cents(F.col("new_valor")), sale_cents())
     moves = decided.groupBy(*BALANCE_KEYS, F.coalesce("new_day", "data_venda").alias("to_day")).agg(
         F.sum(sale_cents()).alias("cents_before"),
-        F.sum(F.when(stays, new_cents)).alias("cents_after"),
+        F.sum(F.when(_stays(), _adjusted_cents())).alias("cents_after"),
         F.count("venda_id").alias("count_before"),
-        F.count(F.when(stays, F.col("venda_id"))).alias("count_after"),
+        F.count(F.when(_stays(), F.col("venda_id"))).alias("count_after"),
     )
 
     after = F.col("after")
@@ -68,3 +67,49 @@ def restated_balance(sales: DataFrame, adjustments: DataFrame) -> DataFrame:
     difference = (F.col("total_after") - F.col("total_before")).cast(TOTAL)
     changed = (difference != 0) | (F.col("count_before") != F.col("count_after"))
     return days.where(changed).withColumn("difference", difference)
+
+
+def bridge_to_settled(sales: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Per month, the signed steps that lead from the money ``received`` to the money ``settled``.
+
+    ``resent`` takes out all but each sale's latest version. The adjustments then cancel sales,
+    correct their amounts, and move them between months (``redated``).
+    """
+    decisions = checkpointed(deciding_adjustments(adjustments))
+    decided = lookup_join(latest_sale_versions(sales), decisions, "venda_id")
+    to_month = F.trunc(F.coalesce("new_day", "data_venda"), "month").alias("to_month")
+    moves = checkpointed(
+        decided.groupBy(sale_month(), to_month).agg(
+            F.sum(sale_cents()).alias("latest"),
+            F.sum(F.when(_stays(), sale_cents())).alias("standing"),
+            F.sum(F.when(_stays(), _adjusted_cents())).alias("adjusted"),
+        )
+    )
+    stages = (
+        sales.select(sale_month(), sale_cents().alias("all"))
+        .unionByName(moves.drop("to_month"), allowMissingColumns=True)
+        .unionByName(
+            moves.select("to_month", "adjusted").toDF("month_start", "moved"),
+            allowMissingColumns=True,
+        )
+    )
+
+    def step(before: str, after: str) -> Column:
+        return from_cents(sum_or_zero(after) - sum_or_zero(before))
+
+    return stages.groupBy("month_start").agg(
+        from_cents(sum_or_zero("all")).alias("received"),
+        step("all", "latest").alias("resent"),
+        step("latest", "standing").alias("cancelled"),
+        step("standing", "adjusted").alias("corrected"),
+        step("adjusted", "moved").alias("redated"),
+        from_cents(sum_or_zero("moved")).alias("settled"),
+    )
+
+
+def _stays() -> Column:
+    return ~F.col("cancels").eqNullSafe(True)
+
+
+def _adjusted_cents() -> Column:
+    return F.coalesce(to_cents(F.col("new_valor")), sale_cents())

@@ -10,9 +10,9 @@ from fechadia.functions.dates import completed_years, iso_date, sale_month
 from fechadia.functions.figures import add_tallies, figures
 from fechadia.functions.money import from_cents, sale_cents, sum_or_zero
 from fechadia.operators.ordered import exact_quantiles, global_running_sums, top_per_group
+from fechadia.operators.register import single_names
 from fechadia.operators.skew import lookup_join
 from fechadia.operators.summaries import customer_day_tallies, reported_name
-from fechadia.operators.register import single_names
 from fechadia.storage.workspace import checkpointed
 
 AGE_BANDS = ((0, 24), (25, 34), (35, 44), (45, 59), (60, 110))
@@ -75,7 +75,11 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
             sum_or_zero("cents").alias("cents"),
         )
     )
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("cents")}
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("frequency"),
+        "m_score": F.col("cents"),
+    }
     stacked = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     quantiles = {f"cut_{level}": Fraction(level, RFM_LEVELS) for level in range(1, RFM_LEVELS)}
     cuts = {
@@ -99,7 +103,8 @@ def retention_by_cohort(sales: DataFrame) -> DataFrame:
     """Per month of first purchase and months since, how many customers bought and for how much."""
     taken = sales.dropna(subset=["cliente_id", "data_venda"])
     months = taken.groupBy("cliente_id", sale_month()).agg(F.sum(sale_cents()).alias("cents"))
-    months = months.withColumn("cohort", F.min("month_start").over(Window.partitionBy("cliente_id")))
+    first_month = F.min("month_start").over(Window.partitionBy("cliente_id"))
+    months = months.withColumn("cohort", first_month)
     months_since = F.months_between("month_start", "cohort").cast("int").alias("months_since")
     cells = months.groupBy("cohort", months_since).agg(
         F.count("*").alias("buyers"), from_cents(sum_or_zero("cents")).alias("total")
@@ -118,7 +123,8 @@ def retention_by_cohort(sales: DataFrame) -> DataFrame:
 
 def sales_by_age_band(sales: DataFrame, register: DataFrame) -> DataFrame:
     """Monthly figures by the buyer's age on the day of sale; 'unknown' outside ``AGE_BANDS``."""
-    births = register.groupBy("cliente_id").agg(F.min(iso_date(F.col("data_nascimento"))).alias("born"))
+    born = F.min(iso_date(F.col("data_nascimento"))).alias("born")
+    births = register.groupBy("cliente_id").agg(born)
     aged = (
         customer_day_tallies(sales)
         .join(births, "cliente_id", "left")

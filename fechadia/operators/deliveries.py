@@ -1,24 +1,29 @@
-"""Checks on delivered sales files as wholes: their quality, and whether they came before."""
+"""Checks on delivered sales files: their quality, and whether they came before."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fechadia.functions.figures import PRODUCT_FIGURES, figures, tally_sales
 from fechadia.functions.layout import SALES_LAYOUT, Layout
-from fechadia.functions.money import sales_total_or_zero
-from fechadia.operators.ordered import accumulate_steps
+from fechadia.functions.money import from_cents, sale_cents, sales_total_or_zero
+from fechadia.operators.ordered import accumulate_steps, running_sums
 from fechadia.operators.skew import lookup_join
+from fechadia.operators.summaries import BALANCE_KEYS
 from fechadia.schemas import TOTAL
 from fechadia.storage.workspace import checkpointed
 
 _FAULTS = ("length", "digits", "date")
-_DIGEST_WORDS = 4
-_HEX_DIGITS_PER_WORD = 15
+
+# Lines are compared by sums of 24-bit words of their SHA-256, which no file can make overflow.
+_WORDS = [f"word_{index}" for index in range(6)]
+_HEX_DIGITS_PER_WORD = 6
+_LINE_BLOCK_BITS = 16
 
 
 def score_files(lines: DataFrame, max_bad_percent: int, layout: Layout = SALES_LAYOUT) -> DataFrame:
     """Per file, its bad lines by fault, whether it is ``held``, and the money that it releases."""
     line = F.col("texto")
-    judged = lines.select("arquivo", layout.fault(line).alias("fault"), *layout.read_valid(line))
+    judged = lines.select("arquivo", layout.fault(line).alias("fault"), *layout.read(line))
     files = judged.groupBy("arquivo").agg(
         F.count("*").alias("line_count"),
         *[F.count_if(F.col("fault") == fault).alias(f"bad_{fault}") for fault in _FAULTS],
@@ -29,25 +34,59 @@ def score_files(lines: DataFrame, max_bad_percent: int, layout: Layout = SALES_L
     return files.withColumn("released_total", released.cast(TOTAL))
 
 
+def defects_per_sender(lines: DataFrame, layout: Layout = SALES_LAYOUT) -> DataFrame:
+    """Per sender, ``field`` and ``defect``, the number of lines that have it and the first one.
+
+    A line counts once for each of its bad fields.
+    """
+    line = F.col("texto")
+    bad_lines = lines.where(~layout.is_valid(line))
+    found = bad_lines.select("*", F.explode(layout.defects(line)).alias("field", "defect"))
+    return (
+        found.dropna(subset=["defect"])
+        .groupBy("origem_id", "field", "defect")
+        .agg(F.count("*").alias("line_count"), F.min("linha_id").alias("first_line"))
+    )
+
+
+def balance_without_repeats(lines: DataFrame, layout: Layout = SALES_LAYOUT) -> DataFrame:
+    """The product balance of the valid lines, in which a sender's identical lines count once.
+
+    That undoes doubled lines and files resent in whole or part. ``repeated_lines`` and
+    ``overstated`` tell what they add to a balance that counts every line.
+    """
+    line, repeats = F.col("texto"), F.col("count") - 1
+    different = lines.where(layout.is_valid(line)).groupBy("origem_id", line).count()
+    sales = different.select("count", *layout.read_valid(line))
+    tallies = sales.groupBy(BALANCE_KEYS).agg(
+        *tally_sales(),
+        F.sum(repeats).alias("repeated_lines"),
+        from_cents(F.sum(repeats * sale_cents())).alias("overstated"),
+    )
+    return tallies.select(*BALANCE_KEYS, *figures(PRODUCT_FIGURES), "repeated_lines", "overstated")
+
+
 def redeliveries(lines: DataFrame) -> DataFrame:
     """The files whose lines, in order, equal those of a file that arrived earlier: ``original``.
 
     Putting lines in order takes a shuffle, so a checksum that ignores order first rules out the
     files that resemble no other. Only the rest are compared, by a digest of their numbered lines.
     """
-    low_bits = F.xxhash64("texto").bitwiseAND(0xFFFFF)
+    hashed = F.xxhash64("texto")
+    checksum = F.xxhash64(F.count("*"), F.sum(hashed.bitwiseAND(0xFFFFF)), F.bit_xor(hashed))
     files = checkpointed(
         lines.groupBy("arquivo").agg(
             F.count("*").alias("line_count"),
-            F.xxhash64(F.count("*"), F.sum(low_bits), F.bit_xor(F.xxhash64("texto"))).alias("checksum"),
+            checksum.alias("checksum"),
             F.min("recebido_em").alias("arrived"),
             F.min("linha_id").alias("first_line"),
         )
     )
     shared = files.groupBy("checksum").count().where(F.col("count") > 1)
     suspects = checkpointed(files.join(shared, "checksum", "semi"))
-    suspect_lines = lookup_join(lines, suspects.select("arquivo"), "arquivo", "semi")
-    contents = checkpointed(suspects.join(_content_digests(suspect_lines), "arquivo"))
+    digest = F.array(*map(F.sum, _WORDS)).alias("digest")
+    digests = _line_words(lines, suspects).groupBy("arquivo").agg(digest)
+    contents = checkpointed(suspects.join(digests, "arquivo"))
     originals = contents.groupBy("digest").agg(
         F.min_by("arquivo", F.struct("arrived", "first_line")).alias("original")
     )
@@ -58,15 +97,47 @@ def redeliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def _content_digests(lines: DataFrame) -> DataFrame:
-    """Per file, 240 bits that combine the SHA-256 of every line with its number in the file."""
+def cut_files(lines: DataFrame) -> DataFrame:
+    """The files whose lines are just the first lines of a longer one, as after a broken transfer.
+
+    ``completed_by`` is the longest such file, then the last by name. Only files that share their
+    first line with one of another length are compared: a running digest stands for each of a
+    file's beginnings, so files meet by a join and never in pairs.
+    """
+    opening = F.min_by(F.xxhash64("texto"), "linha_id").alias("opening")
+    files = checkpointed(lines.groupBy("arquivo").agg(F.count("*").alias("lines"), opening))
+    openings = files.groupBy("opening").agg((F.min("lines") < F.max("lines")).alias("uneven"))
+    suspects = checkpointed(files.join(openings.where("uneven"), "opening", "semi"))
+    running = running_sums(
+        checkpointed(_line_words(lines, suspects)),
+        ["arquivo"],
+        ["line_no"],
+        F.shiftright("line_no", _LINE_BLOCK_BITS),
+        {"lines": F.lit(1)} | {f"sum_{word}": F.col(word) for word in _WORDS},
+    )
+    beginnings = running.withColumn("digest", F.array("lines", *[f"sum_{w}" for w in _WORDS]))
+    is_whole = F.col("lines") == F.col("lines_overall")
+    longest = beginnings.where(~is_whole).groupBy("digest").agg(
+        F.max_by("arquivo", F.struct("lines_overall", "arquivo")).alias("completed_by"),
+        F.max("lines_overall").alias("completed_lines"),
+    )
+    return (
+        beginnings.where(is_whole)
+        .join(longest, "digest")
+        .select("arquivo", F.col("lines").alias("line_count"), "completed_by", "completed_lines")
+    )
+
+
+def _line_words(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """For each line of ``files``, its ``line_no`` and the ``_WORDS`` of its number and text."""
 
     def word(index: int) -> Column:
         digits = F.substring("sha", index * _HEX_DIGITS_PER_WORD + 1, _HEX_DIGITS_PER_WORD)
-        return F.bit_xor(F.conv(digits, 16, 10).cast("long"))
+        return F.conv(digits, 16, 10).cast("long").alias(_WORDS[index])
 
+    chosen = lookup_join(lines, files.select("arquivo"), "arquivo", "semi")
     numbered = accumulate_steps(
-        lines.select("arquivo", "linha_id", "texto"),
+        chosen.select("arquivo", "linha_id", "texto"),
         key="arquivo",
         position="linha_id",
         value=F.col("linha_id"),
@@ -74,4 +145,4 @@ def _content_digests(lines: DataFrame) -> DataFrame:
         name="line_no",
     )
     hashed = numbered.withColumn("sha", F.sha2(F.concat_ws(":", "line_no", "texto"), 256))
-    return hashed.groupBy("arquivo").agg(F.array(*map(word, range(_DIGEST_WORDS))).alias("digest"))
+    return hashed.select("arquivo", "line_no", *map(word, range(len(_WORDS))))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from fechadia.functions.dates import sale_month
-from fechadia.functions.money import from_cents, sale_cents, whole_quotient
-from fechadia.operators.ordered import running_sums
+from fechadia.functions.money import from_cents, sale_cents
+from fechadia.operators.ordered import running_sums, share_rounded_up
 from fechadia.schemas import AMOUNT, DATE, LONG, record
+from fechadia.session import shuffle_width
 
 BUYER_SKETCH = record(produto_id=LONG, data_venda=DATE, sale_rows=LONG, buyers=BinaryType())
 
@@ -31,7 +32,8 @@ def daily_buyer_sketches(sales: DataFrame) -> DataFrame:
 def buyers_from_sketches(sketches: DataFrame) -> DataFrame:
     """Each product's estimated different buyers per month and overall, from the daily sketches."""
     product, month = F.col("produto_id"), F.col("month_start")
-    groups = sketches.select("*", sale_month()).groupingSets([[product, month], [product]], product, month)
+    dated = sketches.select("*", sale_month())
+    groups = dated.groupingSets([[product, month], [product]], product, month)
     merged = groups.agg(
         F.sum("sale_rows").alias("sale_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
@@ -49,7 +51,10 @@ def ticket_quantiles(sales: DataFrame, rank_error: float = 0.001) -> DataFrame:
         .groupBy("produto_id")
         .agg(F.count("*").alias("amounts"), quantiles.alias("cents"))
     )
-    amounts = [from_cents(F.col("cents")[i], AMOUNT).alias(n) for i, n in enumerate(_TICKET_QUANTILES)]
+    amounts = [
+        from_cents(F.col("cents")[index], AMOUNT).alias(name)
+        for index, name in enumerate(_TICKET_QUANTILES)
+    ]
     return products.select("produto_id", "amounts", *amounts)
 
 
@@ -66,10 +71,9 @@ def daily_sample(sales: DataFrame, rate: Fraction, seed: int) -> DataFrame:
     lots = numbers.withColumns({"day": day, "lot": F.xxhash64(F.lit(seed), day, "venda_id")})
 
     # Enough ranges that the drawn part of a single day still fills every shuffle partition.
-    width = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = int(width / rate).bit_length()
+    range_bits = int(shuffle_width(sales.sparkSession) / rate).bit_length()
     population = F.col("draw_no_overall")
-    sample_size = whole_quotient(population * rate.numerator + rate.denominator - 1, rate.denominator)
+    sample_size = share_rounded_up(population, rate)
     ranked = running_sums(
         lots,
         ["day"],

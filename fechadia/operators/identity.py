@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fechadia.functions.money import from_cents, sale_cents, sum_or_zero
-from fechadia.functions.text import normalized_name, one_edit_keys
+from fechadia.functions.text import edit_zones, normalized_name, wildcard_key
 from fechadia.operators.components import component_roots
 from fechadia.operators.skew import lookup_join
 from fechadia.storage.workspace import checkpointed
@@ -19,24 +19,37 @@ def same_person_links(register: DataFrame) -> DataFrame:
     spellings that share a wildcard key link to the smallest there. So a filler birth date that a
     large part of the register has costs no more than any other.
     """
-    entries = register.where(F.col("cliente_id").isNotNull() & (F.col("data_nascimento") != ""))
-    entries = checkpointed(
-        entries.select("cliente_id", "data_nascimento", normalized_name(F.col("nome")).alias("name"))
-    ).where(F.col("name") != "")
-    spellings = entries.groupBy(_SPELLING).agg(
-        F.min("cliente_id").alias("first_id"), F.max("cliente_id").alias("last_id")
+    dated = register.where(F.col("cliente_id").isNotNull() & (F.col("data_nascimento") != ""))
+    name = normalized_name(F.col("nome")).alias("name")
+    entries = checkpointed(dated.select("cliente_id", "data_nascimento", name))
+    spellings = checkpointed(
+        entries.where(F.col("name") != "")
+        .groupBy(_SPELLING)
+        .agg(F.min("cliente_id").alias("first_id"), F.max("cliente_id").alias("last_id"))
     )
     shared = spellings.where(F.col("first_id") < F.col("last_id"))
     equal = lookup_join(entries, shared, _SPELLING, "inner").select("cliente_id", "first_id")
+    return equal.union(_one_edit_links(spellings))
 
-    # Making the keys is most of the work, though its input is small: keep it on all cores.
-    width = int(register.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = spellings.repartition(width, *_SPELLING).withColumn(
-        "key", F.explode_outer(one_edit_keys(F.col("name")))
+
+def _one_edit_links(spellings: DataFrame) -> DataFrame:
+    """Wildcard keys are made for half a name only if another spelling shares the other half."""
+    name = F.col("name")
+    zones = (
+        spellings.select("*", F.inline(edit_zones(name)))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("intact", F.xxhash64("data_nascimento", "intact"))
+    )
+    promising = (F.count("*") > 1) & (F.max("replaced") == 1)
+    shared = zones.groupBy("intact").agg(promising.alias("promising")).where("promising")
+    keyed = (
+        lookup_join(zones, checkpointed(shared.select("intact")), "intact", "semi")
+        .withColumn("kept", F.explode(F.sequence("first", "last")))
+        .withColumn("key", wildcard_key(name, F.col("kept"), F.col("replaced")))
     )
     # Spellings under one key differ in one character, so the alphabet bounds this window.
     lowest = F.min("first_id").over(Window.partitionBy("key", "data_nascimento"))
-    return equal.union(keyed.select("first_id", lowest))
+    return keyed.select("first_id", lowest)
 
 
 def persons(register: DataFrame, sales: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,6 +80,11 @@ def global_running_sums(
     return running_sums(checkpointed(ranged), [], order, F.col("_range"), sums).drop("_range")
 
 
+def share_rounded_up(count: Column, share: Fraction) -> Column:
+    """``share * count`` rounded up, in integers."""
+    return whole_quotient(count * share.numerator + share.denominator - 1, share.denominator)
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:
@@ -87,10 +93,7 @@ def exact_quantiles(
     That is the value at position q * n, rounded up, of the n values in ascending order. Equal
     values are counted before the shuffle, and only blocks that hold a wanted position are sorted.
     """
-    positions = {
-        name: whole_quotient(F.col("rank_overall") * q.numerator + q.denominator - 1, q.denominator)
-        for name, q in quantiles.items()
-    }
+    positions = {name: share_rounded_up(F.col("rank_overall"), q) for name, q in quantiles.items()}
     holds = [p.between(F.col("rank_before") + 1, F.col("rank_after")) for p in positions.values()]
     ranked = running_sums(
         rows.groupBy(*keys, value).count(),
@@ -113,8 +116,7 @@ def accumulate_steps(
     ``position`` is a 64-bit integer, unique within ``key``; neither is null. At a key's first row
     the previous value is null.
     """
-    runs = rows.withColumn("_place", F.col(position))
-    summed = _accumulate_runs(runs, key, value, value, F.lit(0), step, LEVEL_BITS)
+    summed = _accumulate_runs(rows, key, _Run(position, value, value, F.lit(0)), step, LEVEL_BITS)
     return summed.select(*rows.columns, F.col("_sum").alias(name))
 
 
@@ -127,35 +129,38 @@ def level_block(place: str, bits: Sequence[int]) -> Column:
     return F.coalesce(F.shiftright(place, bits[0]), F.lit(0)) if bits else F.lit(0)
 
 
+class _Run(NamedTuple):
+    """Consecutive rows: where they stand, their end values and the sum of the steps inside."""
+
+    place: str
+    first: Column
+    last: Column
+    inner_steps: Column
+
+
 def _accumulate_runs(
-    runs: DataFrame,
-    key: str,
-    first: Column,
-    last: Column,
-    inner_steps: Column,
-    step: Step,
-    bits: Sequence[int],
+    runs: DataFrame, key: str, run: _Run, step: Step, bits: Sequence[int]
 ) -> DataFrame:
-    """Add ``_sum`` at the start of each run of rows. A block of runs is a run of the next level."""
-    in_block = Window.partitionBy(key, "_block").orderBy("_place")
-    entering = step(F.lag(last).over(in_block), first)
+    """Add ``_sum`` at the start of each run. A block of runs is a run of the next level."""
+    in_block = Window.partitionBy(key, "_block").orderBy(run.place)
+    entering = step(F.lag(run.last).over(in_block), run.first)
     if bits:
         # The step into a block's first run is taken one level up, where its predecessor is known.
         entering = F.when(F.row_number().over(in_block) > 1, entering).otherwise(0)
-    runs = runs.withColumn("_block", level_block("_place", bits))
-    runs = runs.withColumn("_added", entering + inner_steps)
+    runs = runs.withColumn("_block", level_block(run.place, bits))
+    runs = runs.withColumn("_added", entering + run.inner_steps)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = runs.withColumn("_sum", F.sum("_added").over(so_far) - inner_steps)
+    local = runs.withColumn("_sum", F.sum("_added").over(so_far) - run.inner_steps)
     if not bits:
         return local
 
-    blocks = runs.groupBy(key, "_block").agg(
-        F.min_by(first, "_place").alias("_first"),
-        F.max_by(last, "_place").alias("_last"),
+    blocks = runs.groupBy(key, F.col("_block").alias("_place")).agg(
+        F.min_by(run.first, run.place).alias("_first"),
+        F.max_by(run.last, run.place).alias("_last"),
         F.sum("_added").alias("_steps"),
     )
-    blocks = blocks.withColumnRenamed("_block", "_place")
-    starts = _accumulate_runs(
-        blocks, key, F.col("_first"), F.col("_last"), F.col("_steps"), step, bits[1:]
-    ).select(key, F.col("_place").alias("_block"), F.col("_sum").alias("_start"))
+    block = _Run("_place", F.col("_first"), F.col("_last"), F.col("_steps"))
+    starts = _accumulate_runs(blocks, key, block, step, bits[1:]).select(
+        key, F.col("_place").alias("_block"), F.col("_sum").alias("_start")
+    )
     return local.join(starts, [key, "_block"]).withColumn("_sum", F.col("_start") + F.col("_sum"))

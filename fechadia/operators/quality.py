@@ -1,12 +1,13 @@
 """Checks that explain why the daily reports may be wrong, and by how much."""
 
+from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fechadia.functions.dates import sale_month
-from fechadia.functions.figures import CUSTOMER_FIGURES, PRODUCT_FIGURES, FigureNames, tally_sales
+from fechadia.functions.dates import arrival_delay, sale_month
+from fechadia.functions.figures import tally_sales
 from fechadia.functions.money import (
     average,
     from_cents,
@@ -56,8 +57,8 @@ def overstated_by_repeated_ids(register: DataFrame, sales: DataFrame) -> DataFra
         F.count("*").alias("sale_rows"), F.sum(sale_cents()).alias("cents")
     )
     ids = repeated_register_ids(register).join(buyers, "cliente_id", "left")
-    extra_cents = (F.col("register_rows") - 1) * F.coalesce("cents", F.lit(0))
-    return ids.fillna({"sale_rows": 0}).withColumn("overstated", from_cents(extra_cents)).drop("cents")
+    overstated = from_cents((F.col("register_rows") - 1) * F.col("cents"))
+    return ids.fillna(0, ["sale_rows", "cents"]).withColumn("overstated", overstated).drop("cents")
 
 
 def unidentified_buyers(sales: DataFrame, register: DataFrame) -> DataFrame:
@@ -81,37 +82,6 @@ def unidentified_buyers(sales: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def report_days(report: DataFrame, names: FigureNames) -> DataFrame:
-    """A daily report's control figures: its rows, money and sales per day."""
-    return report.groupBy("data_venda").agg(
-        F.count("*").alias("report_rows"),
-        F.sum(names.total).cast(TOTAL).alias("total"),
-        F.sum(names.sales).alias("quantidade"),
-    )
-
-
-def reconcile_reports(summary: DataFrame, balance: DataFrame) -> DataFrame:
-    """Per day, whether the customer summary and the product balance have equal money and sales."""
-
-    def side(report: DataFrame, names: FigureNames, label: str) -> DataFrame:
-        return report.select(
-            "data_venda",
-            F.col(names.total).alias(f"{label}_total"),
-            F.col(names.sales).alias(f"{label}_count"),
-        )
-
-    both = side(summary, CUSTOMER_FIGURES, "customer").unionByName(
-        side(balance, PRODUCT_FIGURES, "product"), allowMissingColumns=True
-    )
-    days = both.groupBy("data_venda").agg(
-        *[sum_or_zero(name).cast(TOTAL).alias(name) for name in ("customer_total", "product_total")],
-        *[sum_or_zero(name).alias(name) for name in ("customer_count", "product_count")],
-    )
-    difference = (F.col("customer_total") - F.col("product_total")).cast(TOTAL)
-    balanced = (difference == 0) & (F.col("customer_count") == F.col("product_count"))
-    return days.withColumns({"difference": difference, "balanced": balanced})
-
-
 def double_charges(sales: DataFrame) -> DataFrame:
     """Equal charges to one customer for one product on one day under different sale numbers."""
     charge = ["cliente_id", "produto_id", "data_venda", "valor"]
@@ -125,11 +95,6 @@ def double_charges(sales: DataFrame) -> DataFrame:
     return groups.where(F.col("charges") > 1).withColumn("excess", excess)
 
 
-def arrival_delay() -> Column:
-    """Days from a sale's date to the date of its arrival, as ``delay_days``."""
-    return F.datediff(F.col("recebido_em").cast("date"), "data_venda").alias("delay_days")
-
-
 def arrival_delays(sales: DataFrame) -> DataFrame:
     """Per month of sale, how many rows came with each delay and what share had come by then."""
     dated = sales.dropna(subset=["data_venda"])
@@ -152,3 +117,60 @@ def outlying_tickets(sales: DataFrame, factor: int) -> DataFrame:
         from_cents(F.col("median"), AMOUNT).alias("median_valor"),
         (F.col("cents") / F.col("median")).alias("ratio"),
     )
+
+
+def uncovered_refunds(sales: DataFrame) -> DataFrame:
+    """The days on which a customer's refunds of a product go beyond all that they paid for it.
+
+    Only customers and products with a refund are followed, in one row per day.
+    """
+    pair, cents = ["cliente_id", "produto_id"], sale_cents()
+    taken = sales.select(*pair, "data_venda", "valor").dropna()
+    refunded = checkpointed(taken.where(F.col("valor") < 0).select(pair).distinct())
+    days = (
+        lookup_join(taken, refunded, pair, "semi")
+        .groupBy(*pair, "data_venda")
+        .agg(
+            sum_or_zero(F.when(cents > 0, cents)).alias("paid"),
+            sum_or_zero(F.when(cents < 0, -cents)).alias("refund"),
+        )
+    )
+    so_far = Window.partitionBy(pair).orderBy("data_venda")
+    running = days.select(
+        *pair,
+        "data_venda",
+        from_cents(F.col("refund")).alias("refunded"),
+        from_cents(F.sum("refund").over(so_far)).alias("refunded_so_far"),
+        from_cents(F.sum("paid").over(so_far)).alias("paid_so_far"),
+    )
+    beyond_payments = F.col("refunded_so_far") > F.col("paid_so_far")
+    return running.where((F.col("refunded") > 0) & beyond_payments)
+
+
+def volume_alerts(
+    sales: DataFrame,
+    first_day: date,
+    last_day: date,
+    grace_days: int = 2,
+    weeks: int = 4,
+    factor: int = 2,
+) -> DataFrame:
+    """Each day's rows that arrived within the grace, beside what is usual for its weekday.
+
+    Usual is the median over those of the ``weeks`` before that had such rows. ``alert`` is 'low' or
+    'high' beyond ``factor``. A day without any row appears too, if sales were to be expected.
+    """
+    day, rows, weeks_later = F.col("data_venda"), F.col("count"), F.col("weeks_later")
+    in_reach = day.between(first_day - timedelta(weeks=weeks), last_day)
+    counted = sales.where(in_reach & (arrival_delay() <= grace_days)).groupBy(day).count()
+    days = (
+        counted.withColumn("weeks_later", F.explode(F.lit(list(range(weeks + 1)))))
+        .groupBy(F.date_add(day, 7 * weeks_later).alias("data_venda"))
+        .agg(
+            sum_or_zero(F.when(weeks_later == 0, rows)).alias("on_time_rows"),
+            F.median(F.when(weeks_later > 0, rows)).alias("usual_rows"),
+        )
+    )
+    on_time, usual = F.col("on_time_rows"), F.col("usual_rows")
+    alert = F.when(on_time * factor < usual, "low").when(on_time > usual * factor, "high")
+    return days.where(day.between(first_day, last_day)).withColumn("alert", alert)

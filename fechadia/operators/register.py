@@ -1,10 +1,13 @@
 """The customer register over time: its starting rows and its log of changes."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fechadia.functions.dates import epoch_micros
+from fechadia.functions.dates import epoch_micros, iso_date
 from fechadia.functions.figures import figures
+from fechadia.functions.text import tidy_name
 from fechadia.operators.ordered import accumulate_steps
 from fechadia.operators.summaries import customer_day_tallies, reported_name
 from fechadia.schemas import CUSTOMER, DELETE, FLAG, INSTANT, LONG, record
@@ -16,15 +19,46 @@ CUSTOMER_STATE = record(*CUSTOMER, deleted=FLAG, alteracao_id=LONG, alterado_em=
 
 _BEFORE_ANY_CHANGE = -(2**63)
 
+# What gets typed when a birth date is required but not known.
+FILLER_BIRTH_DATE = "1900-01-01"
+
+
+def standardized(register: DataFrame, as_of: date) -> DataFrame:
+    """Every register row with a tidy ``nome`` and ``data_nascimento`` as a date.
+
+    ``birth_status`` is 'ok' or 'reformatted' (it was dd/MM/yyyy), or else says why there is no
+    date: 'missing', 'unreadable', 'filler' or 'future' (after ``as_of``).
+    """
+    text = F.trim("data_nascimento")
+    reordered = F.regexp_replace(text, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
+    born = F.col("born")
+    status = (
+        F.when(text.isNull() | (text == ""), "missing")
+        .when(born.isNull(), "unreadable")
+        .when(reordered == FILLER_BIRTH_DATE, "filler")
+        .when(born > as_of, "future")
+        .when(reordered != text, "reformatted")
+        .otherwise("ok")
+    )
+    judged = register.withColumn("born", iso_date(reordered)).withColumn("birth_status", status)
+    return judged.select(
+        "cliente_id",
+        tidy_name(F.col("nome")).alias("nome"),
+        F.when(F.col("birth_status").isin("ok", "reformatted"), born).alias("data_nascimento"),
+        "birth_status",
+    )
+
 
 def single_names(register: DataFrame) -> DataFrame:
     """One ``nome`` per registered id: the greatest, null only if all its rows lack one."""
-    return register.dropna(subset=["cliente_id"]).groupBy("cliente_id").agg(F.max("nome").alias("nome"))
+    numbered = register.dropna(subset=["cliente_id"])
+    return numbered.groupBy("cliente_id").agg(F.max("nome").alias("nome"))
 
 
 def starting_states(register: DataFrame) -> DataFrame:
     """Register rows as states that precede every change."""
-    return register.dropna(subset=["cliente_id"]).withColumn("deleted", F.lit(False)).to(CUSTOMER_STATE)
+    numbered = register.dropna(subset=["cliente_id"])
+    return numbered.withColumn("deleted", F.lit(False)).to(CUSTOMER_STATE)
 
 
 def changed_states(changes: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fechadia.operators.ordered import LEVEL_BITS, accumulate_steps, level_block
+from fechadia.storage.workspace import checkpointed
 
 COUNTER_DIGITS = 5
 COUNTER_PERIOD = 10**COUNTER_DIGITS
 
+_WORD_BITS = 64
+
 
 def unwrap_sale_numbers(lines: DataFrame) -> DataFrame:
-    """The lines that start with a sale number, with ``venda_id`` and a ``long_id`` that never wraps.
+    """The lines that start with a sale number, as ``venda_id`` and as an unwrapped ``long_id``.
 
     In a sender's lines, a jump of more than half the counter's period is a wrap: forwards if the
     number falls, backwards if it rises, as with a late line from before the wrap.
@@ -33,13 +36,12 @@ def unwrap_sale_numbers(lines: DataFrame) -> DataFrame:
 
 
 def missing_runs(rows: DataFrame, key: str, number: str) -> DataFrame:
-    """Per ``key``, the maximal runs of integers that lie between its numbers and are not among them.
+    """Per ``key``, the maximal runs of integers that are missing between its numbers.
 
     Gaps are found inside blocks of numbers, then between the spans of those blocks, and so on up,
     so no task sorts all numbers of a key.
     """
-    spans = rows.select(key, F.col(number).alias("place")).distinct()
-    spans = spans.withColumns({"low": F.col("place"), "high": F.col("place")})
+    spans = checkpointed(_unbroken_spans(rows, key, number)).withColumn("place", F.col("low"))
     in_block = Window.partitionBy(key, "block").orderBy("low")
     gaps = []
     for level in range(len(LEVEL_BITS) + 1):
@@ -51,3 +53,23 @@ def missing_runs(rows: DataFrame, key: str, number: str) -> DataFrame:
         )
     missing = F.col("gap_end") - F.col("gap_start") + 1
     return reduce(DataFrame.union, gaps).withColumn("missing", missing).where(missing > 0)
+
+
+def _unbroken_spans(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Disjoint spans from ``low`` to ``high`` that together hold exactly the key's numbers.
+
+    Numbers are shuffled as bits of a word, which makes a dense counter 64 times smaller.
+    """
+    value, bits = F.col(number).cast("long"), F.col("bits")
+    offset = F.pmod(value, F.lit(_WORD_BITS))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
+    words = rows.groupBy(key, (value - offset).alias("base")).agg(F.bit_or(own_bit).alias("bits"))
+
+    def numbers_without(neighbours: Column) -> Column:
+        ends = bits.bitwiseAND(F.bitwise_not(neighbours))
+        offsets = F.filter(F.lit(list(range(_WORD_BITS))), lambda bit: F.getbit(ends, bit) == 1)
+        return F.transform(offsets, lambda bit: F.col("base") + bit)
+
+    lows = numbers_without(F.shiftleft(bits, 1)).alias("low")
+    highs = numbers_without(F.shiftrightunsigned(bits, 1)).alias("high")
+    return words.select(key, F.inline(F.arrays_zip(lows, highs)))

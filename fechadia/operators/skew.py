@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from fechadia.session import shuffle_width
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
 _WORD_BYTES = 8
+_VARIABLE_TYPES = (StringType, BinaryType, ArrayType)
 _HOT_SHARE = 0.001
 _HOT_SAMPLE = 0.01
 _TRACKED_KEYS = 10_000
@@ -46,7 +49,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_width(rows.sparkSession)
     salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
     spread = rows.withColumn("_salt", row_salt(rows, salt_count))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
@@ -70,7 +73,7 @@ def measured_bytes(rows: DataFrame) -> int:
             return F.array_size(field.name).cast("long") * _WORD_BYTES
         return F.octet_length(field.name)
 
-    variable = [f for f in rows.schema if isinstance(f.dataType, (StringType, BinaryType, ArrayType))]
+    variable = [f for f in rows.schema if isinstance(f.dataType, _VARIABLE_TYPES)]
     count, *sizes = rows.agg(F.count("*"), *[F.sum(variable_part(f)) for f in variable]).first()
     fixed = _ROW_OVERHEAD_BYTES + _WORD_BYTES * len(rows.columns)
     return count * fixed + sum(size or 0 for size in sizes)
@@ -95,6 +98,7 @@ def heavy_keys(rows: DataFrame, columns: list[str], share: float) -> DataFrame:
         F.sum("column_rows").alias("column_rows"),
     )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_KEYS})"))
-    return merged.select("key_column", estimates.alias("key_value", "approx_rows"), "column_rows").where(
-        F.col("approx_rows") >= share * F.col("column_rows")
+    tracked = merged.select(
+        "key_column", estimates.alias("key_value", "approx_rows"), "column_rows"
     )
+    return tracked.where(F.col("approx_rows") >= share * F.col("column_rows"))

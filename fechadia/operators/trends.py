@@ -37,8 +37,9 @@ def moving_week(sales: DataFrame) -> DataFrame:
     days = product_day_tallies(_priced(sales))
     spread = days.withColumn("days_later", F.explode(F.lit(list(range(7)))))
     week_end = F.date_add("data_venda", "days_later").alias("week_end")
+    last_day_cents = F.when(F.col("days_later") == 0, F.col("cents"))
     return spread.groupBy("produto_id", week_end).agg(
-        from_cents(sum_or_zero(F.when(F.col("days_later") == 0, F.col("cents")))).alias("day_total"),
+        from_cents(sum_or_zero(last_day_cents)).alias("day_total"),
         from_cents(F.sum("cents")).alias("week_total"),
         F.sum("amounts").alias("week_rows"),
         average(F.sum("cents"), F.sum("amounts")).alias("week_ticket"),
@@ -47,7 +48,8 @@ def moving_week(sales: DataFrame) -> DataFrame:
 
 def month_growth(sales: DataFrame) -> DataFrame:
     """Per product and month, its total beside that of the calendar month before."""
-    months = _priced(sales).groupBy("produto_id", sale_month()).agg(F.sum(sale_cents()).alias("cents"))
+    groups = _priced(sales).groupBy("produto_id", sale_month())
+    months = groups.agg(F.sum(sale_cents()).alias("cents"))
     in_order = Window.partitionBy("produto_id").orderBy("month_start")
     adjacent = F.lag("month_start").over(in_order) == F.add_months("month_start", -1)
     cents, previous = F.col("cents"), F.col("previous")
@@ -61,7 +63,7 @@ def month_growth(sales: DataFrame) -> DataFrame:
 
 
 def monthly_close(sales: DataFrame) -> DataFrame:
-    """Figures and exact different buyers per product and month, with subtotals and a grand total."""
+    """Figures and exact different buyers per product and month, with subtotals and a total."""
     groups = sales.select("*", sale_month()).cube("produto_id", "month_start")
     tallies = groups.agg(
         F.lit(_GRAINS)[F.grouping_id()].alias("grain"),

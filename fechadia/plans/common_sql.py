@@ -86,15 +86,16 @@ LATEST_CHANGES_SQL = """(
     QUALIFY row_number() OVER (
         PARTITION BY cliente_id ORDER BY alterado_em DESC, alteracao_id DESC) = 1)"""
 
+LATEST_ADJUSTMENTS_SQL = """(
+    FROM vendas_ajustes
+    QUALIFY row_number() OVER (
+        PARTITION BY venda_id ORDER BY ajustado_em DESC, ajuste_id DESC) = 1)"""
+
 # The sales that the adjustments leave, with their new values.
-ADJUSTED_SALES_SQL = """(
+ADJUSTED_SALES_SQL = f"""(
     SELECT s.venda_id, s.cliente_id, s.produto_id, coalesce(a.valor, s.valor) AS valor,
            coalesce(a.data_venda, s.data_venda) AS data_venda, a.ajuste_id
-    FROM vendas s LEFT JOIN (
-        FROM vendas_ajustes
-        QUALIFY row_number() OVER (
-            PARTITION BY venda_id ORDER BY ajustado_em DESC, ajuste_id DESC) = 1
-    ) a ON s.venda_id = a.venda_id
+    FROM vendas s LEFT JOIN {LATEST_ADJUSTMENTS_SQL} a ON s.venda_id = a.venda_id
     WHERE a.operacao IS DISTINCT FROM 'D')"""
 
 LOAD_NUMBER_SQL = """

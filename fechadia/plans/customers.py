@@ -100,7 +100,8 @@ WITH births AS (
     GROUP BY 1
 ), aged AS (
     SELECT *,
-           floor((strftime(data_venda, '%Y%m%d')::INT - strftime(born, '%Y%m%d')::INT) / 10000) AS age
+           strftime(data_venda, '%Y%m%d')::INT - strftime(born, '%Y%m%d')::INT AS digits_apart,
+           floor(digits_apart / 10000) AS age
     FROM vendas LEFT JOIN births USING (cliente_id)
 )
 SELECT {MONTH_SQL} AS month_start,

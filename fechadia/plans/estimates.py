@@ -10,7 +10,7 @@ from fechadia.storage.workspace import new_folder
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per product and day; estimate buyers per month and overall from these alone."""
+    """Store a sketch per product and day; estimate buyers per month and overall from these."""
     out = new_folder(spark, "buyer-sketches")
     sketches = estimates.daily_buyer_sketches(read_table(spark, data_dir, "vendas"))
     publish(sketches, out, folder_column=None)
@@ -23,6 +23,6 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products with an outsized share: all from 0.2% of the sales, none below 0.1%."""
+    """The outsized customers and products: all with 0.2% of the sales, none below 0.1%."""
     sales = read_table(spark, data_dir, "vendas")
     return heavy_keys(sales, ["cliente_id", "produto_id"], share=0.0015)

@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fechadia.functions.layout import sales_layout
 from fechadia.jobs import exports, intake
-from fechadia.operators.deliveries import redeliveries
+from fechadia.operators import deliveries
 from fechadia.operators.sale_numbers import missing_runs, unwrap_sale_numbers
-from fechadia.plans.common_sql import PARSED_LINES_SQL, REGISTER_RECORDS_SQL, money_sql, record_sql
+from fechadia.plans.common_sql import (
+    PARSED_LINES_SQL,
+    REGISTER_RECORDS_SQL,
+    VALID_LINES_SQL,
+    balance_sql,
+    money_sql,
+    record_sql,
+)
 from fechadia.schemas import CUSTOMER, LONG, REGISTER_LINE, TEXT, record
 from fechadia.sources.register_files import read_register_files
 from fechadia.sources.replay import replay_as_files
@@ -135,7 +142,7 @@ FROM {PARSED_LINES_SQL} GROUP BY arquivo
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat an earlier file under another name and would count twice."""
-    return redeliveries(read_table(spark, data_dir, "vendas_txt"))
+    return deliveries.redeliveries(read_table(spark, data_dir, "vendas_txt"))
 
 
 REDELIVERED_FILES_SQL = """
@@ -182,3 +189,68 @@ SELECT origem_id, long_id + 1 AS gap_start,
        gap_end - gap_start + 1 AS missing
 FROM ({SALE_ID_UNWRAP_SQL}) QUALIFY missing > 0
 """
+
+
+def cut_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that are only the beginning of a longer one, so that their sales count twice."""
+    return deliveries.cut_files(read_table(spark, data_dir, "vendas_txt"))
+
+
+CUT_DELIVERIES_SQL = """
+WITH files AS (
+    SELECT arquivo, list(texto ORDER BY linha_id) AS content, count(*) AS lines
+    FROM vendas_txt GROUP BY arquivo
+)
+SELECT cut.arquivo, cut.lines AS line_count, whole.arquivo AS completed_by,
+       whole.lines AS completed_lines
+FROM files cut JOIN files whole ON cut.content[1] = whole.content[1]
+WHERE cut.lines < whole.lines AND cut.content = whole.content[:cut.lines]
+QUALIFY row_number() OVER (
+    PARTITION BY cut.arquivo ORDER BY whole.lines DESC, whole.arquivo DESC) = 1
+"""
+
+
+def line_defect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sender gets wrong in which field and how often, with a line to show them."""
+    return deliveries.defects_per_sender(read_table(spark, data_dir, "vendas_txt"))
+
+
+LINE_DEFECT_PROFILE_SQL = f"""
+WITH fields AS (
+    SELECT origem_id, linha_id, data_venda,
+           unnest(['venda_id', 'cliente_id', 'produto_id', 'valor', 'data_venda', 'line']) AS field,
+           unnest([texto[:5], texto[6:10], texto[11:15], texto[16:23], texto[24:31], texto]) AS part
+    FROM {PARSED_LINES_SQL}
+)
+SELECT origem_id, field,
+       CASE WHEN field = 'line' THEN if(length(part) > 31, 'too_long', NULL)
+            WHEN length(part) < if(field LIKE '%id', 5, 8) THEN 'cut'
+            WHEN part SIMILAR TO '[0-9]+'
+            THEN if(field = 'data_venda' AND data_venda IS NULL, 'impossible_date', NULL)
+            WHEN trim(part, ' ') = '' THEN 'blank'
+            WHEN trim(part, ' ') SIMILAR TO '[0-9]+' THEN 'space_padded'
+            WHEN trim(part, ' ') SIMILAR TO '[+-][0-9]+' THEN 'signed'
+            WHEN trim(part, ' ') SIMILAR TO '[+-]?[0-9]*[.,][0-9]*' THEN 'decimal_mark'
+            ELSE 'other_characters' END AS defect,
+       count(*) AS line_count, min(linha_id) AS first_line
+FROM fields WHERE defect IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def file_balance_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files' product balance with doubled and resent lines counted once, and what they add."""
+    return deliveries.balance_without_repeats(read_table(spark, data_dir, "vendas_txt"))
+
+
+FILE_BALANCE_DEDUPLICATED_SQL = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY origem_id, texto) > 1 AS repeated
+    FROM {VALID_LINES_SQL}
+), repeats AS (
+    SELECT produto_id, data_venda, count(*) FILTER (repeated) AS repeated_lines,
+           {money_sql("sum(if(repeated, valor, 0))")} AS overstated
+    FROM numbered GROUP BY 1, 2
+)
+SELECT * FROM {balance_sql("(FROM numbered WHERE NOT repeated)")}
+JOIN repeats USING (produto_id, data_venda)
+"""

@@ -32,7 +32,7 @@ def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's forecast daily sales for the last quarter's first four weeks, and the actual."""
+    """Each product's forecast and actual daily sales in the last quarter's first four weeks."""
     return demand.forecast_demand(read_table(spark, data_dir, "vendas"), LAST_QUARTER, 28)
 
 
@@ -46,7 +46,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what is normal per customer and product; score every sale for fraud and error review."""
+    """Learn what is normal per customer and product; score each sale for fraud or error review."""
     sales, model_path = read_table(spark, data_dir, "vendas"), new_folder(spark, "anomaly-model")
     anomalies.train_anomaly_model(sales, read_table(spark, data_dir, "clientes"), model_path)
     return anomalies.score_sales(sales, model_path)

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fechadia.functions.dates import arrival_periods
 from fechadia.jobs.ledger import SalesLedger
-from fechadia.jobs.running_reports import RunningReport
-from fechadia.operators.corrections import latest_sale_versions, restated_balance
+from fechadia.jobs.running_reports import open_balance
+from fechadia.operators import corrections
 from fechadia.operators.summaries import product_day_tallies
-from fechadia.plans.common_sql import ADJUSTED_SALES_SQL, LOAD_NUMBER_SQL, figures_sql, money_sql
+from fechadia.plans.common_sql import (
+    ADJUSTED_SALES_SQL,
+    LATEST_ADJUSTMENTS_SQL,
+    LOAD_NUMBER_SQL,
+    MONTH_SQL,
+    figures_sql,
+    money_sql,
+)
 from fechadia.schemas import SALE
 from fechadia.sources.tables import read_table
 from fechadia.storage.workspace import new_folder
@@ -54,7 +61,7 @@ FROM vendas GROUP BY data_venda
 
 def sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each sale, so that resent and revised rows count once."""
-    return latest_sale_versions(read_table(spark, data_dir, "vendas"))
+    return corrections.latest_sale_versions(read_table(spark, data_dir, "vendas"))
 
 
 SALES_DEDUP_SQL = """
@@ -81,7 +88,7 @@ SALES_ADJUSTMENTS_MERGE_SQL = f"SELECT * FROM {ADJUSTED_SALES_SQL}"
 def product_balance_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily product figures that the corrections and cancellations change, and by how much."""
     sales = read_table(spark, data_dir, "vendas")
-    return restated_balance(sales, read_table(spark, data_dir, "vendas_ajustes"))
+    return corrections.restated_balance(sales, read_table(spark, data_dir, "vendas_ajustes"))
 
 
 PRODUCT_BALANCE_RESTATEMENT_SQL = f"""
@@ -100,7 +107,7 @@ GROUP BY 1, 2 HAVING difference <> 0 OR count_before <> count_after
 def product_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold three loads into the stored balance, offering the second twice, and return it."""
     loads = _three_loads(spark, data_dir)
-    balance = RunningReport.of_products(spark, new_folder(spark, "balance"))
+    balance = open_balance(spark, new_folder(spark, "balance"))
     for load in (1, 2, 2, 3):
         balance.add(load, product_day_tallies(loads[load]))
     return balance.read()
@@ -110,3 +117,33 @@ PRODUCT_BALANCE_UPSERT_SQL = f"""
 SELECT produto_id, data_venda, {figures_sql("_produto")}, max({LOAD_NUMBER_SQL}) AS last_load
 FROM vendas GROUP BY 1, 2
 """
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's settled revenue: received, less resends, after all adjustments."""
+    sales = read_table(spark, data_dir, "vendas")
+    return corrections.bridge_to_settled(sales, read_table(spark, data_dir, "vendas_ajustes"))
+
+
+_BRIDGE_STEPS_SQL = ", ".join(
+    f"{money_sql(f'coalesce(sum({step}), 0)')} AS {step}"
+    for step in ("received", "resent", "cancelled", "corrected", "redated", "settled")
+)
+
+REVENUE_BRIDGE_SQL = f"""
+WITH decided AS (
+    SELECT s.data_venda, coalesce(a.data_venda, s.data_venda) AS new_day,
+           coalesce(s.valor, 0) AS old_valor, a.operacao IS NOT DISTINCT FROM 'D' AS gone,
+           if(gone, 0, coalesce(a.valor, s.valor, 0)) AS new_valor
+    FROM ({SALES_DEDUP_SQL}) s LEFT JOIN {LATEST_ADJUSTMENTS_SQL} a ON s.venda_id = a.venda_id
+), bookings AS (
+    SELECT data_venda, valor AS received, -valor AS resent FROM vendas
+    UNION ALL BY NAME
+    SELECT data_venda, old_valor AS resent, if(gone, -old_valor, 0) AS cancelled,
+           if(gone, 0, new_valor - old_valor) AS corrected, -new_valor AS redated
+    FROM decided
+    UNION ALL BY NAME
+    SELECT new_day AS data_venda, new_valor AS redated, new_valor AS settled FROM decided
+)
+SELECT {MONTH_SQL} AS month_start, {_BRIDGE_STEPS_SQL} FROM bookings GROUP BY 1
+"""

@@ -115,7 +115,8 @@ pairs AS (
     GROUP BY 1, 2 HAVING together >= 2
 )
 SELECT p.produto_id,
-       (row_number() OVER (PARTITION BY p.produto_id ORDER BY together DESC, other_id))::INT AS place,
+       (row_number() OVER (PARTITION BY p.produto_id ORDER BY together DESC, other_id))::INT
+           AS place,
        other_id, together, together / own.baskets AS confidence,
        confidence / (other.baskets / (SELECT max(basket) FROM entries)) AS lift
 FROM pairs p

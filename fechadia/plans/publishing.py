@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fechadia.functions.dates import received_before
-from fechadia.functions.figures import CUSTOMER_FIGURES
+from fechadia.functions.figures import CUSTOMER_FIGURES, PRODUCT_FIGURES
 from fechadia.jobs import report_tables, report_upkeep
-from fechadia.operators.quality import reconcile_reports
+from fechadia.operators.reconciliation import reconcile_reports, report_differences
 from fechadia.operators.summaries import (
     balance_per_product,
     customer_summary,
@@ -29,6 +29,8 @@ from fechadia.sources.tables import read_table
 from fechadia.storage.datasets import Replace, publish, read_published
 from fechadia.storage.workspace import new_folder
 
+_MID_YEAR = date(2023, 7, 1)
+
 
 def partition_overwrite_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the balance, then replace all of it by that of 2023 without identical rows."""
@@ -45,7 +47,7 @@ SELECT * FROM {balance_sql("(SELECT DISTINCT * FROM vendas WHERE year(data_venda
 
 
 def partition_overwrite_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the balance, then replace only November and the undated day, without identical rows."""
+    """Publish the balance, then replace November and the undated day, without identical rows."""
     sales, out = read_table(spark, data_dir, "vendas"), new_folder(spark, "balance")
     day = F.col("data_venda")
     batch = sales.where(day.isNull() | day.between(date(2023, 11, 1), date(2023, 11, 30)))
@@ -78,7 +80,8 @@ FROM vendas WHERE data_venda BETWEEN '2023-11-20' AND '2023-11-26' GROUP BY 1
 
 def customer_totals_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each customer's whole-period figures as CSV; having no day, they get no folders."""
-    totals, out = customer_totals(read_table(spark, data_dir, "vendas")), new_folder(spark, "totals")
+    totals = customer_totals(read_table(spark, data_dir, "vendas"))
+    out = new_folder(spark, "totals")
     publish(totals, out, "csv")
     return read_published(spark, out, totals.schema, "csv")
 
@@ -93,8 +96,9 @@ def customer_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summary as of mid-year, then recompute June and July from all sales."""
     sales, register = read_table(spark, data_dir, "vendas"), read_table(spark, data_dir, "clientes")
     out = new_folder(spark, "summary")
-    publish(customer_summary(sales.where(received_before(date(2023, 7, 1))), register), out)
-    report_upkeep.backfill_customer_summary(sales, register, out, date(2023, 6, 1), date(2023, 7, 31))
+    publish(customer_summary(sales.where(received_before(_MID_YEAR)), register), out)
+    first_day, last_day = date(2023, 6, 1), date(2023, 7, 31)
+    report_upkeep.backfill_customer_summary(sales, register, out, first_day, last_day)
     return read_published(spark, out, customer_summary_schema())
 
 
@@ -186,3 +190,29 @@ SELECT produto_id, {MONTH_SQL} AS month_start, {money_sql("sum(total_vendas_prod
            FILTER (total_vendas_produto IS NOT NULL) AS best_day
 FROM {balance_sql()} GROUP BY 1, 2
 """
+
+
+def report_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the first half-year's balance as published at mid-year with its final edition."""
+    sales = read_table(spark, data_dir, "vendas").where(F.col("data_venda") < _MID_YEAR)
+    out, schema = new_folder(spark, "balance-editions"), product_balance_schema()
+    publish(product_balance(sales.where(received_before(_MID_YEAR))), f"{out}/mid-year", "csv")
+    publish(product_balance(sales), f"{out}/final")
+    return report_differences(
+        read_published(spark, f"{out}/mid-year", schema, "csv"),
+        read_published(spark, f"{out}/final", schema),
+        PRODUCT_FIGURES,
+    )
+
+
+_BOTH_EDITIONS_SQL = ", ".join(f"b.{n} AS {n}_before, a.{n} AS {n}_after" for n in PRODUCT_FIGURES)
+
+REPORT_EDITION_DIFF_SQL = f"""
+WITH half_year AS (FROM vendas WHERE data_venda < '2023-07-01')
+SELECT a.produto_id, a.data_venda, if(b.data_venda IS NULL, 'added', 'changed') AS change,
+       {_BOTH_EDITIONS_SQL}
+FROM {balance_sql("half_year")} a
+LEFT JOIN {balance_sql("(FROM half_year WHERE recebido_em < '2023-07-01')")} b
+       ON a.produto_id IS NOT DISTINCT FROM b.produto_id AND a.data_venda = b.data_venda
+WHERE a IS DISTINCT FROM b
+"""

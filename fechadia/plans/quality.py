@@ -1,5 +1,6 @@
 """Questions about the soundness of the sales and the register."""
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,3 +116,43 @@ FROM taken JOIN medians USING (produto_id) WHERE valor >= 20 * median_valor
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random 1% of each day's sale numbers, for auditors."""
     return daily_sample(read_table(spark, data_dir, "vendas"), rate=Fraction(1, 100), seed=42)
+
+
+def refunds_without_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that pay a customer more for a product than they had paid for it by that day."""
+    return quality.uncovered_refunds(read_table(spark, data_dir, "vendas"))
+
+
+REFUNDS_WITHOUT_PURCHASE_SQL = f"""
+WITH refunds AS (
+    SELECT cliente_id, produto_id, data_venda, {money_sql("-sum(valor)")} AS refunded
+    FROM vendas WHERE valor < 0 GROUP BY 1, 2, 3
+)
+SELECT r.*, {money_sql("sum(greatest(-valor, 0))")} AS refunded_so_far,
+       {money_sql("sum(greatest(valor, 0))")} AS paid_so_far
+FROM refunds r JOIN vendas s
+  ON s.cliente_id = r.cliente_id AND s.produto_id = r.produto_id AND s.data_venda <= r.data_venda
+GROUP BY 1, 2, 3, 4 HAVING refunded_so_far > paid_so_far
+"""
+
+
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days of 2023 with under half or over twice their weekday's usual on-time rows."""
+    sales = read_table(spark, data_dir, "vendas")
+    return quality.volume_alerts(sales, date(2023, 1, 1), date(2023, 12, 31))
+
+
+DAILY_VOLUME_ALERTS_SQL = """
+WITH counted AS (
+    SELECT data_venda AS sold, count(*) AS n FROM vendas
+    WHERE recebido_em::DATE - data_venda <= 2 GROUP BY 1
+), days AS (
+    SELECT data_venda, coalesce(max(n) FILTER (sold = data_venda), 0) AS on_time_rows,
+           median(n::DOUBLE) FILTER (sold < data_venda) AS usual_rows
+    FROM (SELECT DATE '2023-01-01' + unnest(range(365))::INT AS data_venda)
+    JOIN counted ON data_venda - sold IN (0, 7, 14, 21, 28) GROUP BY 1
+)
+SELECT *, CASE WHEN on_time_rows < usual_rows / 2 THEN 'low'
+               WHEN on_time_rows > usual_rows * 2 THEN 'high' END AS alert
+FROM days
+"""

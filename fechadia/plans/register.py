@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fechadia.functions.dates import arrival_periods
 from fechadia.jobs.stored_register import StoredRegister
 from fechadia.operators.identity import persons
-from fechadia.operators.register import name_history, summary_as_of
-from fechadia.plans.common_sql import LATEST_CHANGES_SQL, UNIDENTIFIED_SQL, figures_sql, money_sql
+from fechadia.operators.register import name_history, standardized, summary_as_of
+from fechadia.plans.common_sql import LATEST_CHANGES_SQL, UNIDENTIFIED_SQL, figures_sql
 from fechadia.sources.tables import read_table
 from fechadia.storage.datasets import publish, read_published
 from fechadia.storage.workspace import new_folder
@@ -25,7 +25,8 @@ def register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REGISTER_UPSERT_SQL = f"""
-SELECT cliente_id, nome, data_nascimento, alterado_em FROM {LATEST_CHANGES_SQL} WHERE operacao <> 'D'
+SELECT cliente_id, nome, data_nascimento, alterado_em FROM {LATEST_CHANGES_SQL}
+WHERE operacao <> 'D'
 UNION ALL
 SELECT *, NULL FROM clientes ANTI JOIN clientes_alteracoes USING (cliente_id)
 WHERE cliente_id IS NOT NULL
@@ -88,3 +89,25 @@ QUALIFY row_number() OVER (
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register ids grouped into persons despite typing slips, with each person's sales."""
     return persons(read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "vendas"))
+
+
+def register_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register with tidy names and real birth dates, and the reason wherever there is none."""
+    return standardized(read_table(spark, data_dir, "clientes"), as_of=date(2023, 12, 31))
+
+
+REGISTER_STANDARDIZE_SQL = r"""
+WITH parsed AS (
+    SELECT *, trim(data_nascimento, ' ') AS typed,
+           CASE WHEN typed SIMILAR TO '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}' AND typed NOT LIKE '%0000%'
+                THEN try_strptime(typed, ['%Y-%m-%d', '%d/%m/%Y'])::DATE END AS born,
+           CASE WHEN coalesce(typed, '') = '' THEN 'missing' WHEN born IS NULL THEN 'unreadable'
+                WHEN born = '1900-01-01' THEN 'filler' WHEN born > '2023-12-31' THEN 'future'
+                WHEN typed LIKE '%/%' THEN 'reformatted' ELSE 'ok' END AS birth_status
+    FROM clientes
+)
+SELECT cliente_id,
+       nullif(nfc_normalize(trim(regexp_replace(nome, '[\s\v]+', ' ', 'g'), ' ')), '') AS nome,
+       if(birth_status IN ('ok', 'reformatted'), born, NULL) AS data_nascimento, birth_status
+FROM parsed
+"""

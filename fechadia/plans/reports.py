@@ -12,7 +12,7 @@ from fechadia.functions.figures import CUSTOMER_FIGURES, PRODUCT_FIGURES
 from fechadia.jobs import daily_reports
 from fechadia.jobs.incremental import LOADED_SUMMARY, IncrementalReports
 from fechadia.operators import summaries
-from fechadia.operators.quality import report_days
+from fechadia.operators.reconciliation import report_days
 from fechadia.operators.skew import lookup_join
 from fechadia.plans.common_sql import (
     PARSED_LINES_SQL,
@@ -169,8 +169,10 @@ def daily_reports_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     summary = read_published(spark, summary_path, customer_summary_schema())
     balance = read_published(spark, balance_path, product_balance_schema())
-    summary_days = report_days(summary, CUSTOMER_FIGURES).select(F.lit(SUMMARY).alias("report"), "*")
-    return summary_days.union(report_days(balance, PRODUCT_FIGURES).select(F.lit(BALANCE), "*"))
+    summary_days = report_days(summary, CUSTOMER_FIGURES).withColumn("report", F.lit(SUMMARY))
+    balance_days = report_days(balance, PRODUCT_FIGURES).withColumn("report", F.lit(BALANCE))
+    days = summary_days.union(balance_days)
+    return days.select("report", "data_venda", "report_rows", "total", "quantidade")
 
 
 DAILY_REPORTS_RESTART_SQL = f"""
@@ -204,7 +206,7 @@ SELECT * FROM {summary_sql(VALID_LINES_SQL, REGISTER_RECORDS_SQL)} JOIN days USI
 
 
 def consolidated_product_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one daily product balance over the file and the typed channel; return it, read back."""
+    """Publish one daily product balance over both channels and return it, read back."""
     file_sales = parse_sales(read_table(spark, data_dir, "vendas_txt"))
     balance = summaries.consolidated_balance(file_sales, read_table(spark, data_dir, "vendas"))
     out = new_folder(spark, "consolidated-balance")

@@ -1,19 +1,13 @@
-"""The streaming jobs, run over the stored history.
+"""The streaming jobs, run on the input tables until these are exhausted."""
 
-Each query lands the rows that arrived in the first half of 2023 and runs its job until they are
-processed. It then lands the rest and starts the job again, which resumes from its checkpoint.
-"""
-
-from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fechadia.functions.dates import arrival_periods
 from fechadia.functions.money import sales_total
-from fechadia.jobs.running_reports import RunningReport
+from fechadia.jobs.running_reports import open_balance, open_summary
 from fechadia.jobs.stored_register import StoredRegister
 from fechadia.plans.common_sql import (
     LATEST_CHANGES_SQL,
@@ -23,31 +17,20 @@ from fechadia.plans.common_sql import (
     summary_sql,
 )
 from fechadia.schemas import FILE_SALE, INT, TEXT, record
+from fechadia.sources.replay import replay_as_files
 from fechadia.sources.sales_files import parse_sales
 from fechadia.sources.tables import read_table
 from fechadia.storage.datasets import read_if_published
 from fechadia.storage.workspace import new_folder
 from fechadia.streaming import adjustment_match, day_close, ingest, reports, spend_alerts
-from fechadia.streaming.landing import await_all, stream_lines, stream_rows
-
-_RESTART_DAY = date(2023, 7, 1)
-
-
-def _arrivals(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
-    """Land a table's rows period by period, yielding the stream of the landing folder each time."""
-    rows, landing = read_table(spark, data_dir, table), new_folder(spark, "landing")
-    for period in arrival_periods(_RESTART_DAY):
-        rows.where(period).write.mode("append").parquet(landing)
-        yield stream_rows(spark, landing, rows.schema)
+from fechadia.streaming.landing import await_all, stream_lines, stream_table
 
 
 def stream_sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in sales files as they land; return lines and money per outcome and day of sale."""
-    lines, out = read_table(spark, data_dir, "vendas_txt"), new_folder(spark, "ingest")
-    for period in arrival_periods(_RESTART_DAY):
-        lines.where(period).select("texto").write.mode("append").text(f"{out}/landing")
-        landed = stream_lines(spark, f"{out}/landing")
-        await_all(*ingest.start_file_ingest(landed, f"{out}/sales", f"{out}/quarantine"))
+    landed = stream_lines(spark, replay_as_files(read_table(spark, data_dir, "vendas_txt")))
+    out = new_folder(spark, "ingest")
+    await_all(*ingest.start_file_ingest(landed, f"{out}/sales", f"{out}/quarantine"))
 
     accepted = read_if_published(spark, f"{out}/sales", FILE_SALE)
     rejected = read_if_published(spark, f"{out}/quarantine", record(reason=TEXT))
@@ -67,10 +50,9 @@ FROM {PARSED_LINES_SQL} GROUP BY 1, 2
 
 def stream_product_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the product balance current from a stream of positional lines, and return it."""
-    out = new_folder(spark, "balance")
-    for lines in _arrivals(spark, data_dir, "vendas_txt"):
-        await_all(reports.start_product_balance(parse_sales(lines), out))
-    return RunningReport.of_products(spark, out, INT).read().drop("last_load")
+    lines, out = stream_table(spark, data_dir, "vendas_txt"), new_folder(spark, "balance")
+    await_all(reports.start_product_balance(parse_sales(lines), out))
+    return open_balance(spark, out, INT).read().drop("last_load")
 
 
 STREAM_PRODUCT_BALANCE_SQL = f"SELECT * FROM {balance_sql(PARSED_LINES_SQL)}"
@@ -79,9 +61,9 @@ STREAM_PRODUCT_BALANCE_SQL = f"SELECT * FROM {balance_sql(PARSED_LINES_SQL)}"
 def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer summary current from a stream of sales and a fixed register; return it."""
     register, out = read_table(spark, data_dir, "clientes"), new_folder(spark, "summary")
-    for sales in _arrivals(spark, data_dir, "vendas"):
-        await_all(reports.start_customer_summary(sales, register, out))
-    return RunningReport.of_customers(spark, out).read().drop("last_load")
+    sales = stream_table(spark, data_dir, "vendas")
+    await_all(reports.start_customer_summary(sales, register, out))
+    return open_summary(spark, out).read().drop("last_load")
 
 
 STREAM_CUSTOMER_SUMMARY_SQL = f"SELECT * FROM {summary_sql()}"
@@ -89,9 +71,8 @@ STREAM_CUSTOMER_SUMMARY_SQL = f"SELECT * FROM {summary_sql()}"
 
 def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each streamed sale on once, however late it is resent; return the passed sales."""
-    out = new_folder(spark, "passed-sales")
-    for sales in _arrivals(spark, data_dir, "vendas"):
-        await_all(ingest.start_sales_dedup(sales, out))
+    sales, out = stream_table(spark, data_dir, "vendas"), new_folder(spark, "passed-sales")
+    await_all(ingest.start_sales_dedup(sales, out))
     return ingest.read_passed_sales(spark, out)
 
 
@@ -105,8 +86,8 @@ SELECT * EXCLUDE (recebido_em) FROM vendas WHERE venda_id IS NULL
 def stream_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed customer's current state, from a stream of changes that arrive out of order."""
     out = new_folder(spark, "register")
-    for changes in _arrivals(spark, data_dir, "clientes_alteracoes"):
-        await_all(reports.start_register_upsert(changes, out))
+    changes = stream_table(spark, data_dir, "clientes_alteracoes")
+    await_all(reports.start_register_upsert(changes, out))
     return StoredRegister(spark, out).states()
 
 
@@ -120,10 +101,9 @@ FROM {LATEST_CHANGES_SQL}
 
 def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each streamed day after two days' grace; return its on-time and late figures."""
-    out = new_folder(spark, "day-close")
+    sales, out = stream_table(spark, data_dir, "vendas"), new_folder(spark, "day-close")
     paths = f"{out}/closed", f"{out}/late"
-    for sales in _arrivals(spark, data_dir, "vendas"):
-        await_all(*day_close.start_day_close(sales, *paths, grace_days=2))
+    await_all(*day_close.start_day_close(sales, *paths, grace_days=2))
     return day_close.read_day_close(spark, *paths)
 
 
@@ -139,9 +119,8 @@ GROUP BY 1
 
 def stream_spend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each customer and day whose streamed purchases reach 2,000.00."""
-    out = new_folder(spark, "spend-alerts")
-    for sales in _arrivals(spark, data_dir, "vendas"):
-        await_all(spend_alerts.start_spend_alerts(sales, out, limit=Decimal("2000.00")))
+    sales, out = stream_table(spark, data_dir, "vendas"), new_folder(spark, "spend-alerts")
+    await_all(spend_alerts.start_spend_alerts(sales, out, limit=Decimal("2000.00")))
     return spend_alerts.read_spend_alerts(spark, out)
 
 
@@ -158,11 +137,10 @@ FROM running WHERE spent >= 2000 GROUP BY 1, 2
 
 
 def stream_adjustment_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed adjustment with the rows of its sale that arrive within a week, or with none."""
-    out = new_folder(spark, "adjustment-matches")
-    streams = _arrivals(spark, data_dir, "vendas_ajustes"), _arrivals(spark, data_dir, "vendas")
-    for adjustments, sales in zip(*streams):
-        await_all(adjustment_match.start_adjustment_match(adjustments, sales, out, timedelta(weeks=1)))
+    """Each streamed adjustment with the rows of its sale that arrive within a week, if any."""
+    adjustments = stream_table(spark, data_dir, "vendas_ajustes")
+    sales, out = stream_table(spark, data_dir, "vendas"), new_folder(spark, "adjustment-matches")
+    await_all(adjustment_match.start_adjustment_match(adjustments, sales, out, timedelta(weeks=1)))
     return adjustment_match.read_adjustment_matches(spark, out)
 
 

@@ -12,9 +12,16 @@ def get_session(
     """The running session, or a new one with ``settings``.
 
     Master, memory and shuffle width are left to whoever submits the application, so the same code
-    runs on a laptop and on a managed cluster.
+    runs on a laptop and on a managed cluster. Jobs run unattended, so Spark's web page is off
+    unless ``settings`` turns it on.
     """
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

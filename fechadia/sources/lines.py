@@ -9,8 +9,12 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     LF and CRLF both end a line. A missing path fails here, before anything is computed.
     """
-    lines = spark.read.text(path)
-    return lines.select(F.col("_metadata.file_name").alias("arquivo"), F.col("value").alias("texto"))
+    return with_file_names(spark.read.text(path))
+
+
+def with_file_names(text_scan: DataFrame) -> DataFrame:
+    """The rows of a batch or streaming text scan as ``arquivo`` and ``texto``."""
+    return text_scan.select("_metadata.file_name", "value").toDF("arquivo", "texto")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,4 +31,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("scan_no").alias("last"))
     shift = F.sum("lines").over(Window.orderBy("split")) - F.col("last")
     numbered = lines.join(splits.select("split", shift.alias("shift")), "split")
-    return numbered.select((F.col("scan_no") + F.col("shift")).alias("linha_id"), "arquivo", "texto")
+    line_no = F.col("scan_no") + F.col("shift")
+    return numbered.select(line_no.alias("linha_id"), "arquivo", "texto")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fechadia.operators.skew import lookup_join
 from fechadia.schemas import CUSTOMER
 from fechadia.sources.lines import read_lines
+from fechadia.storage.workspace import checkpointed
 
 HEADER = ",".join(CUSTOMER.names)
 
@@ -36,7 +37,7 @@ def validate_register(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     sound line has the same id).
     """
     fault = F.when(F.col("misshapen"), "fields").when(F.col("cliente_id").isNull(), "id")
-    records = _records(lines).withColumn("reason", fault)
+    records = checkpointed(_records(lines).withColumn("reason", fault))
     records = records.withColumn("sound_id", F.when(F.col("reason").isNull(), F.col("cliente_id")))
     repeated = (
         records.groupBy("sound_id")
@@ -57,15 +58,11 @@ def _records(lines: DataFrame) -> DataFrame:
     line = F.col("texto")
     # Surplus fields are dropped anyway, and tens of thousands of them would make the parser fail.
     wanted = F.regexp_replace(line, _THREE_FIELDS_AND_MORE, "$1")
-    parsed = lines.where((line != HEADER) & (F.trim(line) != "")).withColumn(
-        "record", F.from_csv(wanted, _RECORD, _DIALECT)
-    )
-    return parsed.select(
-        *lines.columns,
-        _bare_integer(F.col("record.cliente_id")).alias("cliente_id"),
-        "record.nome",
-        "record.data_nascimento",
-        F.col("record.misshapen").isNotNull().alias("misshapen"),
+    # As a generator, the parser runs once per line; later filters would each get their own copy.
+    fields = F.inline(F.array(F.from_csv(wanted, _RECORD, _DIALECT)))
+    parsed = lines.where((line != HEADER) & (F.trim(line) != "")).select("*", fields)
+    return parsed.withColumns(
+        {"cliente_id": _bare_integer(F.col("cliente_id")), "misshapen": F.isnotnull("misshapen")}
     )
 
 

@@ -1,5 +1,6 @@
 """Writing and reading datasets as CSV or Parquet, in one folder per value of a column."""
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from enum import Enum
@@ -15,6 +16,8 @@ from fechadia.schemas import LONG, TEXT, record
 from fechadia.session import session_setting
 from fechadia.storage.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("csv", "parquet")
 
 # What Spark calls the folder of the rows whose folder column is null.
@@ -29,7 +32,10 @@ _CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "multiLine": True,
 }
+# In a published file, a header or a value that doesn't fit the schema is an error, not a null.
+_CSV_CHECKS = {"mode": "FAILFAST", "enforceSchema": False}
 
 
 class Replace(Enum):
@@ -113,6 +119,7 @@ def publish(
         rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
     ):
         writer.mode(mode).save(path)
+    log.info("wrote %s as %s", path, file_format)
 
 
 def publish_lines(lines: DataFrame, path: str) -> None:
@@ -147,7 +154,7 @@ def read_published(
     reader = spark.read.format(file_format).schema(schema)
     if _is_csv(file_format):
         # A null marker that no field holds keeps a quoted empty text apart from a missing one.
-        reader = reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
+        reader = reader.options(**_CSV_DIALECT, **_CSV_CHECKS, nullValue=uuid.uuid4().hex)
     paths = [path]
     if folders is not None:
         present = set(folders).intersection(Location(spark, path).names())
@@ -173,13 +180,14 @@ def read_if_published(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer drops from unions and joins."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(columns).limit(0)
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame. They travel as Arrow, so reading them starts no Python worker."""
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def _is_csv(file_format: str) -> bool:

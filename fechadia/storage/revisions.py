@@ -66,6 +66,10 @@ class RevisedTable:
     def has_applied(self, revision: str) -> bool:
         return (self._root / _APPLIED / revision).exists()
 
+    def record(self, revision: str) -> None:
+        """Note ``revision`` as applied, for a change that ``revise`` didn't make."""
+        (self._root / _APPLIED / revision).touch()
+
     def revise(
         self, rows: DataFrame, revision: str | None = None, vacated: Iterable[str] = ()
     ) -> None:

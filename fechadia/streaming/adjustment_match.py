@@ -50,17 +50,16 @@ def start_adjustment_match(
         match_log.write(batch_no, of_new_adjustments.unionByName(of_new_sales))
 
     arrival_day = F.col("recebido_em").cast("date").alias("arrival_day")
-    both = adjustments.select(
-        "ajuste_id", "venda_id", "operacao", F.col("valor").alias("new_valor"), "recebido_em", arrival_day
-    ).unionByName(
-        sales.dropna(subset=["venda_id"]).select(
-            "venda_id",
-            F.col("valor").alias("sale_valor"),
-            F.col("recebido_em").alias("sale_received"),
-            arrival_day,
-        ),
-        allowMissingColumns=True,
+    adjustment_side = adjustments.withColumnRenamed("valor", "new_valor").select(
+        *_ADJUSTMENT.names, "recebido_em", arrival_day
     )
+    sale_side = sales.dropna(subset=["venda_id"]).select(
+        "venda_id",
+        F.col("valor").alias("sale_valor"),
+        F.col("recebido_em").alias("sale_received"),
+        arrival_day,
+    )
+    both = adjustment_side.unionByName(sale_side, allowMissingColumns=True)
     return start_batches(both, match_batch, path, every)
 
 
@@ -74,7 +73,7 @@ def read_adjustment_matches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _logs(spark: SparkSession, path: str) -> list[BatchLog]:
-    return [BatchLog(spark, f"{path}/{name}", schema, "arrival_day") for name, schema in _LOGS.items()]
+    return [BatchLog(spark, f"{path}/{name}", _LOGS[name], "arrival_day") for name in _LOGS]
 
 
 def _days_within(batch: DataFrame, reach: timedelta) -> Days:

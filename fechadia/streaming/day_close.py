@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fechadia.functions.dates import arrival_delay
 from fechadia.functions.money import sales_total_or_zero, sum_or_zero
-from fechadia.operators.quality import arrival_delay
 from fechadia.schemas import DATE, LONG, RECEIVED_SALE, TOTAL, record
 from fechadia.storage.datasets import publish, read_if_published
 from fechadia.streaming.landing import start

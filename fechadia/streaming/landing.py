@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fechadia.sources.lines import with_file_names
+from fechadia.sources.tables import TABLES
+
 # A backlog is worked off in batches of about this size instead of all at once.
 MAX_BATCH_BYTES = 64 * 1024**3
 
@@ -19,12 +21,18 @@ def stream_rows(
     return reader.parquet(path)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``name`` as a stream of its files, present and future."""
+    # The braces make a name pattern, which matches a single file as well as a folder.
+    return stream_rows(spark, f"{data_dir}/{{{name}}}.parquet", TABLES[name])
+
+
 def stream_lines(
     spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The lines of the text files that land in ``path``, as ``arquivo`` and ``texto``."""
-    lines = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).text(path)
-    return lines.select(F.col("_metadata.file_name").alias("arquivo"), F.col("value").alias("texto"))
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return with_file_names(reader.text(path))
 
 
 def start(writer: DataStreamWriter, output_path: str, every: str | None) -> StreamingQuery:
@@ -34,7 +42,7 @@ def start(writer: DataStreamWriter, output_path: str, every: str | None) -> Stre
     output that recorded them, so neither should be replaced without the other.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_path}/_checkpoint").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output_path}/_checkpoint")
 
 
 def start_batches(

@@ -7,7 +7,7 @@ Spark's state store, and each batch is merged in like a numbered load.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fechadia.jobs.running_reports import RunningReport
+from fechadia.jobs.running_reports import open_balance, open_summary
 from fechadia.jobs.stored_register import StoredRegister
 from fechadia.operators.summaries import customer_day_tallies, name_tallies, product_day_tallies
 from fechadia.streaming.landing import start_batches
@@ -18,7 +18,7 @@ def start_product_balance(sales: DataFrame, path: str, every: str | None = None)
     id_type = sales.schema["produto_id"].dataType
 
     def fold_in(batch: DataFrame, batch_no: int) -> None:
-        report = RunningReport.of_products(batch.sparkSession, path, id_type)
+        report = open_balance(batch.sparkSession, path, id_type)
         report.add(batch_no, product_day_tallies(batch))
 
     return start_batches(sales, fold_in, path, every)
@@ -31,13 +31,15 @@ def start_customer_summary(
     id_type = sales.schema["cliente_id"].dataType
 
     def fold_in(batch: DataFrame, batch_no: int) -> None:
-        report = RunningReport.of_customers(batch.sparkSession, path, id_type)
+        report = open_summary(batch.sparkSession, path, id_type)
         report.add(batch_no, name_tallies(customer_day_tallies(batch), register))
 
     return start_batches(sales, fold_in, path, every)
 
 
-def start_register_upsert(changes: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def start_register_upsert(
+    changes: DataFrame, path: str, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of changes into the ``StoredRegister`` at ``path``."""
 
     def merge(batch: DataFrame, _batch_no: int) -> None:

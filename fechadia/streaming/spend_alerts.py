@@ -1,5 +1,6 @@
 """One alert per customer and day whose purchases reach a limit."""
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from fechadia.storage.revisions import RevisedTable
 from fechadia.storage.workspace import cached
 from fechadia.streaming.landing import start_batches
 
-ALERT = record(cliente_id=LONG, data_venda=DATE, reached_at=INSTANT, total_then=TOTAL, rows_then=LONG)
+ALERT = record(
+    cliente_id=LONG, data_venda=DATE, reached_at=INSTANT, total_then=TOTAL, rows_then=LONG
+)
 
 _GROUP = ["cliente_id", "data_venda"]
 _SPENDING = record(cliente_id=LONG, data_venda=DATE, recebido_em=INSTANT, cents=LONG, rows=LONG)
@@ -34,26 +37,31 @@ def start_spend_alerts(
     The spending of every instant is logged beside the alerts: a row that is processed late but was
     received early moves its day's alert forward instead of raising a second one.
     """
-    limit_cents = limit * 100
+    if limit <= 0:
+        raise ValueError(f"limit must be positive, not {limit}")
+    limit_cents = math.ceil(limit * 100)
 
     def update_alerts(batch: DataFrame, batch_no: int) -> None:
         log = BatchLog(batch.sparkSession, f"{path}/spending", _SPENDING)
-        instants = batch.groupBy(*_GROUP, "recebido_em")
-        log.write(batch_no, instants.agg(F.sum(sale_cents()).alias("cents"), F.count("*").alias("rows")))
+        instants = batch.groupBy(*_GROUP, "recebido_em").agg(
+            F.sum(sale_cents()).alias("cents"), F.count("*").alias("rows")
+        )
+        log.write(batch_no, instants)
 
         spending = log.read(days_of(batch))
-        due = (F.sum("cents") >= limit_cents) & (F.max("batch") == batch_no)
-        groups = spending.groupBy(_GROUP).agg(due.alias("due")).where("due").select(_GROUP)
-        with cached(groups):
-            months = folders_of(groups.select(sale_month()), "month_start")
+        is_due = (F.sum("cents") >= limit_cents) & (F.max("batch") == batch_no)
+        groups = spending.groupBy(_GROUP).agg(is_due.alias("is_due"))
+        due = groups.where("is_due").select(_GROUP)
+        with cached(due):
+            months = folders_of(due.select(sale_month()), "month_start")
             if months:
                 table = _alert_table(batch.sparkSession, path)
-                fresh = _first_reaching(lookup_join(spending, groups, _GROUP, "semi"), limit_cents)
-                kept = table.read(months).join(groups, _GROUP, "anti")
+                fresh = _first_reaching(lookup_join(spending, due, _GROUP, "semi"), limit_cents)
+                kept = table.read(months).join(due, _GROUP, "anti")
                 table.revise(kept.unionByName(fresh.select("*", sale_month())))
 
-    purchases = sales.where(F.col("valor") > 0).dropna(subset=_GROUP)
-    return start_batches(purchases.select(*_GROUP, "recebido_em", "valor"), update_alerts, path, every)
+    purchases = sales.where(F.col("valor") > 0).select(*_GROUP, "recebido_em", "valor").dropna()
+    return start_batches(purchases, update_alerts, path, every)
 
 
 def read_spend_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -65,23 +73,24 @@ def _alert_table(spark: SparkSession, path: str) -> RevisedTable:
     return RevisedTable(spark, f"{path}/alerts", record(*ALERT, month_start=DATE), "month_start")
 
 
-def _first_reaching(spending: DataFrame, limit_cents: Decimal) -> DataFrame:
+def _first_reaching(spending: DataFrame, limit_cents: int) -> DataFrame:
     """Per group, the first instant at which it has spent the limit, with its figures by then."""
-    instants = spending.groupBy(*_GROUP, "recebido_em").agg(
-        F.sum("cents").alias("cents"), F.sum("rows").alias("rows")
-    )
     running = running_sums(
-        instants,
+        spending,
         _GROUP,
-        ["recebido_em"],
+        ["recebido_em", "batch"],
         F.shiftright(epoch_micros(F.col("recebido_em")), _ARRIVAL_BLOCK_BITS),
         {"spent": F.col("cents"), "rows_then": F.col("rows")},
         (F.col("spent_before") < limit_cents) & (F.col("spent_after") >= limit_cents),
     )
-    spent = F.col("spent")
-    return running.where((spent - F.col("cents") < limit_cents) & (spent >= limit_cents)).select(
-        *_GROUP,
-        F.col("recebido_em").alias("reached_at"),
-        from_cents(spent).alias("total_then"),
-        "rows_then",
+    # Several batches may have logged the same instant; the last of them has its whole spending.
+    earliest = F.struct("recebido_em", -F.col("batch"))
+    return (
+        running.where(F.col("spent") >= limit_cents)
+        .groupBy(_GROUP)
+        .agg(
+            F.min("recebido_em").alias("reached_at"),
+            from_cents(F.min_by("spent", earliest)).alias("total_then"),
+            F.min_by("rows_then", earliest).alias("rows_then"),
+        )
     )
