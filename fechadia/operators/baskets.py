@@ -121,8 +121,6 @@ def frequent_sets(
     level = checkpointed(pair_counts(baskets).toDF(*members[:2], "baskets").where(is_frequent))
     found, projected = level, baskets
     for size in range(3, max_size + 1):
-        if level.isEmpty():
-            break
         projected = _project(projected, level, members[: size - 1])
         level = checkpointed(_count_extensions(projected, members[:size]).where(is_frequent))
         found = found.unionByName(level, allowMissingColumns=True)

@@ -52,5 +52,8 @@ class BatchLog:
 
 
 def _among(column: str, days: Days) -> Column:
-    listed = F.col(column).isin([day for day in days if day is not None])
+    dated = [day for day in days if day is not None]
+    # A filter pushed into Parquet misses the days that the calendar reform of 1582 skipped.
+    as_text = any(day.startswith("1582-10") for day in dated)
+    listed = F.col(column).cast("string" if as_text else "date").isin(dated)
     return listed | F.col(column).isNull() if None in days else listed
