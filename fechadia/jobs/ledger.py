@@ -102,7 +102,10 @@ class SalesLedger:
             return lookup_join(rows, decisions, "venda_id", how)
 
         cancelled = with_decision(self._cancelled_after(merges))
-        leaving = checkpointed(with_decision(self.read(), "inner").where(outdated))
+        # Sale numbers rise with time, so their range lets the scan skip most files of old days.
+        least, greatest = decisions.agg(F.min("venda_id"), F.max("venda_id")).first()
+        in_range = self.read().where(F.col("venda_id").between(least, greatest))
+        leaving = checkpointed(with_decision(in_range, "inner").where(outdated))
         adjusted = _adjust(leaving.unionByName(cancelled.where(outdated)))
         if adjusted.isEmpty():
             return

@@ -41,22 +41,28 @@ class RunningReport:
         revision = f"load-{load}"
         if self._table.has_applied(revision):
             return False
-        with cached(tallies.withColumn("last_load", F.lit(load))) as new:
-            stored = self._table.read(folders_of(new)).select(
-                *self._keys,
-                to_cents(F.col(self._names.total)).alias("cents"),
-                F.col(self._names.sales).alias("ids"),
-                "amounts",
-                "last_load",
-            )
-            merged = (
-                stored.unionByName(new)
-                .groupBy(self._keys)
-                .agg(*add_tallies(), F.max("last_load").alias("last_load"))
-            )
-            self._table.revise(merged.select("*", *figures(self._names)), revision)
+        new = tallies.withColumn("last_load", F.lit(load))
+        if not self._table.folders():
+            self._store(new, revision)
+            return True
+        with cached(new):
+            both = self._stored_tallies(folders_of(new)).unionByName(new)
+            last_load = F.max("last_load").alias("last_load")
+            self._store(both.groupBy(self._keys).agg(*add_tallies(), last_load), revision)
         return True
 
+    def _stored_tallies(self, folders: set[str]) -> DataFrame:
+        return self._table.read(folders).select(
+            *self._keys,
+            to_cents(F.col(self._names.total)).alias("cents"),
+            F.col(self._names.sales).alias("ids"),
+            "amounts",
+            "last_load",
+        )
+
+    def _store(self, tallies: DataFrame, revision: str) -> None:
+        self._table.revise(tallies.select("*", *figures(self._names)), revision)
+
 
 def open_balance(spark: SparkSession, path: str, id_type: DataType = LONG) -> RunningReport:
     """The daily product balance at ``path``."""

@@ -109,14 +109,20 @@ def exact_quantiles(
 
 
 def accumulate_steps(
-    rows: DataFrame, key: str, position: str, value: Column, step: Step, name: str
+    rows: DataFrame,
+    key: str,
+    position: str,
+    value: Column,
+    step: Step,
+    name: str,
+    level_bits: Sequence[int] = LEVEL_BITS,
 ) -> DataFrame:
     """Add ``name``: the sum of ``step(previous value, value)`` over the key's rows up to each row.
 
     ``position`` is a 64-bit integer, unique within ``key``; neither is null. At a key's first row
-    the previous value is null.
+    the previous value is null. Positions that span fewer than 64 bits need fewer ``level_bits``.
     """
-    summed = _accumulate_runs(rows, key, _Run(position, value, value, F.lit(0)), step, LEVEL_BITS)
+    summed = _accumulate_runs(rows, key, _Run(position, value, value, F.lit(0)), step, level_bits)
     return summed.select(*rows.columns, F.col("_sum").alias(name))
 
 

@@ -18,6 +18,8 @@ from fechadia.storage.workspace import checkpointed
 CUSTOMER_STATE = record(*CUSTOMER, deleted=FLAG, alteracao_id=LONG, alterado_em=INSTANT)
 
 _BEFORE_ANY_CHANGE = -(2**63)
+# Changes are put in order in blocks of 2^26 microseconds, about a minute.
+_MOMENT_BLOCK_BITS = 26
 
 # What gets typed when a birth date is required but not known.
 FILLER_BIRTH_DATE = "1900-01-01"
@@ -103,6 +105,7 @@ def name_history(register: DataFrame, changes: DataFrame) -> DataFrame:
         value=F.struct("deleted", "nome"),
         step=opens_period,
         name="periods_so_far",
+        level_bits=[_MOMENT_BLOCK_BITS],
     )
 
     # A state with a name lies inside the newest period and after the one before it; a delete lies

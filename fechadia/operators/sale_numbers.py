@@ -60,7 +60,7 @@ def _unbroken_spans(rows: DataFrame, key: str, number: str) -> DataFrame:
 
     Numbers are shuffled as bits of a word, which makes a dense counter 64 times smaller.
     """
-    value, bits = F.col(number).cast("long"), F.col("bits")
+    value, base, bits = F.col(number).cast("long"), F.col("base"), F.col("bits")
     offset = F.pmod(value, F.lit(_WORD_BITS))
     own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
     words = rows.groupBy(key, (value - offset).alias("base")).agg(F.bit_or(own_bit).alias("bits"))
@@ -68,8 +68,10 @@ def _unbroken_spans(rows: DataFrame, key: str, number: str) -> DataFrame:
     def numbers_without(neighbours: Column) -> Column:
         ends = bits.bitwiseAND(F.bitwise_not(neighbours))
         offsets = F.filter(F.lit(list(range(_WORD_BITS))), lambda bit: F.getbit(ends, bit) == 1)
-        return F.transform(offsets, lambda bit: F.col("base") + bit)
+        return F.transform(offsets, lambda bit: base + bit)
 
     lows = numbers_without(F.shiftleft(bits, 1)).alias("low")
     highs = numbers_without(F.shiftrightunsigned(bits, 1)).alias("high")
-    return words.select(key, F.inline(F.arrays_zip(lows, highs)))
+    whole_word = F.struct(base.alias("low"), (base + (_WORD_BITS - 1)).alias("high"))
+    spans = F.when(bits == -1, F.array(whole_word)).otherwise(F.arrays_zip(lows, highs))
+    return words.select(key, F.inline(spans))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fechadia.schemas import DATE, LONG, record
-from fechadia.storage.datasets import publish, read_if_published
+from fechadia.storage.datasets import files_by_count, files_by_size, publish, read_if_published
 
 Days = Collection[str | None]
 
@@ -34,12 +34,21 @@ class BatchLog:
         self.schema = schema
         self.day_column = day_column
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        def sorted_months(dated: DataFrame, month: str) -> DataFrame:
-            return dated.hint("rebalance", month).sortWithinPartitions(month, self.day_column)
+    def write(self, batch: int, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Store ``rows`` as the batch. See ``files_by_count`` for ``sized_like``."""
 
-        dated = rows.to(self.schema).withColumn("month", F.trunc(self.day_column, "month"))
-        publish(dated, f"{self.path}/batch={batch}", folder_column="month", arrange=sorted_months)
+        def with_month(dated: DataFrame) -> DataFrame:
+            return dated.withColumn("month", F.trunc(self.day_column, "month"))
+
+        def sorted_months(monthly: DataFrame, month: str) -> DataFrame:
+            if sized_like is None:
+                files = files_by_size(monthly, month)
+            else:
+                files = files_by_count(monthly, month, with_month(sized_like))
+            return files.sortWithinPartitions(month, self.day_column)
+
+        monthly, path = with_month(rows.to(self.schema)), f"{self.path}/batch={batch}"
+        publish(monthly, path, folder_column="month", arrange=sorted_months)
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of ``days``, or all rows, each with its ``batch`` number."""

@@ -1,9 +1,11 @@
 """Writing and reading datasets as CSV or Parquet, in one folder per value of a column."""
 
 import logging
+import math
 import uuid
 from collections.abc import Callable, Iterable
 from enum import Enum
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fechadia.operators.skew import row_salt
-from fechadia.schemas import LONG, TEXT, record
+from fechadia.schemas import INT, TEXT, record
 from fechadia.session import session_setting
 from fechadia.storage.filesystem import Location
 
@@ -25,6 +27,7 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 10_000_000
+_LARGE_FOLDER = record(_folder=TEXT, _files=INT, _first_task=INT)
 
 # RFC 4180 quoting. Spark's own default escapes with backslashes and trims outer spaces.
 _CSV_DIALECT = {
@@ -63,31 +66,40 @@ def files_by_size(rows: DataFrame, folder_column: str) -> DataFrame:
     return rows.hint("rebalance", folder_column)
 
 
-def files_by_count(rows: DataFrame, folder_column: str) -> DataFrame:
+def files_by_count(
+    rows: DataFrame, folder_column: str, sized_like: DataFrame | None = None
+) -> DataFrame:
     """Give each folder at most one file per started ``MIN_ROWS_PER_FILE`` rows.
 
     Splitting by size also splits the small folders that share a shuffle partition with a large
     one. Counting first costs a pass over one column and makes the number of files a guarantee.
-    Files are as large as they can be while all cores have work.
+    Files are as large as they can be while all cores have work. If ``rows`` are costly to compute,
+    the input that they are ``sized_like`` can be counted instead.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    counts = rows.groupBy(folder_column).count()
+    counts = (rows if sized_like is None else sized_like).groupBy(folder_column).count()
     sizes = dict(counts.select(F.col(folder_column).cast("string"), "count").collect())
     per_file = min(max(sum(sizes.values()) // (2 * cores), MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
-    tasks = max(cores, 2 * sum(sizes.values()) // per_file)
-    split = [(value, -(-size // per_file)) for value, size in sizes.items() if size > per_file]
-    if not split:
-        return rows.repartition(tasks, folder_column)
 
+    # Small folders share the first tasks; each file of a large folder gets a task of its own.
+    shared_tasks = max(cores, 2 * sum(n for n in sizes.values() if n <= per_file) // per_file)
+    large = {folder: math.ceil(n / per_file) for folder, n in sizes.items() if n > per_file}
+    if not large:
+        return rows.repartition(shared_tasks, folder_column)
+    *first_tasks, tasks = accumulate(large.values(), initial=shared_tasks)
+    task = F.coalesce(
+        F.col("_first_task") + row_salt(rows, F.col("_files")),
+        F.pmod(F.hash(folder_column), F.lit(shared_tasks)),
+    )
     # One row per large folder, fewer than the folders that Spark itself lists to commit the write.
-    files = F.broadcast(literal_frame(spark, split, record(_folder=TEXT, _files=LONG)))
+    placed = literal_frame(spark, zip(large, large.values(), first_tasks), _LARGE_FOLDER)
     folder = F.col("_folder").cast(rows.schema[folder_column].dataType)
-    file_no = F.coalesce(row_salt(rows, F.col("_files")), F.lit(0))
     return (
-        rows.join(files, F.col(folder_column).eqNullSafe(folder), "left")
-        .repartition(tasks, folder_column, file_no)
-        .select(rows.columns)
+        rows.join(F.broadcast(placed), F.col(folder_column).eqNullSafe(folder), "left")
+        .select(*rows.columns, task.alias("_task"))
+        .repartitionById(tasks, "_task")
+        .drop("_task")
     )
 
 

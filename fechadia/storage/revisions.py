@@ -49,6 +49,10 @@ class RevisedTable:
             return read_if_published(self.spark, self.path, self.schema)
         return read_published(self.spark, self.path, self.schema, folders=folders)
 
+    def folders(self) -> list[str]:
+        """The names of the folders that have been written."""
+        return [name for name in self._root.names() if name.startswith(f"{self.folder_column}=")]
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, a bounded number per folder."""
         publish(

@@ -42,7 +42,7 @@ def start_adjustment_match(
         known = adjustment_log.read(near).where(earlier)
         offered = batch.dropna(subset=["ajuste_id"]).to(adjustment_log.schema).distinct()
         adjustment_log.write(batch_no, offered.join(known, "ajuste_id", "anti"))
-        sales_log.write(batch_no, batch.where(F.isnull("ajuste_id")))
+        sales_log.write(batch_no, batch.where(F.isnull("ajuste_id")), sized_like=batch)
 
         near_adjustments, near_sales = adjustment_log.read(near), sales_log.read(near)
         of_new_adjustments = _pairs(near_adjustments.where(new), near_sales, reach)

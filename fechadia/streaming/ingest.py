@@ -42,7 +42,7 @@ def start_sales_dedup(sales: DataFrame, path: str, every: str | None = None) ->
         offered = batch.where(numbered).withColumn("batch", F.lit(batch_no))
         firsts = offered.unionByName(seen).groupBy(SALE.names).agg(F.min("batch").alias("first"))
         new = firsts.where(F.col("first") == batch_no).drop("first")
-        log.write(batch_no, new.unionByName(batch.where(~numbered)))
+        log.write(batch_no, new.unionByName(batch.where(~numbered)), sized_like=batch)
 
     return start_batches(sales.select(SALE.names), pass_new, path, every)
 

@@ -46,7 +46,7 @@ def start_spend_alerts(
         instants = batch.groupBy(*_GROUP, "recebido_em").agg(
             F.sum(sale_cents()).alias("cents"), F.count("*").alias("rows")
         )
-        log.write(batch_no, instants)
+        log.write(batch_no, instants, sized_like=batch)
 
         spending = log.read(days_of(batch))
         is_due = (F.sum("cents") >= limit_cents) & (F.max("batch") == batch_no)
