@@ -1,5 +1,6 @@
 """Churn: the chance that a customer buys nothing in the coming days, by logistic regression."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,35 +15,46 @@ _MEMORY_DAYS = 180
 _FEATURES = ["quiet_days", "days_in_30", "days_in_90"]
 
 
-def customer_activity(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def customer_activity(
+    sales: DataFrame, cutoff: date, horizon_days: int, peaks: Collection[date] = ()
+) -> DataFrame:
     """Per customer with a sale before ``cutoff``: activity until then, and if they ``churned``.
 
-    A customer churned if they have no sale in the ``horizon_days`` from the cutoff on.
+    A customer churned if they have no sale in the ``horizon_days`` from the cutoff on. The features
+    leave out the days in ``peaks``, which draw even customers who have otherwise left; only
+    somebody who never bought on another day has been quiet since a peak.
     """
-    ago = F.col("days_ago")
-    days = (
-        sales.where(F.col("data_venda") < cutoff + timedelta(horizon_days))
-        .select("cliente_id", F.datediff(F.lit(cutoff), "data_venda").alias("days_ago"))
-        .dropna()
+    day = F.col("data_venda")
+    ago = F.datediff(F.lit(cutoff), day)
+    ordinary_ago = F.when((ago > 0) & ~day.isin(list(peaks)), ago)
+    recency = F.min(F.when(ago > 0, ago))
+    quiet_days = F.coalesce(F.min(ordinary_ago), recency)
+    days = sales.where(day < cutoff + timedelta(horizon_days)).select("cliente_id", day)
+    return (
+        days.dropna()
         .distinct()
+        .groupBy("cliente_id")
+        .agg(
+            recency.alias("recency_days"),
+            (F.min(ago) > 0).alias("churned"),
+            F.least(quiet_days, F.lit(_MEMORY_DAYS)).alias("quiet_days"),
+            F.count_if(ordinary_ago <= 30).alias("days_in_30"),
+            F.count_if(ordinary_ago <= 90).alias("days_in_90"),
+        )
+        .dropna(subset=["recency_days"])
     )
-    customers = days.groupBy("cliente_id").agg(
-        F.min(F.when(ago > 0, ago)).alias("recency_days"),
-        F.count_if(ago.between(1, 30)).alias("days_in_30"),
-        F.count_if(ago.between(1, 90)).alias("days_in_90"),
-        (F.min(ago) > 0).alias("churned"),
-    )
-    known = customers.dropna(subset=["recency_days"])
-    return known.withColumn("quiet_days", F.least("recency_days", F.lit(_MEMORY_DAYS)))
 
 
-def train_churn(sales: DataFrame, cutoff: date, horizon_days: int, model_path: str) -> None:
+def train_churn(
+    sales: DataFrame, cutoff: date, horizon_days: int, model_path: str, peaks: Collection[date] = ()
+) -> None:
     """Learn from sales before ``cutoff`` alone, by asking the same question one horizon earlier.
 
     Customers with equal features become one weighted example, so the fit costs the same for any
     number of customers.
     """
-    earlier = customer_activity(sales, cutoff - timedelta(horizon_days), horizon_days)
+    ordinary = sales.where(~F.col("data_venda").isin(list(peaks)))
+    earlier = customer_activity(ordinary, cutoff - timedelta(horizon_days), horizon_days)
     examples = earlier.groupBy(*_FEATURES, "churned").count()
     # One example of each outcome, as a prior, keeps the fit defined when history lacks one.
     prior = sales.sparkSession.range(2).select(

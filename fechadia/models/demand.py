@@ -1,7 +1,8 @@
 """Daily demand per product: a smoothed weekly level, spread over the days of the week.
 
 The level is an exponentially weighted mean of past weeks; how fast it forgets is chosen by a
-backtest. A product's weekday shares lean on those of all products until it has enough sales.
+backtest. A product's weekday shares lean on those of all products until it has enough sales. Peak
+days count as if they had been of ordinary size.
 """
 
 from datetime import date, timedelta
@@ -10,14 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fechadia.functions.money import sum_or_zero
+from fechadia.models.peaks import HISTORY_WEEKS, peak_days
 from fechadia.storage.workspace import checkpointed
 
 HALF_LIVES_IN_WEEKS = (16, 8, 4, 2, 1)
 
-_HISTORY_WEEKS = 52
 _BACKTEST_WEEKS = 4
 # A product's own weekday shares weigh as much as the common ones once it has this many sales.
 _WEEKDAY_PRIOR_SALES = 2_000
+# Fractions of a sale add up as integers, so that the same history gives the same forecast.
+_PARTS_OF_A_SALE = 2**16
 
 
 def forecast_demand(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -26,15 +29,10 @@ def forecast_demand(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFr
     Beside it stand the ``actual`` number, and the ``naive`` forecast that repeats the last week.
     Sales from the cutoff on affect ``actual`` alone.
     """
-    day = F.col("day")
-    daily = checkpointed(
-        sales.dropna(subset=["produto_id"])
-        .where(F.col("data_venda") < cutoff + timedelta(horizon_days))
-        .groupBy("produto_id", F.datediff("data_venda", F.lit(cutoff)).alias("day"))
-        .agg(F.count("*").alias("demand"))
-    ).withColumns({"weeks_ago": -F.floor(day / 7), "weekday": F.pmod(day, F.lit(7))})
-    recent = F.col("weeks_ago").between(1, _HISTORY_WEEKS)
-    by_weekday = F.array([_demand_where(recent & (F.col("weekday") == n)) for n in range(7)])
+    daily, day = _daily_demand(sales, cutoff, horizon_days), F.col("day")
+    recent = F.col("weeks_ago").between(1, HISTORY_WEEKS)
+    by_weekday = F.array([_usual_demand(recent & (F.pmod(day, 7) == n)) for n in range(7)])
+    by_day = [sum_or_zero(F.when(day == n, F.col("demand"))) for n in range(-7, horizon_days)]
 
     weeks, common = daily.where(recent).agg(F.max("weeks_ago"), by_weekday).first()
     weeks = weeks or 1
@@ -43,8 +41,8 @@ def forecast_demand(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFr
         F.min(day).alias("first_day"),
         _weekly_level(_best_half_life(daily, weeks), 1, weeks).alias("level"),
         by_weekday.alias("by_weekday"),
-        _demand_where(recent).alias("sold"),
-        F.array([_demand_where(day == n) for n in range(-7, horizon_days)]).alias("from_last_week"),
+        _usual_demand(recent).alias("sold"),
+        F.array(by_day).alias("from_last_week"),
     )
 
     ahead = products.where(F.col("first_day") < 0).withColumn(
@@ -63,23 +61,42 @@ def forecast_demand(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFr
     )
 
 
-def _demand_where(condition: Column) -> Column:
-    return sum_or_zero(F.when(condition, F.col("demand")))
+def _daily_demand(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """Per product and ``day`` from the cutoff, its ``demand``, and that of an ``ordinary`` day."""
+    day, demand = F.datediff("data_venda", F.lit(cutoff)), F.count("*")
+    peaks = peak_days(sales, cutoff)
+    multiples = [F.when(F.col("data_venda") == peak, peaks[peak]) for peak in peaks]
+    return checkpointed(
+        sales.dropna(subset=["produto_id"])
+        .where(F.col("data_venda") < cutoff + timedelta(horizon_days))
+        .groupBy("produto_id", "data_venda")
+        .agg(
+            day.alias("day"),
+            (-F.floor(day / 7)).alias("weeks_ago"),
+            demand.alias("demand"),
+            (demand / F.coalesce(*multiples, F.lit(1.0))).alias("ordinary"),
+        )
+    )
+
+
+def _usual_demand(where: Column, weight: Column | int = 1) -> Column:
+    """Aggregate: the weighted ``ordinary`` demand of the days that meet ``where``."""
+    parts = F.floor(F.col("ordinary") * weight * _PARTS_OF_A_SALE)
+    return sum_or_zero(F.when(where, parts)) / _PARTS_OF_A_SALE
 
 
 def _weekly_level(half_life: int, newest: int, oldest: int) -> Column:
     """Aggregate: weighted mean demand of the weeks ``newest`` to ``oldest`` ago, empty ones too."""
-    decay = 0.5 ** (1 / half_life)
-    weighted = F.col("demand") * F.pow(decay, "weeks_ago")
-    weights = sum(decay**weeks_ago for weeks_ago in range(newest, oldest + 1))
-    return sum_or_zero(F.when(F.col("weeks_ago").between(newest, oldest), weighted)) / weights
+    decay, age = 0.5 ** (1 / half_life), F.col("weeks_ago") - newest
+    weights = sum(decay**weeks for weeks in range(oldest - newest + 1))
+    return _usual_demand(age.between(0, oldest - newest), F.pow(decay, age)) / weights
 
 
 def _best_half_life(daily: DataFrame, weeks: int) -> int:
     """The half-life that would have forecast the last weeks of history best."""
     if weeks <= _BACKTEST_WEEKS:
         return HALF_LIVES_IN_WEEKS[0]
-    happened = _demand_where(F.col("weeks_ago").between(1, _BACKTEST_WEEKS)) / _BACKTEST_WEEKS
+    happened = _usual_demand(F.col("weeks_ago").between(1, _BACKTEST_WEEKS)) / _BACKTEST_WEEKS
 
     def miss(half_life: int) -> Column:
         forecast = _weekly_level(half_life, _BACKTEST_WEEKS + 1, weeks)

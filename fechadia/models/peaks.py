@@ -1,0 +1,20 @@
+"""Peak days, such as Black Friday, which say little about the ordinary days that follow."""
+
+from datetime import date, timedelta
+from statistics import median
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HISTORY_WEEKS = 52
+
+_PEAK_FACTOR = 4
+
+
+def peak_days(sales: DataFrame, cutoff: date) -> dict[date, float]:
+    """The days in the year before ``cutoff`` far above the median day, as multiples of it."""
+    first_day, last_day = cutoff - timedelta(weeks=HISTORY_WEEKS), cutoff - timedelta(1)
+    last_year = sales.where(F.col("data_venda").between(first_day, last_day))
+    rows = dict(last_year.groupBy("data_venda").count().collect())
+    usual = median(rows.values()) if rows else 0
+    return {day: count / usual for day, count in rows.items() if count > _PEAK_FACTOR * usual}

@@ -25,6 +25,14 @@ def history_only_dir(tmp_path_factory, larger_dir):
     return write_tables(tmp_path_factory.mktemp("history"), {"vendas": history})
 
 
+@pytest.fixture(scope="module")
+def peak_day_dir(tmp_path_factory, larger_dir):
+    """A third of all sales fall on one day of the history."""
+    sales = sql_rows(larger_dir, "FROM vendas")
+    sales[::3] = [(*row[:4], date(2023, 8, 15), row[5]) for row in sales[::3]]
+    return write_tables(tmp_path_factory.mktemp("peak"), {"vendas": sales})
+
+
 def area_under_roc(scores, outcomes):
     scores, outcomes = np.asarray(scores), np.asarray(outcomes)
     negatives, positives = np.sort(scores[~outcomes]), scores[outcomes]
@@ -77,13 +85,16 @@ def test_every_earlier_customer_gets_an_outcome_and_a_probability(spark, data_di
     assert all(0 <= row.churn_probability <= 1 for row in predicted.collect())
 
 
-def test_churn_is_predicted_from_history_alone_and_beats_a_constant(
-    spark, larger_dir, history_only_dir
-):
-    predicted = learning.customer_churn_model(spark, larger_dir)
+@pytest.mark.parametrize("tables", ["larger_dir", "peak_day_dir"])
+def test_churn_ranks_as_well_as_recency_and_beats_a_constant(spark, request, tables):
+    predicted = learning.customer_churn_model(spark, request.getfixturevalue(tables))
     _, recency, churned, chance = map(np.array, zip(*predicted.collect()))
     assert area_under_roc(chance, churned) >= area_under_roc(recency, churned) - 0.02
     assert ((chance - churned) ** 2).mean() <= 0.8 * churned.var()
+
+
+def test_churn_is_predicted_from_history_alone(spark, larger_dir, history_only_dir):
+    predicted = learning.customer_churn_model(spark, larger_dir)
     blind = learning.customer_churn_model(spark, history_only_dir)
     assert_rows(blind.drop("churned"), rows_of(predicted.drop("churned")))
 
@@ -103,16 +114,17 @@ def test_every_earlier_product_gets_four_weeks_of_forecasts(spark, data_dir):
     assert all(0 <= row.forecast < math.inf for row in forecasts.collect())
 
 
-def test_demand_is_forecast_from_history_alone_and_beats_last_week(
-    spark, larger_dir, history_only_dir
-):
-    def figures(data_dir):
-        rows = sorted(learning.product_demand_forecast(spark, data_dir).collect())
-        return np.array([row[2:] for row in rows]).T
-
-    actual, naive, forecast = figures(larger_dir)
+@pytest.mark.parametrize("tables", ["larger_dir", "peak_day_dir"])
+def test_the_forecast_beats_repeating_the_last_week(spark, request, tables):
+    rows = learning.product_demand_forecast(spark, request.getfixturevalue(tables)).collect()
+    actual, naive, forecast = np.array([row[2:] for row in rows]).T
     assert np.linalg.norm(forecast - actual) <= 0.9 * np.linalg.norm(naive - actual)
-    assert figures(history_only_dir)[2].tolist() == forecast.tolist()
+
+
+def test_demand_is_forecast_from_history_alone(spark, larger_dir, history_only_dir):
+    forecasts = learning.product_demand_forecast(spark, larger_dir)
+    blind = learning.product_demand_forecast(spark, history_only_dir)
+    assert_rows(blind.drop("actual"), rows_of(forecasts.drop("actual")))
 
 
 def bought_before_and_after(data_dir):
