@@ -1,13 +1,10 @@
 """Products bought together. A basket is the set of products of one customer on one day.
 
-The walk-in account's daily basket holds much of the catalogue, so listing a basket's pairs, let
-alone its larger subsets, is out of the question. Pairs are counted per product over many baskets at
-once, and larger sets only ever grow from sets that are known to be frequent.
+The walk-in account's daily basket holds much of the catalogue, so a basket's pairs are never listed
+as rows. They are counted per product over many baskets at once.
 """
 
-import math
 from collections.abc import Iterator
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fechadia.operators.ordered import top_per_group
-from fechadia.operators.skew import lookup_join
 from fechadia.storage.workspace import checkpointed
 
 # A task counts this many basket entries at a time, which bounds its memory.
@@ -23,10 +19,10 @@ ENTRIES_PER_TALLY = 4_000_000
 
 
 def daily_baskets(sales: DataFrame) -> DataFrame:
-    """One row per basket, with its different ``products`` in ascending order."""
+    """Per customer and day, the different ``products``, ascending; the catalogue bounds them."""
     entries = sales.select("cliente_id", "data_venda", "produto_id").dropna()
     products = F.sort_array(F.collect_set("produto_id")).alias("products")
-    return entries.groupBy("cliente_id", "data_venda").agg(products).select("products")
+    return entries.groupBy("cliente_id", "data_venda").agg(products)
 
 
 def baskets_per_product(baskets: DataFrame) -> DataFrame:
@@ -85,7 +81,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 def closest_products(sales: DataFrame, k: int, min_together: int) -> DataFrame:
     """For each product, the ``k`` others in most of its baskets, with confidence and lift."""
-    baskets = checkpointed(daily_baskets(sales))
+    baskets = checkpointed(daily_baskets(sales).select("products"))
     pairs = both_ways(pair_counts(baskets).where(F.col("together") >= min_together))
     closest = top_per_group(pairs, "produto_id", [F.desc("together"), "other_id"], k)
     holding = baskets_per_product(baskets)
@@ -103,53 +99,3 @@ def closest_products(sales: DataFrame, k: int, min_together: int) -> DataFrame:
             lift.alias("lift"),
         )
     )
-
-
-def frequent_sets(
-    sales: DataFrame, max_size: int, min_baskets: int, min_support: Fraction
-) -> DataFrame:
-    """The sets of 2 to ``max_size`` products in at least ``min_baskets`` and ``min_support``.
-
-    Members stand in ``produto_1`` onwards, ascending. Level by level, each basket is projected on
-    the frequent sets that it holds, keeping only the products that can still extend them.
-    """
-    baskets = checkpointed(daily_baskets(sales))
-    basket_count = baskets.count()
-    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(min_support * basket_count))
-    members = [f"produto_{size}" for size in range(1, max_size + 1)]
-
-    level = checkpointed(pair_counts(baskets).toDF(*members[:2], "baskets").where(is_frequent))
-    found, projected = level, baskets
-    for size in range(3, max_size + 1):
-        projected = _project(projected, level, members[: size - 1])
-        level = checkpointed(_count_extensions(projected, members[:size]).where(is_frequent))
-        found = found.unionByName(level, allowMissingColumns=True)
-    return found.select(*members, "baskets", (F.col("baskets") / basket_count).alias("support"))
-
-
-def _take_next_member(projected: DataFrame, member: str) -> DataFrame:
-    """One row per product of ``products`` as ``member``, with only the greater products left."""
-    taken = projected.select("*", F.posexplode("products").alias("place", member))
-    rest = F.slice("products", F.col("place") + 2, F.size("products"))
-    return taken.withColumn("products", rest).drop("place")
-
-
-def _project(projected: DataFrame, frequent: DataFrame, members: list[str]) -> DataFrame:
-    """Lengthen each row's prefix by one, keeping the products that form a frequent set with it."""
-    *prefix, last = members
-    extensions = frequent.groupBy(prefix).agg(F.collect_list(last).alias("extensions"))
-    longer = lookup_join(
-        _take_next_member(projected, prefix[-1]).where(F.size("products") > 1),
-        extensions.where(F.size("extensions") > 1),
-        prefix,
-        "inner",
-    )
-    products = F.sort_array(F.array_intersect("products", "extensions")).alias("products")
-    return longer.select(*prefix, products).where(F.size("products") > 1)
-
-
-def _count_extensions(projected: DataFrame, members: list[str]) -> DataFrame:
-    """Count the candidates that join two frequent sets with the same prefix."""
-    longer = _take_next_member(projected, members[-2])
-    candidates = longer.withColumn(members[-1], F.explode("products"))
-    return candidates.groupBy(members).agg(F.count("*").alias("baskets"))

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from fechadia.operators import baskets, trends
+from fechadia.operators.frequent_sets import frequent_sets
 from fechadia.plans.common_sql import MONTH_SQL, average_sql, figures_sql, money_sql
 from fechadia.sources.tables import read_table
 
@@ -129,7 +130,7 @@ QUALIFY place <= 5
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four products in at least five and 0.1% of all baskets: likely bundles."""
     sales = read_table(spark, data_dir, "vendas")
-    return baskets.frequent_sets(sales, max_size=4, min_baskets=5, min_support=Fraction(1, 1000))
+    return frequent_sets(sales, max_size=4, min_baskets=5, min_support=Fraction(1, 1000))
 
 
 FREQUENT_PRODUCT_SETS_SQL = f"""

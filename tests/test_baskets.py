@@ -7,7 +7,8 @@ from itertools import combinations
 
 import pytest
 
-from fechadia.operators.baskets import daily_baskets, frequent_sets, pair_counts
+from fechadia.operators.baskets import daily_baskets, pair_counts
+from fechadia.operators.frequent_sets import CELLS_PER_PART, frequent_sets
 from tests.support import assert_rows, sale, sales_frame
 
 CHANCE = random.Random(0)
@@ -30,8 +31,13 @@ def test_pairs_are_counted_exactly_in_any_portions(spark, entries_per_tally):
     assert_rows(pair_counts(baskets, entries_per_tally), expected)
 
 
-@pytest.mark.parametrize("min_baskets", [5, 18, 1000])
-def test_frequent_sets_are_complete_beside_a_basket_of_the_whole_catalogue(spark, min_baskets):
+@pytest.mark.parametrize(
+    ("min_baskets", "cells_per_part"),
+    [(5, CELLS_PER_PART), (5, 30), (18, CELLS_PER_PART), (1000, CELLS_PER_PART)],
+)
+def test_frequent_sets_are_complete_beside_a_basket_of_the_whole_catalogue(
+    spark, min_baskets, cells_per_part
+):
     sales = sales_of(spark, [*BASKETS, range(1500)])
     expected = [
         (*subset, *[None] * (4 - size), count + 1, (count + 1) / (len(BASKETS) + 1))
@@ -39,4 +45,4 @@ def test_frequent_sets_are_complete_beside_a_basket_of_the_whole_catalogue(spark
         for subset, count in subsets(BASKETS, size).items()
         if count + 1 >= min_baskets
     ]
-    assert_rows(frequent_sets(sales, 4, min_baskets, Fraction(1, 1000)), expected)
+    assert_rows(frequent_sets(sales, 4, min_baskets, Fraction(1, 1000), cells_per_part), expected)

@@ -11,13 +11,13 @@ from fechadia.schemas import SALE
 from fechadia.sources.register_files import HEADER
 from tests.support import DAY_1, DAY_2, assert_matches_sql, folders, sales_line, write_lines
 
-INPUTS = "--register ~/clientes.csv --sales ~/landing"
+INPUTS = "--register ~/register.csv --sales ~/landing"
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which ``~`` is the test's folder, and returns the exit status."""
-    write_lines(tmp_path / "clientes.csv", [HEADER, "1,Ana,"])
+    write_lines(tmp_path / "register.csv", [HEADER, "1,Ana,"])
     write_lines(tmp_path / "landing" / "1.txt", [sales_line(1), sales_line(2, day=DAY_2)])
     return lambda line: main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
 

@@ -20,7 +20,7 @@ def test_new_folders_lie_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in first
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077"])
 def test_a_cluster_never_gets_a_folder_on_one_machine(master):
     session = session_without_a_shared_folder(master)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
