@@ -56,28 +56,28 @@ class IncrementalReports:
     summary_path: str
     balance_path: str
 
-    def load_lines(self, lines: DataFrame, register: DataFrame) -> int | None:
+    def load_lines(self, lines: DataFrame, register: DataFrame, load: int = 1) -> int | None:
         """Take in the valid lines of every new ``arquivo`` and refresh the days that they touch.
 
-        Returns the number of the load, or None if no file was new.
+        Returns the number of the load, the first free one from ``load`` on; None if nothing is new.
         """
         names = checkpointed(self._new(lines.select("arquivo").distinct()))
-        load = None
+        taken = None
         if not names.isEmpty():
-            load = self._take_in(names, lookup_join(lines, names, "arquivo", "semi"))
+            taken = self._take_in(names, lookup_join(lines, names, "arquivo", "semi"), load)
         self._publish(register)
-        return load
+        return taken
 
-    def load_files(self, sales_path: str, register: DataFrame) -> int | None:
+    def load_files(self, sales_path: str, register: DataFrame, load: int = 1) -> int | None:
         """``load_lines`` for a folder or name pattern. Files taken in before aren't opened."""
         listing = self.spark.read.format("binaryFile").load(sales_path)
         offered = listing.select("path", "_metadata.file_name").toDF("path", "arquivo")
         names = checkpointed(self._new(offered))
         # One path per new file: part of the listing that Spark holds in this process anyway.
         paths = [_PATTERN_SIGNS.sub(r"\\\g<0>", path) for (path,) in names.select("path").collect()]
-        load = self._take_in(names, read_lines(self.spark, paths)) if paths else None
+        taken = self._take_in(names, read_lines(self.spark, paths), load) if paths else None
         self._publish(register)
-        return load
+        return taken
 
     def files_taken(self) -> DataFrame:
         """The ``arquivo`` of every file taken in so far."""
@@ -87,8 +87,8 @@ class IncrementalReports:
     def _new(self, offered: DataFrame) -> DataFrame:
         return offered.join(self.files_taken(), "arquivo", "anti")
 
-    def _take_in(self, names: DataFrame, lines: DataFrame) -> int:
-        load = max(self._marked("taken"), default=0) + 1
+    def _take_in(self, names: DataFrame, lines: DataFrame, load: int) -> int:
+        load = max(load, max(self._marked("taken"), default=0) + 1)
         self._tallies().write(load, report_tallies(accepted_sales(lines)))
         publish(names.select("arquivo"), f"{self.state_path}/files/load={load}")
         self._mark("taken", load)

@@ -1,6 +1,6 @@
 """Jobs that work on a report after it was published."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from fechadia.operators.summaries import customer_summary
 from fechadia.schemas import FLAG, LONG, customer_summary_schema, record
 from fechadia.storage.datasets import (
     Replace,
+    day_folders,
     folders_of,
     publish,
     publish_empty_folders,
@@ -36,17 +37,12 @@ def backfill_customer_summary(
 
     A published day of the range that no longer has sales ends up empty.
     """
-    if first_day > last_day:
-        raise ValueError(f"the first day, {first_day}, is after the last, {last_day}")
-    spark = sales.sparkSession
+    spark, days = sales.sparkSession, day_folders(first_day, last_day)
     complete_stopped_revisions(spark, summary_path)
     in_range = sales.where(F.col("data_venda").between(first_day, last_day))
     summary = customer_summary(in_range, register)
     publish(summary, summary_path, file_format, replace=Replace.WRITTEN_FOLDERS)
-
-    days = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
-    published = {f"data_venda={day}" for day in days} & set(Location(spark, summary_path).names())
-    stale = published - folders_of(in_range)
+    stale = days.intersection(Location(spark, summary_path).names()) - folders_of(in_range)
     publish_empty_folders(spark, summary_path, stale, summary.schema, file_format)
 
 

@@ -4,8 +4,11 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): the
 grows with the logarithm of a chain's length, and no pass adds edges.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,30 @@ def component_roots(links: DataFrame) -> DataFrame:
         edges, previous = (_small_star if pass_no % 2 else _large_star)(edges), folder
 
 
+def shortened_links(links: DataFrame, near: str) -> DataFrame:
+    """Links that connect the same ids, with every chain inside one batch of rows made a star.
+
+    ``links`` has two id columns and the column ``near``, by which rows are batched. The more of a
+    component shares a value there, the fewer passes ``component_roots`` needs.
+    """
+
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+            roots = np.arange(len(ids))
+            low, high = np.sort(ends.reshape(2, -1), axis=0)
+            while (low < high).any():
+                np.minimum.at(roots, high, low)
+                while (roots[roots] < roots).any():
+                    roots = roots[roots]
+                low, high = np.sort([roots[low], roots[high]], axis=0)
+            yield pa.record_batch([ids, ids[roots]], ["node", "root"])
+
+    batched = links.hint("rebalance", near).sortWithinPartitions(near).drop(near)
+    ends = batched.select([F.col(end).cast("long") for end in batched.columns])
+    return ends.mapInArrow(as_stars, "node long, root long")
+
+
 def _downward(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

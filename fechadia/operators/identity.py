@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fechadia.functions.money import from_cents, sale_cents, sum_or_zero
 from fechadia.functions.text import edit_zones, normalized_name, wildcard_key
-from fechadia.operators.components import component_roots
+from fechadia.operators.components import component_roots, shortened_links
 from fechadia.operators.skew import lookup_join
 from fechadia.storage.workspace import checkpointed
 
@@ -28,8 +28,9 @@ def same_person_links(register: DataFrame) -> DataFrame:
         .agg(F.min("cliente_id").alias("first_id"), F.max("cliente_id").alias("last_id"))
     )
     shared = spellings.where(F.col("first_id") < F.col("last_id"))
-    equal = lookup_join(entries, shared, _SPELLING, "inner").select("cliente_id", "first_id")
-    return equal.union(_one_edit_links(spellings))
+    equal = lookup_join(entries, shared, _SPELLING, "inner")
+    links = equal.select("cliente_id", "first_id", "data_nascimento")
+    return shortened_links(links.union(_one_edit_links(spellings)), near="data_nascimento")
 
 
 def _one_edit_links(spellings: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     )
     # Spellings under one key differ in one character, so the alphabet bounds this window.
     lowest = F.min("first_id").over(Window.partitionBy("key", "data_nascimento"))
-    return keyed.select("first_id", lowest)
+    links = keyed.select("first_id", lowest.alias("lowest"), "data_nascimento")
+    return links.where(F.col("lowest") < F.col("first_id"))
 
 
 def persons(register: DataFrame, sales: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from fechadia.plans.common_sql import (
 )
 from fechadia.schemas import customer_summary_schema, product_balance_schema
 from fechadia.sources.tables import read_table
-from fechadia.storage.datasets import Replace, publish, read_published
+from fechadia.storage.datasets import Replace, day_folders, publish, read_published
 from fechadia.storage.workspace import new_folder
 
 _MID_YEAR = date(2023, 7, 1)
@@ -67,8 +67,8 @@ def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the balance, then add up Black Friday week from the files of those days alone."""
     out = new_folder(spark, "balance")
     publish(product_balance(read_table(spark, data_dir, "vendas")), out)
-    in_week = F.col("data_venda").between(date(2023, 11, 20), date(2023, 11, 26))
-    return balance_per_product(read_published(spark, out, product_balance_schema()).where(in_week))
+    week = day_folders(date(2023, 11, 20), date(2023, 11, 26))
+    return balance_per_product(read_published(spark, out, product_balance_schema(), folders=week))
 
 
 PARTITION_PRUNED_READ_SQL = f"""

@@ -30,7 +30,7 @@ from fechadia.sources.replay import replay_as_files
 from fechadia.sources.sales_files import parse_sales
 from fechadia.sources.tables import read_table
 from fechadia.storage.datasets import publish, read_if_published, read_published
-from fechadia.storage.workspace import new_folder
+from fechadia.storage.workspace import checkpointed, new_folder
 
 # The names under which the two reports are published.
 SUMMARY = "resumo_clientes"
@@ -186,11 +186,12 @@ def daily_reports_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files that arrived before December, then offer all; return the customer report."""
     lines = read_table(spark, data_dir, "vendas_txt")
     register = parse_register(read_table(spark, data_dir, "clientes_csv"))
-    early_files = lines.where(received_before(date(2023, 12, 1))).select("arquivo").distinct()
+    early_lines = lines.where(received_before(date(2023, 12, 1)))
+    early_files = checkpointed(early_lines.select("arquivo").distinct())
     out = new_folder(spark, "incremental-reports")
     reports = IncrementalReports(spark, f"{out}/state", f"{out}/{SUMMARY}", f"{out}/{BALANCE}")
-    reports.load_lines(lookup_join(lines, early_files, "arquivo", "semi"), register)
-    reports.load_lines(lines, register)
+    reports.load_lines(lookup_join(lines, early_files, "arquivo", "semi"), register, load=1)
+    reports.load_lines(lines, register, load=2)
     return read_if_published(spark, reports.summary_path, LOADED_SUMMARY)
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fechadia.storage.workspace import checkpointed
+
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per UTF-8 line, blank ones too: its file's name in ``arquivo``, and ``texto``.
@@ -20,14 +22,16 @@ def with_file_names(text_scan: DataFrame) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` with a ``linha_id`` that counts from 1 through the files in path order.
 
-    Only one row per file split is put in order; each split then numbers its own lines.
+    Only one row per file split is put in order; each split then numbers its own lines. The scan is
+    checkpointed, since another one might cut the files differently.
     """
-    lines = spark.read.text(path).select(
+    scan = spark.read.text(path).select(
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("scan_no"),
         F.col("_metadata.file_name").alias("arquivo"),
         F.col("value").alias("texto"),
     )
+    lines = checkpointed(scan)
     splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("scan_no").alias("last"))
     shift = F.sum("lines").over(Window.orderBy("split")) - F.col("last")
     numbered = lines.join(splits.select("split", shift.alias("shift")), "split")

@@ -4,6 +4,7 @@ import logging
 import math
 import uuid
 from collections.abc import Callable, Iterable
+from datetime import date, timedelta
 from enum import Enum
 from itertools import accumulate
 
@@ -61,6 +62,14 @@ def folders_of(rows: DataFrame, folder_column: str = "data_venda") -> set[str]:
     return {name for (name,) in folders.collect()}
 
 
+def day_folders(first_day: date, last_day: date) -> set[str]:
+    """The names of the folders of all days from ``first_day`` to ``last_day``."""
+    if first_day > last_day:
+        raise ValueError(f"the first day, {first_day}, is after the last, {last_day}")
+    days = range((last_day - first_day).days + 1)
+    return {f"data_venda={first_day + timedelta(offset)}" for offset in days}
+
+
 def files_by_size(rows: DataFrame, folder_column: str) -> DataFrame:
     """Bring each folder's rows together; Spark splits large folders at its advisory size."""
     return rows.hint("rebalance", folder_column)

@@ -1,6 +1,7 @@
 """Publishing in day folders. The awkward names are made up."""
 
 import csv
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from fechadia.storage.datasets import (
     FORMATS,
     MIN_ROWS_PER_FILE,
     Replace,
+    day_folders,
     files_by_count,
     publish,
     read_published,
@@ -77,6 +79,8 @@ def test_a_question_about_one_day_opens_no_other_days_files(spark, tmp_path):
             (tmp_path / file).write_text("made unreadable for the test")
     published = read_published(spark, str(tmp_path), RECEIVED_SALE)
     assert_rows(published.where(F.col("data_venda") == DAY_1), FIRST[:1])
+    days = day_folders(DAY_1 - timedelta(6), DAY_1)
+    assert_rows(read_published(spark, str(tmp_path), RECEIVED_SALE, folders=days), FIRST[:1])
 
 
 def test_awkward_names_survive_csv_for_spark_and_for_other_readers(spark, tmp_path):

@@ -8,12 +8,12 @@ from itertools import combinations
 
 import pytest
 
-from fechadia.operators.components import component_roots
+from fechadia.operators.components import component_roots, shortened_links
 from fechadia.plans.register import customer_identity_clusters
 from fechadia.schemas import LONG, record
 from fechadia.storage.datasets import literal_frame
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, sql_rows, write_tables
+from tests.support import assert_rows, setting, sql_rows, write_tables
 
 
 def normalised(name):
@@ -76,9 +76,15 @@ def test_persons_equal_those_found_by_comparing_all_pairs(spark, request, tables
     assert_rows(customer_identity_clusters(spark, data_dir), expected)
 
 
-def test_long_chains_and_large_stars_are_connected(spark):
+@pytest.mark.parametrize("batch_rows", [None, "50"], ids=["as given", "shortened in batches"])
+def test_long_chains_and_large_stars_are_connected(spark, batch_rows):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *[(900, leaf) for leaf in range(500, 900)], (-1, -1)]
-    roots = component_roots(literal_frame(spark, links, record(one=LONG, other=LONG)))
+    frame = literal_frame(spark, links, record(one=LONG, other=LONG))
+    if batch_rows:
+        with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+            roots = component_roots(shortened_links(frame.withColumn("near", frame.one), "near"))
+    else:
+        roots = component_roots(frame)
     expected = [(node, 0) for node in range(1, 200)] + [(node, 500) for node in range(501, 901)]
     assert_rows(roots, expected)
