@@ -95,7 +95,8 @@ class IncrementalReports:
         return load
 
     def _publish(self, register: DataFrame) -> None:
-        pending = self._marked("taken") - self._marked("published")
+        taken = self._marked("taken")
+        pending = taken - self._marked("published")
         if not pending:
             return
         log = self._tallies()
@@ -108,7 +109,7 @@ class IncrementalReports:
         # The calendar bounds ``touched``: it has one short row per day.
         tallies = (
             log.read(days_of(touched))
-            .where(F.col("batch") <= max(pending))
+            .where(F.col("batch").isin(taken))
             .groupBy("of_customer", "cliente_id", "produto_id", "data_venda")
             .agg(*add_tallies())
             .join(F.broadcast(touched), "data_venda")

@@ -31,7 +31,7 @@ _MERGE = "adjustments-"
 
 
 class SalesLedger:
-    """The sales stored at ``path``. Opening it completes what a stopped run left half done."""
+    """The sales stored at ``path``. Each change first completes one that was stopped."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = RevisedTable(spark, path, LEDGER_ROW)
@@ -44,6 +44,7 @@ class SalesLedger:
 
         If an earlier try stopped while it wrote, whatever it left of the load is replaced.
         """
+        self._table.begin()
         revision, begun = f"load-{load}", f"begun-{load}"
         if self._table.has_applied(revision):
             return False
@@ -75,6 +76,7 @@ class SalesLedger:
 
         Returns the inventory afterwards, with ``files_before`` and ``files_after``.
         """
+        self._table.begin()
         before = checkpointed(self.inventory().select("folder", "row_count", "file_count"))
         crowded = before.where((F.col("file_count") - 1) * MIN_ROWS_PER_FILE > F.col("row_count"))
         folders = [day.folder for day in crowded.collect()]
@@ -91,6 +93,7 @@ class SalesLedger:
         day folders, since a later correction brings them back. An adjustment whose sale isn't
         stored yet does nothing and can be offered again.
         """
+        self._table.begin()
         merges = sum(name.startswith(_MERGE) for name in self._table.applied())
         decisions = deciding_adjustments(adjustments)
         decisions = checkpointed(decisions.select("venda_id", F.struct("*").alias("decision")))

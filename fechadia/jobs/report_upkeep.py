@@ -56,6 +56,7 @@ def relabel_customer_summary(
     """
     schema = record(*customer_summary_schema(id_type), relabelled=FLAG)
     table = RevisedTable(register.sparkSession, summary_path, schema)
+    table.begin()
     names = checkpointed(late_registered_names(register, changes).toDF("cliente_id", "late_name"))
 
     def read(folders: set[str] | None = None) -> DataFrame:

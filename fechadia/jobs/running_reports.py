@@ -38,6 +38,7 @@ class RunningReport:
 
     def add(self, load: int, tallies: DataFrame) -> bool:
         """Add a load's tallies, rewriting only their days. False if the load was added before."""
+        self._table.begin()
         revision = f"load-{load}"
         if self._table.has_applied(revision):
             return False

@@ -41,6 +41,7 @@ class StoredRegister:
         self._merge(changed_states(changes))
 
     def _merge(self, states: DataFrame) -> None:
+        self._table.begin()
         shard = F.pmod(F.xxhash64(F.col("cliente_id").cast(LONG)), F.lit(SHARDS)).cast(INT)
         touched = folders_of(states.withColumn("shard", shard), "shard")
         if touched:

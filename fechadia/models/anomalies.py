@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from fechadia.functions.dates import arrival_delay
+from fechadia.functions.money import sum_or_zero
 from fechadia.operators.skew import lookup_join
 from fechadia.schemas import FLAG, INT, LONG, SALE, TEXT, TICKET, record
 from fechadia.storage.datasets import publish, read_published
@@ -108,7 +109,7 @@ def _trait_counts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     traits = counted.unpivot("count", None, "trait", "value").union(
         customers.select(_customer_sales(), F.lit("buyer"), _buyer())
     )
-    return traits.groupBy("trait", "value").agg(F.sum("count").alias("sales"))
+    return traits.groupBy("trait", "value").agg(sum_or_zero("count").alias("sales"))
 
 
 def _log_amount() -> Column:

@@ -38,7 +38,8 @@ def train_segments(habits: DataFrame, model_path: str, segments: int = 5, seed:
     if customers:
         weights = [1 / spread if spread else 0.0 for spread in spreads]
         point = F.array(*[value * weight for value, weight in zip(logs, weights)])
-        learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)
+        # The block solver fails when there are fewer different points than segments.
+        learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
         fitted = learner.fit(habits.select(array_to_vector(point).alias("features")))
         model = [
             (segment, (centre * spreads).tolist(), weights)

@@ -11,7 +11,8 @@ from fechadia.storage.workspace import checkpointed
 COUNTER_DIGITS = 5
 COUNTER_PERIOD = 10**COUNTER_DIGITS
 
-_WORD_BITS = 64
+# Short of 64, so that adding one to a word never overflows.
+_WORD_BITS = 60
 
 
 def unwrap_sale_numbers(lines: DataFrame) -> DataFrame:
@@ -58,20 +59,19 @@ def missing_runs(rows: DataFrame, key: str, number: str) -> DataFrame:
 def _unbroken_spans(rows: DataFrame, key: str, number: str) -> DataFrame:
     """Disjoint spans from ``low`` to ``high`` that together hold exactly the key's numbers.
 
-    Numbers are shuffled as bits of a word, which makes a dense counter 64 times smaller.
+    Numbers are shuffled as the bits of words, which makes a dense counter sixty times smaller.
     """
-    value, base, bits = F.col(number).cast("long"), F.col("base"), F.col("bits")
-    offset = F.pmod(value, F.lit(_WORD_BITS))
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
+    value, bits, place = F.col(number).cast("long"), F.col("bits"), F.col("place")
+    offset = F.pmod(value, F.lit(_WORD_BITS)).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
     words = rows.groupBy(key, (value - offset).alias("base")).agg(F.bit_or(own_bit).alias("bits"))
 
-    def numbers_without(neighbours: Column) -> Column:
-        ends = bits.bitwiseAND(F.bitwise_not(neighbours))
-        offsets = F.filter(F.lit(list(range(_WORD_BITS))), lambda bit: F.getbit(ends, bit) == 1)
-        return F.transform(offsets, lambda bit: base + bit)
-
-    lows = numbers_without(F.shiftleft(bits, 1)).alias("low")
-    highs = numbers_without(F.shiftrightunsigned(bits, 1)).alias("high")
-    whole_word = F.struct(base.alias("low"), (base + (_WORD_BITS - 1)).alias("high"))
-    spans = F.when(bits == -1, F.array(whole_word)).otherwise(F.arrays_zip(lows, highs))
-    return words.select(key, F.inline(spans))
+    first_ones = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    from_there = F.call_function("shiftright", bits, place)
+    ones_in_a_row = F.bit_count(from_there.bitwiseAND(F.bitwise_not(from_there + 1)))
+    low = F.col("base") + place
+    return (
+        words.withColumn("place", F.explode(F.lit(list(range(_WORD_BITS)))))
+        .where(F.getbit(first_ones, place) == 1)
+        .select(key, low.alias("low"), (low + (ones_in_a_row - 1)).alias("high"))
+    )

@@ -135,6 +135,9 @@ def publish(
     else:
         writer = rows.write
     writer = writer.format(file_format).options(partitionOverwriteMode=overwrite_mode, **options)
+    if replace is Replace.NOTHING:
+        # Under the default attempt number, Hadoop also commits the tasks of a killed earlier job.
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
     # Opening files dominates a small write of many folders, so it shouldn't shrink to one task.
     with session_setting(
         rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"

@@ -2,10 +2,10 @@
 
 Spark replaces folders one by one when it commits. If the application dies in between, a table that
 was also the input has lost rows, or holds half of a change that must not be applied twice. So a
-revision is first written in full beside the table, then copied in, then recorded. Whoever opens
-the table next completes a revision that was staged but not recorded.
+revision is first written in full beside the table, then copied in, then recorded. The next writer
+completes a revision that was staged but not recorded.
 
-A table has one writer at a time.
+A table has one writer at a time. Reading never changes it.
 """
 
 import json
@@ -31,7 +31,7 @@ _APPLIED = "_applied"
 
 
 class RevisedTable:
-    """A Parquet table in folders by ``folder_column``, opened for writing."""
+    """A Parquet table in folders by ``folder_column``."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, folder_column: str = "data_venda"
@@ -41,7 +41,10 @@ class RevisedTable:
         self.schema = schema
         self.folder_column = folder_column
         self._root = Location(spark, path)
-        complete_stopped_revisions(spark, path)
+
+    def begin(self) -> None:
+        """Start a change: complete what a stopped writer left, before anything is read."""
+        complete_stopped_revisions(self.spark, self.path)
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named folders, or all rows; none before the first write."""

@@ -56,6 +56,7 @@ def start_spend_alerts(
             months = folders_of(due.select(sale_month()), "month_start")
             if months:
                 table = _alert_table(batch.sparkSession, path)
+                table.begin()
                 fresh = _first_reaching(lookup_join(spending, due, _GROUP, "semi"), limit_cents)
                 kept = table.read(months).join(due, _GROUP, "anti")
                 table.revise(kept.unionByName(fresh.select("*", sale_month())))

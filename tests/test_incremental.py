@@ -34,8 +34,8 @@ def load(spark, tmp_path):
     """Offers the landing folder, in which one file is taken in already and a second is new."""
     reports = IncrementalReports(spark, *(f"{tmp_path}/{name}" for name in ("state", "s", "b")))
 
-    def offer():
-        return reports.load_files(f"{tmp_path}/landing", register_frame(spark, (1, "Ana")))
+    def offer(number=1):
+        return reports.load_files(f"{tmp_path}/landing", register_frame(spark, (1, "Ana")), number)
 
     write_lines(tmp_path / "landing" / "first.txt", [sales_line(1), sales_line(2, day=DAY_2), ""])
     assert offer() == 1
@@ -72,6 +72,14 @@ def test_a_load_that_dies_after_any_write_is_completed_by_the_next(spark, tmp_pa
     assert_both_loads_are_published(spark, tmp_path)
 
 
+def test_what_a_dead_load_left_is_ignored_when_its_number_is_skipped(spark, tmp_path, load):
+    with crash_at(incremental, "publish"):
+        load(2)
+    assert load(3) == 3
+    balance = read_published(spark, f"{tmp_path}/b", LOADED_BALANCE)
+    assert_rows(balance.drop("last_load"), [(10, *day[:-1]) for day in AFTER_BOTH_LOADS])
+
+
 @pytest.mark.parametrize("afterwards", [False, True], ids=["staged", "copied in"])
 def test_a_load_that_dies_while_it_is_folded_in_counts_once(spark, tmp_path, afterwards):
     def add(number, *sales):

@@ -8,7 +8,7 @@ from fechadia.plans.ledger import SALES_ADJUSTMENTS_MERGE_SQL
 from fechadia.schemas import ADJUSTMENT, RECEIVED_SALE, SALE
 from fechadia.sources.tables import read_table
 from fechadia.storage import revisions
-from fechadia.storage.datasets import literal_frame
+from fechadia.storage.datasets import literal_frame, publish
 from tests.awkward import awkward_tables
 from tests.support import (
     DAY_1,
@@ -55,6 +55,21 @@ def test_a_load_counts_once_even_if_its_first_try_died(spark, ledger):
     assert_holds(ledger, [*STORED, sale(3)])
 
 
+def test_task_output_of_a_killed_load_is_not_committed_by_the_next(spark, tmp_path, ledger):
+    finished_task = tmp_path / "_temporary" / "0" / "task_1_0001_m_000000"
+    publish(sales_frame(spark, sale(9)), str(finished_task))
+    ledger.append(sales_frame(spark, sale(3)), load=2)
+    assert_holds(ledger, [*STORED, sale(3)])
+
+
+def test_a_reader_leaves_a_writers_staged_change_alone(spark, tmp_path, ledger):
+    with crash_at(revisions, "publish"):
+        ledger.merge_adjustments(adjustment(spark, 1, "D"))
+    before = data_files(tmp_path)
+    assert_holds(SalesLedger(spark, str(tmp_path)), STORED)
+    assert data_files(tmp_path) == before
+
+
 def test_compaction_rewrites_only_crowded_days(spark, tmp_path, ledger):
     ledger.append(sales_frame(spark, sale(1)), load=2)
     before = data_files(tmp_path)
@@ -71,10 +86,11 @@ def test_a_compaction_that_dies_while_it_swaps_files_loses_no_row(spark, tmp_pat
     for replaced in (tmp_path / f"data_venda={DAY_1}").iterdir():
         replaced.unlink()
 
-    assert_holds(SalesLedger(spark, str(tmp_path)), [*STORED, sale(3)])
-    assert set(folders(tmp_path).values()) == {1}
     ledger.append(sales_frame(spark, sale(4)), load=3)
-    assert_holds(SalesLedger(spark, str(tmp_path)), [*STORED, sale(3), sale(4)])
+    assert_holds(ledger, [*STORED, sale(3), sale(4)])
+    SalesLedger(spark, str(tmp_path)).compact()
+    assert_holds(ledger, [*STORED, sale(3), sale(4)])
+    assert set(folders(tmp_path).values()) == {1}
 
 
 def test_a_redated_sale_leaves_its_folder_and_merging_again_does_nothing(spark, tmp_path, ledger):

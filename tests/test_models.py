@@ -183,3 +183,18 @@ def test_planted_hundredfold_amounts_stand_out(spark, tmp_path, larger_dir):
     is_planted = [row.venda_id == -1 for row in scored]
     assert area_under_roc([row.anomaly_score for row in scored], is_planted) > 0.99
     assert Counter(row.main_cause for row in scored if row.venda_id == -1)["amount"] > 190
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (learning.customer_segments, 1),
+        (learning.customer_churn_model, 1),
+        (learning.product_demand_forecast, 28),
+        (learning.product_recommendations, 0),
+        (learning.sale_anomaly_scores, 1),
+    ],
+)
+def test_a_single_sale_is_enough_to_learn_from(spark, tmp_path, query, rows):
+    tables = write_tables(tmp_path, {"vendas": [sale()], "clientes": [(2, "Ana", None)]})
+    assert len(query(spark, tables).collect()) == rows
