@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from fechadia.errors import DataCheckError
 from fechadia.functions.figures import CUSTOMER_FIGURES, PRODUCT_FIGURES
+from fechadia.functions.layout import sales_layout
 from fechadia.jobs.checks import require_none, require_present, require_separate
 from fechadia.jobs.daily_reports import run_daily_reports, run_validated_reports
 from fechadia.jobs.incremental import IncrementalReports
@@ -52,6 +53,7 @@ _OPTIONS = {
     "state": {"help": "folder that remembers the files taken in"},
     "file_format": {"choices": FORMATS},
     "require_unique_ids": {"action": "store_true", "help": "fail if the register repeats an id"},
+    "refunds": {"action": "store_true", "help": "accept lines with a negative amount"},
     "first_day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "last_day": {"type": date.fromisoformat, "help": "YYYY-MM-DD, included"},
     "report": {"choices": list(_REPORTS)},
@@ -90,19 +92,27 @@ def validated_reports(
     balance: str,
     quarantine: str,
     file_format: str = "parquet",
+    refunds: bool = False,
 ) -> None:
     """Publish both reports from valid records only, and quarantine the others."""
     require_separate(spark, [register, sales], [summary, balance, quarantine])
     lines = read_numbered_lines(spark, register), read_lines(spark, sales)
-    run_validated_reports(*lines, summary, balance, quarantine, file_format)
+    layout = sales_layout(refunds=refunds)
+    run_validated_reports(*lines, summary, balance, quarantine, file_format, layout)
 
 
 def incremental_reports(
-    spark: SparkSession, register: str, sales: str, summary: str, balance: str, state: str
+    spark: SparkSession,
+    register: str,
+    sales: str,
+    summary: str,
+    balance: str,
+    state: str,
+    refunds: bool = False,
 ) -> None:
     """Take in the new sales files and refresh the report days that they touch."""
     require_separate(spark, [register, sales], [summary, balance, state])
-    reports = IncrementalReports(spark, state, summary, balance)
+    reports = IncrementalReports(spark, state, summary, balance, sales_layout(refunds=refunds))
     load = reports.load_files(sales, read_register_files(spark, register))
     print("no new files" if load is None else f"published load {load}")
 
@@ -144,11 +154,17 @@ def compare_reports(
 
 
 def ingest(
-    spark: SparkSession, sales: str, out: str, quarantine: str, every: str | None = None
+    spark: SparkSession,
+    sales: str,
+    out: str,
+    quarantine: str,
+    every: str | None = None,
+    refunds: bool = False,
 ) -> None:
     """Store each newly landed sales line once, as a typed sale or in the quarantine."""
     require_separate(spark, [sales], [out, quarantine])
-    await_all(*start_file_ingest(stream_lines(spark, sales), out, quarantine, every))
+    layout = sales_layout(refunds=refunds)
+    await_all(*start_file_ingest(stream_lines(spark, sales), out, quarantine, every, layout))
 
 
 def ledger_load(spark: SparkSession, ledger: str, source: str, load: int) -> None:

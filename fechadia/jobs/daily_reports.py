@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fechadia.errors import RunStopped
+from fechadia.functions.layout import SALES_LAYOUT, Layout
 from fechadia.jobs.checks import require_none, require_separate
 from fechadia.operators.quality import repeated_register_ids
 from fechadia.operators.reconciliation import reconcile_reports
@@ -74,6 +75,7 @@ def run_validated_reports(
     balance_path: str,
     quarantine_path: str,
     file_format: str = "parquet",
+    layout: Layout = SALES_LAYOUT,
 ) -> None:
     """Both reports from valid records only; nothing is written unless they agree on every day.
 
@@ -82,10 +84,10 @@ def run_validated_reports(
     """
     require_separate(sales_lines.sparkSession, [], [summary_path, balance_path, quarantine_path])
     register, rejected_customers = validate_register(register_lines)
-    summary, balance = both_reports(accepted_sales(sales_lines), register)
+    summary, balance = both_reports(accepted_sales(sales_lines, layout=layout), register)
     days = reconcile_reports(summary, balance)
     require_none(days.where(~F.col("balanced")), "the reports differ")
-    publish(rejected_lines(sales_lines), f"{quarantine_path}/vendas")
+    publish(rejected_lines(sales_lines, layout), f"{quarantine_path}/vendas")
     publish(rejected_customers, f"{quarantine_path}/clientes")
     publish(summary, summary_path, file_format)
     publish(balance, balance_path, file_format)

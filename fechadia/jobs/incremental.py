@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fechadia.functions.figures import CUSTOMER_FIGURES, PRODUCT_FIGURES, add_tallies, figures
+from fechadia.functions.layout import SALES_LAYOUT, Layout
 from fechadia.operators.skew import lookup_join
 from fechadia.operators.summaries import BALANCE_KEYS, SUMMARY_KEYS, name_tallies, report_tallies
 from fechadia.schemas import (
@@ -55,6 +56,7 @@ class IncrementalReports:
     state_path: str
     summary_path: str
     balance_path: str
+    layout: Layout = SALES_LAYOUT
 
     def load_lines(self, lines: DataFrame, register: DataFrame, load: int = 1) -> int | None:
         """Take in the valid lines of every new ``arquivo`` and refresh the days that they touch.
@@ -89,7 +91,7 @@ class IncrementalReports:
 
     def _take_in(self, names: DataFrame, lines: DataFrame, load: int) -> int:
         load = max(load, max(self._marked("taken"), default=0) + 1)
-        self._tallies().write(load, report_tallies(accepted_sales(lines)))
+        self._tallies().write(load, report_tallies(accepted_sales(lines, layout=self.layout)))
         publish(names.select("arquivo"), f"{self.state_path}/files/load={load}")
         self._mark("taken", load)
         return load

@@ -12,20 +12,21 @@ from fechadia.storage.workspace import checkpointed
 
 
 def latest_sale_versions(sales: DataFrame) -> DataFrame:
-    """The last received row of each sale and its number of ``copies``; rows without id all stay.
+    """The last received row of each sale and its number of ``copies``; rows without id all stay."""
+    unnumbered = sales.where(F.isnull("venda_id")).select(*RECEIVED_SALE.names, F.lit(1))
+    return _latest_of_numbered(sales).union(unnumbered)
 
-    An aggregate rather than a window: each task passes on one row per sale, however often it came.
-    """
+
+def _latest_of_numbered(sales: DataFrame) -> DataFrame:
+    """An aggregate, not a window: a task passes on one row per sale, however often it came."""
     version = F.struct("recebido_em", "valor", "data_venda", "cliente_id", "produto_id")
-    latest = (
+    return (
         sales.where(F.col("venda_id").isNotNull())
         .groupBy("venda_id")
         .agg(F.max(version).alias("version"), F.count("*").alias("copies"))
         .select("venda_id", "version.*", "copies")
+        .select(*RECEIVED_SALE.names, "copies")
     )
-    unnumbered = sales.where(F.isnull("venda_id")).withColumn("copies", F.lit(1))
-    columns = [*RECEIVED_SALE.names, "copies"]
-    return latest.select(columns).union(unnumbered.select(columns))
 
 
 def deciding_adjustments(adjustments: DataFrame) -> DataFrame:
@@ -75,8 +76,10 @@ def bridge_to_settled(sales: DataFrame, adjustments: DataFrame) -> DataFrame:
     ``resent`` takes out all but each sale's latest version. The adjustments then cancel sales,
     correct their amounts, and move them between months (``redated``).
     """
-    decisions = checkpointed(deciding_adjustments(adjustments))
-    decided = lookup_join(latest_sale_versions(sales), decisions, "venda_id")
+    # Both sides have one row per sale and are already partitioned by it.
+    decisions = deciding_adjustments(adjustments)
+    numbered = _latest_of_numbered(sales).join(decisions, "venda_id", "left")
+    decided = numbered.unionByName(sales.where(F.isnull("venda_id")), allowMissingColumns=True)
     to_month = F.trunc(F.coalesce("new_day", "data_venda"), "month").alias("to_month")
     moves = checkpointed(
         decided.groupBy(sale_month(), to_month).agg(

@@ -36,14 +36,20 @@ def frequent_sets(
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` products in at least ``min_baskets`` and ``min_support``.
 
-    Members stand in ``produto_1`` onwards, ascending; unused ones are null.
+    Members stand in ``produto_1`` onwards, ascending; unused ones are null. Products with too few
+    sales are left out first, so the support bounds a basket, however large the catalogue is.
     """
+    entries = sales.select("cliente_id", "data_venda", "produto_id").dropna()
+    basket_count = entries.select("cliente_id", "data_venda").distinct().count()
+    needed = max(min_baskets, math.ceil(min_support * basket_count))
+    often_sold = entries.groupBy("produto_id").count().where(F.col("count") >= needed)
+    kept = lookup_join(entries, checkpointed(often_sold.select("produto_id")), "produto_id", "semi")
     lot = F.xxhash64("cliente_id", "data_venda").alias("lot")
-    baskets = checkpointed(daily_baskets(sales).select("products", lot))
-    basket_count = baskets.count()
-    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(min_support * basket_count))
-    members = [f"produto_{size}" for size in range(1, max_size + 1)]
+    with_pairs = daily_baskets(kept).where(F.size("products") > 1)
+    baskets = checkpointed(with_pairs.select("products", lot))
 
+    is_frequent = F.col("baskets") >= needed
+    members = [f"produto_{size}" for size in range(1, max_size + 1)]
     pairs = checkpointed(pair_counts(baskets).toDF(*members[:2], "baskets").where(is_frequent))
     firsts = checkpointed(_first_products(pairs, cells_per_part))
     parts = checkpointed(_baskets_in_parts(baskets, firsts))

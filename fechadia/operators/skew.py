@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key, such as the walk-in account, has much of the data."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
@@ -13,6 +15,7 @@ _WORD_BYTES = 8
 _VARIABLE_TYPES = (StringType, BinaryType, ArrayType)
 _HOT_SHARE = 0.001
 _HOT_SAMPLE = 0.01
+_SALTS_PER_PARTITION = 4
 _TRACKED_KEYS = 10_000
 _SKETCH_MERGERS = 256
 
@@ -38,19 +41,23 @@ def lookup_join(
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that spreads the ``rows`` of each hot key over all partitions.
+    """A shuffle join that spreads the ``rows`` of each hot key over its share of the partitions.
 
     Only the lookup's rows of hot keys are copied. A sample finds these keys: it decides where rows
-    meet, never whether they do.
+    meet, never whether they do. Adaptive execution evens out what is left.
     """
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     sample = rows.select(keys).sample(_HOT_SAMPLE, seed=0).select(key_hash.alias("key"))
-    hot_hashes = [row.key_value for row in heavy_keys(sample, ["key"], _HOT_SHARE).collect()]
-    if not hot_hashes:
+    all_salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    salts = {
+        hot.key_value: math.ceil(all_salts * hot.approx_rows / hot.column_rows)
+        for hot in heavy_keys(sample, ["key"], max(_HOT_SHARE, 1 / all_salts)).collect()
+    }
+    if not salts:
         return rows.join(lookup, keys, how)
 
-    salts = shuffle_width(rows.sparkSession)
-    salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
+    salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    salt_count = F.when(key_hash.isin(list(salts)), salts_by_hash[key_hash]).otherwise(1)
     spread = rows.withColumn("_salt", row_salt(rows, salt_count))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fechadia.functions.layout import SALES_LAYOUT, Layout
 from fechadia.schemas import SALE
 from fechadia.sources.sales_files import accepted_sales, rejected_lines
 from fechadia.storage.batch_log import BatchLog, days_of
@@ -12,15 +13,19 @@ from fechadia.streaming.landing import start, start_batches
 
 
 def start_file_ingest(
-    lines: DataFrame, sales_path: str, quarantine_path: str, every: str | None = None
+    lines: DataFrame,
+    sales_path: str,
+    quarantine_path: str,
+    every: str | None = None,
+    layout: Layout = SALES_LAYOUT,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append valid lines as typed sales in folders by day, and the others with their ``reason``.
 
     Both are Spark file sinks, whose own log shows each batch to readers exactly once.
     """
-    sales = files_by_size(accepted_sales(lines, "arquivo"), "data_venda")
+    sales = files_by_size(accepted_sales(lines, "arquivo", layout=layout), "data_venda")
     sales_sink = sales.writeStream.format("parquet").partitionBy("data_venda")
-    rejects_sink = rejected_lines(lines).writeStream.format("parquet")
+    rejects_sink = rejected_lines(lines, layout).writeStream.format("parquet")
     return (
         start(sales_sink.option("path", sales_path), sales_path, every),
         start(rejects_sink.option("path", quarantine_path), quarantine_path, every),

@@ -22,11 +22,12 @@ def run(spark, tmp_path):
     return lambda line: main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
 
 
-def test_all_ways_to_the_summary_agree(run):
+def test_all_ways_to_the_summary_agree(run, tmp_path):
+    write_lines(tmp_path / "landing" / "2.txt", [sales_line(3, cents=-250)])
     assert run(f"daily-reports {INPUTS} --summary ~/daily --balance ~/b1") == 0
     for command in (
-        f"validated-reports {INPUTS} --summary ~/valid --balance ~/b2 --quarantine ~/q",
-        f"incremental-reports {INPUTS} --summary ~/loaded --balance ~/b3 --state ~/state",
+        f"validated-reports {INPUTS} --summary ~/valid --balance ~/b2 --quarantine ~/q --refunds",
+        f"incremental-reports {INPUTS} --summary ~/loaded --balance ~/b3 --state ~/s --refunds",
         "convert-report --report summary --source ~/daily --out ~/converted",
     ):
         assert run(command) == 0
