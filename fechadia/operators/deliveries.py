@@ -110,10 +110,10 @@ def cut_files(lines: DataFrame) -> DataFrame:
     suspects = checkpointed(files.join(openings.where("uneven"), "opening", "semi"))
     running = running_sums(
         checkpointed(_line_words(lines, suspects)),
-        ["arquivo"],
-        ["line_no"],
-        F.shiftright("line_no", _LINE_BLOCK_BITS),
-        {"lines": F.lit(1)} | {f"sum_{word}": F.col(word) for word in _WORDS},
+        keys=["arquivo"],
+        order=["line_no"],
+        block=F.shiftright("line_no", _LINE_BLOCK_BITS),
+        sums={"lines": F.lit(1)} | {f"sum_{word}": F.col(word) for word in _WORDS},
     )
     beginnings = running.withColumn("digest", F.array("lines", *[f"sum_{w}" for w in _WORDS]))
     is_whole = F.col("lines") == F.col("lines_overall")

@@ -66,21 +66,22 @@ def daily_sample(sales: DataFrame, rate: Fraction, seed: int) -> DataFrame:
     """
     if not 0 < rate <= 1:
         raise ValueError(f"rate must be above 0 and at most 1, not {rate}")
-    day = F.coalesce(F.unix_date("data_venda"), F.lit(_UNDATED))
-    numbers = sales.dropna(subset=["venda_id"]).select("data_venda", "venda_id").distinct()
-    lots = numbers.withColumns({"day": day, "lot": F.xxhash64(F.lit(seed), day, "venda_id")})
+    day = F.coalesce(F.unix_date("data_venda"), F.lit(_UNDATED)).alias("day")
+    numbers = sales.dropna(subset=["venda_id"]).select("data_venda", day, "venda_id")
+    lot = F.xxhash64(F.lit(seed), "day", "venda_id")
 
     # Enough ranges that the drawn part of a single day still fills every shuffle partition.
     range_bits = int(shuffle_width(sales.sparkSession) / rate).bit_length()
     population = F.col("draw_no_overall")
     sample_size = share_rounded_up(population, rate)
     ranked = running_sums(
-        lots,
-        ["day"],
-        ["lot", "venda_id"],
-        F.shiftright("lot", 64 - range_bits),
-        {"draw_no": F.lit(1)},
-        F.col("draw_no_before") < sample_size,
+        numbers,
+        keys=["day"],
+        order=[lot, "venda_id"],
+        block=F.shiftright(lot, 64 - range_bits),
+        sums={"draw_no": F.lit(1)},
+        wanted_blocks=F.col("draw_no_before") < sample_size,
+        distinct=True,
     )
     return ranked.where(F.col("draw_no") <= sample_size).select(
         "data_venda", "draw_no", "venda_id", population.alias("population")

@@ -6,14 +6,13 @@ blocks instead: windows run inside blocks, and only one summary row per block is
 
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fechadia.functions.money import whole_quotient
+from fechadia.operators.skew import lookup_join
 from fechadia.storage.workspace import checkpointed
 
 # A 64-bit position splits into levels of 16, 24 and the remaining 24 bits. As positions are unique,
@@ -42,30 +41,44 @@ def running_sums(
     block: Column,
     sums: Mapping[str, Column],
     wanted_blocks: Column | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add, for each name in ``sums``, its running sum per ``keys`` and ``<name>_overall``.
 
     ``block`` must not decrease along ``order``; it, the keys and the summed values are never null.
     ``wanted_blocks`` is a condition on the keys, ``<name>_before``, ``<name>_after`` (the running
-    sum at a block's two ends) and ``<name>_overall``: rows of other blocks are left out unsorted.
+    sum at a block's two ends) and ``<name>_overall``: rows of other blocks are only added up, and
+    are left out before the shuffle that puts rows in order. With ``distinct``, repeats count once.
     """
-    rows = rows.withColumn("_block", block)
-    blocks = rows.groupBy(*keys, "_block").agg(*[F.sum(v).alias(n) for n, v in sums.items()])
-    across = Window.partitionBy(*keys).orderBy("_block")
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = {}
-    for name in sums:
-        ends[f"{name}_after"] = F.sum(name).over(across)
-        ends[f"{name}_before"] = ends[f"{name}_after"] - F.col(name)
-    overall = {f"{name}_overall": F.sum(name).over(whole) for name in sums}
-    blocks = blocks.withColumns(ends | overall).drop(*sums)
+
+    def counted(some_rows: DataFrame) -> DataFrame:
+        return (some_rows.distinct() if distinct else some_rows).withColumn("_block", block)
+
+    block_key = [*keys, "_block"]
+    blocks = _block_sums(counted(rows), keys, sums)
     if wanted_blocks is not None:
-        blocks = blocks.where(wanted_blocks)
+        blocks = checkpointed(blocks.where(wanted_blocks))
+        placed = rows.withColumn("_block", block)
+        rows = lookup_join(placed, blocks.select(block_key), block_key, "semi").drop("_block")
 
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
+    inside = Window.partitionBy(block_key).orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {n: F.col(f"{n}_before") + F.sum(v).over(so_far) for n, v in sums.items()}
-    return rows.join(blocks, [*keys, "_block"]).withColumns(running).drop("_block", *ends)
+    ends = [f"{name}_{end}" for name in sums for end in ("before", "after")]
+    return counted(rows).join(blocks, block_key).withColumns(running).drop("_block", *ends)
+
+
+def _block_sums(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+    """One row per block, with each running sum before and after it and over all blocks."""
+    blocks = rows.groupBy(*keys, "_block").agg(*[F.sum(v).alias(n) for n, v in sums.items()])
+    across = Window.partitionBy(*keys).orderBy("_block")
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = {}
+    for name in sums:
+        figures[f"{name}_after"] = F.sum(name).over(across)
+        figures[f"{name}_before"] = figures[f"{name}_after"] - F.col(name)
+        figures[f"{name}_overall"] = F.sum(name).over(whole)
+    return blocks.withColumns(figures).drop(*sums)
 
 
 def global_running_sums(
@@ -91,17 +104,15 @@ def exact_quantiles(
     """Per ``keys``, one column for each named quantile q of the integers in ``value``.
 
     That is the value at position q * n, rounded up, of the n values in ascending order. Equal
-    values are counted before the shuffle, and only blocks that hold a wanted position are sorted.
+    values are counted before the shuffle, so only the different ones are put in order.
     """
     positions = {name: share_rounded_up(F.col("rank_overall"), q) for name, q in quantiles.items()}
-    holds = [p.between(F.col("rank_before") + 1, F.col("rank_after")) for p in positions.values()]
     ranked = running_sums(
         rows.groupBy(*keys, value).count(),
-        keys,
-        [value],
-        F.shiftright(value, _VALUE_BLOCK_BITS),
-        {"rank": F.col("count")},
-        reduce(or_, holds),
+        keys=keys,
+        order=[value],
+        block=F.shiftright(value, _VALUE_BLOCK_BITS),
+        sums={"rank": F.col("count")},
     )
     return ranked.groupBy(*keys).agg(
         *[F.min(F.when(F.col("rank") >= p, F.col(value))).alias(n) for n, p in positions.items()]

@@ -78,11 +78,11 @@ def _first_reaching(spending: DataFrame, limit_cents: int) -> DataFrame:
     """Per group, the first instant at which it has spent the limit, with its figures by then."""
     running = running_sums(
         spending,
-        _GROUP,
-        ["recebido_em", "batch"],
-        F.shiftright(epoch_micros(F.col("recebido_em")), _ARRIVAL_BLOCK_BITS),
-        {"spent": F.col("cents"), "rows_then": F.col("rows")},
-        (F.col("spent_before") < limit_cents) & (F.col("spent_after") >= limit_cents),
+        keys=_GROUP,
+        order=["recebido_em", "batch"],
+        block=F.shiftright(epoch_micros(F.col("recebido_em")), _ARRIVAL_BLOCK_BITS),
+        sums={"spent": F.col("cents"), "rows_then": F.col("rows")},
+        wanted_blocks=(F.col("spent_before") < limit_cents) & (F.col("spent_after") >= limit_cents),
     )
     # Several batches may have logged the same instant; the last of them has its whole spending.
     earliest = F.struct("recebido_em", -F.col("batch"))

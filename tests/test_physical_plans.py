@@ -55,6 +55,11 @@ def test_a_senders_lines_are_read_once_and_shuffled_in_blocks(plan):
     assert text.count("FileScan") == 1
 
 
+def test_the_audit_sample_drops_undrawn_ranges_before_any_shuffle(plan):
+    text = plan("audit_sample")
+    assert "Exchange hashpartitioning" not in text[text.index("LeftSemi") :]
+
+
 def test_best_sellers_are_cut_to_size_before_their_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan("top_products_per_day"))
 
