@@ -8,8 +8,10 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from fechadia.session import shuffle_width
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# The session setting for the size in bytes up to which a lookup is broadcast.
+BROADCAST_LIMIT = "spark.fechadia.broadcastLimit"
 
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 _WORD_BYTES = 8
 _VARIABLE_TYPES = (StringType, BinaryType, ArrayType)
@@ -21,46 +23,79 @@ _SKETCH_MERGERS = 256
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str | list[str],
-    how: str = "left",
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "left"
 ) -> DataFrame:
     """Join many ``rows``, whose ``key`` may be skewed or null, to a ``lookup`` of unknown size.
 
-    The lookup is measured first. Within ``broadcast_limit`` bytes it is broadcast and ``rows``
-    aren't shuffled; beyond that the join is salted. ``how`` is 'left', 'inner', 'semi' or 'anti'.
-    Measuring computes the lookup, so checkpoint one that is costly.
+    The lookup is measured first. Within the session's ``BROADCAST_LIMIT`` it is broadcast and
+    ``rows`` aren't shuffled; beyond that the join is salted. ``how`` is 'left', 'inner', 'semi' or
+    'anti'. Measuring computes the lookup, so checkpoint one that is costly.
     """
     keys = [key] if isinstance(key, str) else key
     lookup = lookup.dropna(subset=keys)
-    if broadcast_limit > 0 and measured_bytes(lookup) <= broadcast_limit:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+    if limit > 0 and measured_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that spreads the ``rows`` of each hot key over its share of the partitions.
+    """A shuffle join that spreads each side's hot keys over their share of the partitions.
 
-    Only the lookup's rows of hot keys are copied. A sample finds these keys: it decides where rows
-    meet, never whether they do. Adaptive execution evens out what is left.
+    The other side's rows of such a key are copied to meet them. A sample finds these keys: it
+    decides where rows meet, never whether they do. Adaptive execution evens out what is left.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    sample = rows.select(keys).sample(_HOT_SAMPLE, seed=0).select(key_hash.alias("key"))
+    lookup = lookup.dropna(subset=keys)
+    row_salts = _salts_of_hot_keys(rows, keys)
+    if how in ("semi", "anti"):
+        lookup, lookup_salts = lookup.select(keys).distinct(), None
+    else:
+        lookup_salts = _salts_of_hot_keys(lookup, keys)
+
+    salts = []
+    if row_salts is not None:
+        salts.append("_row_salt")
+        rows, lookup = _spread_and_copy(rows, lookup, row_salts, salts[-1])
+    if lookup_salts is not None:
+        salts.append("_lookup_salt")
+        lookup, rows = _spread_and_copy(lookup, rows, lookup_salts, salts[-1])
+    joined = rows.join(lookup.withColumn("_found", F.lit(True)), [*keys, *salts], how)
+    if lookup_salts is not None:
+        # A key that is hot in the lookup has a match, so copies that met none of it are surplus.
+        joined = joined.where(lookup_salts.isNull() | F.col("_found"))
+    return joined.drop(*salts, "_found")
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
+    """The number of salts for a row's key, null unless it is hot; None if no key is."""
+    key_text = _key_text(keys)
+    sample = rows.select(keys).sample(_HOT_SAMPLE, seed=0).select(key_text.alias("key"))
     all_salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
     salts = {
         hot.key_value: math.ceil(all_salts * hot.approx_rows / hot.column_rows)
         for hot in heavy_keys(sample, ["key"], max(_HOT_SHARE, 1 / all_salts)).collect()
     }
     if not salts:
-        return rows.join(lookup, keys, how)
+        return None
+    salts_by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    return F.when(key_text.isin(list(salts)), salts_by_key[key_text])
+
+
+def _key_text(keys: list[str]) -> Column:
+    """One text for key columns of any types: different for different keys, empty if one is null."""
+    texts = [F.col(key).cast("string") for key in keys]
+    parts = [F.concat(F.length(text), F.lit(":"), text) for text in texts]
+    return F.coalesce(F.concat(*parts), F.lit(""))
 
-    salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    salt_count = F.when(key_hash.isin(list(salts)), salts_by_hash[key_hash]).otherwise(1)
-    spread = rows.withColumn("_salt", row_salt(rows, salt_count))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+def _spread_and_copy(
+    hot_side: DataFrame, other_side: DataFrame, salts: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    count = F.coalesce(salts, F.lit(1))
+    return (
+        hot_side.withColumn(name, row_salt(hot_side, count)),
+        other_side.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1))),
+    )
 
 
 def row_salt(rows: DataFrame, salts: Column) -> Column:
@@ -87,7 +122,7 @@ def measured_bytes(rows: DataFrame) -> int:
 
 
 def heavy_keys(rows: DataFrame, columns: list[str], share: float) -> DataFrame:
-    """The values that fill about ``share`` or more of each integer column, in one pass.
+    """The values that fill about ``share`` or more of each integer or text column, in one pass.
 
     Tasks keep a frequent-items sketch of fixed size, which overestimates by at most 0.022% of the
     column's rows. Sketches merge in two steps, so that no task receives one from every other.

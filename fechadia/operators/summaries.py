@@ -11,7 +11,7 @@ from fechadia.functions.figures import (
     tally_sales,
 )
 from fechadia.functions.money import sales_total_or_zero
-from fechadia.operators.skew import BROADCAST_LIMIT_BYTES, lookup_join
+from fechadia.operators.skew import lookup_join
 from fechadia.schemas import SALE, TOTAL
 from fechadia.storage.workspace import checkpointed
 
@@ -27,12 +27,9 @@ def reported_name(name: Column | str = "nome") -> Column:
     return F.coalesce(name, F.lit(UNIDENTIFIED)).alias("nome")
 
 
-def attach_names(
-    sales: DataFrame, register: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
+def attach_names(sales: DataFrame, register: DataFrame) -> DataFrame:
     """Every sale with its buyer's ``nome``, once per register row that has the buyer's id."""
-    names = register.select("cliente_id", "nome")
-    named = lookup_join(sales, names, "cliente_id", "left", broadcast_limit)
+    named = lookup_join(sales, register.select("cliente_id", "nome"), "cliente_id")
     return named.select(*sales.columns, reported_name())
 
 

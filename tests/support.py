@@ -126,12 +126,15 @@ def physical_plan(frame):
 @contextmanager
 def setting(spark, key, value):
     """Change a session setting for the length of the block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 class Crash(Exception):

@@ -3,10 +3,12 @@
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 
+from fechadia.operators.skew import BROADCAST_LIMIT
 from fechadia.plans import ledger
 from fechadia.plans.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, rows_of, setting
 
 QUERIES = all_queries()
 SQL = {
@@ -14,6 +16,25 @@ SQL = {
     for name, query in QUERIES.items()
 }
 WITH_SQL = [name for name in QUERIES if SQL[name]]
+WITH_LOOKUPS = [
+    "audit_sample",
+    "customer_csv_rejects",
+    "customer_identity_clusters",
+    "cut_deliveries",
+    "daily_reports_incremental",
+    "delivery_quality_gate",
+    "frequent_product_sets",
+    "product_balance_restatement",
+    "product_recommendations",
+    "redelivered_files",
+    "refunds_without_purchase",
+    "sale_anomaly_scores",
+    "sales_adjustments_merge",
+    "sales_enrich_names",
+    "stream_spend_alerts",
+    "ticket_outliers",
+    "top_customers_per_month",
+]
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -26,6 +47,21 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
 
 
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, name):
+    def result():
+        rows = QUERIES[name](spark, awkward_dir)
+        inexact = [column for column, kind in rows.dtypes if kind == "double" and not SQL[name]]
+        return rows.withColumns({column: F.round(column, 6) for column in inexact})
+
+    with setting(spark, BROADCAST_LIMIT, 0):
+        salted = result()
+    if SQL[name]:
+        assert_matches_sql(salted, awkward_dir, SQL[name])
+    else:
+        assert_rows(salted, rows_of(result()))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

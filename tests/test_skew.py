@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fechadia.operators.skew import lookup_join, measured_bytes
+from fechadia.operators.skew import BROADCAST_LIMIT, lookup_join, measured_bytes, salted_join
 from tests.support import assert_rows, physical_plan, register_frame, rows_of, setting
 
 ROWS = 30_000
@@ -28,17 +28,25 @@ def lookup(spark):
     return spark.range(2001).select(key.alias("key"), F.col("id").alias("found"))
 
 
+def rows_per_task(frame):
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_both_ways_to_join_give_the_rows_of_a_plain_join(rows, lookup, how):
-    expected = rows_of(rows.join(lookup, "key", how))
-    assert_rows(lookup_join(rows, lookup, "key", how), expected)
-    assert_rows(lookup_join(rows, lookup, "key", how, broadcast_limit=0), expected)
+@pytest.mark.parametrize("hot_side", ["rows", "lookup"])
+def test_both_ways_to_join_give_the_rows_of_a_plain_join(rows, lookup, hot_side, how):
+    left, right = (rows, lookup) if hot_side == "rows" else (lookup, rows)
+    expected = rows_of(left.join(right, "key", how))
+    assert_rows(lookup_join(left, right, "key", how), expected)
+    assert_rows(salted_join(left, right, ["key"], how), expected)
 
 
-def test_only_a_lookup_within_the_limit_is_broadcast(rows, lookup):
+def test_only_a_lookup_within_the_limit_is_broadcast(spark, rows, lookup):
     size = measured_bytes(lookup.dropna())
-    assert "Broadcast" in physical_plan(lookup_join(rows, lookup, "key", "left", size))
-    assert "Broadcast" not in physical_plan(lookup_join(rows, lookup, "key", "left", size - 1))
+    with setting(spark, BROADCAST_LIMIT, size):
+        assert "Broadcast" in physical_plan(lookup_join(rows, lookup, "key"))
+    with setting(spark, BROADCAST_LIMIT, size - 1):
+        assert "Broadcast" not in physical_plan(lookup_join(rows, lookup, "key"))
 
 
 def test_long_texts_count_towards_the_limit(spark):
@@ -46,7 +54,18 @@ def test_long_texts_count_towards_the_limit(spark):
 
 
 def test_hot_and_null_keys_are_spread_over_all_tasks(rows, lookup):
-    joined = lookup_join(rows, lookup.where("found < 1000"), "key", broadcast_limit=0)
-    tasks = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    tasks = rows_per_task(salted_join(rows, lookup.where("found < 1000"), ["key"], "left"))
     assert sum(tasks) == ROWS
     assert max(tasks) < ROWS / 3
+
+
+def test_a_key_that_is_hot_in_the_lookup_is_spread_too(rows, lookup):
+    tasks = rows_per_task(salted_join(lookup.where("found = 7"), rows, ["key"], "left"))
+    assert max(tasks) < sum(tasks) / 2
+
+
+def test_a_null_key_is_not_mistaken_for_a_hot_empty_one(spark):
+    left = register_frame(spark, (1, None), (2, ""))
+    right = spark.range(2000).withColumn("nome", F.lit(""))
+    expected = rows_of(left.join(right, "nome", "left"))
+    assert_rows(salted_join(left, right, ["nome"], "left"), expected)

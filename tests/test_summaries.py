@@ -1,3 +1,4 @@
+from fechadia.operators.skew import BROADCAST_LIMIT
 from fechadia.operators.summaries import (
     UNIDENTIFIED,
     attach_names,
@@ -18,6 +19,7 @@ from tests.support import (
     rows_of,
     sale,
     sales_frame,
+    setting,
 )
 
 
@@ -78,5 +80,6 @@ def test_one_pass_gives_the_same_reports_as_two(spark, awkward_dir):
 
 def test_a_register_too_large_to_broadcast_gives_the_same_names(spark, larger_dir):
     sales = read_table(spark, larger_dir, "vendas").select(SALE.names)
-    named = attach_names(sales, read_table(spark, larger_dir, "clientes"), broadcast_limit=1000)
+    with setting(spark, BROADCAST_LIMIT, 1000):
+        named = attach_names(sales, read_table(spark, larger_dir, "clientes"))
     assert_matches_sql(named, larger_dir, SALES_ENRICH_NAMES_SQL)
