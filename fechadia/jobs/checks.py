@@ -1,6 +1,7 @@
 """Checks that stop a job before it publishes something wrong or overwrites its own input."""
 
 from collections.abc import Sequence
+from itertools import permutations, product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,15 @@ def require_present(spark: SparkSession, path: str) -> None:
 
 
 def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
-    """Raise ``ValueError`` if replacing one of ``outputs`` would destroy an input or another."""
-    paths = [f"{Location(spark, path).absolute().rstrip('/')}/" for path in [*outputs, *inputs]]
-    for index, output in enumerate(paths[: len(outputs)]):
-        for other in paths[:index] + paths[index + 1 :]:
-            if other.startswith(output):
-                raise ValueError(f"writing {output} would replace {other}")
+    """Raise ``ValueError`` if one of ``outputs`` holds an input or another, or lies in an input."""
+
+    def as_folders(paths: Sequence[str]) -> list[str]:
+        return [f"{Location(spark, path).absolute().rstrip('/')}/" for path in paths]
+
+    read, written = as_folders(inputs), as_folders(outputs)
+    for output, other in [*permutations(written, 2), *product(written, read)]:
+        if other.startswith(output):
+            raise ValueError(f"writing {output} would replace {other}")
+    for output, other in product(written, read):
+        if output.startswith(other):
+            raise ValueError(f"writing {output} would change the input {other}")

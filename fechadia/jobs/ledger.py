@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fechadia.errors import DataCheckError
 from fechadia.functions.money import sales_total
 from fechadia.operators.corrections import deciding_adjustments
 from fechadia.operators.skew import lookup_join
@@ -27,7 +28,8 @@ LEDGER_ROW = record(
     original=record(valor=AMOUNT, data_venda=DATE),
 )
 
-_MERGE = "adjustments-"
+# How the names of the ledger's revisions begin; a number follows.
+_BEGUN, _LOADED, _MERGE = "begun-", "load-", "adjustments-"
 
 
 class SalesLedger:
@@ -37,6 +39,7 @@ class SalesLedger:
         self._table = RevisedTable(spark, path, LEDGER_ROW)
 
     def read(self) -> DataFrame:
+        """All stored sales that aren't cancelled, as ``LEDGER_ROW``."""
         return self._table.read()
 
     def append(self, sales: DataFrame, load: int) -> bool:
@@ -45,7 +48,7 @@ class SalesLedger:
         If an earlier try stopped while it wrote, whatever it left of the load is replaced.
         """
         self._table.begin()
-        revision, begun = f"load-{load}", f"begun-{load}"
+        revision, begun = f"{_LOADED}{load}", f"{_BEGUN}{load}"
         if self._table.has_applied(revision):
             return False
         rows = sales.select(*RECEIVED_SALE.names, F.lit(load).alias("load"))
@@ -94,9 +97,12 @@ class SalesLedger:
         stored yet does nothing and can be offered again.
         """
         self._table.begin()
-        merges = sum(name.startswith(_MERGE) for name in self._table.applied())
+        if unfinished := self._numbers(_BEGUN) - self._numbers(_LOADED):
+            raise DataCheckError(f"offer the unfinished loads {sorted(unfinished)} again first")
+        merges = len(self._numbers(_MERGE))
         decisions = deciding_adjustments(adjustments)
         decisions = checkpointed(decisions.select("venda_id", F.struct("*").alias("decision")))
+        # Structs order null lowest, so this is false without a decision and true for a first one.
         offered = F.struct("decision.ajustado_em", "decision.ajuste_id")
         outdated = offered > F.struct("ajustado_em", "ajuste_id")
         cancels = F.col("decision.cancels")
@@ -121,6 +127,10 @@ class SalesLedger:
         publish(still_cancelled.to(LEDGER_ROW), cancelled_path, folder_column=None)
         self._table.revise(staying.unionByName(arriving), f"{_MERGE}{merges + 1}", vacated)
 
+    def _numbers(self, kind: str) -> set[int]:
+        names = self._table.applied()
+        return {int(name.removeprefix(kind)) for name in names if name.startswith(kind)}
+
     def _cancelled_path(self, merges: int) -> str:
         return f"{self._table.path}/_cancelled/{merges}"
 

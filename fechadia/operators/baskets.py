@@ -44,9 +44,11 @@ def pair_counts(baskets: DataFrame, entries_per_tally: int = ENTRIES_PER_TALLY)
             lists.flatten().to_numpy(), return_inverse=True, return_counts=True
         )
         sizes = lists.value_lengths().to_numpy()
+        # Per entry, how many follow it in its basket; per product, where its entries stand.
         later = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(entries)) - 1
         places = np.split(np.argsort(entries, kind="stable"), np.cumsum(holders)[:-1])
         for product, own in zip(catalogue, places):
+            # Gather the ranges of entries that follow the product's own, end to end.
             lengths = later[own]
             shifts = np.repeat(own + 1 + lengths - np.cumsum(lengths), lengths)
             later_entries = entries[shifts + np.arange(len(shifts))]

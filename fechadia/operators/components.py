@@ -49,6 +49,7 @@ def shortened_links(links: DataFrame, near: str) -> DataFrame:
             ids, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
             roots = np.arange(len(ids))
             low, high = np.sort(ends.reshape(2, -1), axis=0)
+            # Hang each root under its lowest linked root, then point every id at its new root.
             while (low < high).any():
                 np.minimum.at(roots, high, low)
                 while (roots[roots] < roots).any():

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from fechadia.session import shuffle_width
 
@@ -108,7 +108,7 @@ def row_salt(rows: DataFrame, salts: Column) -> Column:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The memory that ``rows`` of scalars and arrays of numbers take in a hash table."""
+    """The memory that ``rows`` take in a hash table. Arrays and structs must hold no text."""
 
     def variable_part(field: StructField) -> Column:
         if isinstance(field.dataType, ArrayType):
@@ -117,7 +117,8 @@ def measured_bytes(rows: DataFrame) -> int:
 
     variable = [f for f in rows.schema if isinstance(f.dataType, _VARIABLE_TYPES)]
     count, *sizes = rows.agg(F.count("*"), *[F.sum(variable_part(f)) for f in variable]).first()
-    fixed = _ROW_OVERHEAD_BYTES + _WORD_BYTES * len(rows.columns)
+    nested = sum(1 + len(f.dataType) for f in rows.schema if isinstance(f.dataType, StructType))
+    fixed = _ROW_OVERHEAD_BYTES + _WORD_BYTES * (len(rows.columns) + nested)
     return count * fixed + sum(size or 0 for size in sizes)
 
 

@@ -1,7 +1,7 @@
 """Getting a Spark session and changing its settings for the length of one step."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,13 +25,19 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use ``value`` for ``key`` inside the block, unless the session has a value of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Use ``value`` for ``key`` inside the block."""
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def session_default(spark: SparkSession, key: str, value: str) -> AbstractContextManager[None]:
+    """Use ``value`` for ``key`` inside the block, unless the session has a value of its own."""
+    return session_setting(spark, key, spark.conf.get(key, value))

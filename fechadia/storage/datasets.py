@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from fechadia.operators.skew import row_salt
 from fechadia.schemas import INT, TEXT, record
-from fechadia.session import session_setting
+from fechadia.session import session_default
 from fechadia.storage.filesystem import Location
 
 log = logging.getLogger(__name__)
@@ -139,7 +139,7 @@ def publish(
         # Under the default attempt number, Hadoop also commits the tasks of a killed earlier job.
         writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
     # Opening files dominates a small write of many folders, so it shouldn't shrink to one task.
-    with session_setting(
+    with session_default(
         rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
     ):
         writer.mode(mode).save(path)
@@ -187,7 +187,7 @@ def read_published(
         paths = [f"{path}/{folder}" for folder in sorted(present)]
         reader = reader.option("basePath", path)
     # Spark would start one listing task per folder; one per core finishes sooner.
-    with session_setting(
+    with session_default(
         spark,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism",
         str(spark.sparkContext.defaultParallelism),

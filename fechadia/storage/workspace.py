@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fechadia.session import session_setting
+from fechadia.session import session_default
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -41,7 +41,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block; lost parts are recomputed."""
     # Without this, even a few cached rows keep all the partitions of their last shuffle.
     adaptive = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    with session_setting(rows.sparkSession, adaptive, "true"):
+    with session_default(rows.sparkSession, adaptive, "true"):
         rows.persist()
     try:
         yield rows

@@ -7,11 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from fechadia.functions.dates import arrival_delay
 from fechadia.functions.money import sales_total_or_zero, sum_or_zero
 from fechadia.schemas import DATE, LONG, RECEIVED_SALE, TOTAL, record
+from fechadia.session import session_setting
 from fechadia.storage.datasets import publish, read_if_published
 from fechadia.streaming.landing import start
 
 CLOSED_DAY = record(data_venda=DATE, closed_rows=LONG, closed_total=TOTAL)
 
+# Every partition of the state writes a file per batch, and one row per day needs only a few.
+_STATE_PARTITIONS = 4
+
 
 def start_day_close(
     sales: DataFrame, closed_path: str, late_path: str, grace_days: int, every: str | None = None
@@ -32,11 +36,10 @@ def start_day_close(
     def store(all_days: DataFrame, _batch_no: int) -> None:
         publish(all_days, f"{closed_path}/days", folder_column=None)
 
+    days_sink = days.writeStream.outputMode("complete").foreachBatch(store)
     late_sink = sales.where(~on_time).writeStream.format("parquet").option("path", late_path)
-    return (
-        start(days.writeStream.outputMode("complete").foreachBatch(store), closed_path, every),
-        start(late_sink, late_path, every),
-    )
+    with session_setting(sales.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return start(days_sink, closed_path, every), start(late_sink, late_path, every)
 
 
 def read_day_close(spark: SparkSession, closed_path: str, late_path: str) -> DataFrame:

@@ -123,20 +123,6 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def setting(spark, key, value):
-    """Change a session setting for the length of the block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 class Crash(Exception):
     """Stands for the death of the application."""
 

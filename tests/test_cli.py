@@ -79,6 +79,7 @@ def test_a_query_is_listed_and_run_by_name(run, spark, tmp_path, awkward_dir, ca
     [
         ("daily-reports --register ~/none --sales ~/landing --summary ~/s --balance ~/b", "none"),
         (f"daily-reports {INPUTS} --summary ~/landing --balance ~/b", "would replace"),
+        (f"daily-reports {INPUTS} --summary ~/landing/s --balance ~/b", "would change the input"),
         ("ledger-compact --ledger ~/mistyped", "does not exist"),
         ("query --name mistyped --data ~", "no query 'mistyped'"),
     ],

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fechadia.schemas import CUSTOMER, RECEIVED_SALE, TEXT, record
+from fechadia.session import session_setting
 from fechadia.storage.datasets import (
     FORMATS,
     MIN_ROWS_PER_FILE,
@@ -30,7 +31,6 @@ from tests.support import (
     rows_of,
     sale,
     sales_frame,
-    setting,
 )
 
 FIRST = [sale(1, day=DAY_1), sale(2, day=DAY_2), sale(3, day=None)]
@@ -55,7 +55,7 @@ def test_the_day_stands_in_the_folder_name_only(spark, tmp_path):
 
 
 def test_replacing_everything_ignores_the_sessions_overwrite_mode(spark, tmp_path):
-    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         publish(sales_frame(spark, *FIRST), str(tmp_path))
         publish(sales_frame(spark, *SECOND), str(tmp_path))
     assert_rows(read_published(spark, str(tmp_path), RECEIVED_SALE), SECOND)
@@ -124,6 +124,6 @@ def test_a_peak_day_is_split_by_count_and_quiet_days_are_not(spark, tmp_path, pe
 
 
 def test_a_peak_day_is_split_by_size(spark, tmp_path):
-    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"):
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"):
         publish(peak_and_quiet_days(spark, DAY_1), str(tmp_path))
     assert folders(tmp_path)[f"data_venda={DAY_1}"] > 1

@@ -11,9 +11,10 @@ import pytest
 from fechadia.operators.components import component_roots, shortened_links
 from fechadia.plans.register import customer_identity_clusters
 from fechadia.schemas import LONG, record
+from fechadia.session import session_setting
 from fechadia.storage.datasets import literal_frame
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, setting, sql_rows, write_tables
+from tests.support import assert_rows, sql_rows, write_tables
 
 
 def normalised(name):
@@ -82,7 +83,7 @@ def test_long_chains_and_large_stars_are_connected(spark, batch_rows):
     links = [*zip(chain, chain[1:]), *[(900, leaf) for leaf in range(500, 900)], (-1, -1)]
     frame = literal_frame(spark, links, record(one=LONG, other=LONG))
     if batch_rows:
-        with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
             roots = component_roots(shortened_links(frame.withColumn("near", frame.one), "near"))
     else:
         roots = component_roots(frame)

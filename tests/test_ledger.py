@@ -3,6 +3,7 @@ from datetime import timedelta
 
 import pytest
 
+from fechadia.errors import DataCheckError
 from fechadia.jobs.ledger import SalesLedger
 from fechadia.plans.ledger import SALES_ADJUSTMENTS_MERGE_SQL
 from fechadia.schemas import ADJUSTMENT, RECEIVED_SALE, SALE
@@ -50,6 +51,8 @@ def test_a_load_counts_once_even_if_its_first_try_died(spark, ledger):
     second = sales_frame(spark, sale(3))
     with crash_at(revisions, "publish", afterwards=True):
         ledger.append(second, load=2)
+    with pytest.raises(DataCheckError, match="unfinished"):
+        ledger.merge_adjustments(adjustment(spark, 1, "D"))
     assert ledger.append(second, load=2)
     assert not ledger.append(second, load=2)
     assert_holds(ledger, [*STORED, sale(3)])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fechadia.operators.ordered import accumulate_steps, exact_quantiles, global_running_sums
 from fechadia.operators.sale_numbers import missing_runs, unwrap_sale_numbers
 from fechadia.schemas import LONG, TEXT, record
+from fechadia.session import session_setting
 from fechadia.storage.datasets import literal_frame
-from tests.support import assert_rows, setting
+from tests.support import assert_rows
 
 
 def numbers_at_block_edges(chance, count):
@@ -41,7 +42,7 @@ def test_running_sums_continue_from_one_range_to_the_next(spark):
     frame = spark.range(2000).withColumn("value", F.col("id") * 7919 % 101)
     ordered = sorted((-(number * 7919 % 101), number) for number in range(2000))
     sums = list(accumulate(-value for value, _ in ordered))
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         running = global_running_sums(frame, [F.desc("value"), "id"], {"sum": F.col("value")})
     assert_rows(
         running.select("id", "sum", "sum_overall"),

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from fechadia.plans.catalog import all_queries
-from tests.support import physical_plan, setting
+from fechadia.session import session_setting
+from tests.support import physical_plan
 
 
 @pytest.fixture
 def plan(spark, sample_dir):
     def of(name):
-        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
             return physical_plan(all_queries()[name](spark, sample_dir))
 
     return of
@@ -38,7 +39,7 @@ def test_the_balance_reads_four_columns_and_shuffles_partial_sums_once(plan):
 
 
 def test_with_a_large_register_only_daily_tallies_are_shuffled_by_customer(spark, plan):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         text = plan("customer_day_summary")
     assert shuffle_keys(text)[:2] == [["cliente_id"], ["cliente_id", "data_venda"]]
     assert "Broadcast" not in text and "data_nascimento" not in text

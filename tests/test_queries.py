@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fechadia.operators.skew import BROADCAST_LIMIT
 from fechadia.plans import ledger
 from fechadia.plans.catalog import all_queries
-from tests.support import assert_matches_sql, assert_rows, rows_of, setting
+from fechadia.session import session_setting
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 QUERIES = all_queries()
 SQL = {
@@ -54,7 +55,7 @@ def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward_dir,
         inexact = [column for column, kind in rows.dtypes if kind == "double" and not SQL[name]]
         return rows.withColumns({column: F.round(column, 6) for column in inexact})
 
-    with setting(spark, BROADCAST_LIMIT, 0):
+    with session_setting(spark, BROADCAST_LIMIT, 0):
         salted = result()
     if SQL[name]:
         assert_matches_sql(salted, awkward_dir, SQL[name])

@@ -2,15 +2,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from fechadia.operators.skew import BROADCAST_LIMIT, lookup_join, measured_bytes, salted_join
-from tests.support import assert_rows, physical_plan, register_frame, rows_of, setting
+from fechadia.session import session_setting
+from tests.support import assert_rows, physical_plan, register_frame, rows_of
 
 ROWS = 30_000
 
 
 @pytest.fixture(autouse=True)
 def plans_as_for_large_inputs(spark):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
             yield
 
 
@@ -43,9 +44,9 @@ def test_both_ways_to_join_give_the_rows_of_a_plain_join(rows, lookup, hot_side,
 
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, rows, lookup):
     size = measured_bytes(lookup.dropna())
-    with setting(spark, BROADCAST_LIMIT, size):
+    with session_setting(spark, BROADCAST_LIMIT, size):
         assert "Broadcast" in physical_plan(lookup_join(rows, lookup, "key"))
-    with setting(spark, BROADCAST_LIMIT, size - 1):
+    with session_setting(spark, BROADCAST_LIMIT, size - 1):
         assert "Broadcast" not in physical_plan(lookup_join(rows, lookup, "key"))
 
 

@@ -4,10 +4,11 @@ import gzip
 
 import pytest
 
+from fechadia.session import session_setting
 from fechadia.sources.lines import read_numbered_lines
 from fechadia.sources.register_files import HEADER, read_register_files, validate_register
 from fechadia.sources.sales_files import read_sales_files
-from tests.support import assert_rows, sales_line, setting, write_lines
+from tests.support import assert_rows, sales_line, write_lines
 
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
@@ -35,7 +36,7 @@ def test_the_last_sound_line_of_an_id_counts_across_files(spark, tmp_path):
 def test_lines_are_numbered_in_order_although_files_are_split(spark, tmp_path):
     write_lines(tmp_path / "a.txt", map(str, range(1, 301)))
     write_lines(tmp_path / "b.txt", map(str, range(301, 1001)))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
         lines = read_numbered_lines(spark, str(tmp_path))
         assert_rows(lines.select("linha_id", "texto"), [(n, str(n)) for n in range(1, 1001)])
 

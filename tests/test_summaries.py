@@ -8,6 +8,7 @@ from fechadia.operators.summaries import (
 )
 from fechadia.plans.reports import SALES_ENRICH_NAMES_SQL
 from fechadia.schemas import SALE
+from fechadia.session import session_setting
 from fechadia.sources.tables import read_table
 from tests.support import (
     DAY_1,
@@ -19,7 +20,6 @@ from tests.support import (
     rows_of,
     sale,
     sales_frame,
-    setting,
 )
 
 
@@ -80,6 +80,6 @@ def test_one_pass_gives_the_same_reports_as_two(spark, awkward_dir):
 
 def test_a_register_too_large_to_broadcast_gives_the_same_names(spark, larger_dir):
     sales = read_table(spark, larger_dir, "vendas").select(SALE.names)
-    with setting(spark, BROADCAST_LIMIT, 1000):
+    with session_setting(spark, BROADCAST_LIMIT, 1000):
         named = attach_names(sales, read_table(spark, larger_dir, "clientes"))
     assert_matches_sql(named, larger_dir, SALES_ENRICH_NAMES_SQL)

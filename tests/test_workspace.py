@@ -2,6 +2,7 @@ from unittest import mock
 
 import pytest
 
+from fechadia.session import session_default, session_setting
 from fechadia.storage.filesystem import ScratchFolder
 from fechadia.storage.workspace import new_folder, workspace_root
 
@@ -37,3 +38,12 @@ def test_a_single_machine_needs_no_setting():
 def test_an_existing_folder_cannot_become_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         ScratchFolder(spark, str(tmp_path))
+
+
+def test_a_default_yields_to_the_sessions_own_setting_and_leaves_no_trace(spark):
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with session_default(spark, key, "16k"):
+        assert spark.conf.get(key) == "16k"
+    with session_setting(spark, key, "2m"), session_default(spark, key, "16k"):
+        assert spark.conf.get(key) == "2m"
+    assert spark.conf.get(key, None) is None
