@@ -36,6 +36,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` now into a Parquet table in the workspace, and read that table.
+
+    Unlike a checkpoint, it is compressed and tells the optimizer its true size. The shuffle files
+    behind it are freed at once, so a job of many steps needs the disk of its largest step only.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with session_default(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block; lost parts are recomputed."""
