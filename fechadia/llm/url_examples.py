@@ -1,0 +1,64 @@
+"""A small hand-labelled table of URLs, to start a model from until a team has labels of its own.
+
+The sites are invented and stand under the domains reserved for examples.
+"""
+
+from itertools import cycle
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Gambling, pill shops, adult sites, scams, piracy and counterfeits.
+_BLOCKED = """
+casino-royal/slots/jackpot best-casino/bonus online-casino-games/play livecasino/roulette
+casino777/free-spins lucky-casino/ casino-bonus/no-deposit megacasino/ win-big-casino/welcome
+poker-stars-win/tables texas-poker/bonus pokerbonus/ jackpot-slots/spin free-slots/ slots-win/play
+sports-bets/odds top-bets/today bets-online/ live-betting/odds bet-and-win/ freebets/offers
+hot-bets/ win-jackpot/ lotto-win/claim roulette-win/system bingo-bonus/ free-spins/casino
+cheap-viagra/order viagra-online/ buy-cialis/no-prescription diet-pills/buy-now pills-online/
+discount-pills/order miracle-pills/ sleeping-pills-cheap/ cheap-meds/no-prescription rx-pills/
+cheap-pharmacy/viagra buy-steroids/order cheap-steroids/ enlargement-pills/offer
+free-porn/videos porn-tube/ xxx-videos/hot xxx-cams/live sex-cams/ adult-sex-dating/join
+hot-escorts/ escort-girls/book nude-girls/xxx hardcore-porn/clips
+free-money/claim get-rich-quick/ make-money-fast/offer payday-loans/apply-now fast-cash-loans/
+cheap-loans/ free-bitcoin/claim bitcoin-doubler/ win-free-iphone/prize claim-prize/winner
+free-giftcards/generator buy-followers/cheap cheap-followers/ buy-backlinks/
+free-warez/crack keygen-crack/download serial-keygen/ pirate-torrent/movies free-torrents/crack
+replica-watches/cheap cheap-replica/bags fake-passports/order essay-mill-cheap/buy-now
+"""
+
+# News, reference, science, public services, software, hobbies and ordinary shops.
+_ALLOWED = """
+daily-news/world/2023/elections citytimes/local/transport morningpost/ herald/opinion/letters
+weather/forecast/lisbon encyclopedia/wiki/photosynthesis dictionary/word/window library/catalog
+openbooks/classics/1342 history-archive/letters/1914 museum/exhibitions university/physics/courses
+college/admissions maths-forum/questions/5521 journal/articles/10-1000 preprints/abs/2301
+astronomy-club/events geology/maps climate-data/ hospital/patients/visiting healthservice/vaccines
+nursing-school/ citycouncil/minutes taxoffice/forms parliament/debates courts/rulings/2019
+statistics/tables railways/timetable airport/arrivals docs/en/stable/install code/issues/4410
+free-software/philosophy kernel/releases packages/project/requests devblog/posts/caching
+windows-help/drivers darwin-society/ recipes/soup/lentil bakery/ gardening/roses/pruning
+knitting/patterns woodwork/projects/bench birdwatch/ hiking-trails/alps chess-club/openings
+football-league/results cycling/routes orchestra/season theatre/tickets filmreview/ poetry/
+bookshop/fiction hardware-store/tools furniture/chairs bicycle-repair/ travel-guide/peru
+alphabet-songs/ diabetes-care/ essex-county/ middlesex/ photography/lenses languages/lessons/12
+zeitung/de/politik rezepte/de/kuchen journal-du-soir/fr/culture cuisine/fr/tartes
+periodico/es/deportes biblioteca/es/libros noticias/pt/economia giornale/it/cronaca
+anna/about thomas/notes/7 mariko/ okafor/cv kestrel/ northwind/contact bluefin/ tamarind/menu
+halvorsen/ quince/posts/88 thornton/ atherton/team lindqvist/ wren/ osprey/faq nation/en/2210
+"""
+
+
+def starter_urls(spark: SparkSession) -> DataFrame:
+    """The examples as ``url`` and ``blocked``. Prefixes and domains are spread over both labels."""
+
+    def labelled(sites: str, blocked: bool) -> DataFrame:
+        prefixes, domains = cycle(["", "www.", "m.", "blog."]), cycle(["com", "org", "net"])
+        urls = [
+            f"https://{prefix}{site.replace('/', f'.example.{domain}/', 1)}"
+            for site, prefix, domain in zip(sites.split(), prefixes, domains)
+        ]
+        listed = spark.tvf.explode(F.split(F.lit(" ".join(urls)), " ")).toDF("url")
+        return listed.withColumn("blocked", F.lit(blocked))
+
+    return labelled(_BLOCKED, True).unionByName(labelled(_ALLOWED, False))
