@@ -45,7 +45,7 @@ def robust_distances(
 
     ``rows`` have the array ``point`` and a ``weight``. Estimates rest on the nearest ``support`` of
     the different points that meet ``fitted``; a group without any gives null distances. A group's
-    estimate is blended with that of the next wider group, which counts as ``prior_rows`` rows, so
+    estimate is blended with that of the next wider group, half and half at ``prior_rows`` rows, so
     a handful of rows is judged by its surroundings and a large group by itself.
     """
     strata = F.array(*[group_key(*groups[:depth]) for depth in range(len(groups) + 1)])
@@ -61,8 +61,21 @@ def robust_distances(
 def concentrated_estimates(points: DataFrame, dimensions: int, support: float) -> DataFrame:
     """Per ``stratum`` of ``points``: ``size``, ``center``, and ``scatter`` row by row.
 
-    Steps go on until no determinant moves by more than its sampling error or a few percent.
+    Steps go on until no determinant moves by more than half a percent and a few rows' worth.
     """
+    # The medians know no correlations, so only the half nearest to them is safe from outliers.
+    medians = stored(_median_estimates(points, dimensions), "estimates")
+    estimates = _concentration_step(points, medians, dimensions, support=0.5)
+    for _ in range(_MAX_STEPS):
+        estimates = _concentration_step(points, estimates, dimensions, support)
+        if estimates.where("progress > 1").isEmpty():
+            break
+    return estimates
+
+
+def _concentration_step(
+    points: DataFrame, estimates: DataFrame, dimensions: int, support: float
+) -> DataFrame:
     pairs = list(combinations_with_replacement(range(dimensions), 2))
     products = ["1", *[f"point[{i}]" for i in range(dimensions)]]
     products += [f"point[{i}] * point[{j}]" for i, j in pairs]
@@ -82,7 +95,7 @@ def concentrated_estimates(points: DataFrame, dimensions: int, support: float) -
         spread = (squares - weight * np.outer(center, center)) / (taken @ counts)
         scatter = consistency * spread + np.eye(dimensions)
         log_det = np.linalg.slogdet(scatter)[1]
-        noise = 0.05 + math.sqrt(2 * dimensions / counts.sum())
+        noise = 0.005 + 2 * dimensions / counts.sum()
         estimate = {
             "stratum": shells["stratum"][0].as_py(),
             "size": counts.sum(),
@@ -94,18 +107,13 @@ def concentrated_estimates(points: DataFrame, dimensions: int, support: float) -
         }
         return pa.Table.from_pylist([estimate])
 
-    estimates = stored(_median_estimates(points, dimensions), "estimates")
-    for _ in range(_MAX_STEPS):
-        current = estimates.select("stratum", "center", "precision", "log_det")
-        shells = (
-            lookup_join(points, current, "stratum", "inner")
-            .groupBy("stratum", "log_det", shell)
-            .agg(F.count("*").alias("rows"), moments.alias("moments"))
-        )
-        estimates = stored(shells.groupBy("stratum").applyInArrow(concentrate, _ESTIMATE), "estimates")
-        if estimates.where("progress > 1").isEmpty():
-            break
-    return estimates
+    current = estimates.select("stratum", "center", "precision", "log_det")
+    shells = (
+        lookup_join(points, current, "stratum", "inner")
+        .groupBy("stratum", "log_det", shell)
+        .agg(F.count("*").alias("rows"), moments.alias("moments"))
+    )
+    return stored(shells.groupBy("stratum").applyInArrow(concentrate, _ESTIMATE), "estimates")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -157,7 +165,7 @@ def _blended(paths: DataFrame, estimates: DataFrame, prior_rows: int) -> DataFra
         # The widest group has nothing to lean on, so few rows widen its scatter instead.
         scatter *= 1 + prior_rows / chain[0]["size"]
         for own in chain[1:]:
-            trust = own["size"] / (own["size"] + prior_rows)
+            trust = 1 / (1 + (prior_rows / own["size"]) ** 2)
             shift = own["center"] - center
             doubt = trust * (1 - trust) * np.outer(shift, shift).ravel()
             scatter += trust * (own["scatter"] - scatter) + doubt
