@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_DECAYS = np.geomspace(0.02, 2.0, 100)
+# The log-odds of independent tokens have a decay of 1; tokens that come in bursts lower it.
+_DECAYS = np.geomspace(0.02, 1.0, 100)
 
 
 class Segment(NamedTuple):
@@ -56,17 +57,17 @@ def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> li
 
 
 class ExtremeValues(NamedTuple):
-    """The Gumbel law of chance: n positions hold ``rate * n * exp(-decay * s)`` segments over s."""
+    """The Gumbel law of chance: n positions hold ``n * exp(log_rate - decay * s)`` segments over s."""
 
     decay: float
-    rate: float
+    log_rate: float
 
     def surprise(self, scores: Sequence[float], length: int) -> np.ndarray:
         """Minus the logarithm of the number of such segments that chance would give."""
-        return self.decay * np.array(scores) - np.log(self.rate * max(length, 1))
+        return self.decay * np.array(scores) - self.log_rate - np.log(max(length, 1))
 
     def p_values(self, scores: Sequence[float], length: int) -> np.ndarray:
-        return -np.expm1(-np.exp(-self.surprise(scores, length)))
+        return -np.expm1(-np.exp(-self.surprise(scores, length).clip(min=-50)))
 
     def evidence(self, scores: Sequence[float], length: int) -> float:
         """The joint surprise of the best r segments, for the r that makes it largest; at least 0."""
@@ -77,10 +78,13 @@ class ExtremeValues(NamedTuple):
 def fit_extreme_values(best_scores: np.ndarray, lengths: np.ndarray) -> ExtremeValues:
     """The likeliest law for the best scores of sequences of ``lengths``; 0 means no segment.
 
-    One made-up sequence with a best score of 1 keeps the law proper where chance gave no segment.
+    The law holds for the tail, so the lower half of the scores counts only as lying below the rest.
+    One made-up sequence with a best score of 1 keeps it proper where chance gave no segment.
     """
     scores, lengths = np.append(best_scores, 1.0), np.append(lengths, 1.0)
-    observed = np.count_nonzero(scores)
-    rates = np.array([observed / (lengths @ np.exp(-decay * scores)) for decay in _DECAYS])
-    likeliest = np.argmax(observed * np.log(rates * _DECAYS) - _DECAYS * scores.sum())
-    return ExtremeValues(float(_DECAYS[likeliest]), float(rates[likeliest]))
+    tail_start = np.median(scores[scores > 0])
+    excess, observed = np.maximum(scores - tail_start, 0), np.count_nonzero(scores >= tail_start)
+    rates = np.array([observed / (lengths @ np.exp(-decay * excess)) for decay in _DECAYS])
+    likeliest = np.argmax(observed * np.log(rates * _DECAYS) - _DECAYS * excess.sum())
+    decay = _DECAYS[likeliest]
+    return ExtremeValues(float(decay), float(np.log(rates[likeliest]) + decay * tail_start))

@@ -142,7 +142,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> Dat
 def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Terms, their counts by fold, label and term, and the totals of all terms by fold and label.
 
-    A term counts once per document, so that one page of repeated spam teaches nothing.
+    A word and its stem count once per document that has the word, so that one page of repeated
+    spam teaches nothing.
     """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +151,8 @@ def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
             cells = 2 * piece["fold"].to_numpy() + piece["toxic"].to_numpy()
             for cell in np.unique(cells):
                 terms, bounds = _terms(piece["text"].filter(cells == cell))
-                repeated = pd.Index(keyed_by_owner(terms, owners_of(bounds)).ravel()).duplicated()
-                term, n = np.unique(terms.ravel()[~repeated].view(np.int64), return_counts=True)
+                repeated = pd.Index(keyed_by_owner(terms[0], owners_of(bounds))).duplicated()
+                term, n = np.unique(terms[:, ~repeated].ravel().view(np.int64), return_counts=True)
                 yield pa.record_batch({"term": term, "cell": np.full(len(n), cell), "n": n})
 
     cells = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
