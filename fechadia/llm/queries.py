@@ -8,6 +8,8 @@
 | ``labels`` | ``doc_id``, ``toxic`` |
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from fechadia.llm.encoding import tokenizer_path
 from fechadia.llm.jaccard_join import similarity_classes
 from fechadia.llm.licenses import license_detections, license_summary
 from fechadia.llm.quality import quality_verdicts
-from fechadia.llm.text import word_count
+from fechadia.llm.text import WORD, word_count
 from fechadia.llm.token_counts import article_sections, section_token_counts
 from fechadia.llm.token_store import read_token_store, write_token_store
 from fechadia.llm.toxicity import fit_toxicity, score_toxicity
@@ -38,6 +40,10 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 
+# Parts of the DuckDB SQL that states, beside each query, what SQL can state of its result.
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS_SQL = f"regexp_extract_all(coalesce(text, ''), '{WORD}')"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -48,6 +54,27 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(corpus_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '{WORD}') AS w FROM documents)
+    WHERE len(w) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (s) WHERE a.doc_id <> b.doc_id
+    GROUP BY 1, 2, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
+       min(other) AS component_id, (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+FROM reached r GROUP BY doc_id
+"""
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token ids; each one's place, length and checksum in the files."""
     return store_and_verify_tokens(corpus_table(spark, data_dir, "documents"))
@@ -75,6 +102,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("page_id", *figures, "record_type", "refers_to")
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest, min(page_id) OVER (PARTITION BY html) AS oldest,
+           if(payload_bytes >= 100, nullif(oldest, page_id), NULL) AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's target."""
     documents = corpus_table(spark, data_dir, "documents")
@@ -86,6 +126,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DOCUMENT_AND_SOURCE_SIZES_SQL = f"""
+SELECT doc_id, len({_WORDS_SQL}) AS size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
+FROM documents
+"""
+
+
 def training_rates(sources: DataFrame) -> DataFrame:
     """Sources weigh 5, 2 and 1 in turn and share 150% of the corpus; none is taken over twice."""
     weighted = mixing.with_cyclic_weights(sources, (5, 2, 1))
@@ -104,12 +150,44 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(corpus_table(spark, data_dir, "pages"), model, URL_RULES)
 
 
+URL_RULE_MATCHES_SQL = f"""
+WITH parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1) AS text,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), rules(verdict, site, folder) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)})
+SELECT page_id, host, path, arg_max(site || folder, len(site || folder)) AS rule
+FROM (SELECT *, {_LOWERED_SQL} AS host FROM parts)
+LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, folder)
+GROUP BY ALL
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item."""
     documents = corpus_table(spark, data_dir, "documents")
     return contamination(documents, corpus_table(spark, data_dir, "benchmark"))
 
 
+BENCHMARK_LEAKS_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS w
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(w), 5) AS k FROM texts WHERE doc_id IS NULL AND len(w) > 0
+), shingles AS (
+    SELECT DISTINCT doc_id, item_id,
+           unnest([array_to_string(w[i:i + k - 1], ' ') FOR i IN range(1, len(w) - k + 2)]) AS s
+    FROM texts JOIN widths ON doc_id IS NOT NULL OR k = least(len(w), 5)
+), items AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS n FROM shingles WHERE doc_id IS NULL
+)
+SELECT d.doc_id, i.item_id, n AS n_shingles, count(*) AS n_found, count(*) / n AS containment
+FROM shingles d JOIN items i USING (s) WHERE d.doc_id IS NOT NULL
+GROUP BY 1, 2, 3 HAVING 100 * count(*) >= 75 * n
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic; a fifth of the labels is held out for testing."""
     documents = corpus_table(spark, data_dir, "documents")
@@ -139,8 +217,47 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BASE_LICENSE_PHRASES_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    FROM documents
+), places AS (
+    SELECT doc_id, unnest(range(len(w))) AS place, unnest([CASE
+        WHEN w[i:i + 3] = ['under', 'the', 'mit', 'license'] THEN 'mit'
+        WHEN w[i:i + 3] = ['apache', 'license', 'version', '2'] THEN 'apache-2'
+        WHEN w[i:i + 2] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END FOR i IN range(1, len(w) + 1)]) AS found
+    FROM texts
+)
+SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT found, ',' ORDER BY found), '') AS base_labels
+FROM (SELECT doc_id, len(w) AS n_words FROM texts)
+LEFT JOIN (FROM places WHERE found IS NOT NULL) USING (doc_id) GROUP BY 1, 2
+"""
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it is good enough to keep."""
     verdicts = quality_verdicts(corpus_table(spark, data_dir, "documents"))
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return verdicts.select("doc_id", *statistics, "base_failed", "kept", "distance")
+
+
+BASE_QUALITY_RULES_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, {_WORDS_SQL} AS w,
+           [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '{WORD}')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(w) - 3)) AS place,
+           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, len(w) - 3)]) AS s
+    FROM texts
+), repeated AS (
+    SELECT doc_id, unnest(range(place, place + 5)) AS word
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, s) > 1)
+)
+SELECT doc_id, len(w) AS n_words, coalesce(len(array_to_string(w, '')), 0) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN (SELECT doc_id, count(DISTINCT word) AS n FROM repeated GROUP BY 1) USING (doc_id)
+"""
