@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from fechadia.functions.figures import CUSTOMER_FIGURES, PRODUCT_FIGURES, add_tallies, figures
 from fechadia.functions.layout import SALES_LAYOUT, Layout
 from fechadia.operators.skew import lookup_join
-from fechadia.operators.summaries import BALANCE_KEYS, SUMMARY_KEYS, name_tallies, report_tallies
+from fechadia.operators.summaries import (
+    BALANCE_KEYS,
+    SUMMARY_KEYS,
+    name_tallies,
+    register_names,
+    report_tallies,
+)
 from fechadia.schemas import (
     DATE,
     FLAG,
@@ -57,6 +63,7 @@ class IncrementalReports:
     summary_path: str
     balance_path: str
     layout: Layout = SALES_LAYOUT
+    files_per_load: int = 100_000
 
     def load_lines(self, lines: DataFrame, register: DataFrame, load: int = 1) -> int | None:
         """Take in the valid lines of every new ``arquivo`` and refresh the days that they touch.
@@ -71,13 +78,20 @@ class IncrementalReports:
         return taken
 
     def load_files(self, sales_path: str, register: DataFrame, load: int = 1) -> int | None:
-        """``load_lines`` for a folder or name pattern. Files taken in before aren't opened."""
+        """``load_lines`` for a folder or name pattern. Files taken in before aren't opened.
+
+        Of new files with one name, the first path is taken. A backlog is worked off in loads of
+        ``files_per_load``, and the number of the last is returned.
+        """
         listing = self.spark.read.format("binaryFile").load(sales_path)
         offered = listing.select("path", "_metadata.file_name").toDF("path", "arquivo")
-        names = checkpointed(self._new(offered))
-        # One path per new file: part of the listing that Spark holds in this process anyway.
-        paths = [_PATTERN_SIGNS.sub(r"\\\g<0>", path) for (path,) in names.select("path").collect()]
-        taken = self._take_in(names, read_lines(self.spark, paths), load) if paths else None
+        one_each = offered.groupBy("arquivo").agg(F.min("path").alias("path"))
+        taken, paths = None, None
+        while paths is None or len(paths) == self.files_per_load:
+            names = checkpointed(self._new(one_each).orderBy("arquivo").limit(self.files_per_load))
+            paths = [_PATTERN_SIGNS.sub(r"\\\g<0>", file.path) for file in names.collect()]
+            if paths:
+                taken = self._take_in(names, read_lines(self.spark, paths), load)
         self._publish(register)
         return taken
 
@@ -90,7 +104,9 @@ class IncrementalReports:
         return offered.join(self.files_taken(), "arquivo", "anti")
 
     def _take_in(self, names: DataFrame, lines: DataFrame, load: int) -> int:
-        load = max(load, max(self._marked("taken"), default=0) + 1)
+        first_free = max(self._marked("taken"), default=0) + 1
+        load = max(load, first_free)
+        self._tallies().compact(before=first_free)
         self._tallies().write(load, report_tallies(accepted_sales(lines, layout=self.layout)))
         publish(names.select("arquivo"), f"{self.state_path}/files/load={load}")
         self._mark("taken", load)
@@ -116,9 +132,8 @@ class IncrementalReports:
             .agg(*add_tallies())
             .join(F.broadcast(touched), "data_venda")
         )
-        summary = name_tallies(tallies.where(F.col("of_customer")), register).select(
-            *SUMMARY_KEYS, *figures(CUSTOMER_FIGURES), "last_load"
-        )
+        named = name_tallies(tallies.where(F.col("of_customer")), register_names(register))
+        summary = named.select(*SUMMARY_KEYS, *figures(CUSTOMER_FIGURES), "last_load")
         balance = tallies.where(~F.col("of_customer")).select(
             *BALANCE_KEYS, *figures(PRODUCT_FIGURES), "last_load"
         )

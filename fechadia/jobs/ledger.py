@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fechadia.errors import DataCheckError
 from fechadia.functions.money import sales_total
 from fechadia.operators.corrections import deciding_adjustments
 from fechadia.operators.skew import lookup_join
@@ -28,8 +27,8 @@ LEDGER_ROW = record(
     original=record(valor=AMOUNT, data_venda=DATE),
 )
 
-# How the names of the ledger's revisions begin; a number follows.
-_BEGUN, _LOADED, _MERGE = "begun-", "load-", "adjustments-"
+# How the name of a merge's revision begins; a number follows.
+_MERGE = "adjustments-"
 
 
 class SalesLedger:
@@ -43,23 +42,8 @@ class SalesLedger:
         return self._table.read()
 
     def append(self, sales: DataFrame, load: int) -> bool:
-        """Add a numbered load in a bounded number of files per day. False if it was added before.
-
-        If an earlier try stopped while it wrote, whatever it left of the load is replaced.
-        """
-        self._table.begin()
-        revision, begun = f"{_LOADED}{load}", f"{_BEGUN}{load}"
-        if self._table.has_applied(revision):
-            return False
-        rows = sales.select(*RECEIVED_SALE.names, F.lit(load).alias("load"))
-        if self._table.has_applied(begun):
-            others = self._table.read(folders_of(rows)).where(F.col("load") != load)
-            self._table.revise(others.unionByName(rows, allowMissingColumns=True), revision)
-        else:
-            self._table.record(begun)
-            self._table.append(rows)
-            self._table.record(revision)
-        return True
+        """Add a numbered load in a few files per day. False if it was added before."""
+        return self._table.append_load(sales.select(RECEIVED_SALE.names), load)
 
     def inventory(self) -> DataFrame:
         """What each day's folder holds: rows, money, loads and data files."""
@@ -97,9 +81,8 @@ class SalesLedger:
         stored yet does nothing and can be offered again.
         """
         self._table.begin()
-        if unfinished := self._numbers(_BEGUN) - self._numbers(_LOADED):
-            raise DataCheckError(f"offer the unfinished loads {sorted(unfinished)} again first")
-        merges = len(self._numbers(_MERGE))
+        self._table.require_whole_loads()
+        merges = len(self._table.numbers(_MERGE))
         decisions = deciding_adjustments(adjustments)
         decisions = checkpointed(decisions.select("venda_id", F.struct("*").alias("decision")))
         # Structs order null lowest, so this is false without a decision and true for a first one.
@@ -127,10 +110,6 @@ class SalesLedger:
         publish(still_cancelled.to(LEDGER_ROW), cancelled_path, folder_column=None)
         self._table.revise(staying.unionByName(arriving), f"{_MERGE}{merges + 1}", vacated)
 
-    def _numbers(self, kind: str) -> set[int]:
-        names = self._table.applied()
-        return {int(name.removeprefix(kind)) for name in names if name.startswith(kind)}
-
     def _cancelled_path(self, merges: int) -> str:
         return f"{self._table.path}/_cancelled/{merges}"
 

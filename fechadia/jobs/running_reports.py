@@ -1,5 +1,7 @@
 """Published daily reports into which further sales are folded, without rereading earlier ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -12,6 +14,7 @@ from fechadia.functions.figures import (
     figures,
 )
 from fechadia.functions.money import to_cents
+from fechadia.operators.skew import lookup_join
 from fechadia.schemas import INT, LONG, customer_summary_schema, product_balance_schema, record
 from fechadia.storage.datasets import folders_of
 from fechadia.storage.revisions import RevisedTable
@@ -22,47 +25,67 @@ class RunningReport:
     """A daily report as Parquet in folders by day, with two more columns.
 
     ``amounts`` is the average's divisor, which keeps merged averages exact, and ``last_load`` the
-    greatest load that added to the row.
+    greatest load that added to the row. ``counters`` name further integer columns that add up.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, names: FigureNames
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        names: FigureNames,
+        counters: Sequence[str] = (),
     ) -> None:
-        self._table = RevisedTable(spark, path, record(*schema, amounts=LONG, last_load=INT))
+        stored = record(*schema, **dict.fromkeys(counters, LONG), amounts=LONG, last_load=INT)
+        self._table = RevisedTable(spark, path, stored)
         self._keys = [name for name in schema.names if name not in names]
         self._names = names
+        self._counters = counters
 
     def read(self) -> DataFrame:
         """The report's rows, with ``last_load``."""
         return self._table.read().drop("amounts")
 
-    def add(self, load: int, tallies: DataFrame) -> bool:
-        """Add a load's tallies, rewriting only their days. False if the load was added before."""
+    def has_added(self, load: int, kind: str = "load") -> bool:
         self._table.begin()
-        revision = f"load-{load}"
-        if self._table.has_applied(revision):
+        return self._table.has_applied(f"{kind}-{load}")
+
+    def add(self, load: int, tallies: DataFrame, kind: str = "load") -> bool:
+        """Add a load's tallies, rewriting only their days. False if the load was added before.
+
+        Each ``kind`` of load has numbers of its own.
+        """
+        if self.has_added(load, kind):
             return False
-        new = tallies.withColumn("last_load", F.lit(load))
-        if not self._table.folders():
-            self._store(new, revision)
+        new, revision = tallies.withColumn("last_load", F.lit(load)), f"{kind}-{load}"
+        if self._table.is_new():
+            self._table.create(self._with_figures(new), revision)
             return True
         with cached(new):
-            both = self._stored_tallies(folders_of(new)).unionByName(new)
-            last_load = F.max("last_load").alias("last_load")
-            self._store(both.groupBy(self._keys).agg(*add_tallies(), last_load), revision)
+            self._table.revise(self.merged_days(new), revision)
         return True
 
-    def _stored_tallies(self, folders: set[str]) -> DataFrame:
-        return self._table.read(folders).select(
+    def merged_days(self, new: DataFrame) -> DataFrame:
+        """The days of the tallies ``new`` with these added. Other stored rows aren't regrouped."""
+        # A hash joins null keys too. A row that matches by chance is just regrouped by itself.
+        key = F.xxhash64(*self._keys).alias("key")
+        days = self._table.read(folders_of(new)).select("*", key)
+        changed = new.select(self._keys).to(days.select(self._keys).schema).select(key)
+        touched = lookup_join(days, changed, "key", "semi").select(
             *self._keys,
+            *self._counters,
             to_cents(F.col(self._names.total)).alias("cents"),
             F.col(self._names.sales).alias("ids"),
             "amounts",
             "last_load",
         )
+        sums = [*add_tallies(), *[F.sum(name).alias(name) for name in self._counters]]
+        groups = touched.unionByName(new).groupBy(self._keys)
+        merged = self._with_figures(groups.agg(*sums, F.max("last_load").alias("last_load")))
+        return merged.unionByName(lookup_join(days, changed, "key", "anti").drop("key"))
 
-    def _store(self, tallies: DataFrame, revision: str) -> None:
-        self._table.revise(tallies.select("*", *figures(self._names)), revision)
+    def _with_figures(self, tallies: DataFrame) -> DataFrame:
+        return tallies.select("*", *figures(self._names)).to(self._table.schema)
 
 
 def open_balance(spark: SparkSession, path: str, id_type: DataType = LONG) -> RunningReport:

@@ -9,24 +9,27 @@ from fechadia.operators.register import (
     latest_states,
     starting_states,
 )
-from fechadia.schemas import CUSTOMER, INT, LONG, record
-from fechadia.storage.datasets import folders_of
+from fechadia.schemas import CUSTOMER, INT, record
+from fechadia.storage.datasets import files_by_size
 from fechadia.storage.revisions import RevisedTable
 
-# Part of the stored layout: a customer's folder is a hash of the id. A merge rewrites only the
-# folders of the customers that it changes, and any number of tasks can share a folder.
-SHARDS = 32
+# The table's two folders: one state per customer as last compacted, and the states merged since.
+_BASE, _RECENT = 0, 1
 
 
 class StoredRegister:
-    """One state per customer at ``path``. The latest change wins, so merging again does nothing."""
+    """The customers' states at ``path``, of which each customer's latest counts.
+
+    A merge appends its own states and neither reads nor rewrites the others. Readers pick the
+    latest, and ``compact`` drops the superseded ones.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = RevisedTable(spark, path, record(*CUSTOMER_STATE, shard=INT), "shard")
+        self._table = RevisedTable(spark, path, record(*CUSTOMER_STATE, tier=INT), "tier")
 
     def states(self) -> DataFrame:
         """Every customer ever seen, deleted ones too, with the change that decides."""
-        return self._table.read().drop("shard")
+        return latest_states(self._table.read())
 
     def customers(self) -> DataFrame:
         """The current register; ``alterado_em`` is null for customers who never changed."""
@@ -34,16 +37,24 @@ class StoredRegister:
 
     def seed(self, register: DataFrame) -> None:
         """Store the register as it was before any change, one row per id."""
-        self._merge(starting_states(register))
+        self._merge(starting_states(register), _BASE)
 
     def merge_changes(self, changes: DataFrame) -> None:
-        """Merge log entries: inserts, updates and deletes."""
-        self._merge(changed_states(changes))
+        """Merge log entries: inserts, updates and deletes. Merging them again changes nothing."""
+        self._merge(changed_states(changes), _RECENT)
+
+    def compact(self) -> None:
+        """Rewrite the register as one state per customer."""
+        self._table.begin()
+        latest = self.states().withColumn("tier", F.lit(_BASE))
+        self._table.revise(latest, vacated=self._table.folders())
 
-    def _merge(self, states: DataFrame) -> None:
+    def _merge(self, states: DataFrame, tier: int) -> None:
+        """Appending twice, as after a stop, does no harm; the checksum only saves the write."""
         self._table.begin()
-        shard = F.pmod(F.xxhash64(F.col("cliente_id").cast(LONG)), F.lit(SHARDS)).cast(INT)
-        touched = folders_of(states.withColumn("shard", shard), "shard")
-        if touched:
-            stored = self._table.read(touched).drop("shard")
-            self._table.revise(latest_states(stored.unionByName(states)).withColumn("shard", shard))
+        hashed = F.xxhash64(F.to_json(F.struct(*CUSTOMER_STATE.names)))
+        count, checksum = states.agg(F.count("*"), F.sum(hashed.cast("decimal(20)"))).first()
+        if count and not self._table.has_applied(revision := f"states-{count}-{checksum}"):
+            latest = latest_states(states).to(CUSTOMER_STATE)
+            self._table.append(latest.withColumn("tier", F.lit(tier)), files_by_size)
+            self._table.record(revision)

@@ -23,30 +23,37 @@ _SKETCH_MERGERS = 256
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str | list[str],
+    how: str = "left",
+    even_rows: bool = False,
 ) -> DataFrame:
     """Join many ``rows``, whose ``key`` may be skewed or null, to a ``lookup`` of unknown size.
 
     The lookup is measured first. Within the session's ``BROADCAST_LIMIT`` it is broadcast and
     ``rows`` aren't shuffled; beyond that the join is salted. ``how`` is 'left', 'inner', 'semi' or
-    'anti'. Measuring computes the lookup, so checkpoint one that is costly.
+    'anti'. Measuring computes the lookup, so checkpoint one that is costly. ``even_rows`` promises
+    that no key is hot in ``rows``, which saves the pass that looks for one.
     """
     keys = [key] if isinstance(key, str) else key
     lookup = lookup.dropna(subset=keys)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
     if limit > 0 and measured_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, even_rows)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, even_rows: bool = False
+) -> DataFrame:
     """A shuffle join that spreads each side's hot keys over their share of the partitions.
 
     The other side's rows of such a key are copied to meet them. A sample finds these keys: it
     decides where rows meet, never whether they do. Adaptive execution evens out what is left.
     """
     lookup = lookup.dropna(subset=keys)
-    row_salts = _salts_of_hot_keys(rows, keys)
+    row_salts = None if even_rows else _salts_of_hot_keys(rows, keys)
     if how in ("semi", "anti"):
         lookup, lookup_salts = lookup.select(keys).distinct(), None
     else:
@@ -74,6 +81,7 @@ def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     salts = {
         hot.key_value: math.ceil(all_salts * hot.approx_rows / hot.column_rows)
         for hot in heavy_keys(sample, ["key"], max(_HOT_SHARE, 1 / all_salts)).collect()
+        if hot.approx_rows > 1
     }
     if not salts:
         return None

@@ -50,22 +50,26 @@ def report_tallies(sales: DataFrame) -> DataFrame:
     return groups.agg((F.grouping(customer) == 0).alias("of_customer"), *tally_sales())
 
 
-def name_tallies(tallies: DataFrame, register: DataFrame) -> DataFrame:
-    """Put names on customer tallies, as if each sale had been joined to the register.
+def register_names(register: DataFrame) -> DataFrame:
+    """Per id and reported name, the number of register rows: its ``matches``."""
+    return register.groupBy("cliente_id", reported_name()).agg(F.count("*").alias("matches"))
 
-    A sale counts once per matching register row, so a tally is multiplied by the number of rows
-    that share an id and a reported name. Joining tallies rather than sales leaves even the
-    busiest customer with one row per day. Spark broadcasts the names if they turn out small.
+
+def name_tallies(tallies: DataFrame, names: DataFrame) -> DataFrame:
+    """Put ``register_names`` on customer tallies, as if each sale had been joined to the register.
+
+    A sale counts once per matching register row, so a tally is multiplied by the ``matches``.
+    Joining tallies rather than sales leaves even the busiest customer with one row per day, and an
+    id with very many names is spread over the tasks.
     """
-    names = register.groupBy("cliente_id", reported_name()).agg(F.count("*").alias("matches"))
     weighted = {name: F.col(name) * F.coalesce("matches", F.lit(1)) for name in TALLY}
-    named = tallies.join(names, "cliente_id", "left")
+    named = lookup_join(tallies, names, "cliente_id", even_rows=True)
     return named.withColumns(weighted | {"nome": reported_name()}).drop("matches")
 
 
 def customer_summary(sales: DataFrame, register: DataFrame) -> DataFrame:
     """Total, number of sales and average ticket per customer, name and day. Nulls form groups."""
-    named = name_tallies(customer_day_tallies(sales), register)
+    named = name_tallies(customer_day_tallies(sales), register_names(register))
     return named.select(*SUMMARY_KEYS, *figures(CUSTOMER_FIGURES))
 
 
@@ -81,7 +85,7 @@ def both_reports(sales: DataFrame, register: DataFrame) -> tuple[DataFrame, Data
     reports show the same sales and neither needs the input again.
     """
     tallies = checkpointed(report_tallies(sales))
-    named = name_tallies(tallies.where(F.col("of_customer")), register)
+    named = name_tallies(tallies.where(F.col("of_customer")), register_names(register))
     return (
         named.select(*SUMMARY_KEYS, *figures(CUSTOMER_FIGURES)),
         tallies.where(~F.col("of_customer")).select(*BALANCE_KEYS, *figures(PRODUCT_FIGURES)),

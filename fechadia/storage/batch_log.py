@@ -7,10 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fechadia.schemas import DATE, LONG, record
-from fechadia.storage.datasets import files_by_count, files_by_size, publish, read_if_published
+from fechadia.storage.datasets import (
+    NULL_FOLDER,
+    files_by_count,
+    files_by_size,
+    folders_of,
+    publish,
+    read_published,
+)
+from fechadia.storage.filesystem import Location
+from fechadia.storage.revisions import RevisedTable
 
 Days = Collection[str | None]
 
+BATCHES_PER_COMPACTION = 64
+
+_BEFORE = "before-"
+
 
 def days_of(rows: DataFrame, day_column: str = "data_venda") -> Days:
     """The different days of ``rows``, as text; the calendar bounds their number."""
@@ -23,7 +36,8 @@ class BatchLog:
 
     A batch that is written again, as after a stop, replaces its own folder and so never counts
     twice. Month folders keep the few late rows of a batch from making a file for each old day;
-    readers still skip other days by the statistics of the sorted files.
+    readers still skip other days by the statistics of the sorted files. Old batches are compacted
+    into ``_settled/month=M``, so the folders that a read opens don't grow with the log's age.
     """
 
     def __init__(
@@ -33,6 +47,8 @@ class BatchLog:
         self.path = path
         self.schema = schema
         self.day_column = day_column
+        stored = record(*schema, batch=LONG, month=DATE)
+        self._settled = RevisedTable(spark, f"{path}/_settled", stored, "month")
 
     def write(self, batch: int, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Store ``rows`` as the batch. See ``files_by_count`` for ``sized_like``."""
@@ -52,13 +68,41 @@ class BatchLog:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of ``days``, or all rows, each with its ``batch`` number."""
-        stored = record(*self.schema, batch=LONG, month=DATE)
-        rows = read_if_published(self.spark, self.path, stored)
+        horizon = self._horizon()
+        rows = self._read_batches(self._open_batches(horizon))
+        months = None if days is None else {day and f"{day[:-2]}01" for day in days}
+        if horizon:
+            folders = months and [f"month={month or NULL_FOLDER}" for month in months]
+            rows = rows.union(self._settled.read(folders).where(F.col("batch") < horizon))
         if days is not None:
-            months = {day and f"{day[:-2]}01" for day in days}
             rows = rows.where(_among("month", months) & _among(self.day_column, days))
         return rows.drop("month")
 
+    def compact(self, before: int) -> None:
+        """Merge the batches numbered below ``before`` into the month folders, if enough have come.
+
+        Those batches must be final. Their own folders are never read again, and may be expired.
+        """
+        self._settled.begin()
+        batches = [batch for batch in self._open_batches(self._horizon()) if batch < before]
+        if len(batches) >= BATCHES_PER_COMPACTION:
+            rows = self._read_batches(batches)
+            merged = self._settled.read(folders_of(rows, "month")).union(rows)
+            self._settled.revise(merged, f"{_BEFORE}{before}", sorted_by=[self.day_column])
+
+    def _horizon(self) -> int:
+        """The number below which all batches are compacted."""
+        return max(self._settled.numbers(_BEFORE), default=0)
+
+    def _open_batches(self, horizon: int) -> list[int]:
+        names = Location(self.spark, self.path).names()
+        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        return [batch for batch in batches if batch >= horizon]
+
+    def _read_batches(self, batches: list[int]) -> DataFrame:
+        folders = [f"batch={batch}" for batch in batches]
+        return read_published(self.spark, self.path, self._settled.schema, folders=folders)
+
 
 def _among(column: str, days: Days) -> Column:
     dated = [day for day in days if day is not None]

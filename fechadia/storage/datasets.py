@@ -4,6 +4,7 @@ import logging
 import math
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from enum import Enum
 from itertools import accumulate
@@ -28,6 +29,7 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 10_000_000
+_WRITES_AT_ONCE = 16
 _LARGE_FOLDER = record(_folder=TEXT, _files=INT, _first_task=INT)
 
 # RFC 4180 quoting. Spark's own default escapes with backslashes and trims outer spaces.
@@ -41,6 +43,8 @@ _CSV_DIALECT = {
 # In a published file, a header or a value that doesn't fit the schema is an error, not a null.
 _CSV_CHECKS = {"mode": "FAILFAST", "enforceSchema": False}
 
+Arrangement = Callable[[DataFrame, str], DataFrame]
+
 
 class Replace(Enum):
     """What a write does to the rows already at its path."""
@@ -118,7 +122,7 @@ def publish(
     file_format: str = "parquet",
     folder_column: str | None = "data_venda",
     replace: Replace = Replace.EVERYTHING,
-    arrange: Callable[[DataFrame, str], DataFrame] = files_by_size,
+    arrange: Arrangement = files_by_size,
 ) -> None:
     """Write ``rows`` in one folder per ``folder_column`` value; flat if they lack that column.
 
@@ -158,10 +162,19 @@ def publish_empty_folders(
     schema: StructType,
     file_format: str = "parquet",
 ) -> None:
-    """Publish ``folders`` without rows; a write replaces only the folders that it has rows for."""
-    for folder in sorted(folders):
-        no_rows = empty_frame(spark, schema).drop(folder.partition("=")[0])
-        publish(no_rows, f"{path}/{folder}", file_format, folder_column=None)
+    """Publish ``folders`` without rows; a write replaces only the folders that it has rows for.
+
+    Spark can do that only by one tiny write for each, so these run side by side.
+    """
+    options = _CSV_DIALECT if _is_csv(file_format) else {}
+    no_rows = empty_frame(spark, schema)
+
+    def write(folder: str) -> None:
+        writer = no_rows.drop(folder.partition("=")[0]).write.format(file_format)
+        writer.options(**options).mode("overwrite").save(f"{path}/{folder}")
+
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as writers:
+        list(writers.map(write, sorted(folders)))
 
 
 def read_published(

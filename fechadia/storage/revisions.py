@@ -10,14 +10,18 @@ A table has one writer at a time. Reading never changes it.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fechadia.errors import DataCheckError
 from fechadia.storage.datasets import (
+    Arrangement,
     Replace,
     files_by_count,
+    folder_name,
     folders_of,
     publish,
     publish_empty_folders,
@@ -28,6 +32,8 @@ from fechadia.storage.filesystem import Location, ScratchFolder
 
 _STAGED = "_staged"
 _APPLIED = "_applied"
+# How the names of a numbered load's two records begin.
+_BEGUN, _LOADED = "begun-", "load-"
 
 
 class RevisedTable:
@@ -46,29 +52,88 @@ class RevisedTable:
         """Start a change: complete what a stopped writer left, before anything is read."""
         complete_stopped_revisions(self.spark, self.path)
 
+    def empty_old_stages(self) -> None:
+        """After ``begin``, rewrite the copies that stopped writers staged, without rows."""
+        stages = [f"{attempt}/rows" for attempt in (self._root / _STAGED).names()]
+        publish_empty_folders(self.spark, f"{self.path}/{_STAGED}", stages, self.schema)
+
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the named folders, or all rows; none before the first write."""
+        """The rows of the named folders, or all rows; none before the first write.
+
+        A revision counts once it is staged: its folders are read from the stage until it is
+        recorded, because the table's own may be half replaced.
+        """
         if folders is None:
-            return read_if_published(self.spark, self.path, self.schema)
-        return read_published(self.spark, self.path, self.schema, folders=folders)
+            rows = read_if_published(self.spark, self.path, self.schema)
+        else:
+            folders = list(folders)
+            rows = read_published(self.spark, self.path, self.schema, folders=folders)
+        folder = folder_name(self.folder_column)
+        for stage, manifest in _unfinished(self._root):
+            staged = read_published(self.spark, (stage / "rows").uri, self.schema)
+            replaced = [*folders_of(staged, self.folder_column), *manifest["vacated"]]
+            wanted = staged if folders is None else staged.where(folder.isin(folders))
+            rows = rows.where(~folder.isin(replaced)).union(wanted)
+        return rows
 
     def folders(self) -> list[str]:
         """The names of the folders that have been written."""
         return [name for name in self._root.names() if name.startswith(f"{self.folder_column}=")]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files, a bounded number per folder."""
+    def is_new(self) -> bool:
+        """Whether no change has been recorded yet."""
+        return not (self._root / _APPLIED).exists()
+
+    def create(self, rows: DataFrame, revision: str = "first") -> None:
+        """Give a new table its first rows. Nothing can be lost yet, so they are written only once.
+
+        What a stopped first write has left is replaced.
+        """
+        if leftovers := self.folders():
+            self.revise(rows, revision, vacated=leftovers)
+            return
+        rows, replace = rows.to(self.schema), Replace.WRITTEN_FOLDERS
+        publish(rows, self.path, folder_column=self.folder_column, replace=replace)
+        self.record(revision)
+
+    def append(self, rows: DataFrame, arrange: Arrangement = files_by_count) -> None:
+        """Add ``rows`` as new files, by default a bounded number per folder."""
         publish(
             rows,
             self.path,
             folder_column=self.folder_column,
             replace=Replace.NOTHING,
-            arrange=files_by_count,
+            arrange=arrange,
         )
 
-    def applied(self) -> list[str]:
-        """The names of all revisions so far."""
-        return (self._root / _APPLIED).names()
+    def append_load(self, rows: DataFrame, load: int) -> bool:
+        """Add ``rows`` with their number in the column ``load``. False if they were added before.
+
+        If an earlier try stopped while it wrote, whatever it left of the load is replaced.
+        """
+        self.begin()
+        revision, begun = f"{_LOADED}{load}", f"{_BEGUN}{load}"
+        if self.has_applied(revision):
+            return False
+        if self.has_applied(begun):
+            own = F.col("load") == load
+            if spoiled := folders_of(self.read().where(own), self.folder_column):
+                self.revise(self.read(spoiled).where(~own), vacated=spoiled)
+        self.record(begun)
+        self.append(rows.withColumn("load", F.lit(load)))
+        self.record(revision)
+        return True
+
+    def require_whole_loads(self) -> None:
+        """Raise ``DataCheckError`` if a load was stopped: its rerun would undo other changes."""
+        if unfinished := self.numbers(_BEGUN) - self.numbers(_LOADED):
+            raise DataCheckError(f"offer the unfinished loads {sorted(unfinished)} again first")
+
+    def numbers(self, kind: str) -> set[int]:
+        """The numbers that follow ``kind`` in the names of the revisions that ``read`` shows."""
+        staged = [manifest["revision"] for _, manifest in _unfinished(self._root)]
+        names = [*staged, *(self._root / _APPLIED).names()]
+        return {int(name.removeprefix(kind)) for name in names if name.startswith(kind)}
 
     def has_applied(self, revision: str) -> bool:
         return (self._root / _APPLIED / revision).exists()
@@ -78,51 +143,70 @@ class RevisedTable:
         (self._root / _APPLIED / revision).touch()
 
     def revise(
-        self, rows: DataFrame, revision: str | None = None, vacated: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        revision: str | None = None,
+        vacated: Iterable[str] = (),
+        sorted_by: Iterable[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace every folder that ``rows`` has rows for, and record the name ``revision``.
 
         ``vacated`` names folders that rows have left: they end up empty unless ``rows`` has some.
+        Each new file is ``sorted_by`` those columns. ``check`` sees the staged rows, and if it
+        raises, the table stays as it was.
         """
         attempt = uuid.uuid4().hex
         stage = ScratchFolder(self.spark, f"{self.path}/{_STAGED}/{attempt}")
         rows.to(self.schema).write.parquet((stage / "rows").uri)
+        if check:
+            check(read_published(self.spark, (stage / "rows").uri, self.schema))
         manifest = {
             "revision": revision or attempt,
             "schema": self.schema.jsonValue(),
             "folder_column": self.folder_column,
             "vacated": sorted(vacated),
+            "sorted_by": list(sorted_by),
         }
         (stage / "manifest.json").write_text(json.dumps(manifest))
         (stage / "ready").touch()
-        _copy_in(self.spark, self._root, stage)
+        _copy_in(self.spark, self._root, stage, manifest)
         stage.remove()
 
 
 def complete_stopped_revisions(spark: SparkSession, path: str) -> None:
     """Finish what a stopped run had staged in full. Its stage stays, and is never used again."""
     table = Location(spark, path)
+    for stage, manifest in _unfinished(table):
+        _copy_in(spark, table, stage, manifest)
+
+
+def _unfinished(table: Location) -> Iterator[tuple[Location, dict]]:
+    """The stages that are complete but not recorded, with their manifests."""
     for attempt in (table / _STAGED).names():
         stage = table / _STAGED / attempt
         if {"ready", "manifest.json"} <= set(stage.names()):
-            _copy_in(spark, table, stage)
+            manifest = json.loads((stage / "manifest.json").read_text())
+            if not (table / _APPLIED / manifest["revision"]).exists():
+                yield stage, manifest
 
 
-def _copy_in(spark: SparkSession, table: Location, stage: Location) -> None:
-    manifest = json.loads((stage / "manifest.json").read_text())
-    applied = table / _APPLIED / manifest["revision"]
-    if applied.exists():
-        return
+def _copy_in(spark: SparkSession, table: Location, stage: Location, manifest: dict) -> None:
     schema, folder_column = StructType.fromJson(manifest["schema"]), manifest["folder_column"]
     rows = read_published(spark, (stage / "rows").uri, schema)
+
+    def sorted_files(staged: DataFrame, folder: str) -> DataFrame:
+        order = [folder, *manifest.get("sorted_by", [])]
+        return files_by_count(staged, folder).sortWithinPartitions(order)
+
     publish(
         rows,
         table.uri,
         folder_column=folder_column,
         replace=Replace.WRITTEN_FOLDERS,
-        arrange=files_by_count,
+        arrange=sorted_files,
     )
     if manifest["vacated"]:
         emptied = set(manifest["vacated"]) - folders_of(rows, folder_column)
         publish_empty_folders(spark, table.uri, emptied, schema)
-    applied.touch()
+    (table / _APPLIED / manifest["revision"]).touch()

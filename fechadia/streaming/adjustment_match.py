@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fechadia.functions.dates import epoch_micros
 from fechadia.functions.money import whole_quotient
+from fechadia.operators.skew import lookup_join
 from fechadia.schemas import AMOUNT, DATE, INSTANT, LONG, TEXT, record
 from fechadia.storage.batch_log import BatchLog, Days, days_of
 from fechadia.streaming.landing import start_batches
@@ -36,6 +37,8 @@ def start_adjustment_match(
 
     def match_batch(batch: DataFrame, batch_no: int) -> None:
         adjustment_log, sales_log, match_log = _logs(batch.sparkSession, path)
+        for log in (adjustment_log, sales_log, match_log):
+            log.compact(before=batch_no)
         new, earlier = F.col("batch") == batch_no, F.col("batch") < batch_no
         near = _days_within(batch, reach)
 
@@ -45,9 +48,10 @@ def start_adjustment_match(
         sales_log.write(batch_no, batch.where(F.isnull("ajuste_id")), sized_like=batch)
 
         near_adjustments, near_sales = adjustment_log.read(near), sales_log.read(near)
-        of_new_adjustments = _pairs(near_adjustments.where(new), near_sales, reach)
-        of_new_sales = _pairs(near_adjustments.where(earlier), near_sales.where(new), reach)
-        match_log.write(batch_no, of_new_adjustments.unionByName(of_new_sales))
+        found = pairs_within(near_adjustments.where(new), near_sales, reach).unionByName(
+            pairs_within(near_adjustments.where(earlier), near_sales.where(new), reach)
+        )
+        match_log.write(batch_no, found)
 
     arrival_day = F.col("recebido_em").cast("date").alias("arrival_day")
     adjustment_side = adjustments.withColumnRenamed("valor", "new_valor").select(
@@ -83,8 +87,12 @@ def _days_within(batch: DataFrame, reach: timedelta) -> Days:
     return days_of(arrivals.select(F.explode(around).alias("day")), "day")
 
 
-def _pairs(adjustments: DataFrame, sales: DataFrame, reach: timedelta) -> DataFrame:
-    """The join also goes by time slot, so a much-repeated sale meets only adjustments near it."""
+def pairs_within(adjustments: DataFrame, sales: DataFrame, reach: timedelta) -> DataFrame:
+    """Each adjustment with the rows of its sale that were received within ``reach`` of it.
+
+    The join also goes by time slot, so a much-repeated sale meets only adjustments near it. Its
+    rows stay spread over the tasks, and its adjustments are copied to them.
+    """
     micros = reach // timedelta(microseconds=1)
 
     def slot(instant: str) -> Column:
@@ -94,6 +102,6 @@ def _pairs(adjustments: DataFrame, sales: DataFrame, reach: timedelta) -> DataFr
     left = adjustments.drop("batch").withColumn("slot", F.explode(own_and_adjacent))
     right = sales.drop("batch", "arrival_day").withColumn("slot", slot("sale_received"))
     received = F.col("recebido_em")
-    return left.join(right, ["venda_id", "slot"]).where(
+    return lookup_join(right, left, ["venda_id", "slot"], "inner").where(
         F.col("sale_received").between(received - reach, received + reach)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fechadia.functions.layout import SALES_LAYOUT, Layout
+from fechadia.operators.skew import lookup_join
 from fechadia.schemas import SALE
 from fechadia.sources.sales_files import accepted_sales, rejected_lines
 from fechadia.storage.batch_log import BatchLog, days_of
@@ -37,21 +38,29 @@ def start_sales_dedup(sales: DataFrame, path: str, every: str | None = None) ->
 
     No watermark could ever expire a sale, so Spark's state store would grow to a second copy of
     all sales on the executors. The output serves as the memory instead: a batch is compared with
-    the stored sales of its own days. Rows without ``venda_id`` all pass.
+    the stored sales of its own days and numbers. Rows without ``venda_id`` all pass.
     """
 
     def pass_new(batch: DataFrame, batch_no: int) -> None:
         log = BatchLog(batch.sparkSession, path, SALE)
-        numbered = F.col("venda_id").isNotNull()
-        seen = log.read(days_of(batch)).where(numbered & (F.col("batch") < batch_no))
-        offered = batch.where(numbered).withColumn("batch", F.lit(batch_no))
-        firsts = offered.unionByName(seen).groupBy(SALE.names).agg(F.min("batch").alias("first"))
-        new = firsts.where(F.col("first") == batch_no).drop("first")
-        log.write(batch_no, new.unionByName(batch.where(~numbered)), sized_like=batch)
+        log.compact(before=batch_no)
+        passed = log.read(days_of(batch)).where(F.col("batch") < batch_no) if batch_no else None
+        log.write(batch_no, unseen_sales(batch, passed), sized_like=batch)
 
     return start_batches(sales.select(SALE.names), pass_new, path, every)
 
 
+def unseen_sales(offered: DataFrame, passed: DataFrame | None) -> DataFrame:
+    """The different numbered sales that aren't among the ``passed``, and all without a number."""
+    numbered = F.col("venda_id").isNotNull()
+    versions = offered.where(numbered).withColumn("seen", F.lit(False))
+    if passed is not None:
+        resent = lookup_join(passed, offered.select("venda_id"), "venda_id", "semi")
+        versions = versions.unionByName(resent.select(*SALE.names, F.lit(True).alias("seen")))
+    new = versions.groupBy(SALE.names).agg(F.max("seen").alias("seen")).where("NOT seen")
+    return new.drop("seen").unionByName(offered.where(~numbered))
+
+
 def read_passed_sales(spark: SparkSession, path: str) -> DataFrame:
     """The sales that ``start_sales_dedup`` has passed on."""
     return BatchLog(spark, path, SALE).read().drop("batch")

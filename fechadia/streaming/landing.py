@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fechadia.sources.lines import with_file_names
@@ -12,13 +12,16 @@ from fechadia.sources.tables import TABLES
 # A backlog is worked off in batches of about this size instead of all at once.
 MAX_BATCH_BYTES = 64 * 1024**3
 
+# By default Spark silently skips a file modified a week before the newest one that it has seen, and
+# a file that is moved or copied with its times can be as old as that.
+_ANY_FILE_AGE = "3650000d"
+
 
 def stream_rows(
     spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that land in ``path``."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    return _file_reader(spark, max_batch_bytes).schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,8 +34,11 @@ def stream_lines(
     spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The lines of the text files that land in ``path``, as ``arquivo`` and ``texto``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-    return with_file_names(reader.text(path))
+    return with_file_names(_file_reader(spark, max_batch_bytes).text(path))
+
+
+def _file_reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
 
 
 def start(writer: DataStreamWriter, output_path: str, every: str | None) -> StreamingQuery:

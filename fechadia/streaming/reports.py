@@ -9,7 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fechadia.jobs.running_reports import open_balance, open_summary
 from fechadia.jobs.stored_register import StoredRegister
-from fechadia.operators.summaries import customer_day_tallies, name_tallies, product_day_tallies
+from fechadia.operators.summaries import (
+    customer_day_tallies,
+    name_tallies,
+    product_day_tallies,
+    register_names,
+)
+from fechadia.storage.workspace import stored
 from fechadia.streaming.landing import start_batches
 
 
@@ -29,10 +35,11 @@ def start_customer_summary(
 ) -> StreamingQuery:
     """Fold a stream of sales into the ``RunningReport`` of customers at ``path``."""
     id_type = sales.schema["cliente_id"].dataType
+    names = stored(register_names(register), "names")
 
     def fold_in(batch: DataFrame, batch_no: int) -> None:
         report = open_summary(batch.sparkSession, path, id_type)
-        report.add(batch_no, name_tallies(customer_day_tallies(batch), register))
+        report.add(batch_no, name_tallies(customer_day_tallies(batch), names))
 
     return start_batches(sales, fold_in, path, every)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fechadia.functions.dates import epoch_micros, sale_month
+from fechadia.functions.dates import epoch_micros
 from fechadia.functions.money import from_cents, sale_cents
 from fechadia.operators.ordered import running_sums
 from fechadia.operators.skew import lookup_join
@@ -46,20 +46,20 @@ def start_spend_alerts(
         instants = batch.groupBy(*_GROUP, "recebido_em").agg(
             F.sum(sale_cents()).alias("cents"), F.count("*").alias("rows")
         )
+        log.compact(before=batch_no)
         log.write(batch_no, instants, sized_like=batch)
 
         spending = log.read(days_of(batch))
-        is_due = (F.sum("cents") >= limit_cents) & (F.max("batch") == batch_no)
-        groups = spending.groupBy(_GROUP).agg(is_due.alias("is_due"))
-        due = groups.where("is_due").select(_GROUP)
-        with cached(due):
-            months = folders_of(due.select(sale_month()), "month_start")
-            if months:
+        with cached(groups_at_limit(spending, batch if batch_no else None, limit_cents)) as due:
+            if days := folders_of(due):
                 table = _alert_table(batch.sparkSession, path)
                 table.begin()
                 fresh = _first_reaching(lookup_join(spending, due, _GROUP, "semi"), limit_cents)
-                kept = table.read(months).join(due, _GROUP, "anti")
-                table.revise(kept.unionByName(fresh.select("*", sale_month())))
+                if table.is_new():
+                    table.create(fresh)
+                else:
+                    kept = lookup_join(table.read(days), due, _GROUP, "anti")
+                    table.revise(kept.unionByName(fresh))
 
     purchases = sales.where(F.col("valor") > 0).select(*_GROUP, "recebido_em", "valor").dropna()
     return start_batches(purchases, update_alerts, path, every)
@@ -67,11 +67,19 @@ def start_spend_alerts(
 
 def read_spend_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that ``start_spend_alerts`` has stored."""
-    return _alert_table(spark, path).read().select(ALERT.names)
+    return _alert_table(spark, path).read()
+
+
+def groups_at_limit(spending: DataFrame, arrivals: DataFrame | None, limit_cents: int) -> DataFrame:
+    """The customers' days that have spent the limit; with ``arrivals``, only those among these."""
+    if arrivals is not None:
+        spending = lookup_join(spending, arrivals.select(_GROUP), _GROUP, "semi")
+    groups = spending.groupBy(_GROUP).agg(F.sum("cents").alias("cents"))
+    return groups.where(F.col("cents") >= limit_cents).select(_GROUP)
 
 
 def _alert_table(spark: SparkSession, path: str) -> RevisedTable:
-    return RevisedTable(spark, f"{path}/alerts", record(*ALERT, month_start=DATE), "month_start")
+    return RevisedTable(spark, f"{path}/alerts", ALERT)
 
 
 def _first_reaching(spending: DataFrame, limit_cents: int) -> DataFrame:

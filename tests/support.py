@@ -2,7 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fechadia.schemas import CUSTOMER, RECEIVED_SALE
+from fechadia.schemas import CUSTOMER, CUSTOMER_CHANGE, RECEIVED_SALE, SALES_LINE
 from fechadia.sources.tables import TABLES
 from fechadia.storage.datasets import literal_frame
 
@@ -43,6 +43,21 @@ def register_frame(spark, *names):
     return literal_frame(spark, [(*name, None) for name in names], CUSTOMER)
 
 
+def change(number, customer, operation, name=None):
+    """An entry of the register's log that took effect ``number`` hours after ``NOON``."""
+    return number, customer, operation, name, None, NOON + timedelta(hours=number), NOON
+
+
+def changes_frame(spark, *changes):
+    return literal_frame(spark, changes, CUSTOMER_CHANGE)
+
+
+def lines_frame(spark, files):
+    """The lines of ``files``, by name, numbered in that order."""
+    lines = [(1, name, NOON, text) for name, texts in files.items() for text in texts]
+    return literal_frame(spark, [(n, *line) for n, line in enumerate(lines)], SALES_LINE)
+
+
 def arrow_table(rows, schema):
     records = [dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -64,6 +64,16 @@ def test_a_load_rewrites_only_the_days_of_its_new_files(spark, tmp_path, load):
     assert data_files(tmp_path) == everything
 
 
+def test_a_name_counts_once_within_a_load_and_a_backlog_takes_several(spark, tmp_path):
+    for name in ("a/v.txt", "b/v.txt", "a/w.txt", "b/x.txt"):
+        write_lines(tmp_path / "landing" / name, [sales_line()])
+    paths = (f"{tmp_path}/{name}" for name in ("state", "s", "b"))
+    reports = IncrementalReports(spark, *paths, files_per_load=2)
+    assert reports.load_files(f"{tmp_path}/landing/*", register_frame(spark)) == 2
+    balance = read_published(spark, f"{tmp_path}/b", LOADED_BALANCE)
+    assert_rows(balance, [(10, DAY_1, money("30.00"), 3, money("10.00"), 2)])
+
+
 @pytest.mark.parametrize("write", [1, 2, 3], ids=["file names", "summary", "balance"])
 def test_a_load_that_dies_after_any_write_is_completed_by_the_next(spark, tmp_path, load, write):
     with crash_at(incremental, "publish", write, afterwards=True):

@@ -65,11 +65,11 @@ def test_task_output_of_a_killed_load_is_not_committed_by_the_next(spark, tmp_pa
     assert_holds(ledger, [*STORED, sale(3)])
 
 
-def test_a_reader_leaves_a_writers_staged_change_alone(spark, tmp_path, ledger):
+def test_a_reader_sees_a_staged_change_and_leaves_the_files_alone(spark, tmp_path, ledger):
     with crash_at(revisions, "publish"):
         ledger.merge_adjustments(adjustment(spark, 1, "D"))
     before = data_files(tmp_path)
-    assert_holds(SalesLedger(spark, str(tmp_path)), STORED)
+    assert_holds(SalesLedger(spark, str(tmp_path)), STORED[1:])
     assert data_files(tmp_path) == before
 
 
@@ -88,6 +88,7 @@ def test_a_compaction_that_dies_while_it_swaps_files_loses_no_row(spark, tmp_pat
         ledger.compact()
     for replaced in (tmp_path / f"data_venda={DAY_1}").iterdir():
         replaced.unlink()
+    assert_holds(ledger, [*STORED, sale(3)])
 
     ledger.append(sales_frame(spark, sale(4)), load=3)
     assert_holds(ledger, [*STORED, sale(3), sale(4)])

@@ -1,9 +1,12 @@
 """The streams over several batches: rows arrive in random order, and runs are stopped between them.
 
 After every batch the stream is restarted. The second batch is then also run a second time, as
-after a stop between writing its output and recording that it did.
+after a stop between writing its output and recording that it did. The third lands in files that
+were last modified 60 days ago, and finds the logs compacted.
 """
 
+import os
+import time
 from datetime import timedelta
 from decimal import Decimal
 
@@ -18,6 +21,7 @@ from fechadia.plans.common_sql import PARSED_LINES_SQL, VALID_LINES_SQL
 from fechadia.schemas import FILE_SALE, INT, RECEIVED_SALE
 from fechadia.sources.sales_files import parse_sales
 from fechadia.sources.tables import TABLES, read_table
+from fechadia.storage import batch_log
 from fechadia.storage.datasets import read_published
 from fechadia.streaming import adjustment_match, day_close, ingest, reports, spend_alerts
 from fechadia.streaming.landing import await_all, start_batches, stream_lines, stream_table
@@ -52,7 +56,9 @@ def land(tmp_path, name, batch, rows):
 
 
 @pytest.fixture
-def run_in_batches(tmp_path):
+def run_in_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "BATCHES_PER_COMPACTION", 2)
+
     def run(start_queries):
         tables = awkward_tables()
         for batch in range(BATCHES):
@@ -60,6 +66,8 @@ def run_in_batches(tmp_path):
                 land(tmp_path, name, batch, rows[batch::BATCHES])
             texts = [row[-1] for row in tables["vendas_txt"][batch::BATCHES]]
             write_lines(tmp_path / "text" / f"{batch}.txt", texts)
+            for file in tmp_path.glob("*/2.*"):
+                os.utime(file, (time.time() - timedelta(days=60).total_seconds(),) * 2)
             await_all(*start_queries())
             if batch == 1:
                 records = list(tmp_path.glob("out/**/_checkpoint/commits/*1*"))
