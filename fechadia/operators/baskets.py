@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fechadia.operators.ordered import top_per_group
+from fechadia.operators.skew import lookup_join
+from fechadia.session import shuffle_width
 from fechadia.storage.workspace import checkpointed
 
 # A task counts this many basket entries at a time, which bounds its memory.
 ENTRIES_PER_TALLY = 4_000_000
+# A basket's work grows with the square of its size, so one task pairs this many of its products.
+LEADING_PRODUCTS = 256
 
 
 def daily_baskets(sales: DataFrame) -> DataFrame:
@@ -31,7 +35,23 @@ def baskets_per_product(baskets: DataFrame) -> DataFrame:
     return entries.groupBy("produto_id").agg(F.count("*").alias("baskets"))
 
 
-def pair_counts(baskets: DataFrame, entries_per_tally: int = ENTRIES_PER_TALLY) -> DataFrame:
+def basket_parts(baskets: DataFrame, leading: int) -> DataFrame:
+    """Lists of ``products`` whose first ``leading`` are to be paired with all that follow them.
+
+    A small basket is one such list and stays where it is. A large one is dealt over the tasks.
+    """
+    size = F.size("products")
+    lists = baskets.where(size > 1).select(F.col("products").cast("array<long>"))
+    start = F.explode(F.sequence(F.lit(1), size, F.lit(leading))).alias("start")
+    large = lists.where(size > leading).select("products", start)
+    parts = large.select(F.slice("products", "start", size).alias("products"))
+    spread = parts.repartition(shuffle_width(baskets.sparkSession))
+    return lists.where(size <= leading).union(spread)
+
+
+def pair_counts(
+    baskets: DataFrame, entries_per_tally: int = ENTRIES_PER_TALLY, leading: int = LEADING_PRODUCTS
+) -> DataFrame:
     """For products ``low`` < ``high`` that share a basket, the number of baskets ``together``.
 
     For each product, a task tallies the later entries of that product's baskets in one counter per
@@ -46,6 +66,7 @@ def pair_counts(baskets: DataFrame, entries_per_tally: int = ENTRIES_PER_TALLY)
         sizes = lists.value_lengths().to_numpy()
         # Per entry, how many follow it in its basket; per product, where its entries stand.
         later = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(entries)) - 1
+        later[np.repeat(sizes, sizes) - later > leading] = 0
         places = np.split(np.argsort(entries, kind="stable"), np.cumsum(holders)[:-1])
         for product, own in zip(catalogue, places):
             # Gather the ranges of entries that follow the product's own, end to end.
@@ -68,7 +89,7 @@ def pair_counts(baskets: DataFrame, entries_per_tally: int = ENTRIES_PER_TALLY)
         if held:
             yield from tally(pa.concat_arrays(held))
 
-    lists = baskets.where(F.size("products") > 1).select(F.col("products").cast("array<long>"))
+    lists = basket_parts(baskets, leading)
     partial = lists.mapInArrow(tally_partition, "low long, high long, together long")
     return partial.groupBy("low", "high").agg(F.sum("together").alias("together"))
 
@@ -82,11 +103,17 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def closest_products(sales: DataFrame, k: int, min_together: int) -> DataFrame:
-    """For each product, the ``k`` others in most of its baskets, with confidence and lift."""
-    baskets = checkpointed(daily_baskets(sales).select("products"))
-    pairs = both_ways(pair_counts(baskets).where(F.col("together") >= min_together))
+    """For each product, the ``k`` others in most of its baskets, with confidence and lift.
+
+    A product in fewer than ``min_together`` baskets has no partner that often, and is not paired.
+    """
+    baskets = paired = checkpointed(daily_baskets(sales).select("products"))
+    holding = checkpointed(baskets_per_product(baskets))
+    rare = holding.where(F.col("baskets") < min_together).select("produto_id")
+    if not rare.isEmpty():
+        paired = checkpointed(daily_baskets(lookup_join(sales, rare, "produto_id", "anti")))
+    pairs = both_ways(pair_counts(paired).where(F.col("together") >= min_together))
     closest = top_per_group(pairs, "produto_id", [F.desc("together"), "other_id"], k)
-    holding = baskets_per_product(baskets)
     confidence = F.col("together") / F.col("baskets")
     lift = confidence / (F.col("other_baskets") / baskets.count())
     return (

@@ -24,11 +24,11 @@ def subsets(baskets, size):
     return Counter(subset for basket in baskets for subset in combinations(basket, size))
 
 
-@pytest.mark.parametrize("entries_per_tally", [1, 10**6])
-def test_pairs_are_counted_exactly_in_any_portions(spark, entries_per_tally):
+@pytest.mark.parametrize(("entries_per_tally", "leading"), [(1, 256), (10**6, 256), (10**6, 2)])
+def test_pairs_are_counted_exactly_in_any_portions(spark, entries_per_tally, leading):
     baskets = daily_baskets(sales_of(spark, BASKETS)).repartition(5)
     expected = [(*pair, count) for pair, count in subsets(BASKETS, 2).items()]
-    assert_rows(pair_counts(baskets, entries_per_tally), expected)
+    assert_rows(pair_counts(baskets, entries_per_tally, leading), expected)
 
 
 @pytest.mark.parametrize(

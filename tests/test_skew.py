@@ -1,9 +1,22 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from fechadia.operators.baskets import basket_parts
 from fechadia.operators.skew import BROADCAST_LIMIT, lookup_join, measured_bytes, salted_join
+from fechadia.operators.summaries import customer_summary
 from fechadia.session import session_setting
-from tests.support import assert_rows, physical_plan, register_frame, rows_of
+from fechadia.streaming.adjustment_match import pairs_within
+from tests.support import (
+    NOON,
+    assert_rows,
+    physical_plan,
+    register_frame,
+    rows_of,
+    sale,
+    sales_frame,
+)
 
 ROWS = 30_000
 
@@ -70,3 +83,24 @@ def test_a_null_key_is_not_mistaken_for_a_hot_empty_one(spark):
     right = spark.range(2000).withColumn("nome", F.lit(""))
     expected = rows_of(left.join(right, "nome", "left"))
     assert_rows(salted_join(left, right, ["nome"], "left"), expected)
+
+
+def test_the_many_names_of_one_register_id_are_spread(spark, rows):
+    register = rows.selectExpr("key AS cliente_id", "string(id) AS nome")
+    with session_setting(spark, BROADCAST_LIMIT, 0):
+        tasks = rows_per_task(customer_summary(sales_frame(spark, sale(customer=7)), register))
+    assert sum(tasks) == ROWS // 3 + 1 and max(tasks) < sum(tasks) / 2
+
+
+def test_a_sale_number_that_is_hot_on_both_sides_is_matched_in_many_tasks(spark, rows):
+    noon = F.lit(str(NOON)).cast("timestamp_ntz")
+    sales = rows.select("id", F.col("key").alias("venda_id"), noon.alias("sale_received"))
+    adjustments = sales.where("id < 300").toDF("ajuste_id", "venda_id", "recebido_em")
+    with session_setting(spark, BROADCAST_LIMIT, 0):
+        tasks = rows_per_task(pairs_within(adjustments, sales, timedelta(weeks=1)))
+    assert sum(tasks) == 101 * (ROWS // 3 + 1) + 99 and max(tasks) < sum(tasks) / 2
+
+
+def test_a_huge_basket_is_paired_in_many_tasks(spark):
+    basket = spark.range(1).select(F.sequence(F.lit(1), F.lit(4000)).alias("products"))
+    assert rows_per_task(basket_parts(basket, leading=250)) == [2] * 8
