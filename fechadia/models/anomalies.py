@@ -3,7 +3,8 @@
 The score adds independent surprises, so the largest of them explains it:
 
 - ``amount``: the distance of the amount from the product's usual ticket, on a logarithmic scale and
-  shifted by how much dearer or cheaper the customer usually buys;
+  shifted by how much dearer or cheaper the customer usually buys; for an unknown or missing
+  product, from the usual ticket of all sales;
 - ``kind``: a refund, a zero or a missing amount, by how rare that is for this customer;
 - ``buyer``, ``delay``, ``fields``: an unknown buyer, an unusual time from sale to arrival and
   missing numbers, by how rare each is over all sales.
@@ -71,7 +72,7 @@ def score_sales(sales: DataFrame, model_path: str) -> DataFrame:
     }
     causes = [F.when(F.col(name) == F.greatest(*surprises), name) for name in surprises]
 
-    profiled = lookup_join(lookup_join(sales, products, "produto_id"), customers, "cliente_id")
+    profiled = lookup_join(_with_amount_profile(sales, products), customers, "cliente_id")
     described = profiled.withColumns(_sale_traits() | {"buyer": _buyer()})
     return described.withColumns(surprises).select(
         *SALE.names,
@@ -82,20 +83,30 @@ def score_sales(sales: DataFrame, model_path: str) -> DataFrame:
 
 
 def _product_profiles(sales: DataFrame) -> DataFrame:
-    """The usual logarithm of the amount and its spread, which is wider for few sales."""
+    """The usual logarithm of the amount and its spread, which is wider for few sales.
+
+    The row without a product describes all sales.
+    """
     deciles = F.percentile_approx(_log_amount(), [0.1, 0.5, 0.9], 1000)
     spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_MIN_SPREAD))
     return (
         sales.where(F.col("valor") > 0)
+        .withColumn("produto_id", F.explode(F.array_distinct(F.array("produto_id", F.lit(None)))))
         .groupBy("produto_id")
         .agg(deciles[1].alias("centre"), (spread + 1 / F.count("*")).alias("spread"))
     )
 
 
+def _with_amount_profile(sales: DataFrame, products: DataFrame) -> DataFrame:
+    overall = products.where(F.isnull("produto_id")).select("centre", "spread").first()
+    profiled = lookup_join(sales, products, "produto_id")
+    return profiled.fillna(overall.asDict()) if overall else profiled
+
+
 def _customer_profiles(sales: DataFrame, register: DataFrame, products: DataFrame) -> DataFrame:
     residual, limit = _log_amount() - F.col("centre"), 3 * F.col("spread")
     clipped = F.when(F.abs(residual) > limit, F.signum(residual) * limit).otherwise(residual)
-    priced = lookup_join(sales, products, "produto_id")
+    priced = _with_amount_profile(sales, products)
     habits = priced.groupBy("cliente_id").agg(
         (F.sum(clipped) / (F.count(clipped) + _PRIOR_SALES)).alias("shift"),
         F.array([F.count_if(_kind() == kind) for kind in _KINDS]).alias("kinds"),

@@ -1,80 +1,118 @@
-"""Churn: the chance that a customer buys nothing in the coming days, by logistic regression."""
+"""Churn: the chance that a customer buys nothing in the coming days, by logistic regression.
 
-from collections.abc import Collection
+A day like Black Friday draws even customers who have otherwise left. No day is singled out for
+that. A purchase counts for less the busier its day was, and the model learns how much the
+``crowding`` of a period lowers its churn.
+"""
+
+import math
+from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import reduce
+from statistics import mean, median
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fechadia.functions.money import sum_or_zero
 from fechadia.storage.workspace import checkpointed
 
-# Features look back no further, so that they mean the same in training, which has less history.
-_MEMORY_DAYS = 180
-_FEATURES = ["quiet_days", "days_in_30", "days_in_90"]
+_LOOKBACK_DAYS = {"activity_30": 30, "activity_90": 90}
+_FEATURES = ["recency_days", *_LOOKBACK_DAYS]
+# Activity adds up in whole parts of a day, so that the same history gives the same model.
+_PARTS_OF_A_DAY = 16
+# How many horizons before the cutoff the same question is asked of the history.
+_REHEARSALS = (1, 1.5, 2)
+
+
+def buying_days(sales: DataFrame) -> DataFrame:
+    """The different days on which each customer has a sale of any amount."""
+    return sales.select("cliente_id", "data_venda").dropna().distinct()
+
+
+def daily_buyers(days: DataFrame, cutoff: date) -> dict[int, int]:
+    """The number of buyers by days before ``cutoff``; the calendar bounds it."""
+    ago = F.datediff(F.lit(cutoff), "data_venda")
+    return dict(days.where(ago > 0).groupBy(ago).count().collect())
 
 
 def customer_activity(
-    sales: DataFrame, cutoff: date, horizon_days: int, peaks: Collection[date] = ()
+    days: DataFrame, cutoff: date, horizon_days: int, buyers: Mapping[int, int]
 ) -> DataFrame:
-    """Per customer with a sale before ``cutoff``: activity until then, and if they ``churned``.
+    """Per customer who bought before ``cutoff``: activity until then, and if they ``churned``.
 
-    A customer churned if they have no sale in the ``horizon_days`` from the cutoff on. The features
-    leave out the days in ``peaks``, which draw even customers who have otherwise left; only
-    somebody who never bought on another day has been quiet since a peak.
+    A customer churned if they have no sale in the ``horizon_days`` from the cutoff on. A day with
+    the median number of ``buyers`` counts as one, and a day with three times as many as a fifth.
     """
-    day = F.col("data_venda")
-    ago = F.datediff(F.lit(cutoff), day)
-    ordinary_ago = F.when((ago > 0) & ~day.isin(list(peaks)), ago)
-    recency = F.min(F.when(ago > 0, ago))
-    quiet_days = F.coalesce(F.min(ordinary_ago), recency)
-    days = sales.where(day < cutoff + timedelta(horizon_days)).select("cliente_id", day)
+    usual = median(buyers.values() or [1])
+    lookback = range(max(_LOOKBACK_DAYS.values()) + 1)
+    worth = [round(2 * _PARTS_OF_A_DAY / (1 + (buyers.get(n, 0) / usual) ** 2)) for n in lookback]
+    ago = F.datediff(F.lit(cutoff), "data_venda")
+    own_worth = F.expr(f"array{tuple(worth)}")[ago]
+    activity = [
+        sum_or_zero(F.when(ago.between(1, length), own_worth)).alias(name)
+        for name, length in _LOOKBACK_DAYS.items()
+    ]
     return (
-        days.dropna()
-        .distinct()
+        days.where(F.col("data_venda") < cutoff + timedelta(horizon_days))
         .groupBy("cliente_id")
         .agg(
-            recency.alias("recency_days"),
+            F.min(F.when(ago > 0, ago)).alias("recency_days"),
             (F.min(ago) > 0).alias("churned"),
-            F.least(quiet_days, F.lit(_MEMORY_DAYS)).alias("quiet_days"),
-            F.count_if(ordinary_ago <= 30).alias("days_in_30"),
-            F.count_if(ordinary_ago <= 90).alias("days_in_90"),
+            *activity,
         )
         .dropna(subset=["recency_days"])
     )
 
 
-def train_churn(
-    sales: DataFrame, cutoff: date, horizon_days: int, model_path: str, peaks: Collection[date] = ()
-) -> None:
-    """Learn from sales before ``cutoff`` alone, by asking the same question one horizon earlier.
+def training_examples(
+    days: DataFrame, cutoff: date, horizon_days: int, buyers: Mapping[int, int]
+) -> DataFrame:
+    """``customer_activity`` at several earlier cutoffs, whose outcomes are known by ``cutoff``.
+
+    ``crowding`` is the logarithm of the outcome period's mean daily buyers over their median.
+    """
+
+    def rehearsal(days_earlier: int) -> DataFrame:
+        then = cutoff - timedelta(days_earlier)
+        before = {ago - days_earlier: n for ago, n in buyers.items()}
+        during = [n for ago, n in before.items() if -horizon_days < ago <= 0] or [1]
+        crowding = F.lit(math.log(mean(during) / median(during))).alias("crowding")
+        activity = customer_activity(days, then, horizon_days, before)
+        return activity.select("*", F.lit(then).alias("cutoff"), crowding)
+
+    return reduce(DataFrame.union, [rehearsal(round(n * horizon_days)) for n in _REHEARSALS])
+
+
+def train_churn(examples: DataFrame, model_path: str) -> None:
+    """Learn from ``training_examples``, and store the model.
 
-    Customers with equal features become one weighted example, so the fit costs the same for any
-    number of customers.
+    Customers with equal features become one weighted example, so the fit costs about the same for
+    any number of customers.
     """
-    ordinary = sales.where(~F.col("data_venda").isin(list(peaks)))
-    earlier = customer_activity(ordinary, cutoff - timedelta(horizon_days), horizon_days)
-    examples = earlier.groupBy(*_FEATURES, "churned").count()
+    weighted = examples.groupBy(*_FEATURES, "crowding", "churned").count()
     # One example of each outcome, as a prior, keeps the fit defined when history lacks one.
-    prior = sales.sparkSession.range(2).select(
-        *[F.lit(0) for _ in _FEATURES], F.col("id") == 1, F.lit(1)
+    prior = examples.sparkSession.range(2).select(
+        *[F.lit(0) for _ in _FEATURES], F.lit(0.0), F.col("id") == 1, F.lit(1)
     )
     # In a fixed order, the same history always adds up to the same coefficients.
-    training = checkpointed(examples.union(prior).orderBy(examples.columns))
-    learner = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5)
+    training = checkpointed(weighted.union(prior).orderBy(weighted.columns))
+    learner = LogisticRegression(weightCol="count", regParam=0.001, standardization=False, tol=1e-5)
     label = F.col("churned").cast("double").alias("label")
-    model = learner.fit(training.select(_features(), label, "count"))
+    model = learner.fit(training.select(_features(F.col("crowding")), label, "count"))
     model.write().overwrite().save(model_path)
 
 
-def predict_churn(activity: DataFrame, model_path: str) -> DataFrame:
-    """Add the stored model's ``churn_probability`` to rows of ``customer_activity``."""
-    scored = LogisticRegressionModel.load(model_path).transform(activity.select("*", _features()))
+def predict_churn(activity: DataFrame, model_path: str, crowding: float = 0.0) -> DataFrame:
+    """Add the stored model's ``churn_probability`` for a period of that ``crowding``."""
+    described = activity.select("*", _features(F.lit(crowding)))
+    scored = LogisticRegressionModel.load(model_path).transform(described)
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return scored.select(*activity.columns, probability.alias("churn_probability"))
 
 
-def _features() -> Column:
-    values = [F.col("quiet_days") / _MEMORY_DAYS, *map(F.log1p, _FEATURES)]
-    return array_to_vector(F.array(values)).alias("features")
+def _features(crowding: Column) -> Column:
+    activity = [F.log1p(F.col(name) / _PARTS_OF_A_DAY) for name in _LOOKBACK_DAYS]
+    return array_to_vector(F.array(crowding, F.log1p("recency_days"), *activity)).alias("features")

@@ -1,107 +1,75 @@
-"""Daily demand per product: a smoothed weekly level, spread over the days of the week.
+"""Daily demand per product: the usual size of a day, times the product's usual share of a day.
 
-The level is an exponentially weighted mean of past weeks; how fast it forgets is chosen by a
-backtest. A product's weekday shares lean on those of all products until it has enough sales. Peak
-days count as if they had been of ordinary size.
+All of history counts, with weights that fade. Sizes enter by their weighted median and products by
+their share of each day, so a day of any size has the say of one day. A day without any sale is
+taken as closed, and says nothing.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from fechadia.functions.money import sum_or_zero
-from fechadia.models.peaks import HISTORY_WEEKS, peak_days
+from fechadia.schemas import INT, record
+from fechadia.storage.datasets import literal_frame
 from fechadia.storage.workspace import checkpointed
 
-HALF_LIVES_IN_WEEKS = (16, 8, 4, 2, 1)
+# Shares add up as integers, so that the same history gives the same forecast.
+_PARTS_OF_A_DAY = 2**52
+_DAY_WEIGHT = record(day=INT, parts_per_sale=DoubleType())
 
-_BACKTEST_WEEKS = 4
-# A product's own weekday shares weigh as much as the common ones once it has this many sales.
-_WEEKDAY_PRIOR_SALES = 2_000
-# Fractions of a sale add up as integers, so that the same history gives the same forecast.
-_PARTS_OF_A_SALE = 2**16
 
-
-def forecast_demand(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def forecast_demand(
+    sales: DataFrame, cutoff: date, horizon_days: int, half_life_days: int = 28
+) -> DataFrame:
     """Per product sold before ``cutoff`` and day from it on, the ``forecast`` number of sales.
 
     Beside it stand the ``actual`` number, and the ``naive`` forecast that repeats the last week.
     Sales from the cutoff on affect ``actual`` alone.
     """
-    daily, day = _daily_demand(sales, cutoff, horizon_days), F.col("day")
-    recent = F.col("weeks_ago").between(1, HISTORY_WEEKS)
-    by_weekday = F.array([_usual_demand(recent & (F.pmod(day, 7) == n)) for n in range(7)])
-    by_day = [sum_or_zero(F.when(day == n, F.col("demand"))) for n in range(-7, horizon_days)]
-
-    weeks, common = daily.where(recent).agg(F.max("weeks_ago"), by_weekday).first()
-    weeks = weeks or 1
-    common_shares = F.lit([(sold + 1) / (sum(common) + 7) for sold in common])
-    products = daily.groupBy("produto_id").agg(
-        F.min(day).alias("first_day"),
-        _weekly_level(_best_half_life(daily, weeks), 1, weeks).alias("level"),
-        by_weekday.alias("by_weekday"),
-        _usual_demand(recent).alias("sold"),
-        F.array(by_day).alias("from_last_week"),
-    )
-
-    ahead = products.where(F.col("first_day") < 0).withColumn(
-        "day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))
+    day, demand = F.col("day"), F.col("count")
+    daily = checkpointed(
+        sales.dropna(subset=["produto_id"])
+        .where(F.col("data_venda") < cutoff + timedelta(horizon_days))
+        .groupBy("produto_id", F.datediff("data_venda", F.lit(cutoff)).alias("day"))
+        .count()
     )
-    weekday = day % 7
-    share = (F.col("by_weekday")[weekday] + _WEEKDAY_PRIOR_SALES * common_shares[weekday]) / (
-        F.col("sold") + _WEEKDAY_PRIOR_SALES
+    # The calendar bounds the sizes and the weights: they have one short row per day.
+    sizes = dict(sorted(daily.where(day < 0).groupBy(day).agg(F.sum(demand)).collect()))
+    usual_sizes, parts_per_sale = _usual_week(sizes or {-1: 1}, half_life_days)
+    weights = literal_frame(sales.sparkSession, zip(sizes, parts_per_sale), _DAY_WEIGHT)
+
+    by_day = [sum_or_zero(F.when(day == n, demand)) for n in range(-7, horizon_days)]
+    products = (
+        daily.join(F.broadcast(weights), "day", "left")
+        .groupBy("produto_id")
+        .agg(
+            (F.sum(F.floor(demand * F.col("parts_per_sale"))) / _PARTS_OF_A_DAY).alias("share"),
+            F.array(by_day).alias("from_last_week"),
+        )
+        .dropna(subset=["share"])
     )
+    ahead = products.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
     return ahead.select(
         "produto_id",
         F.date_add(F.lit(cutoff), day).alias("data_venda"),
         F.col("from_last_week")[day + 7].alias("actual"),
-        F.col("from_last_week")[weekday].alias("naive"),
-        (F.col("level") * share).alias("forecast"),
+        F.col("from_last_week")[day % 7].alias("naive"),
+        (F.col("share") * F.lit(usual_sizes)[day % 7]).alias("forecast"),
     )
 
 
-def _daily_demand(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Per product and ``day`` from the cutoff, its ``demand``, and that of an ``ordinary`` day."""
-    day, demand = F.datediff("data_venda", F.lit(cutoff)), F.count("*")
-    peaks = peak_days(sales, cutoff)
-    multiples = [F.when(F.col("data_venda") == peak, peaks[peak]) for peak in peaks]
-    return checkpointed(
-        sales.dropna(subset=["produto_id"])
-        .where(F.col("data_venda") < cutoff + timedelta(horizon_days))
-        .groupBy("produto_id", "data_venda")
-        .agg(
-            day.alias("day"),
-            (-F.floor(day / 7)).alias("weeks_ago"),
-            demand.alias("demand"),
-            (demand / F.coalesce(*multiples, F.lit(1.0))).alias("ordinary"),
-        )
-    )
-
-
-def _usual_demand(where: Column, weight: Column | int = 1) -> Column:
-    """Aggregate: the weighted ``ordinary`` demand of the days that meet ``where``."""
-    parts = F.floor(F.col("ordinary") * weight * _PARTS_OF_A_SALE)
-    return sum_or_zero(F.when(where, parts)) / _PARTS_OF_A_SALE
-
-
-def _weekly_level(half_life: int, newest: int, oldest: int) -> Column:
-    """Aggregate: weighted mean demand of the weeks ``newest`` to ``oldest`` ago, empty ones too."""
-    decay, age = 0.5 ** (1 / half_life), F.col("weeks_ago") - newest
-    weights = sum(decay**weeks for weeks in range(oldest - newest + 1))
-    return _usual_demand(age.between(0, oldest - newest), F.pow(decay, age)) / weights
-
-
-def _best_half_life(daily: DataFrame, weeks: int) -> int:
-    """The half-life that would have forecast the last weeks of history best."""
-    if weeks <= _BACKTEST_WEEKS:
-        return HALF_LIVES_IN_WEEKS[0]
-    happened = _usual_demand(F.col("weeks_ago").between(1, _BACKTEST_WEEKS)) / _BACKTEST_WEEKS
-
-    def miss(half_life: int) -> Column:
-        forecast = _weekly_level(half_life, _BACKTEST_WEEKS + 1, weeks)
-        return ((forecast - happened) ** 2).alias(f"miss_{half_life}")
-
-    misses = daily.groupBy("produto_id").agg(*map(miss, HALF_LIVES_IN_WEEKS)).drop("produto_id")
-    errors = misses.groupBy().sum().first()
-    return HALF_LIVES_IN_WEEKS[errors.index(min(errors))]
+def _usual_week(sizes: Mapping[int, int], half_life_days: int) -> tuple[list[float], list[float]]:
+    """The usual size of the seven days from the cutoff, and what a sale of each past day weighs."""
+    days, sold = np.array(list(sizes.items())).T
+    fading = 0.5 ** ((days.max() - days) / half_life_days)
+    pattern = np.array([np.median(own) if len(own := sold[days % 7 == n]) else 0 for n in range(7)])
+    levels = sold / pattern[days % 7]
+    ascending = np.argsort(levels)
+    level = levels[ascending[np.searchsorted(np.cumsum(fading[ascending]), fading.sum() / 2)]]
+    say = fading * pattern[days % 7]
+    return (level * pattern).tolist(), (_PARTS_OF_A_DAY * say / say.sum() / sold).tolist()

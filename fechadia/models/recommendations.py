@@ -1,27 +1,34 @@
-"""Recommendations by item-based nearest neighbours (Deshpande and Karypis, 2004).
+"""Recommendations by alternating least squares on implicit feedback (Hu et al., ICDM 2008).
 
-Two products are similar if the same people buy them. The model is two tables of catalogue size:
-each product's most similar products, and all products by popularity.
+The model is a short vector of ``factors`` for every customer and product, learned from the whole
+history. No pair of products is ever formed, and every product is scored for every customer.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, FloatType
 
-from fechadia.operators.baskets import both_ways, pair_counts
 from fechadia.operators.ordered import global_running_sums, top_per_group
-from fechadia.operators.skew import lookup_join
+from fechadia.operators.skew import lookup_join, measured_bytes
 from fechadia.schemas import LONG, record
 from fechadia.session import shuffle_width
-from fechadia.storage.datasets import publish, read_published
+from fechadia.storage.datasets import empty_frame, publish, read_published
 from fechadia.storage.workspace import checkpointed
 
-_NEIGHBOUR = record(produto_id=LONG, other_id=LONG, similarity=DoubleType())
-_POPULAR = record(rank=LONG, produto_id=LONG)
-
-# Popularity only orders the products about which a customer's neighbours say nothing.
-_POPULARITY_WEIGHT = 1e-4
-_VOTE_UNIT = 1e-12
+_FACTORS = {
+    key: record(**{key: LONG}, factors=ArrayType(FloatType())) for key in (
+        "cliente_id", "produto_id"
+    )
+}
+_OFFER = "cliente_id long, produto_id long, score double"
+_PURCHASES_PER_BLOCK = 100_000
+_SCORES_AT_ONCE = 2_000_000
 
 
 def purchase_history(sales: DataFrame) -> DataFrame:
@@ -30,54 +37,79 @@ def purchase_history(sales: DataFrame) -> DataFrame:
     return taken.groupBy("cliente_id", "produto_id").agg(F.count("*").alias("purchases"))
 
 
-def train_recommender(history: DataFrame, model_path: str, neighbours: int = 20) -> None:
-    """Learn each product's ``neighbours`` by the cosine of their sets of buyers, and store them."""
-    # A customer's list names each product once, so the catalogue bounds it.
-    products = F.sort_array(F.collect_list("produto_id")).alias("products")
-    owned = history.groupBy("cliente_id").agg(products)
-    buyers = checkpointed(history.groupBy("produto_id").agg(F.count("*").alias("buyers")))
-    cosine = F.col("together") / (F.sqrt("buyers") * F.sqrt("other_buyers"))
-    similar = (
-        both_ways(pair_counts(owned))
-        .join(buyers, "produto_id")
-        .join(buyers.toDF("other_id", "other_buyers"), "other_id")
-        .select("produto_id", "other_id", cosine.alias("similarity"))
-    )
-    nearest = top_per_group(similar, "produto_id", [F.desc("similarity"), "other_id"], neighbours)
-    publish(nearest.select(_NEIGHBOUR.names), f"{model_path}/neighbours")
-    ranked = global_running_sums(buyers, [F.desc("buyers"), "produto_id"], {"rank": F.lit(1)})
-    publish(ranked.select(_POPULAR.names), f"{model_path}/popular")
+def train_recommender(history: DataFrame, model_path: str, rank: int = 16, steps: int = 8) -> None:
+    """Learn ``rank`` factors per customer and per product, and store them as two tables."""
+    spark, size = history.sparkSession, history.count()
+    if not size:
+        for key, schema in _FACTORS.items():
+            publish(empty_frame(spark, schema), f"{model_path}/{key}")
+        return
 
+    # The learner takes 32-bit ids, so customers and products are numbered first.
+    numbers = {key: _numbered(history, key) for key in _FACTORS}
+    rated = history.withColumn("rating", F.log1p("purchases"))
+    for key, role in zip(_FACTORS, ("user", "item")):
+        rated = lookup_join(rated, numbers[key].toDF(key, role), key, "inner")
+    blocks = min(size // _PURCHASES_PER_BLOCK + 2, shuffle_width(spark))
+    learner = ALS(rank=rank, maxIter=steps, implicitPrefs=True, alpha=4.0, regParam=0.1, seed=0)
+    model = learner.setNumBlocks(blocks).fit(rated)
+    for key, factors in zip(_FACTORS, (model.userFactors, model.itemFactors)):
+        named = factors.join(numbers[key], "id").select(key, F.col("features").alias("factors"))
+        publish(named, f"{model_path}/{key}")
 
-def recommend(history: DataFrame, model_path: str, k: int) -> DataFrame:
+
+def recommend(
+    history: DataFrame, model_path: str, k: int, slice_bytes: int = 64 << 20
+) -> DataFrame:
     """For each customer, the ``k`` unbought products with the best ``score``, or all if fewer.
 
-    A product scores its similarity to each bought one. To fill up, a customer with n products is
-    also offered the n + k most popular, of which at least k are new to them.
+    The products' factors are measured and sent to the tasks in slices of about ``slice_bytes``.
+    Only each slice's best ``k`` leave a task.
     """
     spark = history.sparkSession
-    neighbours = read_published(spark, f"{model_path}/neighbours", _NEIGHBOUR)
-    popular = read_published(spark, f"{model_path}/popular", _POPULAR)
-
-    # Votes far outnumber purchases. Cast where their customer is, they need no shuffle.
-    history = history.repartition(shuffle_width(spark), "cliente_id")
-    similar = lookup_join(history, neighbours, "produto_id", "inner").select(
-        "cliente_id",
-        F.col("other_id").alias("produto_id"),
-        (F.col("similarity") * F.log1p("purchases")).alias("vote"),
-    )
-    rank = F.explode(F.sequence(F.lit(1).cast(LONG), F.col("count") + k)).alias("rank")
-    ranks = history.groupBy("cliente_id").count().select("cliente_id", rank)
-    fillers = lookup_join(ranks, popular, "rank", "inner").select(
-        "cliente_id", "produto_id", _POPULARITY_WEIGHT / F.col("rank")
-    )
-    # Votes add up as integers, so that ties don't depend on the order in which tasks finish.
-    votes = similar.union(fillers).withColumn("vote", F.ceil(F.col("vote") / _VOTE_UNIT))
-    candidates = (
-        votes.unionByName(history, allowMissingColumns=True)
-        .groupBy("cliente_id", "produto_id")
-        .agg((F.sum("vote") * _VOTE_UNIT).alias("score"), F.count("purchases").alias("bought"))
-        .where(F.col("bought") == 0)
+    customers, products = (
+        read_published(spark, f"{model_path}/{key}", schema) for key, schema in _FACTORS.items()
     )
-    best = top_per_group(candidates, "cliente_id", [F.desc("score"), "produto_id"], k)
+    n_slices = measured_bytes(products) // slice_bytes + 1
+    offers = []
+    for number in range(n_slices):
+        in_slice = F.pmod(F.xxhash64("produto_id"), n_slices) == number
+        # The slice bounds a customer's list, also that of the walk-in account.
+        bought = history.where(in_slice).groupBy("cliente_id").agg(F.collect_list("produto_id"))
+        tastes = customers.join(bought.toDF("cliente_id", "bought"), "cliente_id", "left")
+        offers.append(_best_of_slice(tastes, products.where(in_slice).toArrow(), k))
+    order = [F.desc("score"), "produto_id"]
+    best = top_per_group(reduce(DataFrame.union, offers), "cliente_id", order, k)
     return best.select("cliente_id", "place", "produto_id", "score")
+
+
+def _numbered(history: DataFrame, key: str) -> DataFrame:
+    counted = global_running_sums(history.select(key).distinct(), [key], {"id": F.lit(1)})
+    return checkpointed(counted.select(key, F.col("id").cast("int")))
+
+
+def _best_of_slice(tastes: DataFrame, products: pa.Table, k: int) -> DataFrame:
+    products = products.sort_by("produto_id")
+    ids, factors = products["produto_id"].to_numpy(), np.array(products["factors"].to_pylist())
+    k = min(k, len(ids))
+
+    def best(rows: pa.RecordBatch) -> pa.RecordBatch:
+        # Rounding keeps noise in the last bits from deciding ties.
+        scores = (np.stack(rows["factors"].to_numpy(False)) @ factors.T).round(6)
+        bought = rows["bought"].flatten().to_numpy()
+        places = np.minimum(np.searchsorted(ids, bought), len(ids) - 1)
+        known = ids[places] == bought
+        scores[rows["bought"].value_parent_indices().to_numpy()[known], places[known]] = -np.inf
+        least = np.partition(scores, -k, axis=1)[:, [-k]]
+        ahead, tied = scores > least, scores == least
+        chosen = ahead | tied & (np.cumsum(tied, axis=1) <= k - ahead.sum(axis=1, keepdims=True))
+        row, column = np.nonzero(chosen & np.isfinite(scores))
+        columns = [rows["cliente_id"].take(row), ids[column], scores[row, column]]
+        return pa.record_batch(columns, ["cliente_id", "produto_id", "score"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = _SCORES_AT_ONCE // (len(ids) + 1) + 1
+        for batch in batches:
+            yield from (best(batch.slice(at, step)) for at in range(0, len(batch), step) if k)
+
+    return tastes.mapInArrow(score, _OFFER)

@@ -33,16 +33,19 @@ def customer_habits(sales: DataFrame) -> DataFrame:
 def train_segments(habits: DataFrame, model_path: str, segments: int = 5, seed: int = 0) -> None:
     """Learn up to ``segments`` segments and store them as a table of one ``SEGMENT`` row each."""
     logs = _logarithms()
-    customers, spreads = habits.agg(F.count("*"), F.array(*map(F.stddev_pop, logs))).first()
+    # The computed spread of a constant can be rounding noise, which would become a huge weight.
+    spread = [F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0) for x in logs]
+    figures = habits.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(spread))
+    customers, means, spreads = figures.first()
     model = []
     if customers:
         weights = [1 / spread if spread else 0.0 for spread in spreads]
-        point = F.array(*[value * weight for value, weight in zip(logs, weights)])
+        point = F.array([(x - mean) * weight for x, mean, weight in zip(logs, means, weights)])
         # The block solver fails when there are fewer different points than segments.
         learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
         fitted = learner.fit(habits.select(array_to_vector(point).alias("features")))
         model = [
-            (segment, (centre * spreads).tolist(), weights)
+            (segment, (centre * spreads + means).tolist(), weights)
             for segment, centre in enumerate(fitted.clusterCenters())
         ]
     publish(literal_frame(habits.sparkSession, model, SEGMENT), model_path)

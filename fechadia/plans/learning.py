@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fechadia.models import anomalies, churn, demand, recommendations, segments
-from fechadia.models.peaks import peak_days
 from fechadia.sources.tables import read_table
 from fechadia.storage.workspace import checkpointed, new_folder
 
@@ -25,11 +24,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted chance of not buying in the last quarter, beside what happened."""
-    sales, model_path = read_table(spark, data_dir, "vendas"), new_folder(spark, "churn-model")
-    peaks = peak_days(sales, LAST_QUARTER)
-    churn.train_churn(sales, LAST_QUARTER, LAST_QUARTER_DAYS, model_path, peaks)
-    activity = churn.customer_activity(sales, LAST_QUARTER, LAST_QUARTER_DAYS, peaks)
-    predicted = churn.predict_churn(activity, model_path)
+    days = checkpointed(churn.buying_days(read_table(spark, data_dir, "vendas")))
+    question = days, LAST_QUARTER, LAST_QUARTER_DAYS, churn.daily_buyers(days, LAST_QUARTER)
+    model_path = new_folder(spark, "churn-model")
+    churn.train_churn(churn.training_examples(*question), model_path)
+    predicted = churn.predict_churn(churn.customer_activity(*question), model_path)
     return predicted.select("cliente_id", "recency_days", "churned", "churn_probability")
 
 

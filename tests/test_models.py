@@ -8,10 +8,19 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from fechadia.models import segments
+from fechadia.models import anomalies, churn, demand, recommendations, segments
 from fechadia.plans import learning
 from fechadia.plans.learning import LAST_QUARTER
-from tests.support import assert_rows, rows_of, sale, sales_frame, sql_rows, write_tables
+from fechadia.sources.tables import TABLES, read_table
+from tests.support import (
+    assert_rows,
+    register_frame,
+    rows_of,
+    sale,
+    sales_frame,
+    sql_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["awkward_dir", "larger_dir"])
@@ -30,7 +39,9 @@ def peak_day_dir(tmp_path_factory, larger_dir):
     """A third of all sales fall on one day of the history."""
     sales = sql_rows(larger_dir, "FROM vendas")
     sales[::3] = [(*row[:4], date(2023, 8, 15), row[5]) for row in sales[::3]]
-    return write_tables(tmp_path_factory.mktemp("peak"), {"vendas": sales})
+    return write_tables(
+        tmp_path_factory.mktemp("peak"), dict.fromkeys(TABLES, []) | {"vendas": sales}
+    )
 
 
 def area_under_roc(scores, outcomes):
@@ -73,6 +84,33 @@ def test_the_stored_segments_take_new_customers(spark, tmp_path):
     assert small == new_small != new_large
 
 
+def test_a_constant_habit_does_not_collapse_the_segments(spark, tmp_path):
+    habits = spark.range(23_000, numPartitions=7).selectExpr(
+        "6 AS sale_days", "1.0D + id % 4597 AS mean_valor", "1.0D AS rows_per_day"
+    )
+    uneven = habits.where("hash(id) % 3 <> 0")
+    segments.train_segments(uneven, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).first().weights[::2] == [0, 0]
+    found = segments.assign_segments(uneven, str(tmp_path)).toPandas()
+    logs = np.log1p(found.mean_valor)
+    assert set(found.segment) == set(range(5))
+    assert (logs - logs.groupby(found.segment).transform("mean")).var() <= logs.var() / 2
+
+
+def test_churn_learns_from_the_outcomes_of_all_sales_even_with_a_peak(spark, peak_day_dir):
+    days = churn.buying_days(read_table(spark, peak_day_dir, "vendas"))
+    examples = churn.training_examples(
+        days, LAST_QUARTER, 92, churn.daily_buyers(days, LAST_QUARTER)
+    )
+    outcomes = f"""
+        SELECT cliente_id, cutoff, NOT bool_or(data_venda BETWEEN cutoff AND cutoff + 91)
+        FROM vendas, (SELECT DATE '{LAST_QUARTER}' - unnest([92, 138, 184]) AS cutoff)
+        WHERE cliente_id IS NOT NULL GROUP BY 1, 2 HAVING min(data_venda) < cutoff"""
+    assert_rows(
+        examples.select("cliente_id", "cutoff", "churned"), sql_rows(peak_day_dir, outcomes)
+    )
+
+
 def test_every_earlier_customer_gets_an_outcome_and_a_probability(spark, data_dir):
     outcomes = f"""
         SELECT cliente_id,
@@ -127,6 +165,20 @@ def test_demand_is_forecast_from_history_alone(spark, larger_dir, history_only_d
     assert_rows(blind.drop("actual"), rows_of(forecasts.drop("actual")))
 
 
+def test_old_sales_count_and_the_size_of_one_day_does_not(spark):
+    def forecast(peak):
+        days = [LAST_QUARTER - timedelta(weeks=60 + n) for n in range(5)]
+        sales = [
+            sale(product=product, day=day)
+            for day in days + days[:1] * peak
+            for product in (1, 1, 2)
+        ]
+        rows = demand.forecast_demand(sales_frame(spark, *sales), LAST_QUARTER, 1)
+        return dict(rows.select("produto_id", "forecast").collect())
+
+    assert [forecast(peak) for peak in (0, 2, 100)] == [pytest.approx({1: 2, 2: 1})] * 3
+
+
 def bought_before_and_after(data_dir):
     before, after = defaultdict(set), defaultdict(set)
     for row in sql_rows(data_dir, "SELECT cliente_id, produto_id, data_venda FROM vendas"):
@@ -165,6 +217,24 @@ def test_recommendations_come_from_history_alone_and_beat_popularity(
     assert_rows(learning.product_recommendations(spark, history_only_dir), offers)
 
 
+def test_scoring_the_products_in_slices_gives_the_same_offers(spark, tmp_path, sample_dir):
+    history = recommendations.purchase_history(read_table(spark, sample_dir, "vendas"))
+    recommendations.train_recommender(history, str(tmp_path))
+    at_once = rows_of(recommendations.recommend(history, str(tmp_path), 5))
+    assert_rows(recommendations.recommend(history, str(tmp_path), 5, slice_bytes=3000), at_once)
+
+
+def test_an_amount_without_a_known_product_is_judged_against_all_sales(spark, tmp_path):
+    usual = [sale(n, product=[10, None][n % 2], amount=f"{40 + n % 20}.00") for n in range(200)]
+    anomalies.train_anomaly_model(sales_frame(spark, *usual), register_frame(spark), str(tmp_path))
+    cases = [(product, amount) for product in (None, 99) for amount in ("50.00", "201782.00")]
+    sales = sales_frame(spark, *[sale(n, 1, *case) for n, case in enumerate(cases)])
+    scores = [
+        row.anomaly_score for row in sorted(anomalies.score_sales(sales, str(tmp_path)).collect())
+    ]
+    assert min(scores[1::2]) > max(scores[::2]) + 10
+
+
 def test_every_sale_gets_a_finite_anomaly_score(spark, data_dir):
     scored = learning.sale_anomaly_scores(spark, data_dir).collect()
     sales = sql_rows(data_dir, "SELECT * EXCLUDE (recebido_em) FROM vendas")
