@@ -18,6 +18,12 @@ def require_none(offenders: DataFrame, problem: str) -> None:
         raise DataCheckError(f"{problem}, for example: {[row.asDict() for row in examples]}")
 
 
+def require_same_rows(one: DataFrame, other: DataFrame, problem: str) -> None:
+    """Raise ``DataCheckError`` unless two tables without repeated rows are equal."""
+    unpaired = one.union(other).groupBy(one.columns).count().where("count <> 2")
+    require_none(unpaired.drop("count"), problem)
+
+
 def require_present(spark: SparkSession, path: str) -> None:
     """Raise ``ValueError`` if nothing is at ``path``, which would otherwise count as empty."""
     if not Location(spark, path).exists():
@@ -25,15 +31,25 @@ def require_present(spark: SparkSession, path: str) -> None:
 
 
 def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
-    """Raise ``ValueError`` if one of ``outputs`` holds an input or another, or lies in an input."""
+    """Raise ``ValueError`` if one of ``outputs`` holds an input or another, or lies in an input.
+
+    An input may be a name pattern, which stands for all that it matches now or could match later.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+
+    def absolute(path: str) -> str:
+        return Location(spark, path).absolute().rstrip("/")
 
-    def as_folders(paths: Sequence[str]) -> list[str]:
-        return [f"{Location(spark, path).absolute().rstrip('/')}/" for path in paths]
+    def fits(name: str, part: str) -> bool:
+        return name == part or hadoop.GlobPattern(part).matches(name)
 
-    read, written = as_folders(inputs), as_folders(outputs)
-    for output, other in [*permutations(written, 2), *product(written, read)]:
-        if other.startswith(output):
+    written = list(map(absolute, outputs))
+    for output, other in permutations(written, 2):
+        if f"{other}/".startswith(f"{output}/"):
             raise ValueError(f"writing {output} would replace {other}")
-    for output, other in product(written, read):
-        if output.startswith(other):
-            raise ValueError(f"writing {output} would change the input {other}")
+    read = [absolute(choice) for path in inputs for choice in hadoop.GlobExpander.expand(path)]
+    for output, pattern in product(written, read):
+        names, parts = output.split("/"), pattern.split("/")
+        if all(map(fits, names, parts)):
+            harm = "replace" if len(names) <= len(parts) else "change the input"
+            raise ValueError(f"writing {output} would {harm} {pattern}")

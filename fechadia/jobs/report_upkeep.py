@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from fechadia.functions.figures import FigureNames
-from fechadia.jobs.checks import require_none, require_separate
+from fechadia.jobs.checks import require_same_rows, require_separate
 from fechadia.operators.reconciliation import report_days
 from fechadia.operators.register import late_registered_names
 from fechadia.operators.summaries import customer_summary
@@ -81,6 +81,5 @@ def convert_report_to_parquet(
     source = read_published(spark, csv_path, schema, "csv")
     publish(source, parquet_path)
     copy = read_published(spark, parquet_path, schema)
-    both = report_days(source, names).union(report_days(copy, names))
-    unpaired = both.groupBy(both.columns).count().where(F.col("count") != 2)
-    require_none(unpaired.drop("count"), "the Parquet copy differs from the CSV report")
+    days = report_days(source, names), report_days(copy, names)
+    require_same_rows(*days, "the Parquet copy differs from the CSV report")

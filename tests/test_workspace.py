@@ -2,6 +2,7 @@ from unittest import mock
 
 import pytest
 
+from fechadia.jobs.checks import require_separate
 from fechadia.session import session_default, session_setting
 from fechadia.storage.filesystem import ScratchFolder
 from fechadia.storage.workspace import new_folder, workspace_root
@@ -47,3 +48,14 @@ def test_a_default_yields_to_the_sessions_own_setting_and_leaves_no_trace(spark)
     with session_setting(spark, key, "2m"), session_default(spark, key, "16k"):
         assert spark.conf.get(key) == "2m"
     assert spark.conf.get(key, None) is None
+
+
+@pytest.mark.parametrize("pattern", ["g/*/*.txt", "g/*", "g/[a-c]/v.txt", "{g/a,h}/v.txt", "?"])
+def test_an_output_that_a_pattern_reaches_is_refused(spark, tmp_path, pattern):
+    with pytest.raises(ValueError, match="writing"):
+        require_separate(spark, [f"{tmp_path}/{pattern}"], [f"{tmp_path}/g/a"])
+
+
+@pytest.mark.parametrize("pattern", ["g/*.txt", "g/[b-c]/v.txt", "{g/b,h}/v.txt", "g/ab"])
+def test_an_output_beside_a_pattern_is_accepted(spark, tmp_path, pattern):
+    require_separate(spark, [f"{tmp_path}/{pattern}"], [f"{tmp_path}/g/a"])
