@@ -1,6 +1,8 @@
 """Text expressions for cleaning and comparing names."""
 
+import string
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -12,12 +14,11 @@ _DIGEST_LENGTH = 64
 def tidy_name(name: Column) -> Column:
     """``name`` with composed accents, one space between words and none outside; null if blank."""
 
-    # Spark has no Unicode normalisation, so this one step runs in Python, in Arrow batches.
     @F.pandas_udf("string")
     def composed(names: pd.Series) -> pd.Series:
         return names.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
 
-    return composed(F.nullif(_single_spaced(name), F.lit("")))
+    return F.nullif(_single_spaced(_unless_ascii(composed, name, name)), F.lit(""))
 
 
 def normalized_name(name: Column) -> Column:
@@ -26,14 +27,18 @@ def normalized_name(name: Column) -> Column:
     @F.pandas_udf("string")
     def lower_without_marks(names: pd.Series) -> pd.Series:
         def fold(text: str) -> str:
-            if text.isascii():
-                return text.lower()
             parts = unicodedata.normalize("NFD", text.lower())
             return "".join(part for part in parts if unicodedata.category(part)[0] != "M")
 
         return names.map(fold, na_action="ignore")
 
-    return _single_spaced(lower_without_marks(name))
+    lowered = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    return _single_spaced(_unless_ascii(lower_without_marks, name, lowered))
+
+
+def _unless_ascii(in_python: Callable[[Column], Column], text: Column, if_ascii: Column) -> Column:
+    """Spark has no Unicode normalisation, but only texts beyond ASCII need Python's."""
+    return F.coalesce(in_python(F.when(F.octet_length(text) > F.length(text), text)), if_ascii)
 
 
 def _single_spaced(text: Column) -> Column:

@@ -28,6 +28,11 @@ def expose_report(spark: SparkSession, table: str, path: str, schema: StructType
     discover_new_days(spark, table)
 
 
+def withdraw_report(spark: SparkSession, table: str) -> None:
+    """Take the name that ``expose_report`` declared out of the catalog. The files stay."""
+    spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
+
+
 def discover_new_days(spark: SparkSession, table: str) -> None:
     """Make the folders and files published since the last call visible in ``table``."""
     spark.catalog.recoverPartitions(table)

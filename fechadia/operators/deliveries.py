@@ -98,15 +98,17 @@ def redeliveries(lines: DataFrame) -> DataFrame:
 
 
 def cut_files(lines: DataFrame) -> DataFrame:
-    """The files whose lines are just the first lines of a longer one, as after a broken transfer.
+    """The files that are just the beginning of a longer one, as after a broken transfer.
 
-    ``completed_by`` is the longest such file, then the last by name. Only files that share their
-    first line with one of another length are compared: a running digest stands for each of a
-    file's beginnings, so files meet by a join and never in pairs.
+    The break may lie inside a line, once the first line is whole. ``completed_by`` is the longer
+    file with the most lines, then the last by name. Only files that share their first line with one
+    of another size are compared: a running digest stands for all that precedes a line, so files
+    meet by a join and never in pairs.
     """
     opening = F.min_by(F.xxhash64("texto"), "linha_id").alias("opening")
-    files = checkpointed(lines.groupBy("arquivo").agg(F.count("*").alias("lines"), opening))
-    openings = files.groupBy("opening").agg((F.min("lines") < F.max("lines")).alias("uneven"))
+    size = F.sum(F.octet_length("texto") + 1).alias("size")
+    files = checkpointed(lines.groupBy("arquivo").agg(size, opening))
+    openings = files.groupBy("opening").agg((F.min("size") < F.max("size")).alias("uneven"))
     suspects = checkpointed(files.join(openings.where("uneven"), "opening", "semi"))
     running = running_sums(
         checkpointed(_line_words(lines, suspects)),
@@ -115,21 +117,30 @@ def cut_files(lines: DataFrame) -> DataFrame:
         block=F.shiftright("line_no", _LINE_BLOCK_BITS),
         sums={"lines": F.lit(1)} | {f"sum_{word}": F.col(word) for word in _WORDS},
     )
-    beginnings = running.withColumn("digest", F.array("lines", *[f"sum_{w}" for w in _WORDS]))
-    is_whole = F.col("lines") == F.col("lines_overall")
-    longest = beginnings.where(~is_whole).groupBy("digest").agg(
-        F.max_by("arquivo", F.struct("lines_overall", "arquivo")).alias("completed_by"),
-        F.max("lines_overall").alias("completed_lines"),
+    preceding = F.array("lines", *[F.col(f"sum_{word}") - F.col(word) for word in _WORDS])
+    placed = running.select("arquivo", "lines", "lines_overall", "texto", preceding.alias("digest"))
+    is_last = F.col("lines") == F.col("lines_overall")
+    endings = checkpointed(placed.where(is_last))
+
+    cuts = endings.select("digest", F.length("texto").alias("cut")).distinct()
+    rest = F.length("texto") - F.col("cut")
+    goes_on = ((rest == 0) & ~is_last) | ((rest > 0) & (F.col("lines") > 1))
+    longest = (
+        placed.join(cuts, "digest")
+        .where(goes_on)
+        .groupBy("digest", F.left("texto", "cut").alias("texto"))
+        .agg(
+            F.max_by("arquivo", F.struct("lines_overall", "arquivo")).alias("completed_by"),
+            F.max("lines_overall").alias("completed_lines"),
+        )
     )
-    return (
-        beginnings.where(is_whole)
-        .join(longest, "digest")
-        .select("arquivo", F.col("lines").alias("line_count"), "completed_by", "completed_lines")
+    return endings.join(longest, ["digest", "texto"]).select(
+        "arquivo", F.col("lines").alias("line_count"), "completed_by", "completed_lines"
     )
 
 
 def _line_words(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """For each line of ``files``, its ``line_no`` and the ``_WORDS`` of its number and text."""
+    """Each line of ``files``, with its ``line_no`` and the ``_WORDS`` of its number and text."""
 
     def word(index: int) -> Column:
         digits = F.substring("sha", index * _HEX_DIGITS_PER_WORD + 1, _HEX_DIGITS_PER_WORD)
@@ -145,4 +156,4 @@ def _line_words(lines: DataFrame, files: DataFrame) -> DataFrame:
         name="line_no",
     )
     hashed = numbered.withColumn("sha", F.sha2(F.concat_ws(":", "line_no", "texto"), 256))
-    return hashed.select("arquivo", "line_no", *map(word, range(len(_WORDS))))
+    return hashed.select("arquivo", "line_no", "texto", *map(word, range(len(_WORDS))))

@@ -16,6 +16,7 @@ from fechadia.functions.money import (
     sales_total_or_zero,
     sum_or_zero,
 )
+from fechadia.operators.corrections import latest_sale_versions
 from fechadia.operators.ordered import exact_quantiles
 from fechadia.operators.skew import lookup_join
 from fechadia.schemas import AMOUNT, SALE, TOTAL
@@ -122,11 +123,12 @@ def outlying_tickets(sales: DataFrame, factor: int) -> DataFrame:
 def uncovered_refunds(sales: DataFrame) -> DataFrame:
     """The days on which a customer's refunds of a product go beyond all that they paid for it.
 
-    Only customers and products with a refund are followed, in one row per day.
+    A resent sale counts once, in its latest version. Only customers and products with a refund are
+    followed, in one row per day.
     """
     pair, cents = ["cliente_id", "produto_id"], sale_cents()
-    taken = sales.select(*pair, "data_venda", "valor").dropna()
-    refunded = checkpointed(taken.where(F.col("valor") < 0).select(pair).distinct())
+    taken = latest_sale_versions(sales).select(*pair, "data_venda", "valor").dropna()
+    refunded = checkpointed(sales.where(F.col("valor") < 0).select(pair).distinct())
     days = (
         lookup_join(taken, refunded, pair, "semi")
         .groupBy(*pair, "data_venda")
@@ -149,8 +151,7 @@ def uncovered_refunds(sales: DataFrame) -> DataFrame:
 
 def volume_alerts(
     sales: DataFrame,
-    first_day: date,
-    last_day: date,
+    first_day: date | None = None,
     grace_days: int = 2,
     weeks: int = 4,
     factor: int = 2,
@@ -158,11 +159,14 @@ def volume_alerts(
     """Each day's rows that arrived within the grace, beside what is usual for its weekday.
 
     Usual is the median over those of the ``weeks`` before that had such rows. ``alert`` is 'low' or
-    'high' beyond ``factor``. A day without any row appears too, if sales were to be expected.
+    'high' beyond ``factor``. A day without any row appears too, if sales were to be expected and
+    anything has arrived since. With ``first_day``, the days before it are left out.
     """
     day, rows, weeks_later = F.col("data_venda"), F.col("count"), F.col("weeks_later")
-    in_reach = day.between(first_day - timedelta(weeks=weeks), last_day)
-    counted = sales.where(in_reach & (arrival_delay() <= grace_days)).groupBy(day).count()
+    if first_day:
+        sales = sales.where(day >= first_day - timedelta(weeks=weeks))
+    last_arrival = sales.agg(F.max("recebido_em").cast("date")).scalar()
+    counted = sales.where(arrival_delay() <= grace_days).groupBy(day).count()
     days = (
         counted.withColumn("weeks_later", F.explode(F.lit(list(range(weeks + 1)))))
         .groupBy(F.date_add(day, 7 * weeks_later).alias("data_venda"))
@@ -173,4 +177,5 @@ def volume_alerts(
     )
     on_time, usual = F.col("on_time_rows"), F.col("usual_rows")
     alert = F.when(on_time * factor < usual, "low").when(on_time > usual * factor, "high")
-    return days.where(day.between(first_day, last_day)).withColumn("alert", alert)
+    judged = days.where((on_time > 0) | (day <= last_arrival)).withColumn("alert", alert)
+    return judged.where(day >= first_day) if first_day else judged

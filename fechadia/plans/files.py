@@ -204,7 +204,8 @@ WITH files AS (
 SELECT cut.arquivo, cut.lines AS line_count, whole.arquivo AS completed_by,
        whole.lines AS completed_lines
 FROM files cut JOIN files whole ON cut.content[1] = whole.content[1]
-WHERE cut.lines < whole.lines AND cut.content = whole.content[:cut.lines]
+WHERE cut.content <> whole.content
+  AND starts_with(array_to_string(whole.content, chr(10)), array_to_string(cut.content, chr(10)))
 QUALIFY row_number() OVER (
     PARTITION BY cut.arquivo ORDER BY whole.lines DESC, whole.arquivo DESC) = 1
 """

@@ -27,7 +27,7 @@ from fechadia.plans.common_sql import (
 from fechadia.schemas import customer_summary_schema, product_balance_schema
 from fechadia.sources.tables import read_table
 from fechadia.storage.datasets import Replace, day_folders, publish, read_published
-from fechadia.storage.workspace import new_folder
+from fechadia.storage.workspace import new_folder, stored
 
 _MID_YEAR = date(2023, 7, 1)
 
@@ -177,10 +177,13 @@ def report_table_monthly_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     day, december = F.col("data_venda"), date(2023, 12, 1)
     publish(product_balance(sales.where(day < december)), out)
     report_tables.expose_report(spark, table, out, product_balance_schema())
-    other_days = product_balance(sales.where(day.isNull() | (day >= december)))
-    publish(other_days, out, replace=Replace.WRITTEN_FOLDERS)
-    report_tables.discover_new_days(spark, table)
-    return report_tables.monthly_balance(spark, table)
+    try:
+        other_days = product_balance(sales.where(day.isNull() | (day >= december)))
+        publish(other_days, out, replace=Replace.WRITTEN_FOLDERS)
+        report_tables.discover_new_days(spark, table)
+        return stored(report_tables.monthly_balance(spark, table), "monthly-balance")
+    finally:
+        report_tables.withdraw_report(spark, table)
 
 
 REPORT_TABLE_MONTHLY_SQL_SQL = f"""
@@ -193,8 +196,8 @@ FROM {balance_sql()} GROUP BY 1, 2
 
 
 def report_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the first half-year's balance as published at mid-year with its final edition."""
-    sales = read_table(spark, data_dir, "vendas").where(F.col("data_venda") < _MID_YEAR)
+    """Compare the balance as it was published at mid-year with its final edition."""
+    sales = read_table(spark, data_dir, "vendas")
     out, schema = new_folder(spark, "balance-editions"), product_balance_schema()
     publish(product_balance(sales.where(received_before(_MID_YEAR))), f"{out}/mid-year", "csv")
     publish(product_balance(sales), f"{out}/final")
@@ -208,11 +211,11 @@ def report_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 _BOTH_EDITIONS_SQL = ", ".join(f"b.{n} AS {n}_before, a.{n} AS {n}_after" for n in PRODUCT_FIGURES)
 
 REPORT_EDITION_DIFF_SQL = f"""
-WITH half_year AS (FROM vendas WHERE data_venda < '2023-07-01')
-SELECT a.produto_id, a.data_venda, if(b.data_venda IS NULL, 'added', 'changed') AS change,
-       {_BOTH_EDITIONS_SQL}
-FROM {balance_sql("half_year")} a
-LEFT JOIN {balance_sql("(FROM half_year WHERE recebido_em < '2023-07-01')")} b
-       ON a.produto_id IS NOT DISTINCT FROM b.produto_id AND a.data_venda = b.data_venda
+SELECT a.produto_id, a.data_venda,
+       if(b.quantidade_vendas_produto IS NULL, 'added', 'changed') AS change, {_BOTH_EDITIONS_SQL}
+FROM {balance_sql()} a
+LEFT JOIN {balance_sql("(FROM vendas WHERE recebido_em < '2023-07-01')")} b
+       ON a.produto_id IS NOT DISTINCT FROM b.produto_id
+      AND a.data_venda IS NOT DISTINCT FROM b.data_venda
 WHERE a IS DISTINCT FROM b
 """

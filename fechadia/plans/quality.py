@@ -1,6 +1,5 @@
 """Questions about the soundness of the sales and the register."""
 
-from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fechadia.operators import quality
 from fechadia.operators.estimates import daily_sample
 from fechadia.plans.common_sql import MONTH_SQL, average_sql, money_sql
+from fechadia.plans.ledger import SALES_DEDUP_SQL
 from fechadia.sources.tables import read_table
 
 
@@ -124,22 +124,21 @@ def refunds_without_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFUNDS_WITHOUT_PURCHASE_SQL = f"""
-WITH refunds AS (
+WITH sales AS ({SALES_DEDUP_SQL}), refunds AS (
     SELECT cliente_id, produto_id, data_venda, {money_sql("-sum(valor)")} AS refunded
-    FROM vendas WHERE valor < 0 GROUP BY 1, 2, 3
+    FROM sales WHERE valor < 0 GROUP BY 1, 2, 3
 )
 SELECT r.*, {money_sql("sum(greatest(-valor, 0))")} AS refunded_so_far,
        {money_sql("sum(greatest(valor, 0))")} AS paid_so_far
-FROM refunds r JOIN vendas s
+FROM refunds r JOIN sales s
   ON s.cliente_id = r.cliente_id AND s.produto_id = r.produto_id AND s.data_venda <= r.data_venda
 GROUP BY 1, 2, 3, 4 HAVING refunded_so_far > paid_so_far
 """
 
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days of 2023 with under half or over twice their weekday's usual on-time rows."""
-    sales = read_table(spark, data_dir, "vendas")
-    return quality.volume_alerts(sales, date(2023, 1, 1), date(2023, 12, 31))
+    """Flag the days with under half or over twice their weekday's usual on-time rows."""
+    return quality.volume_alerts(read_table(spark, data_dir, "vendas"))
 
 
 DAILY_VOLUME_ALERTS_SQL = """
@@ -149,10 +148,10 @@ WITH counted AS (
 ), days AS (
     SELECT data_venda, coalesce(max(n) FILTER (sold = data_venda), 0) AS on_time_rows,
            median(n::DOUBLE) FILTER (sold < data_venda) AS usual_rows
-    FROM (SELECT DATE '2023-01-01' + unnest(range(365))::INT AS data_venda)
+    FROM (SELECT DISTINCT sold + unnest([0, 7, 14, 21, 28]) AS data_venda FROM counted)
     JOIN counted ON data_venda - sold IN (0, 7, 14, 21, 28) GROUP BY 1
 )
 SELECT *, CASE WHEN on_time_rows < usual_rows / 2 THEN 'low'
                WHEN on_time_rows > usual_rows * 2 THEN 'high' END AS alert
-FROM days
+FROM days WHERE on_time_rows > 0 OR data_venda <= (SELECT max(recebido_em)::DATE FROM vendas)
 """

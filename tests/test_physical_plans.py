@@ -1,11 +1,15 @@
 """What Spark is asked to do: columns read, filters pushed down, shuffles made."""
 
 import re
+from datetime import date
 
 import pytest
 
+from fechadia.operators.quality import volume_alerts
+from fechadia.operators.skew import BROADCAST_LIMIT
 from fechadia.plans.catalog import all_queries
 from fechadia.session import session_setting
+from fechadia.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -40,7 +44,8 @@ def test_the_balance_reads_four_columns_and_shuffles_partial_sums_once(plan):
 
 def test_with_a_large_register_only_daily_tallies_are_shuffled_by_customer(spark, plan):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        text = plan("customer_day_summary")
+        with session_setting(spark, BROADCAST_LIMIT, 0):
+            text = plan("customer_day_summary")
     assert shuffle_keys(text)[:2] == [["cliente_id"], ["cliente_id", "data_venda"]]
     assert "Broadcast" not in text and "data_nascimento" not in text
 
@@ -65,5 +70,7 @@ def test_best_sellers_are_cut_to_size_before_their_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan("top_products_per_day"))
 
 
-def test_a_range_of_days_reaches_the_scan(plan):
-    assert "GreaterThanOrEqual(data_venda,2022-12-04)" in plan("daily_volume_alerts")
+def test_a_range_of_days_reaches_the_scan(spark, sample_dir):
+    alerts = volume_alerts(read_table(spark, sample_dir, "vendas"), first_day=date(2023, 1, 1))
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        assert "GreaterThanOrEqual(data_venda,2022-12-04)" in physical_plan(alerts)
