@@ -20,9 +20,14 @@ from fechadia.functions.figures import CUSTOMER_FIGURES, PRODUCT_FIGURES
 from fechadia.functions.layout import sales_layout
 from fechadia.jobs.checks import require_none, require_present, require_separate
 from fechadia.jobs.daily_reports import run_daily_reports, run_validated_reports
+from fechadia.jobs.erasure import CustomerStores
 from fechadia.jobs.incremental import IncrementalReports
 from fechadia.jobs.ledger import SalesLedger
+from fechadia.jobs.period_close import PeriodJournal
+from fechadia.jobs.quarantine_replay import QuarantinedBalance
 from fechadia.jobs.report_upkeep import backfill_customer_summary, convert_report_to_parquet
+from fechadia.jobs.retention import TieredSales
+from fechadia.jobs.stored_register import StoredRegister
 from fechadia.operators.reconciliation import report_differences
 from fechadia.plans.catalog import all_queries
 from fechadia.schemas import (
@@ -66,6 +71,11 @@ _OPTIONS = {
     "every": {"help": "keep running and look this often, such as '5 minutes'"},
     "ledger": {"help": "folder of the stored sales"},
     "load": {"type": int, "help": "number of the load; offering it again does nothing"},
+    "adjustments": {"help": "corrections and cancellations in Parquet"},
+    "journal": {"help": "folder of the journal"},
+    "open_month": {"type": date.fromisoformat, "help": "YYYY-MM-DD in the first month left open"},
+    "store": {"help": "folder of the job's stored tables"},
+    "first_kept": {"type": date.fromisoformat, "help": "YYYY-MM-DD, the first day that stays"},
     "name": {"help": "a name that the command 'queries' lists"},
     "data": {"help": "folder of the Parquet tables"},
 }
@@ -186,6 +196,41 @@ def ledger_compact(spark: SparkSession, ledger: str) -> None:
     SalesLedger(spark, ledger).compact()
 
 
+def close_periods(
+    spark: SparkSession, source: str, adjustments: str, journal: str, open_month: date
+) -> None:
+    """Close the months of arrival that are still open, from typed sales and their adjustments."""
+    require_separate(spark, [source, adjustments], [journal])
+    sales = read_published(spark, source, RECEIVED_SALE)
+    corrections = read_published(spark, adjustments, ADJUSTMENT)
+    closed = PeriodJournal(spark, journal).close(sales, corrections, open_month)
+    print(f"closed {', '.join(f'{month:%Y-%m}' for month in closed) or 'nothing'}")
+
+
+def erase_customers(spark: SparkSession, store: str) -> None:
+    """Erase the deleted customers from the stored sales, summary, register and change log."""
+    require_present(spark, f"{store}/changes")
+    print(f"erased {CustomerStores(spark, store).erase_deleted()} customers")
+
+
+def replay_quarantine(spark: SparkSession, store: str) -> None:
+    """Book the readable lines of a quarantine into the product balance beside it."""
+    require_present(spark, f"{store}/quarantine")
+    QuarantinedBalance(spark, store).replay()
+
+
+def expire_sales(spark: SparkSession, store: str, first_kept: date) -> None:
+    """Move old days of the stored sales into the archive of monthly figures."""
+    require_present(spark, f"{store}/store")
+    print(f"expired {len(TieredSales(spark, store).expire(first_kept))} days")
+
+
+def register_compact(spark: SparkSession, store: str) -> None:
+    """Drop the superseded states of a stored register."""
+    require_present(spark, store)
+    StoredRegister(spark, store).compact()
+
+
 def query(
     spark: SparkSession, name: str, data: str, out: str | None = None, file_format: str = "parquet"
 ) -> None:
@@ -211,6 +256,11 @@ _COMMANDS = (
     ledger_load,
     ledger_adjust,
     ledger_compact,
+    close_periods,
+    erase_customers,
+    replay_quarantine,
+    expire_sales,
+    register_compact,
     query,
 )
 

@@ -11,6 +11,11 @@ def sale_month() -> Column:
     return F.trunc("data_venda", "month").alias("month_start")
 
 
+def arrival_month() -> Column:
+    """The first day of ``recebido_em``'s month, as ``period_start``."""
+    return F.trunc(F.col("recebido_em").cast("date"), "month").alias("period_start")
+
+
 def received_before(day: date) -> Column:
     """Whether a row's ``recebido_em`` precedes the start of ``day``."""
     return F.col("recebido_em") < F.lit(day).cast("timestamp_ntz")

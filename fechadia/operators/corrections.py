@@ -1,6 +1,6 @@
 """Bringing sales to their current state: resent rows, corrections and cancellations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fechadia.functions.dates import sale_month
@@ -19,11 +19,10 @@ def latest_sale_versions(sales: DataFrame) -> DataFrame:
 
 def _latest_of_numbered(sales: DataFrame) -> DataFrame:
     """An aggregate, not a window: a task passes on one row per sale, however often it came."""
-    version = F.struct("recebido_em", "valor", "data_venda", "cliente_id", "produto_id")
     return (
         sales.where(F.col("venda_id").isNotNull())
         .groupBy("venda_id")
-        .agg(F.max(version).alias("version"), F.count("*").alias("copies"))
+        .agg(F.max(_version()).alias("version"), F.count("*").alias("copies"))
         .select("venda_id", "version.*", "copies")
         .select(*RECEIVED_SALE.names, "copies")
     )
@@ -31,14 +30,7 @@ def _latest_of_numbered(sales: DataFrame) -> DataFrame:
 
 def deciding_adjustments(adjustments: DataFrame) -> DataFrame:
     """Per sale, its latest adjustment: it ``cancels``, or sets ``new_valor`` and ``new_day``."""
-    adjustment = F.struct(
-        "ajustado_em",
-        "ajuste_id",
-        (F.col("operacao") == DELETE).alias("cancels"),
-        F.col("valor").alias("new_valor"),
-        F.col("data_venda").alias("new_day"),
-    )
-    latest = adjustments.groupBy("venda_id").agg(F.max(adjustment).alias("latest"))
+    latest = adjustments.groupBy("venda_id").agg(F.max(_decision()).alias("latest"))
     return latest.select("venda_id", "latest.*")
 
 
@@ -110,6 +102,49 @@ def bridge_to_settled(sales: DataFrame, adjustments: DataFrame) -> DataFrame:
     )
 
 
+def bookings_by_period(sales: DataFrame, adjustments: DataFrame, period: Column) -> DataFrame:
+    """Signed ``cents`` and ``ids`` per ``period_start``, product and month of sale.
+
+    Up to any ``period`` of arrival, they add up to the latest versions with the latest adjustments
+    known by then. Whenever something arrives for a sale, its old state is taken out and its new one
+    booked. A sale is first reduced to one row per period, so the calendar bounds its window.
+    """
+    period = period.alias("period_start")
+    versions = sales.select("venda_id", period, _version().alias("version")).dropna()
+    decisions = adjustments.select("venda_id", period, _decision().alias("decision"))
+    arrived = versions.unionByName(decisions, allowMissingColumns=True)
+    in_order = Window.partitionBy("venda_id").orderBy("period_start")
+    latest = [F.max(F.max(name)).over(in_order).alias(name) for name in ("version", "decision")]
+    known = arrived.groupBy("venda_id", "period_start").agg(*latest).dropna(subset=["version"])
+
+    def entry(sign: int) -> Column:
+        month = F.trunc(F.coalesce("new_day", "data_venda"), "month").alias("month_start")
+        signed = (sign * _adjusted_cents()).alias("cents"), F.lit(sign).alias("ids")
+        return F.when(_stays(), F.struct("produto_id", month, *signed))
+
+    entries = F.array_compact(F.array(entry(1), F.lag(entry(-1)).over(in_order))).alias("entries")
+    states = known.select("venda_id", "period_start", "version.*", "decision.*")
+    numbered = states.select("period_start", entries).select("period_start", F.inline("entries"))
+    as_they_are = period, "produto_id", sale_month(), sale_cents(), F.lit(0)
+    return numbered.union(sales.where(F.isnull("venda_id")).select(*as_they_are))
+
+
+def _version() -> Column:
+    """A sale's row, ordered so that the greatest is the one that counts."""
+    return F.struct("recebido_em", "valor", "data_venda", "cliente_id", "produto_id")
+
+
+def _decision() -> Column:
+    """An adjustment, ordered so that the greatest is the one that counts."""
+    return F.struct(
+        "ajustado_em",
+        "ajuste_id",
+        (F.col("operacao") == DELETE).alias("cancels"),
+        F.col("valor").alias("new_valor"),
+        F.col("data_venda").alias("new_day"),
+    )
+
+
 def _stays() -> Column:
     return ~F.col("cancels").eqNullSafe(True)
 

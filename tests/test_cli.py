@@ -66,6 +66,14 @@ def test_the_ledger_is_loaded_adjusted_and_compacted(run, spark, tmp_path, awkwa
     assert_matches_sql(merged, awkward_dir, SALES_ADJUSTMENTS_MERGE_SQL)
 
 
+def test_periods_are_closed_once(run, sample_dir, capsys):
+    sales = f"{sample_dir}/vendas"
+    inputs = f"--source {sales}.parquet --adjustments {sales}_ajustes.parquet"
+    for closed in ("2023-01, 2023-02", "nothing"):
+        assert run(f"close-periods {inputs} --journal ~/journal --open-month 2023-03-15") == 0
+        assert capsys.readouterr().out == f"closed {closed}\n"
+
+
 def test_a_query_is_listed_and_run_by_name(run, spark, tmp_path, awkward_dir, capsys):
     assert run("queries") == 0
     assert "product_day_balance: Total" in capsys.readouterr().out
