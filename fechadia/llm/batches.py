@@ -1,15 +1,17 @@
 """Running array code over texts in pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fechadia.llm.hashing import bounds_of, run_lengths
+from fechadia.session import session_default
 
 PIECE_BYTES = 1 << 20
 
@@ -27,6 +29,24 @@ def pieces(
             yield batch.slice(start, count)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``min_bytes`` or more, except for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, rows reach Python in pieces, so neither side buffers tens of megabytes."""
+    return session_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(PIECE_BYTES))
+
+
 def text_figures(rows: DataFrame, figures: Callable[[pa.Array], Figures], schema: str) -> DataFrame:
     """``rows`` with ``text`` replaced by the columns of ``schema``, which ``figures`` computes."""
     result = StructType([*rows.drop("text").schema, *StructType.fromDDL(schema)])

@@ -57,6 +57,7 @@ class WordEncoder(TextEncoder):
         known = len(self._words)
         # A dictionary lists values as they first appear, so the known words keep their numbers.
         coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
         calls = range(known, len(coded.dictionary), _WORDS_PER_CALL)
         new_ids = [self._encode_words(coded.dictionary.slice(at, _WORDS_PER_CALL)) for at in calls]
         word_ids = pa.concat_arrays([self._word_ids, *new_ids])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fechadia.llm.batches import PIECE_BYTES, pieces
+from fechadia.llm.batches import PIECE_BYTES, gathered, pieces, small_batches
 from fechadia.llm.encoding import TextEncoder, WordEncoder
 from fechadia.llm.files import attempt_file, create_file, open_file, unused_folder
 from fechadia.llm.text import ids_and_texts, or_empty
@@ -55,7 +55,7 @@ def write_token_store(
     largest_id = max(end_id, *new_encoder(definition).tokenizer.get_vocab().values())
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = pieces(batches, piece_bytes=_ENCODED_AT_ONCE_BYTES)
+        waiting = gathered(pieces(batches), _ENCODED_AT_ONCE_BYTES)
         if (piece := next(waiting, None)) is None:
             return
         encoder, name = new_encoder(definition), attempt_file("arrow")
@@ -71,7 +71,8 @@ def write_token_store(
         yield pa.record_batch([[number], [name], [shard.n_tokens]], schema=_SHARD)
 
     ranges = _in_ranges(ids_and_texts(documents), shard_bytes)
-    shards = stored(ranges.mapInArrow(write_shard, from_arrow_schema(_SHARD)), "shards")
+    with small_batches(spark):
+        shards = stored(ranges.mapInArrow(write_shard, from_arrow_schema(_SHARD)), "shards")
     _manifest(shards, sequence_length).write.parquet(f"{folder}/manifest")
 
 
