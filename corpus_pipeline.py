@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, with each result written as Parquet and reread."""
+    """Apply the stages to the table ``documents``; each result is written as Parquet and reread."""
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
