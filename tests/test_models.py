@@ -85,13 +85,14 @@ def test_the_stored_segments_take_new_customers(spark, tmp_path):
 
 
 def test_a_constant_habit_does_not_collapse_the_segments(spark, tmp_path):
-    habits = spark.range(23_000, numPartitions=7).selectExpr(
+    habits = spark.range(4 * 2112, numPartitions=4).selectExpr(
         "6 AS sale_days", "1.0D + id % 4597 AS mean_valor", "1.0D AS rows_per_day"
     )
-    uneven = habits.where("hash(id) % 3 <> 0")
-    segments.train_segments(uneven, str(tmp_path))
+    # With partitions of this size, rounding gives the constant a spread.
+    assert habits.selectExpr("stddev_pop(log1p(sale_days))").first()[0] > 0
+    segments.train_segments(habits, str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).first().weights[::2] == [0, 0]
-    found = segments.assign_segments(uneven, str(tmp_path)).toPandas()
+    found = segments.assign_segments(habits, str(tmp_path)).toPandas()
     logs = np.log1p(found.mean_valor)
     assert set(found.segment) == set(range(5))
     assert (logs - logs.groupby(found.segment).transform("mean")).var() <= logs.var() / 2
