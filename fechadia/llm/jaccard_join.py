@@ -26,6 +26,7 @@ from fechadia.operators.skew import lookup_join
 from fechadia.storage.workspace import stored
 
 _SIGNED_AT_ONCE = 128
+_SIGNATURE = "doc_id long, typical double, signature long"
 
 
 def similarity_classes(
@@ -119,23 +120,38 @@ def _ranked_sets(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pivots(sets: DataFrame, percent: int, class_limits: tuple[int, ...]) -> DataFrame:
-    """Per set that shares a signature, its ``pivots``: the smallest id under each of them."""
+    """Per set that shares a signature, its ``pivots`` and the most typical of them, its ``anchor``.
+
+    A set is the more typical the more frequent its shingles are. Among near copies that is the one
+    with the fewest edits, which is close to most others and has most of their signatures.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _SIGNED_AT_ONCE):
-                ids, sizes, *lists = batch.slice(start, _SIGNED_AT_ONCE).columns
-                rows = zip(*[column.to_numpy(False) for column in lists], sizes.to_pylist())
+                part = batch.slice(start, _SIGNED_AT_ONCE)
+                lists = [part[name].to_numpy(False) for name in ("shingles", "frequencies")]
+                rows = zip(*lists, part["n_shingles"].to_pylist())
                 signed = [prefix_signatures(*row, percent, class_limits) for row in rows]
-                holders = np.repeat(ids.to_numpy(), [len(signatures) for signatures in signed])
-                yield pa.record_batch({"doc_id": holders, "signature": np.concatenate(signed)})
-
-    ordered = sets.select("doc_id", "n_shingles", "shingles", "frequencies")
-    index = stored(ordered.mapInArrow(sign, "doc_id long, signature long"), "signatures")
-    lists = index.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    shared = stored(lists.where("n > 1").drop("n"), "shared-signatures")
-    met = index.join(shared, "signature").select("doc_id", "pivot").distinct()
-    return met.groupBy("doc_id").agg(F.collect_list("pivot").alias("pivots"))
+                holders = np.repeat(np.arange(len(part)), [len(own) for own in signed])
+                described = part.select(["doc_id", "typical"]).take(holders)
+                yield described.append_column("signature", pa.array(np.concatenate(signed)))
+
+    log_sum = F.aggregate("frequencies", F.lit(0.0), lambda total, n: total + F.ln(n))
+    # A trace of the id breaks ties the same way under every signature.
+    typical = log_sum / F.col("n_shingles") + F.hash("doc_id") / 2.0**48
+    signed = sets.withColumn("typical", typical).mapInArrow(sign, _SIGNATURE)
+    index = stored(signed, "signatures")
+    lists = index.groupBy("signature").agg(
+        F.max_by("doc_id", "typical").alias("pivot"),
+        F.max("typical").alias("typical"),
+        F.count("*").alias("holders"),
+    )
+    shared = stored(lists.where("holders > 1").drop("holders"), "shared-signatures")
+    met = index.drop("typical").join(shared, "signature").drop("signature").distinct()
+    return met.groupBy("doc_id").agg(
+        F.collect_list("pivot").alias("pivots"), F.max_by("pivot", "typical").alias("anchor")
+    )
 
 
 def _links_to_other_texts(placed: DataFrame, between: DataFrame) -> DataFrame:

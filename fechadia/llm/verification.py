@@ -1,9 +1,9 @@
 """Exact Jaccard tests among sets that share a signature, without a row for any pair.
 
-A signature's *pivot* is the smallest id that has it, so two sets with a common signature have a
-common pivot. Near copies share hundreds of signatures but only a few pivots.
+A signature's *pivot* is the most typical set that has it, so two sets with a common signature have
+a common pivot. Near copies share hundreds of signatures but only a few pivots.
 
-1. Every set is compared with its smallest pivot. Those close enough form that pivot's *family*,
+1. Every set is compared with one pivot, its anchor. Those close enough form that pivot's *family*,
    whose members need no comparison with each other. This settles most near copies in linear time.
 2. Whatever else meets at a pivot is cut into blocks of bounded size, and each pair of blocks is one
    matrix product in some task. Only link counts and a spanning forest come out of it.
@@ -29,14 +29,14 @@ _TOKENS_PER_PRODUCT = 2048
 def families(sets: DataFrame, pivots: DataFrame, percent: float) -> DataFrame:
     """``pivots`` with each set's ``load``, ``copies`` and ``family``.
 
-    That is its smallest pivot if the two are similar by ``percent``, and else its own id.
+    That is its ``anchor`` if the two are similar by ``percent``, and else its own id.
     """
     anchors = sets.select(
         F.col("doc_id").alias("anchor"),
         F.col("n_shingles").alias("anchor_size"),
         F.col("shingles").alias("anchor_shingles"),
     )
-    paired = pivots.join(sets, "doc_id").withColumn("anchor", F.array_min("pivots"))
+    paired = pivots.join(sets, "doc_id")
     common = F.size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
     close = _similar(common, F.col("n_shingles") + F.col("anchor_size"), percent)
     return paired.join(anchors, "anchor").select(
