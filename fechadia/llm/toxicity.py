@@ -127,16 +127,12 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """Different labelled texts, as ``text``, ``toxic`` and ``fold``."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
-    by_id = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    sample = stored(by_id.orderBy(F.xxhash64("doc_id")).limit(max_labelled), "labels")
-    texts = ids_and_texts(documents).withColumn("digest", F.xxhash64("text"))
-    different = (
-        lookup_join(texts.drop("text"), sample, "doc_id", "inner")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    )
-    chosen = lookup_join(texts, stored(different, "examples"), ["doc_id", "digest"], "inner")
-    return chosen.select("text", "toxic", F.pmod("digest", _FOLDS).alias("fold"))
+    # Thinning by a hash first keeps the labels that meet in one task near the bound.
+    drawn = F.pmod(F.xxhash64("doc_id"), known.count() + 1) <= max_labelled
+    sample = stored(known.where(drawn).distinct().orderBy(known.columns).limit(max_labelled), "labels")
+    labelled = lookup_join(ids_and_texts(documents), sample, "doc_id", "inner")
+    different = labelled.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
+    return stored(different.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)), "examples")
 
 
 def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
