@@ -42,7 +42,8 @@ def contamination(
 
     An item of fewer than ``width`` words is looked for as a whole, and one without words matches
     nothing. Repeated items count once. Rows that share a ``doc_id`` are searched as one document;
-    rows without one, and null or empty texts, match nothing.
+    rows without one, and null or empty texts, match nothing. Texts of any length are searched
+    whole, other columns are ignored, and an empty table on either side gives no rows.
     """
     texts = ids_and_texts(documents).dropna()
     items = stored(_shingled_items(benchmark, width), "benchmark-items")
@@ -98,7 +99,9 @@ def _item_sketches(items: DataFrame, percent: int, miss_rate: float) -> DataFram
     ordered = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
     sketch = F.slice(ordered, 1, _by_key(lengths, "partition").cast("int"))
     needed = F.least(F.lit(_SHARED_HASHES), F.ceil(F.col("n_shingles") * percent / 100))
-    return partitioned.select("item", "width", needed.alias("needed"), F.explode(sketch).alias("hash"))
+    return partitioned.select(
+        "item", "width", needed.alias("needed"), F.explode(sketch).alias("hash")
+    )
 
 
 def _shingled_items(benchmark: DataFrame, width: int) -> DataFrame:

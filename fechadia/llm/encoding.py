@@ -72,4 +72,6 @@ class WordEncoder(TextEncoder):
         encoded = self.tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
         token_starts = np.fromiter(chain.from_iterable(encoded.offsets), np.int64)[::2]
         word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
-        return as_lists(np.array(encoded.ids, np.uint32), np.searchsorted(token_starts, word_starts))
+        return as_lists(
+            np.array(encoded.ids, np.uint32), np.searchsorted(token_starts, word_starts)
+        )

@@ -58,7 +58,8 @@ class Texts:
         longer = np.flatnonzero(lengths > 8)
         further = (lengths[longer] - 1) >> 3
         owner, skipped = np.repeat(longer, further), 8 * (ranks_within(further) + 1)
-        pieces = eights[starts[owner] + skipped] & _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
+        filled = np.minimum(lengths[owner] - skipped, 8)
+        pieces = eights[starts[owner] + skipped] & _LOW_BYTES[filled]
         np.add.at(hashes, owner, mixed(pieces + skipped.view(np.uint64) * _STEP))
         return mixed(hashes + lengths.view(np.uint64))
 

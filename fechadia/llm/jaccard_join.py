@@ -45,7 +45,9 @@ def similarity_classes(
     compared. ``class_limits`` and ``block_load`` change the work, never the result.
 
     A text of fewer words has all of them as its one shingle. A null or blank text has none and
-    links with nothing. Rows without an id are left out, and of rows with one id a single one counts.
+    links with nothing. Rows without an id are left out, and of rows with one id the one with the
+    most shingles counts. Texts of any length are compared whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -66,10 +68,14 @@ def similarity_classes(
     sets = _ranked_sets(_linkable_sets(texts, originals, percent, width), percent)
     # Jaccard distance is a metric: sets within half the allowed distance of one set are all linked.
     family_percent = (100 + percent) / 2 if count_links else percent
-    placed = stored(families(sets, _pivots(sets, percent, class_limits), family_percent), "families")
+    placed = stored(
+        families(sets, _pivots(sets, percent, class_limits), family_percent), "families"
+    )
     between = stored(links_between_families(sets, placed, percent, block_load), "links")
 
-    roots = component_roots(placed.select("doc_id", "family").union(between.select("doc_id", "root")))
+    roots = component_roots(
+        placed.select("doc_id", "family").union(between.select("doc_id", "root"))
+    )
     classes = originals.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     columns = [F.coalesce("root", "doc_id").alias("component_id")]
     if count_links:
@@ -105,7 +111,7 @@ def _linkable_sets(texts: DataFrame, originals: DataFrame, percent: int, width:
 
 
 def _ranked_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets with only the ``shingles`` that others have too, rarest first, and ``frequencies``."""
+    """The sets with only the ``shingles`` that others have, rarest first, and ``frequencies``."""
     tokens = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     frequencies = stored(tokens.groupBy("shingle").count().where("count > 1"), "frequencies")
     ranked = (

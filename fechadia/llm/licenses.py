@@ -31,7 +31,8 @@ def license_detections(documents: DataFrame, rules: Sequence[LicenseRule] = RULE
     ``rules``. A detection is ``suppressed`` if it lies inside another, or else overlaps one of
     higher priority; of equal spans the higher priority stays, then the earlier rule.
 
-    A null text is empty. Rows with the same id, or none, and the same text count as one.
+    A null text is empty. Rows with the same id, or none, and the same words count as one. Texts of
+    any length are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     spaced = F.trim(F.regexp_replace(ascii_lower(or_empty("text")), _BETWEEN_WORDS, " "))
     plain = ids_and_texts(documents).select("doc_id", spaced.alias("plain"))

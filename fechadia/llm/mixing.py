@@ -6,6 +6,7 @@ Texts are never grouped by source, so a source with most of the corpus is no hot
 
 A null source is a source of its own, and a null or blank text has size 0. Repeated rows each count
 and get the same number of copies; so do rows without an id, per source. Empty input gives no rows.
+A text of any length is taken whole or not at all, and other columns pass through under any name.
 """
 
 from collections.abc import Sequence

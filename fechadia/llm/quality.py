@@ -71,7 +71,8 @@ def quality_verdicts(
     have heavier tails, hence the low default.
 
     A null ``lang`` or ``source`` is a group of its own. Copies count once in the estimates, and
-    repeated rows each get their verdict. Length itself is never held against a text.
+    repeated rows each get their verdict. Texts of any length are measured whole, and great length
+    is never held against one. Other columns are ignored, and an empty table gives no rows.
     """
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words

@@ -57,20 +57,23 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DUPLICATE_CLASSES_SQL = f"""
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+           unnest([array_to_string(w[i:i + 4], ' ')
+                   FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
     FROM (SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '{WORD}') AS w FROM documents)
     WHERE len(w) > 0
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
 ), links AS (
-    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (s) WHERE a.doc_id <> b.doc_id
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b USING (s) WHERE a.doc_id <> b.doc_id
     GROUP BY 1, 2, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other
 )
 SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
-       min(other) AS component_id, (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+       min(other) AS component_id,
+       (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
 FROM reached r GROUP BY doc_id
 """
 
@@ -105,7 +108,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
-           sha256(coalesce(html, '')) AS payload_digest, min(page_id) OVER (PARTITION BY html) AS oldest,
+           sha256(coalesce(html, '')) AS payload_digest,
+           min(page_id) OVER (PARTITION BY html) AS oldest,
            if(payload_bytes >= 100, nullif(oldest, page_id), NULL) AS refers_to
     FROM pages
 )
@@ -121,13 +125,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = stored(documents.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     drawn = mixing.draw_copies(sized, training_rates(mixing.source_sizes(sized, F.col("size"))))
     taken = (F.col("copies") * F.col("document.size")).alias("taken")
-    return drawn.select(
-        "document.doc_id", "document.size", "source_size", "target", taken, "document.source", "copies"
-    )
+    figures = "document.size", "source_size", "target", taken
+    return drawn.select("document.doc_id", *figures, "document.source", "copies")
 
 
 DOCUMENT_AND_SOURCE_SIZES_SQL = f"""
-SELECT doc_id, len({_WORDS_SQL}) AS size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
+SELECT doc_id, len({_WORDS_SQL}) AS size,
+       (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
 FROM documents
 """
 
@@ -225,7 +229,8 @@ WITH texts AS (
     SELECT doc_id, unnest(range(len(w))) AS place, unnest([CASE
         WHEN w[i:i + 3] = ['under', 'the', 'mit', 'license'] THEN 'mit'
         WHEN w[i:i + 3] = ['apache', 'license', 'version', '2'] THEN 'apache-2'
-        WHEN w[i:i + 2] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END FOR i IN range(1, len(w) + 1)]) AS found
+        WHEN w[i:i + 2] = ['cc', 'by', 'nc'] THEN 'cc-by-nc'
+        END FOR i IN range(1, len(w) + 1)]) AS found
     FROM texts
 )
 SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
@@ -245,7 +250,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 BASE_QUALITY_RULES_SQL = f"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS whole, {_WORDS_SQL} AS w,
-           [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '{WORD}')] AS lines
+           [l FOR l IN string_split(coalesce(text, ''), chr(10))
+              IF regexp_matches(l, '{WORD}')] AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(w) - 3)) AS place,
@@ -259,5 +265,6 @@ SELECT doc_id, len(w) AS n_words, coalesce(len(array_to_string(w, '')), 0) AS wo
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
-FROM texts LEFT JOIN (SELECT doc_id, count(DISTINCT word) AS n FROM repeated GROUP BY 1) USING (doc_id)
+FROM texts
+LEFT JOIN (SELECT doc_id, count(DISTINCT word) AS n FROM repeated GROUP BY 1) USING (doc_id)
 """

@@ -128,7 +128,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 10 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        below = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if below else (low, middle)
     return high
 
 
@@ -158,7 +159,7 @@ def _median_estimates(points: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _blended(paths: DataFrame, estimates: DataFrame, prior_rows: int) -> DataFrame:
-    """``center`` and ``precision`` of the last of each row's ``strata``, which go wide to narrow."""
+    """``center`` and ``precision`` of the last and narrowest of each row's ``strata``."""
 
     def blend(chain: list[dict]) -> dict:
         center, scatter = np.array(chain[0]["center"]), np.array(chain[0]["scatter"])
@@ -170,7 +171,10 @@ def _blended(paths: DataFrame, estimates: DataFrame, prior_rows: int) -> DataFra
             doubt = trust * (1 - trust) * np.outer(shift, shift).ravel()
             scatter += trust * (own["scatter"] - scatter) + doubt
             center += trust * shift
-        return {"center": center, "precision": np.linalg.inv(scatter.reshape(len(center), -1)).ravel()}
+        return {
+            "center": center,
+            "precision": np.linalg.inv(scatter.reshape(len(center), -1)).ravel(),
+        }
 
     def blend_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,6 +184,7 @@ def _blended(paths: DataFrame, estimates: DataFrame, prior_rows: int) -> DataFra
     leaf = F.element_at("strata", -1).alias("leaf")
     steps = paths.select(leaf, F.posexplode("strata").alias("depth", "stratum"))
     chain = F.sort_array(F.collect_list(F.struct("depth", "size", "center", "scatter")))
-    chains = lookup_join(steps, estimates, "stratum", "inner").groupBy("leaf").agg(chain.alias("chain"))
+    links = lookup_join(steps, estimates, "stratum", "inner")
+    chains = links.groupBy("leaf").agg(chain.alias("chain"))
     schema = "stratum string, center array<double>, precision array<double>"
     return stored(chains.mapInArrow(blend_all, schema), "blended-estimates")

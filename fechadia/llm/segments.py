@@ -57,7 +57,7 @@ def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> li
 
 
 class ExtremeValues(NamedTuple):
-    """The Gumbel law of chance: n positions hold ``n * exp(log_rate - decay * s)`` segments over s."""
+    """By chance, n positions hold ``n * exp(log_rate - decay * s)`` segments that score over s."""
 
     decay: float
     log_rate: float
@@ -70,7 +70,7 @@ class ExtremeValues(NamedTuple):
         return -np.expm1(-np.exp(-self.surprise(scores, length).clip(min=-50)))
 
     def evidence(self, scores: Sequence[float], length: int) -> float:
-        """The joint surprise of the best r segments, for the r that makes it largest; at least 0."""
+        """The joint surprise of the best r segments, for the r that makes it largest, or 0."""
         best_first = self.surprise(sorted(scores, reverse=True), length)
         return np.cumsum(best_first + np.log(np.arange(len(scores)) + 1)).max(initial=0.0)
 

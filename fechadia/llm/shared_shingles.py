@@ -45,7 +45,7 @@ def shared_shingle_counts(texts: DataFrame, width: int, n_shingles: int) -> Data
 
 
 def _postings(shingles: np.ndarray, holders: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """A row per bucket. Holders after the second are known ``sharers``, and are dealt by their id."""
+    """A row per bucket. Holders after the second are known ``sharers``, and go to any bucket."""
     again = np.flatnonzero(pd.Index(shingles).duplicated())
     known = np.zeros(len(shingles), bool)
     known[again] = pd.Index(shingles[again]).duplicated()
@@ -55,7 +55,9 @@ def _postings(shingles: np.ndarray, holders: np.ndarray, n_buckets: int) -> pa.R
     used = pd.unique(buckets[order])
 
     def by_bucket(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
-        return as_lists(values[chosen], np.searchsorted(buckets[chosen], np.append(used, n_buckets)))
+        return as_lists(
+            values[chosen], np.searchsorted(buckets[chosen], np.append(used, n_buckets))
+        )
 
     return pa.record_batch(
         {

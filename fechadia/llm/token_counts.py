@@ -48,12 +48,13 @@ def section_token_counts(
     """A row per document and section, for the byte-level BPE vocabulary in ``ranks_file``.
 
     ``sections`` is an array of (name, start, end) in characters from 0, the end excluded. Returned
-    are ``doc_id``, ``section``, ``start``, ``end``, ``n_tokens``, ``n_crossing`` (those of them that
-    ``rule`` placed) and ``document_tokens``, to which sections that tile the text add up.
+    are ``doc_id``, ``section``, ``start``, ``end``, ``n_tokens``, ``n_crossing`` (those of them
+    that ``rule`` placed) and ``document_tokens``, to which sections that tile the text add up.
 
     Sections may overlap or leave gaps. Their ends are clipped to the text, and a null one is the
     text's. A document without sections is one unnamed section. A null text is empty, and a
-    repeated row is counted again. Nothing is shuffled.
+    repeated row is counted again. Texts of any length are encoded whole, other columns are
+    ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     vocabulary = Path(ranks_file).read_bytes()
 
@@ -112,7 +113,9 @@ class _SpanEncoder:
             return np.concatenate([unsplit.encode_ordinary(part) for part in parts])
 
     def _with_pattern(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
 
 def _count_sections(piece: pa.RecordBatch, encoder: _SpanEncoder, rule: Crossing) -> pa.RecordBatch:

@@ -62,7 +62,9 @@ class ShardWriter:
         begun = bounds[-1]
         columns = [
             pa.FixedSizeListArray.from_arrays(np.pad(ids, padding), self._length),
-            pa.FixedSizeListArray.from_arrays(np.pad(np.ones(len(ids), bool), padding), self._length),
+            pa.FixedSizeListArray.from_arrays(
+                np.pad(np.ones(len(ids), bool), padding), self._length
+            ),
             as_lists(self._doc_ids[:begun], bounds),
             as_lists((self._starts[:begun] % self._length).astype(np.int32), bounds),
         ]

@@ -40,13 +40,14 @@ def write_token_store(
     by_word: bool = False,
     shard_bytes: int = 128 << 20,
 ) -> None:
-    """Encode every text, append ``end_id``, and write all by ascending id to the new folder ``path``.
+    """Encode every text, append ``end_id``, and write by ascending id to the new folder ``path``.
 
     Texts are shuffled once, into ranges of ids with about ``shard_bytes`` of text, and each range
     is encoded and written as a stream. ``by_word`` chooses the faster ``WordEncoder``.
 
     A null or empty text gives ``end_id`` alone. Every row is written, also a repeated one. Rows
-    with one id are ordered by a hash of their text, and rows without an id come first.
+    with one id are ordered by a hash of their text, and rows without an id come first. A long text
+    spans sequences, other columns are ignored, and an empty table gives a store without shards.
     """
     spark = documents.sparkSession
     folder = unused_folder(spark, path)
@@ -77,7 +78,7 @@ def write_token_store(
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Per ``shard``: ``file``, ``n_tokens``, ``n_sequences``, ``first_token``, ``first_sequence``."""
+    """Each ``shard`` with its ``file``, its sizes, its ``first_token`` and ``first_sequence``."""
     return spark.read.parquet(f"{path}/manifest")
 
 

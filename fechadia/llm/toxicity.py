@@ -6,7 +6,8 @@ total score, so an insult isn't diluted by a long text. An extreme-value law fit
 documents then discounts what a text of that length would show by chance.
 
 Only the text enters a score. A null or empty text has no passage and gets the lowest score. Every
-row is scored, also a repeated one or one without an id.
+row is scored, also a repeated one or one without an id. Texts of any length are scanned whole,
+other columns are ignored, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -66,9 +67,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts that they belong to.
 
-    At most ``max_labelled`` labels are used, chosen by a hash of the id, and the ``max_terms`` terms
-    that lean most to toxic are considered. Copies of a text count once. Null labels are ignored,
-    and toxic wins a conflict. Without both labels, every text scores about the share of toxic ones.
+    At most ``max_labelled`` labels are used, chosen by a hash of the id, and the ``max_terms``
+    terms that lean most to toxic are considered. Copies of a text count once. Null labels are
+    ignored, and toxic wins a conflict. Without both labels, every text scores about the share of
+    toxic ones.
     """
     examples = _examples(documents, labels, max_labelled)
     terms, counts, totals = _term_counts(examples, max_terms)
@@ -112,7 +114,9 @@ def score_toxicity(
         return {"score": score, "passages": passages}
 
     passage = "struct<first_word: long, last_word: long, log_odds: double, p_value: double>"
-    return text_figures(ids_and_texts(documents), scored, f"score double, passages array<{passage}>")
+    return text_figures(
+        ids_and_texts(documents), scored, f"score double, passages array<{passage}>"
+    )
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +133,9 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> Dat
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     # Thinning by a hash first keeps the labels that meet in one task near the bound.
     drawn = F.pmod(F.xxhash64("doc_id"), known.count() + 1) <= max_labelled
-    sample = stored(known.where(drawn).distinct().orderBy(known.columns).limit(max_labelled), "labels")
+    sample = stored(
+        known.where(drawn).distinct().orderBy(known.columns).limit(max_labelled), "labels"
+    )
     labelled = lookup_join(ids_and_texts(documents), sample, "doc_id", "inner")
     different = labelled.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
     return stored(different.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)), "examples")
@@ -179,7 +185,9 @@ def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexic
 
 def _unseen_passages(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     """Each example's label, length and segment scores under the lexicon for its fold."""
-    schema = pa.schema({"toxic": pa.int32(), "n_words": pa.int64(), "scores": pa.list_(pa.float64())})
+    schema = pa.schema(
+        {"toxic": pa.int32(), "n_words": pa.int64(), "scores": pa.list_(pa.float64())}
+    )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):

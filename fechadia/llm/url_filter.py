@@ -56,11 +56,13 @@ def fit_url_model(labelled: DataFrame, buckets: int = 1 << 16, ridge: float = 0.
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """A row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score``.
+    """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score``.
 
     The longest rule that fits decides, and of equally long ones the first. Otherwise ``rule`` is
     null and the URL is blocked if ``score``, the model's probability, reaches ``threshold``. A null
     URL or one without ``://`` has an empty host and path, and is scored by the intercept alone.
+    URLs of any length are scored whole, repeated rows are each judged, other columns are ignored,
+    and an empty table gives no rows.
     """
     parts = pages.select("page_id", *_host_and_path())
     judged = parts.withColumns({"fit": _longest_rule(rules), "score": _block_probability(model)})
@@ -79,7 +81,9 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     fits = [
         F.when(
             dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]

@@ -125,7 +125,11 @@ def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     sides = [from_lists(lists.combine_chunks()) for lists in (left, right)]
     vocabulary = pc.unique(pc.filter(sides[0][0], pc.is_in(sides[0][0], pa.array(sides[1][0]))))
     places = [
-        (owners_of(bounds), pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy(), len(bounds) - 1)
+        (
+            owners_of(bounds),
+            pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy(),
+            len(bounds) - 1,
+        )
         for tokens, bounds in sides
     ]
     common = np.zeros((len(left), len(right)), np.int64)

@@ -61,7 +61,8 @@ def write_archive(
     The payload is the html in UTF-8, empty for null. Of equal payloads of ``min_revisit_bytes`` or
     more, the smallest ``page_id`` is the response (null last) and the others are revisits of it.
     Repeated rows give repeated records with one record id. A null or empty URL is written as
-    ``about:blank``; blanks and other characters that no URI may hold are percent-encoded.
+    ``about:blank``; blanks and other characters that no URI may hold are percent-encoded. A page of
+    any size stays in one frame, other columns are ignored, and no pages give an empty archive.
     """
     folder = unused_folder(pages.sparkSession, path)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"

@@ -70,7 +70,9 @@ def test_the_mix_comes_near_every_target(spark, corpus_dir):
     sources = mixed.groupby("source", dropna=False)
     assert sources.target.first().sum() == pytest.approx(1.5 * mixed["size"].sum())
     for _, own in sources:
-        assert own.taken.sum() == pytest.approx(own.target.iloc[0], abs=2 * np.hypot.reduce(own["size"]))
+        assert own.taken.sum() == pytest.approx(
+            own.target.iloc[0], abs=2 * np.hypot.reduce(own["size"])
+        )
 
 
 def test_sections_add_up_to_their_documents(spark, corpus_dir):
@@ -81,7 +83,9 @@ def test_sections_add_up_to_their_documents(spark, corpus_dir):
 
 def test_toxicity_on_held_out_labels(spark, corpus_dir):
     labels = queries.corpus_table(spark, corpus_dir, "labels")
-    rows = queries.toxicity_scores(spark, corpus_dir).where("held_out").join(labels, "doc_id").toPandas()
+    rows = queries.toxicity_scores(
+        spark, corpus_dir
+    ).where("held_out").join(labels, "doc_id").toPandas()
     assert rows.predicted[rows.toxic == 1].mean() >= 0.7
     assert rows.predicted[rows.toxic == 0].mean() <= 0.03
 
@@ -97,7 +101,12 @@ def test_quality_verdicts_agree_with_the_labels(spark, corpus_dir):
 def test_each_pipeline_stage_takes_effect(spark, corpus_dir):
     item = queries.corpus_table(spark, corpus_dir, "benchmark").first().text
     clean = [prose(200, n) for n in range(60)]
-    planted = [None, prose(200, "junk").replace(" ", " | "), clean[0], edited(clean[1].split(), 2, 0)]
+    planted = [
+        None,
+        prose(200, "junk").replace(" ", " | "),
+        clean[0],
+        edited(clean[1].split(), 2, 0),
+    ]
     texts = [*clean, *planted, prose(400, "leak") + item]
     docs = with_clashing_columns(documents(spark, texts))
     kept, columns = [set(range(65))], docs.columns
@@ -105,7 +114,12 @@ def test_each_pipeline_stage_takes_effect(spark, corpus_dir):
         docs = stored(stage(spark, docs, corpus_dir), name)
         assert docs.columns == columns
         kept.append(set(by_id(docs)))
-    assert [before - after for before, after in zip(kept, kept[1:])] == [{60, 61}, {62, 63}, {64}, set()]
+    assert [before - after for before, after in zip(kept, kept[1:])] == [
+        {60, 61},
+        {62, 63},
+        {64},
+        set(),
+    ]
     copies = Counter(row.doc_id for row in docs.collect())
     assert set(copies.values()) == {1, 2}
     written = corpus_pipeline.write_token_ids(spark, docs, corpus_dir).collect()
@@ -114,6 +128,10 @@ def test_each_pipeline_stage_takes_effect(spark, corpus_dir):
 
 
 def test_the_pipeline_runs_when_nothing_survives(spark, corpus_dir, tmp_path):
-    documents(spark, ODD_TEXTS, lang=None, source=None).write.parquet(f"{tmp_path}/documents.parquet")
-    queries.corpus_table(spark, corpus_dir, "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, ODD_TEXTS, lang=None, source=None).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    queries.corpus_table(spark, corpus_dir, "benchmark").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

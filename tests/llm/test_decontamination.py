@@ -5,7 +5,15 @@ import pytest
 from fechadia.llm.decontamination import contamination, decontaminate, sketch_length
 from fechadia.operators.skew import BROADCAST_LIMIT
 from fechadia.session import session_setting
-from tests.llm.corpus import ODD_TEXTS, documents, edited, frame, prose, with_clashing_columns, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    frame,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -32,20 +40,30 @@ def test_items_of_all_sizes_are_found_as_by_comparing_all_pairs(spark, broadcast
     for item in items:
         at_threshold = 4 + -(-3 * (len(item) - 4) // 4)
         quoted = [" ".join(item[:cut]) for cut in (at_threshold - 1, at_threshold, len(item))]
-        quoted += [", ".join(item).upper(), *[edited(item, len(item) // n, n) for n in (15, 18, 25)]]
-        texts += [f"{prose(90, len(texts) + n)}“{quote}”{prose(9, n)}" for n, quote in enumerate(quoted)]
+        quoted += [
+            ", ".join(item).upper(), *[edited(item, len(item) // n, n) for n in (15, 18, 25)]
+        ]
+        texts += [
+            f"{prose(90, len(texts) + n)}“{quote}”{prose(9, n)}" for n, quote in enumerate(quoted)
+        ]
     texts.append(prose(100_000, 0) + " ".join(items[3]))
     items = [" ".join(item) for item in items]
     corpus = with_clashing_columns(documents(spark, texts))
     with session_setting(spark, BROADCAST_LIMIT, broadcast_limit):
         found = contamination(corpus, with_clashing_columns(frame(spark, enumerate(items), ITEMS)))
-        assert sorted(map(tuple, found.drop("containment").collect())) == all_pairs_leaks(texts, items)
+        assert sorted(
+            map(tuple, found.drop("containment").collect())
+        ) == all_pairs_leaks(texts, items)
 
 
 def test_odd_items_and_repeated_rows(spark):
     question = "what is the capital of the invented land of tarn"
-    items = frame(spark, [(1, question), (1, question), (None, question), (2, None), (3, "?!")], ITEMS)
-    corpus = with_clashing_columns(documents(spark, [question] * 3 + ["?!", None], [1, 1, None, 2, 3]))
+    items = frame(
+        spark, [(1, question), (1, question), (None, question), (2, None), (3, "?!")], ITEMS
+    )
+    corpus = with_clashing_columns(
+        documents(spark, [question] * 3 + ["?!", None], [1, 1, None, 2, 3])
+    )
     found = contamination(corpus, items).orderBy("item_id").collect()
     assert found == [(1, None, 6, 6, 1.0), (1, 1, 6, 6, 1.0)]
     kept = decontaminate(corpus, items)

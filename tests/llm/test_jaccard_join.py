@@ -32,7 +32,7 @@ def all_pairs_classes(texts, percent=75):
 
 @pytest.fixture(scope="module")
 def texts():
-    """Tight and loose groups of near copies, exact copies, a chain, and a passage that many have."""
+    """Tight and loose groups of near copies, exact copies, a chain, and a common passage."""
     groups = [
         edited(words(size, size), copy % spread, copy)
         for size, copies, spread in [(9, 12, 2), (30, 30, 3), (90, 150, 5), (400, 40, 16)]
@@ -55,7 +55,9 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, texts):
 
 def test_small_blocks_other_classes_and_no_broadcast_give_the_same_result(spark, texts):
     with session_setting(spark, BROADCAST_LIMIT, 0):
-        found = similarity_classes(documents(spark, texts), 60, class_limits=(2, 9), block_load=4000)
+        found = similarity_classes(
+            documents(spark, texts), 60, class_limits=(2, 9), block_load=4000
+        )
         assert sorted(map(tuple, found.collect())) == all_pairs_classes(texts, 60)
 
 
@@ -70,7 +72,15 @@ def test_the_smallest_id_of_each_class_stays_with_all_its_columns(spark, texts):
 def test_very_long_texts_repeated_rows_and_rows_without_id(spark):
     long = words(150_000, 1)
     half_other = long[:75_000] + words(75_000, 2)
-    texts = [" ".join(long), edited(long, 900, 1), " ".join(half_other), "x y", "x y", "X  y", "x y"]
+    texts = [
+        " ".join(long),
+        edited(long, 900, 1),
+        " ".join(half_other),
+        "x y",
+        "x y",
+        "X  y",
+        "x y",
+    ]
     found = similarity_classes(documents(spark, texts, [-(2**63), 2**63 - 1, 3, 4, 4, 5, None]))
     assert sorted(map(tuple, found.collect())) == [
         (-(2**63), 149_996, -(2**63), 1),
@@ -109,7 +119,9 @@ def test_similar_sets_share_a_signature_even_if_their_rarest_tokens_differ(perce
         signatures = []
         for lacked in np.split(lacking, [int(chance.integers(0, differing + 1))]):
             own = np.setdiff1d(np.arange(union), lacked)
-            signatures.append(set(prefix_signatures(tokens[own], frequencies[own], len(own), percent)))
+            signatures.append(
+                set(prefix_signatures(tokens[own], frequencies[own], len(own), percent))
+            )
         assert signatures[0] & signatures[1]
 
 
@@ -118,7 +130,9 @@ def test_one_common_frequent_token_is_no_common_signature():
     one, other = tokens[:1000], np.append(tokens[0], tokens[1000:])
 
     def common(frequency):
-        signed = [prefix_signatures(own, np.full(1000, frequency), 1000, 75) for own in (one, other)]
+        signed = [
+            prefix_signatures(own, np.full(1000, frequency), 1000, 75) for own in (one, other)
+        ]
         assert len(signed[0]) < 10 * 1000
         return len(np.intersect1d(*signed))
 

@@ -56,7 +56,9 @@ def test_containment_and_priority_resolve_overlaps(spark):
 
 
 def test_all_places_count_in_a_very_long_text(spark):
-    (row,) = summary(spark, ["é " + "CC-by_nc " * 20_000 + prose(100_000, 0) + "cc by nc"]).collect()
+    (row,) = summary(
+        spark, ["é " + "CC-by_nc " * 20_000 + prose(100_000, 0) + "cc by nc"]
+    ).collect()
     assert row[1:6] == (160_004, 20_001, 1, 160_001, ["cc-by-nc"])
 
 

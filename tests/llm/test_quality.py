@@ -21,8 +21,18 @@ def counted_plainly(text):
 
 
 def test_statistics_equal_plain_counts(spark):
-    texts = [*ODD_TEXTS, "a\n\n \na\na \n \nA\na\r\na\r", "a b c d e x a b c d e", "a b c", "d e a b c"]
-    texts += ["#*$%&|<> é", "y" * 100_000 + " " + "y" * 99_999 + "z", prose(200_000, 0) + prose(50, 0)]
+    texts = [
+        *ODD_TEXTS,
+        "a\n\n \na\na \n \nA\na\r\na\r",
+        "a b c d e x a b c d e",
+        "a b c",
+        "d e a b c",
+    ]
+    texts += [
+        "#*$%&|<> é",
+        "y" * 100_000 + " " + "y" * 99_999 + "z",
+        prose(200_000, 0) + prose(50, 0),
+    ]
     found = text_statistics(documents(spark, texts).coalesce(1))
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     assert found.select(*names).collect() == [counted_plainly(text or "") for text in texts]
@@ -35,10 +45,14 @@ def test_junk_goes_and_what_is_usual_for_a_source_stays(spark):
     # Deliberately corrupted texts, made up for the test.
     junk = [*map(table, range(40)), prose(300, 1).upper(), prose(300, 2).replace(" ", "### ")]
     junk += [" ".join(str(n * 7919) for n in range(200)), prose(40, 3) * 2, prose(9, 4), *ODD_TEXTS]
-    clean = [prose(10 + n * n // 100, n) for n in range(300)] + [prose(100_000, 5)] + [prose(99, 6)] * 400
+    clean = [
+        prose(10 + n * n // 100, n) for n in range(300)
+    ] + [prose(100_000, 5)] + [prose(99, 6)] * 400
     corpus = (
         documents(spark, junk + clean)
-        .union(documents(spark, list(map(table, range(100, 400))), range(1000, 1300), "de", "tables"))
+        .union(
+            documents(spark, list(map(table, range(100, 400))), range(1000, 1300), "de", "tables")
+        )
         .union(documents(spark, [prose(200, n) for n in range(1500)], range(2000, 3500), "fr"))
         .union(documents(spark, [prose(80, 7)] * 3, [4000, 4000, None], None, None))
         .union(documents(spark, [table(1)], [-1], source="tiny"))
@@ -52,13 +66,19 @@ def test_the_base_rules_at_their_limits(spark):
     def repeating(others):
         return " ".join(words(5, 0) + words(others, 1) + words(5, 0))
 
-    found = by_id(quality_verdicts(documents(spark, [prose(9, 0), prose(10, 0), *map(repeating, (39, 40))])))
-    assert [(found[n].base_failed, found[n].kept) for n in range(4)] == [(True, False), (False, True)] * 2
+    found = by_id(
+        quality_verdicts(documents(spark, [prose(9, 0), prose(10, 0), *map(repeating, (39, 40))]))
+    )
+    assert [
+        (found[n].base_failed, found[n].kept) for n in range(4)
+    ] == [(True, False), (False, True)] * 2
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_fit(spark, texts):
-    assert [row.kept for row in quality_verdicts(documents(spark, texts)).collect()] == [False] * len(texts)
+    assert [
+        row.kept for row in quality_verdicts(documents(spark, texts)).collect()
+    ] == [False] * len(texts)
 
 
 def test_estimates_equal_exact_concentration_and_ignore_a_fifth_of_outliers(spark):
@@ -71,7 +91,9 @@ def test_estimates_equal_exact_concentration_and_ignore_a_fifth_of_outliers(spar
         distances = ((offsets @ np.linalg.inv(np.cov(nearest.T))) * offsets).sum(1)
         nearest = points[np.argsort(distances)[:3750]]
 
-    rows = frame(spark, [("s", p, 1.0) for p in points], "stratum string, point array<double>, weight double")
+    rows = frame(
+        spark, [("s", p, 1.0) for p in points], "stratum string, point array<double>, weight double"
+    )
     (estimate,) = concentrated_estimates(rows, 2, support=0.75).collect()
     assert estimate.center == pytest.approx(nearest.mean(0), abs=0.3)
     # For two dimensions, the nearest three quarters of a normal sample have 0.538 of its variance.

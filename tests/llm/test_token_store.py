@@ -56,7 +56,9 @@ def test_sequences_have_one_length_and_are_read_without_a_copy(spark, tmp_path):
                 assert content.address <= address < content.address + content.size
             unpadded += ids[mask.to_pylist()].tolist()
         n_sequences += len(shard)
-        assert pa.ipc.open_stream(content[8:]).read_all().num_rows == entry.n_sequences == len(shard)
+        assert pa.ipc.open_stream(content[8:]).read_all().num_rows == entry.n_sequences == len(
+            shard
+        )
     assert unpadded == sum(encoded(WORD_LEVEL, TEXTS), [])
 
 

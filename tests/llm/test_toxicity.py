@@ -40,7 +40,11 @@ def segments_by_definition(scores, offset=0):
     i, j = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]))
     best = (offset + i, offset + j - 1, sum(scores[i:j]))
     before, after = scores[:i], scores[j:]
-    return [*segments_by_definition(before, offset), best, *segments_by_definition(after, offset + j)]
+    return [
+        *segments_by_definition(before, offset),
+        best,
+        *segments_by_definition(after, offset + j),
+    ]
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -61,7 +65,9 @@ def test_the_extreme_value_law_is_recovered():
 
 
 def test_held_out_texts_are_told_apart(spark, model):
-    scored = by_id(score_toxicity(documents(spark, [text(200, n % 2 * 4, -n) for n in range(200)]), model))
+    scored = by_id(
+        score_toxicity(documents(spark, [text(200, n % 2 * 4, -n) for n in range(200)]), model)
+    )
     assert all((scored[n].score >= 0.5) == (n % 2 == 1) for n in range(200))
 
 

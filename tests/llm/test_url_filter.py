@@ -27,7 +27,9 @@ def test_the_longest_rule_that_fits_decides(spark):
         "ftp://com/de/": ("com", "/de/", "com/de/", "block"),
         "http://example.org?to=/es/": ("example.org", "", None, "allow"),
         "http://example.com:80/de/": ("example.com:80", "/de/", None, "allow"),
-        "x://É.net/a\nb/http://example.com/de/": ("É.net", "/a\nb/http://example.com/de/", None, "allow"),
+        "x://É.net/a\nb/http://example.com/de/": (
+            "É.net", "/a\nb/http://example.com/de/", None, "allow"
+        ),
         "example.org/es/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),

@@ -42,7 +42,9 @@ def test_round_trip_with_revisits_from_100_bytes(spark, archive):
     assert {i: bytes(r.payload).decode() for i, r in records.items()} == {
         page_id: html or "" for page_id, _, html in PAGES
     }
-    assert {i: r.refers_to for i, r in records.items() if r.record_type == "revisit"} == {4: 3, 5: 3}
+    assert {
+        i: r.refers_to for i, r in records.items() if r.record_type == "revisit"
+    } == {4: 3, 5: 3}
     assert records[4].url == records[8].url == "about:blank"
     assert records[9].url == "http://a.example/%C3%BC%20b%0D%0AWARC-Type:%20revisit"
     assert len({uuid.UUID(record.record_id) for record in records.values()}) == len(PAGES)
@@ -52,7 +54,9 @@ def test_the_index_points_into_independent_frames(spark, archive):
     index = read_index(spark, str(archive)).collect()
     assert len({entry.bundle for entry in index}) > 2 and max(entry.frame for entry in index) > 2
     for entry in index:
-        frame_content = SeekableReader(pa.OSFile(f"{archive}/bundles/{entry.bundle}")).frame(entry.frame)
+        frame_content = SeekableReader(
+            pa.OSFile(f"{archive}/bundles/{entry.bundle}")
+        ).frame(entry.frame)
         (record,) = parse_pages(frame_content[entry.offset : entry.offset + entry.length])
         assert (record["record_id"], record["page_id"]) == (entry.record_id, entry.page_id)
         assert record["record_type"] == "response" or record["payload"] == b""
@@ -61,7 +65,9 @@ def test_the_index_points_into_independent_frames(spark, archive):
 def test_a_bundle_is_plain_zstandard_and_ends_with_its_seek_table(archive):
     for bundle in (archive / "bundles").iterdir():
         data = bundle.read_bytes()
-        whole = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data), read_across_frames=True)
+        whole = zstandard.ZstdDecompressor().stream_reader(
+            io.BytesIO(data), read_across_frames=True
+        )
         content = whole.read()
         assert content.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
         assert b"WARC-Date: 2024-05-01T12:00:00Z\r\n" in content
