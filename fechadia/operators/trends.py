@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fechadia.functions.dates import sale_month
-from fechadia.functions.figures import figures, tally_sales
+from fechadia.functions.figures import add_tallies, figures, tally_sales
 from fechadia.functions.money import average, from_cents, sale_cents, sum_or_zero
 from fechadia.operators.ordered import top_per_group
 from fechadia.operators.summaries import product_day_tallies
@@ -64,10 +64,11 @@ def month_growth(sales: DataFrame) -> DataFrame:
 
 def monthly_close(sales: DataFrame) -> DataFrame:
     """Figures and exact different buyers per product and month, with subtotals and a total."""
-    groups = sales.select("*", sale_month()).cube("produto_id", "month_start")
-    tallies = groups.agg(
+    # The cube copies every row four times, so a customer's repeat purchases are added up first.
+    bought = sales.groupBy("cliente_id", "produto_id", sale_month()).agg(*tally_sales())
+    tallies = bought.cube("produto_id", "month_start").agg(
         F.lit(_GRAINS)[F.grouping_id()].alias("grain"),
-        *tally_sales(),
+        *add_tallies(),
         F.count_distinct("cliente_id").alias("buyers"),
     )
     return tallies.select("grain", "produto_id", "month_start", *figures(), "buyers")
