@@ -28,18 +28,20 @@ def lookup_join(
     key: str | list[str],
     how: str = "left",
     even_rows: bool = False,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows``, whose ``key`` may be skewed or null, to a ``lookup`` of unknown size.
 
     The lookup is measured first. Within the session's ``BROADCAST_LIMIT`` it is broadcast and
     ``rows`` aren't shuffled; beyond that the join is salted. ``how`` is 'left', 'inner', 'semi' or
-    'anti'. Measuring computes the lookup, so checkpoint one that is costly. ``even_rows`` promises
-    that no key is hot in ``rows``, which saves the pass that looks for one.
+    'anti'. Measuring computes the lookup, so checkpoint one that is costly, or have cheaper rows
+    measured that it is at most ``sized_like``. ``even_rows`` promises that no key is hot in
+    ``rows``, which saves the pass that looks for one.
     """
     keys = [key] if isinstance(key, str) else key
     lookup = lookup.dropna(subset=keys)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
-    if limit > 0 and measured_bytes(lookup) <= limit:
+    if limit > 0 and measured_bytes(lookup if sized_like is None else sized_like) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how, even_rows)
 

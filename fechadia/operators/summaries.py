@@ -55,7 +55,15 @@ def register_names(register: DataFrame) -> DataFrame:
     return register.groupBy("cliente_id", reported_name()).agg(F.count("*").alias("matches"))
 
 
-def name_tallies(tallies: DataFrame, names: DataFrame) -> DataFrame:
+def name_tallies(tallies: DataFrame, register: DataFrame) -> DataFrame:
+    """``join_names`` for a register. It is measured as it is, which needs no shuffle."""
+    as_stored = register.select("cliente_id", reported_name(), F.lit(1).alias("matches"))
+    return join_names(tallies, register_names(register), sized_like=as_stored)
+
+
+def join_names(
+    tallies: DataFrame, names: DataFrame, sized_like: DataFrame | None = None
+) -> DataFrame:
     """Put ``register_names`` on customer tallies, as if each sale had been joined to the register.
 
     A sale counts once per matching register row, so a tally is multiplied by the ``matches``.
@@ -63,13 +71,13 @@ def name_tallies(tallies: DataFrame, names: DataFrame) -> DataFrame:
     id with very many names is spread over the tasks.
     """
     weighted = {name: F.col(name) * F.coalesce("matches", F.lit(1)) for name in TALLY}
-    named = lookup_join(tallies, names, "cliente_id", even_rows=True)
+    named = lookup_join(tallies, names, "cliente_id", even_rows=True, sized_like=sized_like)
     return named.withColumns(weighted | {"nome": reported_name()}).drop("matches")
 
 
 def customer_summary(sales: DataFrame, register: DataFrame) -> DataFrame:
     """Total, number of sales and average ticket per customer, name and day. Nulls form groups."""
-    named = name_tallies(customer_day_tallies(sales), register_names(register))
+    named = name_tallies(customer_day_tallies(sales), register)
     return named.select(*SUMMARY_KEYS, *figures(CUSTOMER_FIGURES))
 
 
@@ -85,7 +93,7 @@ def both_reports(sales: DataFrame, register: DataFrame) -> tuple[DataFrame, Data
     reports show the same sales and neither needs the input again.
     """
     tallies = checkpointed(report_tallies(sales))
-    named = name_tallies(tallies.where(F.col("of_customer")), register_names(register))
+    named = name_tallies(tallies.where(F.col("of_customer")), register)
     return (
         named.select(*SUMMARY_KEYS, *figures(CUSTOMER_FIGURES)),
         tallies.where(~F.col("of_customer")).select(*BALANCE_KEYS, *figures(PRODUCT_FIGURES)),

@@ -11,7 +11,7 @@ from fechadia.jobs.running_reports import open_balance, open_summary
 from fechadia.jobs.stored_register import StoredRegister
 from fechadia.operators.summaries import (
     customer_day_tallies,
-    name_tallies,
+    join_names,
     product_day_tallies,
     register_names,
 )
@@ -39,7 +39,7 @@ def start_customer_summary(
 
     def fold_in(batch: DataFrame, batch_no: int) -> None:
         report = open_summary(batch.sparkSession, path, id_type)
-        report.add(batch_no, name_tallies(customer_day_tallies(batch), names))
+        report.add(batch_no, join_names(customer_day_tallies(batch), names))
 
     return start_batches(sales, fold_in, path, every)
 
