@@ -8,8 +8,11 @@ as in Zhu et al., "LSH Ensemble" (VLDB 2016):
   which a document that contains the item shares several of them.
 - A document's sketch is its hashes up to the largest one in those sketches, so it grows with the
   document. The share of an item's sketch found there estimates the containment.
+- Shingles that many items share, such as a prompt template, come last in a sketch. Otherwise every
+  document that quotes the template would be paired with every one of those items.
 
-Only documents with enough shared hashes are read again and compared shingle by shingle.
+Only documents with enough shared hashes are read again, and each is compared shingle by shingle
+with its own candidates alone.
 """
 
 import math
@@ -25,6 +28,8 @@ from fechadia.storage.workspace import stored
 
 # Asking for several shared hashes keeps one stock phrase from making a document a candidate.
 _SHARED_HASHES = 3
+# A shingle in more items than this belongs to a template. That changes the work, not the result.
+_TEMPLATE_ITEMS = 16
 
 
 def contamination(
@@ -48,22 +53,18 @@ def contamination(
     texts = ids_and_texts(documents).dropna()
     items = stored(_shingled_items(benchmark, width), "benchmark-items")
     different = items.drop("item_id").dropDuplicates(["item"])
-    sketches = stored(_item_sketches(different, percent, miss_rate), "item-sketches")
+    wanted = different.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    sketches = stored(_item_sketches(wanted, percent, miss_rate), "item-sketches")
     ceilings = dict(sketches.groupBy("width").agg(F.max("hash")).collect()) or {width: 0}
-
-    hashed = _shingle_rows(texts, list(ceilings)).withColumn("hash", F.xxhash64("shingle"))
-    sketched = hashed.where(F.col("hash") <= _by_key(ceilings, "width")).select("doc_id", "hash")
-    shared = lookup_join(sketched, sketches.drop("width"), "hash", "inner").distinct()
-    counted = shared.groupBy("doc_id", "item", "needed").count()
-    candidates = stored(counted.where("count >= needed").select("doc_id", "item"), "candidates")
+    candidates = stored(_candidates(texts, sketches, ceilings), "candidates")
 
     suspect = _shingle_rows(keep_documents(texts, candidates), list(ceilings)).drop("width")
-    wanted = different.select("item", "n_shingles", F.explode("shingles").alias("shingle"))
-    found = lookup_join(suspect, wanted, "shingle", "inner")
+    held = lookup_join(suspect, wanted.select("shingle"), "shingle", "semi").distinct()
     verified = (
-        lookup_join(found, candidates, ["doc_id", "item"], "semi")
+        lookup_join(candidates, wanted.drop("width"), "item", "inner")
+        .join(held, ["doc_id", "shingle"], "semi")
         .groupBy("doc_id", "item", "n_shingles")
-        .agg(F.count_distinct("shingle").alias("n_found"))
+        .agg(F.count("*").alias("n_found"))
         .where(100 * F.col("n_found") >= percent * F.col("n_shingles"))
     )
     named = lookup_join(stored(verified, "leaks"), items.select("item", "item_id"), "item", "inner")
@@ -92,16 +93,37 @@ def sketch_length(largest: int, percent: int, miss_rate: float) -> int:
             return length
 
 
-def _item_sketches(items: DataFrame, percent: int, miss_rate: float) -> DataFrame:
-    """A row per item and hash of its sketch. Partition p has the sizes from 2^p up to 2^(p+1)."""
-    lengths = {p: sketch_length(2 ** (p + 1) - 1, percent, miss_rate) for p in range(31)}
-    partitioned = items.withColumn("partition", F.length(F.bin("n_shingles")) - 1)
-    ordered = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    sketch = F.slice(ordered, 1, _by_key(lengths, "partition").cast("int"))
-    needed = F.least(F.lit(_SHARED_HASHES), F.ceil(F.col("n_shingles") * percent / 100))
-    return partitioned.select(
-        "item", "width", needed.alias("needed"), F.explode(sketch).alias("hash")
+def _item_sketches(shingles: DataFrame, percent: int, miss_rate: float) -> DataFrame:
+    """A row per item and hash of its sketch. Partition p has the sizes from 2^p up to 2^(p+1).
+
+    A sketch that avoids a template is no fair sample of its item. It is therefore longer than what
+    a document may lack, which leaves no room for a miss.
+    """
+    hashed = shingles.withColumn("hash", F.xxhash64("shingle")).drop("shingle")
+    templates = hashed.groupBy("hash").count().where(F.col("count") > _TEMPLATE_ITEMS)
+    rank = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "hash")
+    items = (
+        lookup_join(hashed, templates, "hash")
+        .groupBy("item", "width", "n_shingles")
+        .agg(F.sort_array(F.collect_list(rank)).alias("ranked"))
+        .withColumn("partition", F.length(F.bin("n_shingles")) - 1)
     )
+    lengths = {p: sketch_length(2 ** (p + 1) - 1, percent, miss_rate) for p in range(31)}
+    overlap = F.ceil(F.col("n_shingles") * percent / 100)
+    needed = F.least(F.lit(_SHARED_HASHES), overlap)
+    certain = F.when(F.array_max("ranked.count") > 0, F.col("n_shingles") - overlap + needed)
+    length = F.coalesce(certain, _by_key(lengths, "partition")).cast("int")
+    sketch = F.explode(F.slice("ranked.hash", 1, length))
+    return items.select("item", "width", needed.alias("needed"), sketch.alias("hash"))
+
+
+def _candidates(texts: DataFrame, sketches: DataFrame, ceilings: dict[int, int]) -> DataFrame:
+    """Each ``doc_id`` and ``item`` whose sketches share the hashes ``needed``."""
+    hashed = _shingle_rows(texts, list(ceilings)).withColumn("hash", F.xxhash64("shingle"))
+    sketched = hashed.where(F.col("hash") <= _by_key(ceilings, "width")).select("doc_id", "hash")
+    shared = lookup_join(sketched, sketches.drop("width"), "hash", "inner").distinct()
+    counted = shared.groupBy("doc_id", "item", "needed").count()
+    return counted.where("count >= needed").select("doc_id", "item")
 
 
 def _shingled_items(benchmark: DataFrame, width: int) -> DataFrame:

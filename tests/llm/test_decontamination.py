@@ -1,9 +1,11 @@
 import re
+from unittest import mock
 
 import pytest
 
+from fechadia.llm import decontamination
 from fechadia.llm.decontamination import contamination, decontaminate, sketch_length
-from fechadia.operators.skew import BROADCAST_LIMIT
+from fechadia.operators.skew import BROADCAST_LIMIT, lookup_join
 from fechadia.session import session_setting
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -56,6 +58,25 @@ def test_items_of_all_sizes_are_found_as_by_comparing_all_pairs(spark, broadcast
         ) == all_pairs_leaks(texts, items)
 
 
+def test_a_template_of_many_items_does_not_pair_them_with_all_who_quote_it(spark):
+    template = " ".join(words(30, "template"))
+    items = [" ".join([template, *words(20, f"item {n}")]) for n in range(100)]
+    items.append(f"{template} alone")
+    texts = [f"{prose(20, n)}{template} {prose(20, -n - 1)}" for n in range(100)]
+    texts += [" ".join(items[7].split()[cut]) for cut in (slice(38), slice(39), slice(11, None))]
+    joined_rows = []
+
+    def counted_join(*arguments):
+        joined = lookup_join(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    with mock.patch.object(decontamination, "lookup_join", counted_join):
+        found = contamination(documents(spark, texts), frame(spark, enumerate(items), ITEMS))
+    assert sorted(map(tuple, found.drop("containment").collect())) == all_pairs_leaks(texts, items)
+    assert max(joined_rows) < len(texts) * len(items)
+
+
 def test_odd_items_and_repeated_rows(spark):
     question = "what is the capital of the invented land of tarn"
     items = frame(
