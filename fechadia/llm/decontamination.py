@@ -140,16 +140,22 @@ def _shingled_items(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _shingle_rows(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """Shifted copies of the words are zipped: unlike a lambda, that runs in generated code."""
     worded = texts.select("doc_id", _words())
-    by_width = [
-        worded.select("doc_id", w.alias("width"), F.explode(_shingles(w)).alias("shingle"))
-        for w in map(F.lit, widths)
-    ]
-    return reduce(DataFrame.unionByName, by_width)
+
+    def of_width(width: int) -> DataFrame:
+        n_shingles = F.greatest(F.size("words") - width + 1, F.lit(0))
+        shifted = [F.slice("words", first + 1, n_shingles) for first in range(width)]
+        windows = worded.select("doc_id", F.inline(F.arrays_zip(*shifted)))
+        shingle = F.concat_ws(" ", *windows.columns[1:])
+        return windows.select("doc_id", F.lit(width).alias("width"), shingle.alias("shingle"))
+
+    return reduce(DataFrame.unionByName, map(of_width, widths))
 
 
 def _words() -> Column:
-    parts = F.split(F.lower(or_empty("text")), r"[^\p{L}\p{M}\p{N}]+")
+    # Naming a-z first spares most characters the lookup of their Unicode category.
+    parts = F.split(F.lower(or_empty("text")), r"[^a-z\p{L}\p{M}\p{N}]+")
     return F.array_remove(parts, "").alias("words")
 
 
