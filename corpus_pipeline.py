@@ -1,16 +1,23 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, mix, encode.
 
 Every stage takes what the one before it kept, and all but the last return rows of ``documents``.
+
+    spark-submit corpus_pipeline.py /data/tables /data/tokens
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fechadia.llm.decontamination import decontaminate
+from fechadia.llm.files import unused_folder
 from fechadia.llm.jaccard_join import drop_near_duplicates
 from fechadia.llm.mixing import mix, source_sizes
 from fechadia.llm.quality import quality_verdicts
 from fechadia.llm.queries import corpus_table, store_and_verify_tokens, training_rates
 from fechadia.llm.text import keep_documents
+from fechadia.session import get_session
 from fechadia.storage.workspace import stored
 
 
@@ -38,9 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, training_rates(source_sizes(docs)))
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store in the workspace, and return each row's place and checksum in it."""
-    return store_and_verify_tokens(docs)
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, path: str | None = None
+) -> DataFrame:
+    """Write the token store, by default in the workspace; return each row's place and checksum."""
+    return store_and_verify_tokens(docs, path)
 
 
 STAGES = [
@@ -52,9 +61,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``; each result is written as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, *, token_store: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``; each result is written as Parquet and reread.
+
+    ``token_store`` names a new folder for the token ids. One that exists is refused at the start.
+    """
+    stages = dict(STAGES)
+    if token_store:
+        stages["token_ids"] = partial(write_token_ids, path=unused_folder(spark, token_store))
     docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages.items():
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("token_store", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    written = run(get_session("corpus"), arguments.tables, token_store=arguments.token_store)
+    documents, tokens = written.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"{documents} documents and {tokens} tokens are in {arguments.token_store}")
+
+
+if __name__ == "__main__":
+    main()
