@@ -5,7 +5,9 @@
 3. The others' shingles are ordered by frequency, and their prefixes signed (``prefixes``).
 4. Sets that share a signature are compared exactly (``verification``).
 
-Every step ends in a table in the workspace, so a lost executor costs a part of one step.
+Every step ends in a table in the workspace, so a lost executor costs a part of one step. Joins on
+keys that may be hot (a digest, shingle, signature or pivot) take the other side's one row per key
+after it has been aggregated, and are left to adaptive execution to split.
 """
 
 from collections.abc import Iterator

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fechadia.llm import queries
 from fechadia.llm.encoding import tokenizer_path
+from fechadia.llm.token_store import read_manifest
 from fechadia.storage.workspace import stored
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 
@@ -83,9 +84,8 @@ def test_sections_add_up_to_their_documents(spark, corpus_dir):
 
 def test_toxicity_on_held_out_labels(spark, corpus_dir):
     labels = queries.corpus_table(spark, corpus_dir, "labels")
-    rows = queries.toxicity_scores(
-        spark, corpus_dir
-    ).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, corpus_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").toPandas()
     assert rows.predicted[rows.toxic == 1].mean() >= 0.7
     assert rows.predicted[rows.toxic == 0].mean() <= 0.03
 
@@ -128,10 +128,17 @@ def test_each_pipeline_stage_takes_effect(spark, corpus_dir):
 
 
 def test_the_pipeline_runs_when_nothing_survives(spark, corpus_dir, tmp_path):
-    documents(spark, ODD_TEXTS, lang=None, source=None).write.parquet(
-        f"{tmp_path}/documents.parquet"
-    )
-    queries.corpus_table(spark, corpus_dir, "benchmark").write.parquet(
-        f"{tmp_path}/benchmark.parquet"
-    )
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    tables = {
+        "documents": documents(spark, ODD_TEXTS, lang=None, source=None),
+        "benchmark": queries.corpus_table(spark, corpus_dir, "benchmark"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    store = f"{tmp_path}/tokens"
+    assert corpus_pipeline.run(spark, str(tmp_path), token_store=store).collect() == []
+    assert read_manifest(spark, store).isEmpty()
+
+
+def test_the_pipeline_refuses_an_existing_store_before_reading_anything(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, f"{tmp_path}/no-tables", token_store=str(tmp_path))
