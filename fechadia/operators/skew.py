@@ -47,19 +47,25 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, even_rows: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    even_rows: bool = False,
+    even_lookup: bool = False,
 ) -> DataFrame:
     """A shuffle join that spreads each side's hot keys over their share of the partitions.
 
     The other side's rows of such a key are copied to meet them. A sample finds these keys: it
-    decides where rows meet, never whether they do. Adaptive execution evens out what is left.
+    decides where rows meet, never whether they do. Adaptive execution evens out what is left. A
+    side that is promised to be even is not sampled.
     """
     lookup = lookup.dropna(subset=keys)
     row_salts = None if even_rows else _salts_of_hot_keys(rows, keys)
     if how in ("semi", "anti"):
         lookup, lookup_salts = lookup.select(keys).distinct(), None
     else:
-        lookup_salts = _salts_of_hot_keys(lookup, keys)
+        lookup_salts = None if even_lookup else _salts_of_hot_keys(lookup, keys)
 
     salts = []
     if row_salts is not None:
@@ -75,9 +81,16 @@ def salted_join(
     return joined.drop(*salts, "_found")
 
 
+def many_to_one_join(
+    rows: DataFrame, one_per_key: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """``salted_join`` with a side that grows with the data, but has no ``key`` twice."""
+    return salted_join(rows, one_per_key, [key], how, even_lookup=True)
+
+
 def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     """The number of salts for a row's key, null unless it is hot; None if no key is."""
-    key_text = _key_text(keys)
+    key_text = _key_text(rows.select(keys).schema)
     sample = rows.select(keys).sample(_HOT_SAMPLE, seed=0).select(key_text.alias("key"))
     all_salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
     salts = {
@@ -91,9 +104,12 @@ def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     return F.when(key_text.isin(list(salts)), salts_by_key[key_text])
 
 
-def _key_text(keys: list[str]) -> Column:
+def _key_text(keys: StructType) -> Column:
     """One text for key columns of any types: different for different keys, empty if one is null."""
-    texts = [F.col(key).cast("string") for key in keys]
+    texts = [
+        F.hex(key.name) if isinstance(key.dataType, BinaryType) else F.col(key.name).cast("string")
+        for key in keys
+    ]
     parts = [F.concat(F.length(text), F.lit(":"), text) for text in texts]
     return F.coalesce(F.concat(*parts), F.lit(""))
 

@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fechadia.operators.baskets import basket_parts
-from fechadia.operators.skew import BROADCAST_LIMIT, lookup_join, measured_bytes, salted_join
+from fechadia.operators.skew import (
+    BROADCAST_LIMIT,
+    lookup_join,
+    many_to_one_join,
+    measured_bytes,
+    salted_join,
+)
 from fechadia.operators.summaries import customer_summary
 from fechadia.session import session_setting
 from fechadia.streaming.adjustment_match import pairs_within
@@ -73,6 +79,12 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(rows, lookup):
     assert max(tasks) < ROWS / 3
 
 
+def test_a_hot_key_of_bytes_that_are_no_text_is_spread(rows):
+    digests = rows.select("id", F.unhex(F.md5(F.col("key").cast("string"))).alias("key")).dropna()
+    tasks = rows_per_task(many_to_one_join(digests, digests.select("key").distinct(), "key"))
+    assert sum(tasks) == 2 * ROWS // 3 and max(tasks) < ROWS / 3
+
+
 def test_a_key_that_is_hot_in_the_lookup_is_spread_too(rows, lookup):
     tasks = rows_per_task(salted_join(lookup.where("found = 7"), rows, ["key"], "left"))
     assert max(tasks) < sum(tasks) / 2
