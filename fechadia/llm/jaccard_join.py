@@ -6,8 +6,8 @@
 4. Sets that share a signature are compared exactly (``verification``).
 
 Every step ends in a table in the workspace, so a lost executor costs a part of one step. Joins on
-keys that may be hot (a digest, shingle, signature or pivot) take the other side's one row per key
-after it has been aggregated, and are left to adaptive execution to split.
+keys that may be hot (a digest, shingle, signature or pivot) are salted, and their other side is
+first aggregated to one row per key.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ from fechadia.llm.shared_shingles import shared_shingle_counts
 from fechadia.llm.text import drop_documents, ids_and_texts, or_empty
 from fechadia.llm.verification import BLOCK_LOAD, families, links_between_families
 from fechadia.operators.components import component_roots
-from fechadia.operators.skew import lookup_join
+from fechadia.operators.skew import lookup_join, many_to_one_join
 from fechadia.storage.workspace import stored
 
 _SIGNED_AT_ONCE = 128
@@ -70,9 +70,8 @@ def similarity_classes(
     sets = _ranked_sets(_linkable_sets(texts, originals, percent, width), percent)
     # Jaccard distance is a metric: sets within half the allowed distance of one set are all linked.
     family_percent = (100 + percent) / 2 if count_links else percent
-    placed = stored(
-        families(sets, _pivots(sets, percent, class_limits), family_percent), "families"
-    )
+    pivots = stored(_pivots(sets, percent, class_limits), "pivots")
+    placed = stored(families(sets, pivots, family_percent), "families")
     between = stored(links_between_families(sets, placed, percent, block_load), "links")
 
     roots = component_roots(
@@ -85,7 +84,7 @@ def similarity_classes(
         columns.append((F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     linked = classes.select("digest", *columns)
     return (
-        sizes.join(linked, "digest", "left")
+        many_to_one_join(sizes, linked, "digest", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .drop("digest")
         .fillna(0)
@@ -117,7 +116,7 @@ def _ranked_sets(sets: DataFrame, percent: int) -> DataFrame:
     tokens = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     frequencies = stored(tokens.groupBy("shingle").count().where("count > 1"), "frequencies")
     ranked = (
-        tokens.join(frequencies, "shingle")
+        many_to_one_join(tokens, frequencies, "shingle")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
         .join(sets.drop("shingles"), "doc_id")
@@ -156,7 +155,7 @@ def _pivots(sets: DataFrame, percent: int, class_limits: tuple[int, ...]) -> Dat
         F.count("*").alias("holders"),
     )
     shared = stored(lists.where("holders > 1").drop("holders"), "shared-signatures")
-    met = index.drop("typical").join(shared, "signature").drop("signature").distinct()
+    met = many_to_one_join(index.drop("typical"), shared, "signature").drop("signature").distinct()
     return met.groupBy("doc_id").agg(
         F.collect_list("pivot").alias("pivots"), F.max_by("pivot", "typical").alias("anchor")
     )
@@ -165,6 +164,7 @@ def _pivots(sets: DataFrame, percent: int, class_limits: tuple[int, ...]) -> Dat
 def _links_to_other_texts(placed: DataFrame, between: DataFrame) -> DataFrame:
     """``n_links`` per representative: to the rest of its family, and to other families."""
     totals = stored(placed.groupBy("family").agg(F.sum("copies").alias("total")), "family-sizes")
-    inside = placed.join(totals, "family").selectExpr("doc_id", "total - copies AS n_links")
+    members = many_to_one_join(placed.select("doc_id", "family", "copies"), totals, "family")
+    inside = members.selectExpr("doc_id", "total - copies AS n_links")
     shares = inside.unionByName(between.drop("root"))
     return shares.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))

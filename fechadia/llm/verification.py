@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fechadia.llm.batches import from_lists
 from fechadia.llm.hashing import owners_of
+from fechadia.operators.skew import many_to_one_join
 from fechadia.storage.workspace import stored
 
 BLOCK_LOAD = 1 << 18
@@ -36,10 +37,10 @@ def families(sets: DataFrame, pivots: DataFrame, percent: float) -> DataFrame:
         F.col("n_shingles").alias("anchor_size"),
         F.col("shingles").alias("anchor_shingles"),
     )
-    paired = pivots.join(sets, "doc_id")
+    paired = many_to_one_join(pivots, anchors, "anchor").join(sets, "doc_id")
     common = F.size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
     close = _similar(common, F.col("n_shingles") + F.col("anchor_size"), percent)
-    return paired.join(anchors, "anchor").select(
+    return paired.select(
         "doc_id",
         "pivots",
         "copies",
@@ -61,7 +62,8 @@ def links_between_families(
         return _tile_links(tile, percent)
 
     members = placed.select("doc_id", "family", "load", F.explode("pivots").alias("pivot"))
-    blocks = members.join(stored(_block_counts(members, block_load), "blocks"), "pivot")
+    counts = stored(_block_counts(members, block_load), "blocks")
+    blocks = many_to_one_join(members, counts, "pivot")
     described = sets.select("doc_id", "n_shingles", "copies", "shingles")
     filled = blocks.join(described.join(placed.select("doc_id", "pivots"), "doc_id"), "doc_id")
 

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fechadia.llm.hashing import shingle_sets
 from fechadia.llm.jaccard_join import drop_near_duplicates, similarity_classes
@@ -91,6 +92,22 @@ def test_very_long_texts_repeated_rows_and_rows_without_id(spark):
     ]
 
 
+def test_huge_groups_of_copies_are_spread_without_adaptive_execution(spark):
+    third, exact, near = 2000, " ".join(words(12, "exact")), " ".join(words(24, "near"))
+    texts = [exact] * third + [f"{near} {n}" for n in range(third)]
+    texts += [" ".join(words(12, n)) for n in range(third)]
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        classes = similarity_classes(documents(spark, texts))
+        found = classes.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(0, third - 1)] * third + [(third, third - 1)] * third
+    expected += [(n, 0) for n in range(2 * third, 3 * third)]
+    assert [(row.component_id, row.n_links) for row in sorted(found)] == expected
+    assert max(Counter(row.task for row in found).values()) < third
+
+
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
