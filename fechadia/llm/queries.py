@@ -23,8 +23,6 @@ from fechadia.llm.text import WORD, word_count
 from fechadia.llm.token_counts import article_sections, section_token_counts
 from fechadia.llm.token_store import read_token_store, write_token_store
 from fechadia.llm.toxicity import fit_toxicity, score_toxicity
-from fechadia.llm.url_examples import starter_urls
-from fechadia.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
 from fechadia.llm.warc import read_archive, resolve_revisits, write_archive
 from fechadia.storage.workspace import new_folder, stored
 
@@ -32,14 +30,6 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-URL_RULES = (
-    UrlRule(ALLOW, "org", "/"),
-    UrlRule(BLOCK, "example.org", "/es/"),
-    UrlRule(BLOCK, "example.org", "/en/1"),
-    UrlRule(ALLOW, "com", "/fr/"),
-    UrlRule(BLOCK, "com", "/de/"),
-)
-
 # Parts of the DuckDB SQL that states, beside each query, what SQL can state of its result.
 _LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS_SQL = f"regexp_extract_all(coalesce(text, ''), '{WORD}')"
@@ -148,25 +138,6 @@ def tokens_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return section_token_counts(documents, article_sections(), tokenizer_path(COUNTING_VOCABULARY))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by its URL."""
-    model = fit_url_model(starter_urls(spark))
-    return judge_urls(corpus_table(spark, data_dir, "pages"), model, URL_RULES)
-
-
-URL_RULE_MATCHES_SQL = f"""
-WITH parts AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1) AS text,
-           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
-    FROM pages
-), rules(verdict, site, folder) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)})
-SELECT page_id, host, path, arg_max(site || folder, len(site || folder)) AS rule
-FROM (SELECT *, {_LOWERED_SQL} AS host FROM parts)
-LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, folder)
-GROUP BY ALL
-"""
-
-
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item."""
     documents = corpus_table(spark, data_dir, "documents")

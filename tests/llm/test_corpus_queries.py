@@ -20,7 +20,6 @@ STATED_IN_SQL = [
     (queries.near_duplicate_classes, queries.NEAR_DUPLICATE_CLASSES_SQL),
     (queries.archived_pages, queries.ARCHIVED_PAGES_SQL),
     (queries.source_mix, queries.DOCUMENT_AND_SOURCE_SIZES_SQL),
-    (queries.url_verdicts, queries.URL_RULE_MATCHES_SQL),
     (queries.benchmark_leaks, queries.BENCHMARK_LEAKS_SQL),
     (queries.license_labels, queries.BASE_LICENSE_PHRASES_SQL),
     (queries.document_quality, queries.BASE_QUALITY_RULES_SQL),

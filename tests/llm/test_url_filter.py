@@ -2,12 +2,17 @@ import random
 
 import pytest
 
-from fechadia.llm.queries import URL_RULES
-from fechadia.llm.url_examples import starter_urls
-from fechadia.llm.url_filter import UrlModel, fit_url_model, judge_urls
+from fechadia.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, fit_url_model, judge_urls
 from tests.llm.corpus import frame, uses_python, with_clashing_columns, words
 
 LABELLED = "url string, blocked boolean"
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def judged(spark, urls, model, rules=()):
@@ -57,14 +62,6 @@ def test_held_out_accuracy_with_signs_in_host_or_path(spark):
     assert sum(right) >= 0.97 * len(right)
 
 
-def test_the_starter_table_carries_over_to_unseen_sites(spark):
-    blocked = ["grand-casino", "night-poker-bets", "cheap-viagra-shop", "xxx-porn"]
-    allowed = ["village-school", "pottery", "free-clinic", *words(50, 3)]
-    urls = [f"https://{site}.example.com/en/12" for site in blocked + allowed]
-    verdicts = [row.verdict for row in judged(spark, urls, fit_url_model(starter_urls(spark)))]
-    assert verdicts == ["block"] * len(blocked) + ["allow"] * len(allowed)
-
-
 @pytest.mark.parametrize("labels, verdict", [([], "allow"), ([False], "allow"), ([True], "block")])
 def test_a_table_without_both_labels_gives_one_verdict(spark, labels, verdict):
     model = fit_url_model(frame(spark, [("http://a.net/", label) for label in labels], LABELLED))
