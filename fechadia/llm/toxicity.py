@@ -29,6 +29,8 @@ from fechadia.storage.workspace import stored
 
 # A word also counts by its stem, so that a form never seen in training is still recognised.
 _STEM_BYTES = 6
+# Terms are hashed into 2^24 buckets, which bounds the model without leaving out any word.
+_TERM_BITS = 24
 # The prior adds this many documents to every term, shared between the labels like all the text.
 _PRIOR_DOCUMENTS = 4.0
 # A term is toxic if its odds are still doubled this many standard errors below their estimate.
@@ -38,7 +40,7 @@ _COUNTED_AT_ONCE_BYTES = 4 << 20
 
 
 class Lexicon(NamedTuple):
-    """The hashes and log-odds of the toxic terms, and the log-odds of all others together."""
+    """The buckets and log-odds of the toxic terms, and the log-odds of all others together."""
 
     terms: pd.Index
     log_odds: np.ndarray
@@ -63,17 +65,16 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_labelled: int = 200_000, max_terms: int = 200_000
+    documents: DataFrame, labels: DataFrame, max_labelled: int = 200_000
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts that they belong to.
 
-    At most ``max_labelled`` labels are used, chosen by a hash of the id, and the ``max_terms``
-    terms that lean most to toxic are considered. Copies of a text count once. Null labels are
-    ignored, and toxic wins a conflict. Without both labels, every text scores about the share of
-    toxic ones.
+    At most ``max_labelled`` labels are used, chosen by a hash of the id, and every word of their
+    texts. Copies of a text count once. Null labels are ignored, and toxic wins a conflict. Without
+    both labels, every text scores about the share of toxic ones.
     """
     examples = _examples(documents, labels, max_labelled)
-    terms, counts, totals = _term_counts(examples, max_terms)
+    terms, counts, totals = _term_counts(examples)
     # The calibration needs scores of unseen texts, so each fold is scored by the other folds.
     others = [
         _lexicon(terms, counts.sum(0) - counts[fold], totals.sum(0) - totals[fold])
@@ -120,12 +121,12 @@ def score_toxicity(
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two rows of hashes, of the words and of their stems, and the bounds between the texts."""
+    """Two rows of buckets, of the words and of their stems, and the bounds between the texts."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7F]", " ")
     batch = Texts(plain)
     starts, ends, bounds = batch.split(NOT_ALPHANUMERIC)
     stems = ~batch.hashes(starts, np.minimum(ends, starts + _STEM_BYTES))
-    return np.stack([batch.hashes(starts, ends), stems]), bounds
+    return np.stack([batch.hashes(starts, ends), stems]) >> np.uint64(64 - _TERM_BITS), bounds
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
@@ -141,7 +142,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> Dat
     return stored(different.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)), "examples")
 
 
-def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _term_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Terms, their counts by fold, label and term, and the totals of all terms by fold and label.
 
     A word and its stem count once per document that has the word, so that one page of repeated
@@ -166,8 +167,7 @@ def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
     clean, toxic = sum(map(F.col, cells[0::2])), sum(map(F.col, cells[1::2]))
     expected = (clean + toxic) * float(totals[1::2].sum() / max(totals.sum(), 1))
     excess = (toxic - expected) / F.sqrt(expected + 1)
-    leaning = counts.where(excess > 1).orderBy(excess.desc(), "term").limit(max_terms)
-    terms, *by_cell = _columns(leaning)
+    terms, *by_cell = _columns(counts.where(excess > 1))
     shaped = np.reshape(by_cell, (_FOLDS, 2, len(terms)))
     return terms.view(np.uint64), shaped, totals.reshape(_FOLDS, 2)
 
