@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from fechadia.models.alternation import CONFIDENCE, PENALTY, alternate, equation_bytes
 from fechadia.operators.ordered import global_running_sums, top_per_group
 from fechadia.operators.skew import lookup_join, measured_bytes
 from fechadia.schemas import LONG, record
@@ -37,8 +38,15 @@ def purchase_history(sales: DataFrame) -> DataFrame:
     return taken.groupBy("cliente_id", "produto_id").agg(F.count("*").alias("purchases"))
 
 
-def train_recommender(history: DataFrame, model_path: str, rank: int = 16, steps: int = 8) -> None:
-    """Learn ``rank`` factors per customer and per product, and store them as two tables."""
+def train_recommender(
+    history: DataFrame, model_path: str, rank: int = 16, steps: int = 8, task_bytes: int = 64 << 20
+) -> None:
+    """Learn ``rank`` factors per customer and per product, and store them as two tables.
+
+    While the products' equations fit ``task_bytes``, the steps shuffle nothing per customer. A
+    larger catalogue is cut into blocks, and every step sends a customer's factors to each block
+    that they bought from. Both ways learn the same model.
+    """
     spark, size = history.sparkSession, history.count()
     if not size:
         for key, schema in _FACTORS.items():
@@ -47,15 +55,23 @@ def train_recommender(history: DataFrame, model_path: str, rank: int = 16, steps
 
     # The learner takes 32-bit ids, so customers and products are numbered first.
     numbers = {key: _numbered(history, key) for key in _FACTORS}
+
+    def named(factors: DataFrame, key: str) -> DataFrame:
+        return factors.join(numbers[key], "id").select(key, F.col("features").alias("factors"))
+
     rated = history.withColumn("rating", F.log1p("purchases"))
-    for key, role in zip(_FACTORS, ("user", "item")):
-        rated = lookup_join(rated, numbers[key].toDF(key, role), key, "inner")
-    blocks = min(size // _PURCHASES_PER_BLOCK + 2, shuffle_width(spark))
-    learner = ALS(rank=rank, maxIter=steps, implicitPrefs=True, alpha=4.0, regParam=0.1, seed=0)
-    model = learner.setNumBlocks(blocks).fit(rated)
-    for key, factors in zip(_FACTORS, (model.userFactors, model.itemFactors)):
-        named = factors.join(numbers[key], "id").select(key, F.col("features").alias("factors"))
-        publish(named, f"{model_path}/{key}")
+    learner = ALS(rank=rank, implicitPrefs=True, alpha=CONFIDENCE, regParam=PENALTY, seed=0)
+    learner.setNumBlocks(min(size // _PURCHASES_PER_BLOCK + 2, shuffle_width(spark)))
+    if steps > 0 and equation_bytes(numbers["produto_id"].count(), rank) <= task_bytes:
+        start = named(_first_factors(learner, numbers["cliente_id"]), "cliente_id")
+        learned = alternate(rated, start, rank, steps)
+    else:
+        for key, role in zip(_FACTORS, ("user", "item")):
+            rated = lookup_join(rated, numbers[key].toDF(key, role), key, "inner")
+        model = learner.setMaxIter(steps).fit(rated)
+        learned = [named(model.userFactors, "cliente_id"), named(model.itemFactors, "produto_id")]
+    for key, factors in zip(_FACTORS, learned):
+        publish(factors, f"{model_path}/{key}")
 
 
 def recommend(
@@ -88,6 +104,12 @@ def _numbered(history: DataFrame, key: str) -> DataFrame:
     return checkpointed(counted.select(key, F.col("id").cast("int")))
 
 
+def _first_factors(learner: ALS, customers: DataFrame) -> DataFrame:
+    """The random factors that ``learner`` starts from; they don't depend on what was bought."""
+    one_each = customers.select("id", "id", F.lit(1.0)).toDF("user", "item", "rating")
+    return learner.fit(one_each, {learner.maxIter: 0}).userFactors
+
+
 def _best_of_slice(tastes: DataFrame, products: pa.Table, k: int) -> DataFrame:
     products = products.sort_by("produto_id")
     ids, factors = products["produto_id"].to_numpy(), np.array(products["factors"].to_pylist())
