@@ -4,17 +4,24 @@ Sales are first reduced to one row per product and day or month, so the calendar
 over a product, however much of the trade that product has.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fechadia.functions.dates import sale_month
-from fechadia.functions.figures import add_tallies, figures, tally_sales
+from fechadia.functions.figures import TALLY, add_tallies, figures, tally_sales
 from fechadia.functions.money import average, from_cents, sale_cents, sum_or_zero
 from fechadia.operators.ordered import top_per_group
 from fechadia.operators.summaries import product_day_tallies
 
-# The grains of the monthly close, by Spark's grouping id over product and month.
-_GRAINS = ["product_month", "product", "month", "all"]
+# The grains of the monthly close, and what each is grouped by.
+_GRAINS = {
+    "product_month": ["produto_id", "month_start"],
+    "product": ["produto_id"],
+    "month": ["month_start"],
+    "all": [],
+}
 
 
 def running_balance(sales: DataFrame) -> DataFrame:
@@ -63,15 +70,22 @@ def month_growth(sales: DataFrame) -> DataFrame:
 
 
 def monthly_close(sales: DataFrame) -> DataFrame:
-    """Figures and exact different buyers per product and month, with subtotals and a total."""
-    # The cube copies every row four times, so a customer's repeat purchases are added up first.
-    bought = sales.groupBy("cliente_id", "produto_id", sale_month()).agg(*tally_sales())
-    tallies = bought.cube("produto_id", "month_start").agg(
-        F.lit(_GRAINS)[F.grouping_id()].alias("grain"),
-        *add_tallies(),
-        F.count_distinct("cliente_id").alias("buyers"),
-    )
-    return tallies.select("grain", "produto_id", "month_start", *figures(), "buyers")
+    """Figures and exact different buyers per product and month, with subtotals and a total.
+
+    Tallies add up from the finest grain. Buyers don't, so each grain counts its own, from the keys
+    alone; a cube would make a task hold each of its buyers at all four grains, each with a tally.
+    """
+    tallies = sales.groupBy("produto_id", sale_month()).agg(*tally_sales())
+    bought = sales.select("cliente_id", "produto_id", sale_month())
+    parts = []
+    for grain, keys in _GRAINS.items():
+        group = [F.lit(grain).alias("grain"), *keys]
+        parts.append(tallies.select(*group, *TALLY))
+        parts.append(bought.groupBy(group).agg(F.count_distinct("cliente_id").alias("buyers")))
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    key = ["grain", "produto_id", "month_start"]
+    close = united.groupBy(key).agg(*add_tallies(), sum_or_zero("buyers").alias("buyers"))
+    return close.select(*key, *figures(), "buyers")
 
 
 def best_products_per_day(sales: DataFrame, k: int) -> DataFrame:

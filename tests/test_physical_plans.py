@@ -74,3 +74,10 @@ def test_a_range_of_days_reaches_the_scan(spark, sample_dir):
     alerts = volume_alerts(read_table(spark, sample_dir, "vendas"), first_day=date(2023, 1, 1))
     with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
         assert "GreaterThanOrEqual(data_venda,2022-12-04)" in physical_plan(alerts)
+
+
+def test_the_monthly_close_holds_buyers_without_copies_or_tallies(plan):
+    text = plan("period_rollup")
+    assert "Expand" not in text
+    per_buyer = re.findall(r"keys=\[[^]]*cliente_id[^]]*\], functions=\[([^]]*)\]", text)
+    assert set(per_buyer) == {""}
