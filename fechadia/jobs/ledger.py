@@ -91,9 +91,9 @@ class SalesLedger:
         cancels = F.col("decision.cancels")
 
         def with_decision(rows: DataFrame, how: str = "left") -> DataFrame:
-            return lookup_join(rows, decisions, "venda_id", how)
+            return lookup_join(rows, decisions, "venda_id", how, few_matches=True)
 
-        cancelled = with_decision(self._cancelled_after(merges))
+        cancelled = lookup_join(self._cancelled_after(merges), decisions, "venda_id")
         # Sale numbers rise with time, so their range lets the scan skip most files of old days.
         least, greatest = decisions.agg(F.min("venda_id"), F.max("venda_id")).first()
         in_range = self.read().where(F.col("venda_id").between(least, greatest))

@@ -37,10 +37,11 @@ def deciding_adjustments(adjustments: DataFrame) -> DataFrame:
 def restated_balance(sales: DataFrame, adjustments: DataFrame) -> DataFrame:
     """The product days whose total or count the adjustments change, before and after.
 
-    One pass over the sales: they are added up by the day that they had and the day that they get,
-    and only those sums are then booked on both days.
+    The sales are added up by the day that they had and the day that they get, and only those sums
+    are then booked on both days.
     """
-    decided = lookup_join(sales, checkpointed(deciding_adjustments(adjustments)), "venda_id")
+    decisions = checkpointed(deciding_adjustments(adjustments))
+    decided = lookup_join(sales, decisions, "venda_id", few_matches=True)
     moves = decided.groupBy(*BALANCE_KEYS, F.coalesce("new_day", "data_venda").alias("to_day")).agg(
         F.sum(sale_cents()).alias("cents_before"),
         F.sum(F.when(_stays(), _adjusted_cents())).alias("cents_after"),

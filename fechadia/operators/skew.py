@@ -1,12 +1,14 @@
 """Joins that stay balanced when one key, such as the walk-in account, has much of the data."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from fechadia.session import shuffle_width
+from fechadia.storage.workspace import checkpointed
 
 # The session setting for the size in bytes up to which a lookup is broadcast.
 BROADCAST_LIMIT = "spark.fechadia.broadcastLimit"
@@ -20,6 +22,8 @@ _HOT_SAMPLE = 0.01
 _SALTS_PER_PARTITION = 4
 _TRACKED_KEYS = 10_000
 _SKETCH_MERGERS = 256
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
 
 
 def lookup_join(
@@ -29,6 +33,7 @@ def lookup_join(
     how: str = "left",
     even_rows: bool = False,
     sized_like: DataFrame | None = None,
+    few_matches: bool = False,
 ) -> DataFrame:
     """Join many ``rows``, whose ``key`` may be skewed or null, to a ``lookup`` of unknown size.
 
@@ -36,16 +41,47 @@ def lookup_join(
     ``rows`` aren't shuffled; beyond that the join is salted. ``how`` is 'left', 'inner', 'semi' or
     'anti'. Measuring computes the lookup, so checkpoint one that is costly, or have cheaper rows
     measured that it is at most ``sized_like``. ``even_rows`` promises that no key is hot in
-    ``rows``, which saves the pass that looks for one.
+    ``rows``, which saves the pass that looks for one. ``few_matches`` says that most rows have no
+    match: they are then kept out of the shuffle, at the price of reading ``rows`` once more.
     """
     keys = [key] if isinstance(key, str) else key
     lookup = lookup.dropna(subset=keys)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
     if limit > 0 and measured_bytes(lookup if sized_like is None else sized_like) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
+    # Equal keys of different types have different hashes.
+    if limit > 0 and few_matches and rows.select(keys).dtypes == lookup.select(keys).dtypes:
+        candidates, unmatched = _sift(rows, lookup, keys, limit)
+        joined = salted_join(candidates, lookup, keys, how, even_rows)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(unmatched, allowMissingColumns=True)
     return salted_join(rows, lookup, keys, how, even_rows)
 
 
+def _sift(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have a match in ``lookup``, and those that certainly have none.
+
+    Each key of the lookup sets a few bits in one word of a Bloom filter, which is broadcast within
+    ``limit`` bytes. A crowded filter lets more rows pass, but never loses a match.
+    """
+    most_words = limit // (_ROW_OVERHEAD_BYTES + 2 * _WORD_BYTES)
+    words = max(min(lookup.count() // _KEYS_PER_WORD, most_words), 1)
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    # Six bits of the hash choose each bit of a word, and the rest chooses the word.
+    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    singles = [F.call_function("shiftleft", one, place) for place in places]
+    bits = reduce(lambda some, other: some.bitwiseOR(other), singles)
+    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(words))
+
+    marks = checkpointed(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.join(F.broadcast(marks), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,12 +1,16 @@
 import random
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
 from fechadia.errors import DataCheckError
 from fechadia.jobs.ledger import SalesLedger
+from fechadia.operators import skew
+from fechadia.operators.corrections import restated_balance
 from fechadia.plans.ledger import SALES_ADJUSTMENTS_MERGE_SQL
 from fechadia.schemas import ADJUSTMENT, RECEIVED_SALE, SALE
+from fechadia.session import session_setting
 from fechadia.sources.tables import read_table
 from fechadia.storage import revisions
 from fechadia.storage.datasets import literal_frame, publish
@@ -23,6 +27,7 @@ from tests.support import (
     folders,
     money,
     rewritten_folders,
+    rows_of,
     sale,
     sales_frame,
 )
@@ -126,3 +131,27 @@ def test_merging_in_pieces_gives_the_same_as_merging_at_once(spark, tmp_path, aw
         ledger.merge_adjustments(literal_frame(spark, adjustments[piece::3], ADJUSTMENT))
     merged = ledger.read().select(*SALE.names, "ajuste_id")
     assert_matches_sql(merged, awkward_dir, SALES_ADJUSTMENTS_MERGE_SQL)
+
+
+def test_adjustments_beyond_the_broadcast_limit_leave_other_sales_unshuffled(spark, tmp_path):
+    sales = [sale(None), *[sale(number) for number in range(2001)]]
+    moved, cancelled = range(0, 2001, 100), range(50, 2001, 100)
+    entries = [(n, n, "U", None, DAY_2, NOON, NOON) for n in moved]
+    entries += [(n, n, "D", None, None, NOON, NOON) for n in cancelled]
+    received, adjustments = sales_frame(spark, *sales), literal_frame(spark, entries, ADJUSTMENT)
+    restated = rows_of(restated_balance(received, adjustments))
+    ledger = SalesLedger(spark, str(tmp_path))
+    ledger.append(received, load=1)
+    shuffled, salted_join = [], skew.salted_join
+
+    def counting_join(rows, *arguments):
+        shuffled.append(rows.count())
+        return salted_join(rows, *arguments)
+
+    with session_setting(spark, skew.BROADCAST_LIMIT, 1000):
+        with mock.patch.object(skew, "salted_join", counting_join):
+            ledger.merge_adjustments(adjustments)
+            assert_rows(restated_balance(received, adjustments), restated)
+    assert len(entries) <= max(shuffled) < len(sales) / 10
+    untouched = [row for row in sales if row[0] not in {*moved, *cancelled}]
+    assert_holds(ledger, [*untouched, *[sale(number, day=DAY_2) for number in moved]])

@@ -61,6 +61,15 @@ def test_both_ways_to_join_give_the_rows_of_a_plain_join(rows, lookup, hot_side,
     assert_rows(salted_join(left, right, ["key"], how), expected)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize(("limit", "key_type"), [(1, "long"), (30_000, "long"), (30_000, "int")])
+def test_sifting_out_unmatched_rows_changes_no_result(spark, rows, lookup, limit, key_type, how):
+    lookup = lookup.withColumn("key", F.col("key").cast(key_type))
+    with session_setting(spark, BROADCAST_LIMIT, limit):
+        joined = lookup_join(rows, lookup, "key", how, few_matches=True)
+    assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, rows, lookup):
     size = measured_bytes(lookup.dropna())
     with session_setting(spark, BROADCAST_LIMIT, size):
