Find a load's buyers and day sizes in one pass in sales_star_schema_job

Symptom: Each load of sales_star_schema_job read and parsed both channels three times, and joined every sale to the customer keys twice.
Evidence: On 8.2 million input rows, the passes that only counted rows per day to size the files read 16.8 of the job's 68.5 million rows. New members and filled placeholders each took their own scan of the dimension.
Fix: The pass that finds the buyers also counts the days, and files_by_count takes those sizes. One join of these buyers to the dimension finds both new members and placeholders to fill. Keys, file layout and the check of the stored facts stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1495 -> 1380 s, shuffle 4.47 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 5.86 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 6005 -> 4167 s, shuffle 27.27 -> 23.96 GB, spill 1.22 -> 1.22 GB, read 46.48 -> 34.08 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1425 -> 1147 s, shuffle 4.46 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 5.76 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -17,7 +17,7 @@ from fechadia.operators.ordered import global_running_sums
 from fechadia.operators.skew import lookup_join
 from fechadia.operators.summaries import reported_name
 from fechadia.schemas import AMOUNT, CUSTOMER, DATE, FLAG, INT, LONG, SALE, TEXT, record
-from fechadia.storage.datasets import empty_frame, folders_of
+from fechadia.storage.datasets import FolderSizes, empty_frame, folder_sizes, folders_of
 from fechadia.storage.revisions import RevisedTable
 from fechadia.storage.workspace import checkpointed
 
@@ -47,10 +47,12 @@ class SalesWarehouse:
         """
         sold = self._of_all_channels(sales, SALE)
         self.customers.begin()
+        day_sizes = None
         if not self.customers.has_applied(f"load-{load}"):
-            self._add_members(load, sold, self._of_all_channels(registers, CUSTOMER))
+            buyers, day_sizes = _buyers_and_day_sizes(sold)
+            self._add_members(load, buyers, self._of_all_channels(registers, CUSTOMER))
         keys = _with_member(self.customers.read()).select("member", "customer_key")
-        self.sales.append_load(lookup_join(sold, keys, "member").to(FACT), load)
+        self.sales.append_load(lookup_join(sold, keys, "member").to(FACT), load, day_sizes)
 
         used = self.sales.read().where(F.col("load") == load).select("customer_key").distinct()
         members = used.join(keys, "customer_key", "left").groupBy("customer_key")
@@ -64,29 +66,33 @@ class SalesWarehouse:
         members = self.customers.read().join(figures, "customer_key", "left")
         return members.fillna(0, ["sale_rows", "total"]).select(*MEMBER.names, "sale_rows", "total")
 
-    def _add_members(self, load: int, sold: DataFrame, registered: DataFrame) -> None:
+    def _add_members(self, load: int, buyers: DataFrame, registered: DataFrame) -> None:
         named = registered.dropna(subset=["cliente_id"]).withColumn("listed", F.lit(True))
-        buyers = sold.select("member", "channel", "cliente_id").distinct()
-        offered = checkpointed(
-            named.unionByName(buyers, allowMissingColumns=True)
-            .groupBy(buyers.columns)
-            .agg(reported_name(F.max("nome")), (F.count("listed") == 0).alias("placeholder"))
+        # Grouped by the join key alone, the members need no second shuffle to meet the dimension.
+        mentions = named.unionByName(buyers, allowMissingColumns=True).groupBy("member")
+        offered = mentions.agg(
+            *[F.first(part).alias(part) for part in ("channel", "cliente_id")],
+            reported_name(F.max("nome")),
+            (F.count("listed") == 0).alias("placeholder"),
         )
         known = _with_member(self.customers.read())
+        so_far = known.select("member", "first_load", F.col("placeholder").alias("was_placeholder"))
+        is_new, fills_in = F.isnull("first_load"), F.col("was_placeholder") & ~F.col("placeholder")
+        changes = checkpointed(offered.join(so_far, "member", "left").where(is_new | fills_in))
+
         last_key = known.agg(F.max("customer_key")).first()[0] or 0
         new = global_running_sums(
-            offered.join(known, "member", "anti"), ["member"], {"n": F.lit(1)}
+            changes.where(is_new).select(offered.columns), ["member"], {"n": F.lit(1)}
         )
         keyed = new.withColumns({"customer_key": F.col("n") + last_key, "first_load": F.lit(load)})
 
-        names = offered.where("NOT placeholder").select("member", F.col("nome").alias("new_name"))
-        folders = folders_of(known.where("placeholder").join(names, "member", "semi"), "first_load")
+        names = changes.where(fills_in).select("member", F.col("nome").alias("new_name"))
+        folders = folders_of(changes.where(fills_in), "first_load")
         unfilled = F.col("placeholder") & F.isnull("new_name")
-        name = F.coalesce(F.when(F.col("placeholder"), F.col("new_name")), "nome")
         filled = (
             _with_member(self.customers.read(folders))
             .join(names, "member", "left")
-            .withColumns({"nome": name, "placeholder": unfilled})
+            .withColumns({"nome": F.coalesce("new_name", "nome"), "placeholder": unfilled})
         )
         self.customers.revise(keyed.to(MEMBER).union(filled.to(MEMBER)), f"load-{load}")
 
@@ -96,6 +102,16 @@ class SalesWarehouse:
         return _with_member(reduce(DataFrame.union, parts, empty_frame(self._spark, labelled)))
 
 
+def _buyers_and_day_sizes(sold: DataFrame) -> tuple[DataFrame, FolderSizes]:
+    """The different buyers and the number of sales of each day, from one pass over ``sold``."""
+    channel, customer, day = F.col("channel"), F.col("cliente_id"), F.col("data_venda")
+    groups = sold.groupingSets([[channel, customer], [day]], channel, customer, day)
+    counts = checkpointed(groups.count())
+    # Every sale has a channel, so only the days' rows lack one.
+    buyers = counts.where(channel.isNotNull()).select(channel, customer)
+    return _with_member(buyers), folder_sizes(counts.where(channel.isNull()))
+
+
 def _with_member(rows: DataFrame) -> DataFrame:
     """Add ``member``, a join key for channel and id that a missing id has too."""
     own_id = F.coalesce(F.col("cliente_id").cast("string"), F.lit(""))

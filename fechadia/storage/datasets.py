@@ -3,7 +3,7 @@
 import logging
 import math
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from enum import Enum
@@ -44,6 +44,8 @@ _CSV_DIALECT = {
 _CSV_CHECKS = {"mode": "FAILFAST", "enforceSchema": False}
 
 Arrangement = Callable[[DataFrame, str], DataFrame]
+# The number of rows of each folder, by its name.
+FolderSizes = Mapping[str, int]
 
 
 class Replace(Enum):
@@ -66,6 +68,11 @@ def folders_of(rows: DataFrame, folder_column: str = "data_venda") -> set[str]:
     return {name for (name,) in folders.collect()}
 
 
+def folder_sizes(counts: DataFrame, folder_column: str = "data_venda") -> FolderSizes:
+    """The sizes in ``counts``, which has one row per folder with its ``count``."""
+    return dict(counts.select(folder_name(folder_column), "count").collect())
+
+
 def day_folders(first_day: date, last_day: date) -> set[str]:
     """The names of the folders of all days from ``first_day`` to ``last_day``."""
     if first_day > last_day:
@@ -80,19 +87,24 @@ def files_by_size(rows: DataFrame, folder_column: str) -> DataFrame:
 
 
 def files_by_count(
-    rows: DataFrame, folder_column: str, sized_like: DataFrame | None = None
+    rows: DataFrame,
+    folder_column: str,
+    sized_like: DataFrame | None = None,
+    sizes: FolderSizes | None = None,
 ) -> DataFrame:
     """Give each folder at most one file per started ``MIN_ROWS_PER_FILE`` rows.
 
     Splitting by size also splits the small folders that share a shuffle partition with a large
     one. Counting first costs a pass over one column and makes the number of files a guarantee.
     Files are as large as they can be while all cores have work. If ``rows`` are costly to compute,
-    the input that they are ``sized_like`` can be counted instead.
+    the input that they are ``sized_like`` can be counted instead. ``sizes`` that are known already
+    save the pass; they decide how rows are spread over files, never which rows are written.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    counts = (rows if sized_like is None else sized_like).groupBy(folder_column).count()
-    sizes = dict(counts.select(F.col(folder_column).cast("string"), "count").collect())
+    if sizes is None:
+        counts = (rows if sized_like is None else sized_like).groupBy(folder_column).count()
+        sizes = folder_sizes(counts, folder_column)
     per_file = min(max(sum(sizes.values()) // (2 * cores), MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
 
     # Small folders share the first tasks; each file of a large folder gets a task of its own.
@@ -106,8 +118,9 @@ def files_by_count(
         F.pmod(F.hash(folder_column), F.lit(shared_tasks)),
     )
     # One row per large folder, fewer than the folders that Spark itself lists to commit the write.
-    placed = literal_frame(spark, zip(large, large.values(), first_tasks), _LARGE_FOLDER)
-    folder = F.col("_folder").cast(rows.schema[folder_column].dataType)
+    values = [folder.partition("=")[2] for folder in large]
+    placed = literal_frame(spark, zip(values, large.values(), first_tasks), _LARGE_FOLDER)
+    folder = F.nullif("_folder", F.lit(NULL_FOLDER)).cast(rows.schema[folder_column].dataType)
     return (
         rows.join(F.broadcast(placed), F.col(folder_column).eqNullSafe(folder), "left")
         .select(*rows.columns, task.alias("_task"))

@@ -11,6 +11,7 @@ A table has one writer at a time. Reading never changes it.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from fechadia.errors import DataCheckError
 from fechadia.storage.datasets import (
     Arrangement,
+    FolderSizes,
     Replace,
     files_by_count,
     folder_name,
@@ -106,10 +108,11 @@ class RevisedTable:
             arrange=arrange,
         )
 
-    def append_load(self, rows: DataFrame, load: int) -> bool:
+    def append_load(self, rows: DataFrame, load: int, sizes: FolderSizes | None = None) -> bool:
         """Add ``rows`` with their number in the column ``load``. False if they were added before.
 
-        If an earlier try stopped while it wrote, whatever it left of the load is replaced.
+        If an earlier try stopped while it wrote, whatever it left of the load is replaced. See
+        ``files_by_count`` for ``sizes``.
         """
         self.begin()
         revision, begun = f"{_LOADED}{load}", f"{_BEGUN}{load}"
@@ -120,7 +123,7 @@ class RevisedTable:
             if spoiled := folders_of(self.read().where(own), self.folder_column):
                 self.revise(self.read(spoiled).where(~own), vacated=spoiled)
         self.record(begun)
-        self.append(rows.withColumn("load", F.lit(load)))
+        self.append(rows.withColumn("load", F.lit(load)), partial(files_by_count, sizes=sizes))
         self.record(revision)
         return True
 

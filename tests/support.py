@@ -138,6 +138,17 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(frame):
+    """``frame``, and an accumulator of the rows that all jobs have since read from it."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    return frame.rdd.coalesce(1).map(counted).toDF(frame.schema), reads
+
+
 class Crash(Exception):
     """Stands for the death of the application."""
 

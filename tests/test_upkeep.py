@@ -26,6 +26,7 @@ from tests.support import (
     assert_rows,
     change,
     changes_frame,
+    counting_reads,
     crash_at,
     data_files,
     lines_frame,
@@ -177,6 +178,30 @@ def test_keys_and_earlier_facts_survive_later_loads(spark, tmp_path):
     assert data_files(tmp_path) == loaded
 
 
+def test_a_load_reads_its_sales_once_for_the_members_and_once_for_the_facts(spark, tmp_path):
+    sales, reads = counting_reads(sales_frame(spark, sale(1, 5), sale(2, 6, day=DAY_2)))
+    SalesWarehouse(spark, str(tmp_path)).load(1, {"shop": sales}, {})
+    assert reads.value == 2 * 2
+
+
+def test_empty_loads_repeats_and_nulls_give_each_buyer_one_member(spark, tmp_path):
+    warehouse = SalesWarehouse(spark, str(tmp_path))
+    blank = sale(None, None, None, None, None)
+    sales = sales_frame(spark, blank, blank, sale(1, 5), sale(1, 5), sale(2, 6, day=None))
+    warehouse.load(1, {"shop": sales_frame(spark)}, {})
+    warehouse.load(2, {"shop": sales}, {"shop": register_frame(spark, (7, None), (7, None))})
+    warehouse.load(3, {}, {"shop": register_frame(spark, (5, None), (6, ""), (7, "Ana"))})
+    assert_rows(
+        warehouse.sales_per_member(),
+        [
+            ("shop", None, 1, UNIDENTIFIED, True, 2, 2, money("0.00")),
+            ("shop", 5, 2, UNIDENTIFIED, False, 2, 2, money("20.00")),
+            ("shop", 6, 3, "", False, 2, 1, money("10.00")),
+            ("shop", 7, 4, UNIDENTIFIED, False, 2, 0, money("0.00")),
+        ],
+    )
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_every_member_has_its_sales_and_a_key_of_its_own(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
