@@ -1,5 +1,7 @@
 """Erasing deleted customers from everything stored about them, without losing a sale."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from fechadia.schemas import (
     customer_summary_schema,
     record,
 )
-from fechadia.storage.datasets import folders_of
+from fechadia.storage.datasets import FolderSizes, folder_name, folder_sizes, folders_of
 from fechadia.storage.revisions import RevisedTable
 from fechadia.storage.workspace import checkpointed
 
@@ -61,18 +63,23 @@ class CustomerStores:
         states = latest_states(changed_states(self.changes.read()))
         erased = checkpointed(states.where("deleted").select("cliente_id", "deleted"))
 
-        def folders_naming_them(table: RevisedTable) -> set[str]:
-            theirs = lookup_join(table.read(), erased, "cliente_id", "semi")
-            return folders_of(theirs, table.folder_column)
+        in_summary, in_register, in_log = _folders_naming(
+            erased, [self.summary, self.register, self.changes]
+        )
+        # The summary tells on which days they bought, but it may lag behind the sales.
+        unsure = self.sales.read(set(self.sales.folders()).difference(in_summary))
+        unreported = folders_of(lookup_join(unsure, erased, "cliente_id", "semi"))
 
-        if days := folders_naming_them(self.sales):
+        if days := unreported.union(in_summary):
             self._anonymize_sales(days, erased)
-        if days := folders_naming_them(self.summary):
-            self.summary.revise(customer_summary(self.sales.read(days), self.register.read()))
-        for table in (self.register, self.changes):
-            if shards := folders_naming_them(table):
+        if in_summary:
+            summary = customer_summary(self.sales.read(in_summary), self.register.read())
+            self.summary.revise(summary, sizes=in_summary)
+        for table, shards in [(self.register, in_register), (self.changes, in_log)]:
+            if shards:
                 others = lookup_join(table.read(shards), erased, "cliente_id", "anti")
-                table.revise(others, vacated=shards)
+                emptied = [shard for shard, other_rows in shards.items() if not other_rows]
+                table.revise(others, vacated=emptied, sizes=shards)
         return erased.count()
 
     def _anonymize_sales(self, days: set[str], erased: DataFrame) -> None:
@@ -81,11 +88,36 @@ class CustomerStores:
             return sales.groupBy("data_venda").agg(*figures)
 
         def check(staged: DataFrame) -> None:
-            require_same_rows(
-                day_figures(before), day_figures(staged), "erasing would change sales"
-            )
+            require_same_rows(expected, day_figures(staged), "erasing would change sales")
 
         before = self.sales.read(days)
+        expected = checkpointed(day_figures(before))
+        sizes = folder_sizes(expected.withColumnRenamed("rows", "count"))
         marked = lookup_join(before, erased, "cliente_id")
         unless_erased = F.when(F.isnull("deleted"), F.col("cliente_id"))
-        self.sales.revise(marked.withColumn("cliente_id", unless_erased), check=check)
+        self.sales.revise(marked.withColumn("cliente_id", unless_erased), check=check, sizes=sizes)
+
+
+def _folders_naming(erased: DataFrame, tables: list[RevisedTable]) -> list[FolderSizes]:
+    """Per table, the folders that name an ``erased`` customer, with their numbers of other rows.
+
+    The tables are searched together, so the customers are measured and sent out only once.
+    """
+    ids = [
+        table.read().select(F.lit(place).alias("table"), table.folder_column, "cliente_id")
+        for place, table in enumerate(tables)
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ids)
+    columns = sorted({table.folder_column for table in tables})
+    found = (
+        lookup_join(rows, erased, "cliente_id")
+        .groupBy("table", *columns)
+        .agg(F.count("deleted").alias("theirs"), F.count_if(F.isnull("deleted")).alias("others"))
+        .where("theirs > 0")
+        .withColumns({column: folder_name(column) for column in columns})
+        .collect()
+    )
+    return [
+        {row[table.folder_column]: row.others for row in found if row.table == place}
+        for place, table in enumerate(tables)
+    ]

@@ -152,12 +152,13 @@ class RevisedTable:
         vacated: Iterable[str] = (),
         sorted_by: Iterable[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        sizes: FolderSizes | None = None,
     ) -> None:
         """Replace every folder that ``rows`` has rows for, and record the name ``revision``.
 
         ``vacated`` names folders that rows have left: they end up empty unless ``rows`` has some.
         Each new file is ``sorted_by`` those columns. ``check`` sees the staged rows, and if it
-        raises, the table stays as it was.
+        raises, the table stays as it was. See ``files_by_count`` for ``sizes``.
         """
         attempt = uuid.uuid4().hex
         stage = ScratchFolder(self.spark, f"{self.path}/{_STAGED}/{attempt}")
@@ -173,7 +174,7 @@ class RevisedTable:
         }
         (stage / "manifest.json").write_text(json.dumps(manifest))
         (stage / "ready").touch()
-        _copy_in(self.spark, self._root, stage, manifest)
+        _copy_in(self.spark, self._root, stage, manifest, sizes)
         stage.remove()
 
 
@@ -194,13 +195,19 @@ def _unfinished(table: Location) -> Iterator[tuple[Location, dict]]:
                 yield stage, manifest
 
 
-def _copy_in(spark: SparkSession, table: Location, stage: Location, manifest: dict) -> None:
+def _copy_in(
+    spark: SparkSession,
+    table: Location,
+    stage: Location,
+    manifest: dict,
+    sizes: FolderSizes | None = None,
+) -> None:
     schema, folder_column = StructType.fromJson(manifest["schema"]), manifest["folder_column"]
     rows = read_published(spark, (stage / "rows").uri, schema)
 
     def sorted_files(staged: DataFrame, folder: str) -> DataFrame:
         order = [folder, *manifest.get("sorted_by", [])]
-        return files_by_count(staged, folder).sortWithinPartitions(order)
+        return files_by_count(staged, folder, sizes=sizes).sortWithinPartitions(order)
 
     publish(
         rows,

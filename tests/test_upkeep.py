@@ -13,9 +13,11 @@ from fechadia.jobs.period_close import PeriodJournal
 from fechadia.jobs.quarantine_replay import QuarantinedBalance
 from fechadia.jobs.retention import TieredSales
 from fechadia.jobs.star_schema import SalesWarehouse
+from fechadia.operators.skew import BROADCAST_LIMIT
 from fechadia.operators.summaries import UNIDENTIFIED
 from fechadia.plans import upkeep
 from fechadia.schemas import ADJUSTMENT
+from fechadia.session import session_setting
 from fechadia.storage import revisions
 from fechadia.storage.datasets import literal_frame
 from tests.support import (
@@ -118,6 +120,55 @@ def test_an_erasure_that_would_lose_a_sale_changes_nothing(tmp_path, stores, mon
     assert data_files(tmp_path) == before
 
 
+def test_days_known_from_the_summary_are_neither_searched_nor_counted_again(stores, monkeypatch):
+    reads = []
+
+    def counting(read):
+        def counted_read(spark, path, *arguments, **options):
+            rows = read(spark, path, *arguments, **options)
+            if path.startswith(stores.sales.path):
+                rows, own_reads = counting_reads(rows)
+                reads.append(own_reads)
+            return rows
+
+        return counted_read
+
+    for reader in ("read_published", "read_if_published"):
+        monkeypatch.setattr(revisions, reader, counting(getattr(revisions, reader)))
+    assert stores.erase_deleted() == 2
+    # One sale is searched. Three are added up, staged, checked, copied in and summarized.
+    assert sum(read.value for read in reads) == 1 + 3 * 5
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 0], ids=["broadcast", "shuffled"])
+def test_an_erasure_finds_unreported_sales_and_keeps_nulls_and_repeats(spark, tmp_path, limit):
+    blank, others = sale(None, None, None, None, None), [(None, "Caio"), (2, None), (2, None)]
+    stores = CustomerStores(spark, str(tmp_path))
+    stores.store(
+        sales_frame(spark, sale(1, 1), sale(1, 1), blank),
+        register_frame(spark, (1, "Ana"), *others),
+        changes_frame(spark, change(1, 1, "D"), change(1, 1, "D")),
+    )
+    stores.sales.append(sales_frame(spark, sale(2, 1, day=DAY_2), sale(3, 2, day=DAY_3)))
+    before = data_files(tmp_path / "sales")
+    with session_setting(spark, BROADCAST_LIMIT, limit):
+        assert stores.erase_deleted() == 1
+
+    anonymous = [sale(1, None), sale(1, None), sale(2, None, day=DAY_2)]
+    assert_rows(stores.sales.read(), [*anonymous, blank, sale(3, 2, day=DAY_3)])
+    rewritten = rewritten_folders(before, data_files(tmp_path / "sales"))
+    assert rewritten == {f"data_venda={DAY_1}", f"data_venda={DAY_2}"}
+    assert_rows(
+        stores.summary.read(),
+        [
+            (None, UNIDENTIFIED, DAY_1, money("20.00"), 2, money("10.00")),
+            (None, UNIDENTIFIED, None, None, 0, None),
+        ],
+    )
+    assert_rows(stores.register.read().select("cliente_id", "nome"), others)
+    assert stores.changes.read().isEmpty()
+
+
 @pytest.mark.parametrize("stop", [1, 2], ids=["balance", "quarantine"])
 def test_a_stopped_replay_books_each_readable_line_once(spark, tmp_path, stop):
     refund, unnumbered = sales_line(3, cents=-301), "xxxxx" + sales_line(cents=2)[5:]
