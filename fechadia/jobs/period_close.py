Read the sales once per close in period_close_job

Symptom: Each close of period_close_job scanned the sales three times and the adjustments twice.
Evidence: On 5.1 million sales the job read 31.4 million rows: per close, one scan listed the months, one took the numbered sales and one the sales without id.
Fix: One aggregation takes the latest version of each sale and adds up the sales without id, passing on only product, day and cents. The periods come from the summed bookings. A short search for a new row keeps a repeated close from doing that work.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 833 s, shuffle 4.59 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.55 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 3815 -> 2878 s, shuffle 28.14 -> 22.98 GB, spill 0.00 -> 0.00 GB, read 19.95 -> 9.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 685 -> 821 s, shuffle 4.50 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -15,6 +15,7 @@ from fechadia.operators.corrections import bookings_by_period
 from fechadia.schemas import DATE, FLAG, LONG, TOTAL, record
 from fechadia.storage.batch_log import days_of
 from fechadia.storage.revisions import RevisedTable
+from fechadia.storage.workspace import checkpointed
 
 JOURNAL_ENTRY = record(
     period_start=DATE,
@@ -54,16 +55,27 @@ class PeriodJournal:
         if before:
             known = received_before(before.replace(day=1))
             sales, adjustments = sales.where(known), adjustments.where(known)
-        arrivals = sales.select("recebido_em").union(adjustments.select("recebido_em"))
-        months = map(date.fromisoformat, days_of(arrivals.select(arrival_month()), "period_start"))
-        last_closed = max(self._table.numbers(_CLOSED), default=0)
+        period = arrival_month()
+        if last_closed := max(self._table.numbers(_CLOSED), default=0):
+            closed = date.fromordinal(last_closed)
+            # The search ends at the first new row, and spares a repeated close all other work.
+            new = [rows.where(period > closed).select(period) for rows in (adjustments, sales)]
+            if not any(arrivals.take(1) for arrivals in new):
+                return []
+            period = F.when(period < closed, closed).otherwise(period)
+        sums = checkpointed(
+            bookings_by_period(sales, adjustments, period)
+            .groupBy("period_start", *_GROUP)
+            .agg(F.sum("cents").alias("cents"), F.sum("ids").alias("ids"))
+        )
+        months = map(date.fromisoformat, days_of(sums, "period_start"))
         periods = sorted(month for month in months if month.toordinal() > last_closed)
         if periods:
-            entries = self._entries(sales, adjustments, periods[0])
+            entries = self._entries(sums, periods[0])
             self._table.revise(entries, f"{_CLOSED}{periods[-1].toordinal()}")
         return periods
 
-    def _entries(self, sales: DataFrame, adjustments: DataFrame, first_open: date) -> DataFrame:
+    def _entries(self, bookings: DataFrame, first_open: date) -> DataFrame:
         """All history is booked in the first open period, less what the journal already holds."""
         booked = self.read().select(
             F.lit(first_open).alias("period_start"),
@@ -71,9 +83,8 @@ class PeriodJournal:
             to_cents(F.col("total_change")).alias("booked_cents"),
             F.col("count_change").alias("booked_ids"),
         )
-        period = F.greatest(arrival_month(), F.lit(first_open))
         sums = (
-            bookings_by_period(sales, adjustments, period)
+            bookings.withColumn("period_start", F.greatest("period_start", F.lit(first_open)))
             .unionByName(booked, allowMissingColumns=True)
             .groupBy("period_start", *_GROUP)
             .agg(*[sum_or_zero(n).alias(n) for n in ("cents", "ids", "booked_cents", "booked_ids")])

@@ -8,6 +8,7 @@ from fechadia.functions.money import from_cents, sale_cents, sum_or_zero, to_cen
 from fechadia.operators.skew import lookup_join
 from fechadia.operators.summaries import BALANCE_KEYS
 from fechadia.schemas import DELETE, RECEIVED_SALE, TOTAL
+from fechadia.session import shuffle_width
 from fechadia.storage.workspace import checkpointed
 
 
@@ -108,26 +109,46 @@ def bookings_by_period(sales: DataFrame, adjustments: DataFrame, period: Column)
 
     Up to any ``period`` of arrival, they add up to the latest versions with the latest adjustments
     known by then. Whenever something arrives for a sale, its old state is taken out and its new one
-    booked. A sale is first reduced to one row per period, so the calendar bounds its window.
+    booked. A sale is first reduced to one version and one adjustment per period, so the calendar
+    bounds its window.
+
+    ``period`` must not decrease as ``recebido_em`` grows. An arrival with nothing to book gives a
+    row that has only its period, so that no period is missing.
     """
-    period = period.alias("period_start")
-    versions = sales.select("venda_id", period, _version().alias("version")).dropna()
-    decisions = adjustments.select("venda_id", period, _decision().alias("decision"))
-    arrived = versions.unionByName(decisions, allowMissingColumns=True)
-    in_order = Window.partitionBy("venda_id").orderBy("period_start")
-    latest = [F.max(F.max(name)).over(in_order).alias(name) for name in ("version", "decision")]
-    known = arrived.groupBy("venda_id", "period_start").agg(*latest).dropna(subset=["version"])
+    period, numbered = period.alias("period_start"), F.isnotnull("venda_id")
+    decisions = adjustments.groupBy("venda_id", period).agg(F.max(_decision()).alias("decision"))
+    arrived = _versions_by_period(sales, period).unionByName(decisions, allowMissingColumns=True)
+    # These rows compress well, so partitions merged by their size would give a task more to sort.
+    arrived = arrived.repartition(shuffle_width(sales.sparkSession), "venda_id", "pool")
+    in_order = Window.partitionBy("venda_id", "pool").orderBy("period_start")
+    latest = {"version": F.last("version", ignorenulls=True), "decision": F.max("decision")}
+    known = arrived.withColumns({name: value.over(in_order) for name, value in latest.items()})
 
     def entry(sign: int) -> Column:
         month = F.trunc(F.coalesce("new_day", "data_venda"), "month").alias("month_start")
-        signed = (sign * _adjusted_cents()).alias("cents"), F.lit(sign).alias("ids")
-        return F.when(_stays(), F.struct("produto_id", month, *signed))
+        cents, ids = _adjusted_cents(F.col("cents")), numbered.cast("int")
+        signed = (sign * cents).alias("cents"), (sign * ids).alias("ids")
+        return F.when(F.isnotnull("version") & _stays(), F.struct("produto_id", month, *signed))
+
+    taken_out = F.lag(F.when(numbered, entry(-1))).over(in_order)
+    entries = F.array_compact(F.array(entry(1), taken_out)).alias("entries")
+    states = known.select("*", "version.*", "decision.*")
+    return states.select("period_start", entries).select("period_start", F.inline_outer("entries"))
+
 
-    entries = F.array_compact(F.array(entry(1), F.lag(entry(-1)).over(in_order))).alias("entries")
-    states = known.select("venda_id", "period_start", "version.*", "decision.*")
-    numbered = states.select("period_start", entries).select("period_start", F.inline("entries"))
-    as_they_are = period, "produto_id", sale_month(), sale_cents(), F.lit(0)
-    return numbered.union(sales.where(F.isnull("venda_id")).select(*as_they_are))
+def _versions_by_period(sales: DataFrame, period: Column) -> DataFrame:
+    """Per sale and period, the ``version`` to book: product, day and cents of its latest row.
+
+    Rows without id all count. The same pass adds them up in one ``pool`` per product and month.
+    """
+    unnumbered = F.isnull("venda_id")
+    pool = F.when(unnumbered, F.struct("produto_id", sale_month())).alias("pool")
+    latest = sales.groupBy("venda_id", pool, period).agg(
+        F.max(_version()).alias("latest"), F.sum(F.when(unnumbered, sale_cents())).alias("pooled")
+    )
+    cents = F.coalesce("pooled", sale_cents()).alias("cents")
+    version = F.struct("produto_id", "data_venda", cents).alias("version")
+    return latest.select("*", "latest.*").select("venda_id", "pool", "period_start", version)
 
 
 def _version() -> Column:
@@ -150,5 +171,6 @@ def _stays() -> Column:
     return ~F.col("cancels").eqNullSafe(True)
 
 
-def _adjusted_cents() -> Column:
-    return F.coalesce(to_cents(F.col("new_valor")), sale_cents())
+def _adjusted_cents(own_cents: Column | None = None) -> Column:
+    own_cents = sale_cents() if own_cents is None else own_cents
+    return F.coalesce(to_cents(F.col("new_valor")), own_cents)

@@ -75,6 +75,37 @@ def test_late_sales_and_corrections_become_entries_of_a_later_close(spark, tmp_p
     assert journal.close(backdated, adjustments) == [] and data_files(tmp_path) == final
 
 
+def test_a_close_reads_each_sale_and_adjustment_once(spark, tmp_path):
+    sales, sale_reads = counting_reads(sales_frame(spark, sale(1), sale(2), sale(None)))
+    cancellation = literal_frame(spark, [(1, 2, "D", None, None, IN_MAY, IN_MAY)], ADJUSTMENT)
+    adjustments, adjustment_reads = counting_reads(cancellation)
+    assert PeriodJournal(spark, str(tmp_path)).close(sales, adjustments) == [MARCH, MAY]
+    assert (sale_reads.value, adjustment_reads.value) == (3, 1)
+
+
+def test_sales_without_id_all_count_and_a_period_without_bookings_is_closed(spark, tmp_path):
+    journal = PeriodJournal(spark, str(tmp_path))
+    assert journal.close(sales_frame(spark), literal_frame(spark, [], ADJUSTMENT)) == []
+
+    sales = [sale(None), sale(None), sale(None, day=DAY_2), sale(None, None, None, None, None)]
+    of_no_sale = [(1, 9, "U", money("5.00"), MARCH), (2, None, "D", None, None)]
+    adjustments = literal_frame(spark, [(*row, IN_MAY, IN_MAY) for row in of_no_sale], ADJUSTMENT)
+    assert journal.close(sales_frame(spark, *sales), adjustments, APRIL) == [MARCH]
+
+    june = date(2023, 6, 1)
+    backdated = [sale(1, product=None, amount=None)] * 2
+    sales += [*backdated, sale(None, amount="1.00", received=datetime(2023, 6, 9))]
+    assert journal.close(sales_frame(spark, *sales), adjustments) == [MAY, june]
+    assert_rows(
+        journal.read(),
+        [
+            (MARCH, 10, MARCH, money("30.00"), 0, money("30.00"), 0, False),
+            (MAY, None, MARCH, money("0.00"), 1, money("0.00"), 1, True),
+            (june, 10, MARCH, money("1.00"), 0, money("31.00"), 0, True),
+        ],
+    )
+
+
 @pytest.fixture
 def stores(spark, tmp_path):
     """Customer 1 is deleted, 2 was deleted and came back, and 3 is deleted but never registered."""
